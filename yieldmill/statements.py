@@ -1,8 +1,8 @@
 """What each query returns, stated a second time in plain DuckDB SQL.
 
 The statements lie in each package's ``sql`` folder. They favour the obvious over the fast, and
-the tests compare the Spark jobs with them. A line ``-- uses: a, b`` makes other statements
-available under their names.
+the tests compare the Spark jobs with them. A line ``-- uses: a, b as c`` makes other statements
+available, under their own names or in place of an input table.
 """
 
 import re
@@ -27,13 +27,13 @@ def statement(name: str) -> str:
     """One self-contained statement over the input tables."""
     steps: dict[str, str] = {}
 
-    def include(step: str) -> None:
-        if step not in steps:
-            text = _texts()[step]
+    def include(step: str, alias: str | None = None) -> None:
+        alias, text = alias or step, _texts()[step]
+        if alias not in steps:
             for line in _USES.findall(text):
                 for used in line.split(", "):
-                    include(used)
-            steps[step] = f"{step} AS (\n{text})"
+                    include(*used.split(" as "))
+            steps[alias] = f"{alias} AS (\n{text})"
 
     include(name)
     return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
