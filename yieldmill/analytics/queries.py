@@ -9,33 +9,38 @@ from yieldmill.analytics import dividends, prices, sectors, signals, streaks, va
 from yieldmill.models import histories
 from yieldmill.models.relations import Models
 from yieldmill.operators.crosssection import sketched_medians
-from yieldmill.settings import LAST_YEAR, MIN_CONSECUTIVE_YEARS, RUN_DATE
+from yieldmill.settings import MIN_CONSECUTIVE_YEARS, RUN_DATE, last_complete_year
 from yieldmill.sources.tables import read_table, read_tables
 
 
-def growth_streaks(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
+def growth_streaks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each listed company's true run of dividend raises, against the list's claim."""
+    last_year = last_complete_year(run_date)
     companies = read_table(spark, data_dir, "companies")
     return streaks.verified_claims(companies, _totals(spark, data_dir, last_year), last_year)
 
 
-def qualifying_history(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
+def qualifying_history(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """When each company reached 25 raises in a row, and what ended the run."""
+    last_year = last_complete_year(run_date)
     return streaks.qualifying_streaks(_totals(spark, data_dir, last_year), last_year)
 
 
-def streak_survival(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
+def streak_survival(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """How likely a run of raises is to outlast each length."""
+    last_year = last_complete_year(run_date)
     return streaks.survival_curve(_totals(spark, data_dir, last_year), last_year)
 
 
-def dividend_cuts(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
+def dividend_cuts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every cut or suspension, with its depth and the year of recovery."""
+    last_year = last_complete_year(run_date)
     return dividends.cuts(_totals(spark, data_dir, last_year), last_year)
 
 
-def rolling_cagr(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
+def rolling_cagr(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Compound dividend growth for every end year and several horizons, ranked."""
+    last_year = last_complete_year(run_date)
     return dividends.ranked_growth(_totals(spark, data_dir, last_year))
 
 
@@ -98,6 +103,15 @@ def buy_signals_by_lookback(
     return signals.by_lookback(*tables, yield_history, lookbacks, min_years)
 
 
+def buy_signals_on_complete_years(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Which buy signals remain when the unfinished year is left out of the mean yield."""
+    models = Models.over(spark, data_dir, run_date).share_steps()
+    last_year = last_complete_year(run_date)
+    return signals.on_complete_years(models.mart_buy_signals, models.int_yield_history, last_year)
+
+
 def monthly_signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buy signal at every month's end of the whole history."""
     return signals.monthly_history(*read_tables(spark, data_dir, "raw_prices", "raw_dividends"))

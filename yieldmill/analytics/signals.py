@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldmill.analytics.yields import trailing_yields
 from yieldmill.functions.dates import month_number
+from yieldmill.functions.numeric import percent
 from yieldmill.models import histories
 from yieldmill.operators.crosssection import group_profile
 from yieldmill.operators.ordered import running_totals
@@ -56,6 +57,27 @@ def by_lookback(
     )
 
 
+def on_complete_years(buy_signals: DataFrame, yield_history: DataFrame, last_year: int) -> DataFrame:
+    """Whether each signal also holds against the mean yield of complete years alone.
+
+    The mart's mean includes the running year, whose few payments so far pull it down. Early in a
+    year that makes many companies look cheap which are not.
+    """
+    strongest = latest_per_key(
+        buy_signals.select("ticker", "current_yield_pct", "yield_5y_avg_pct"),
+        ["ticker"],
+        ["current_yield_pct"],
+    )
+    mean = percent(F.max_by("yield_5y_rolling_avg", "dividend_year"), 3)
+    complete = (
+        yield_history.where(F.col("dividend_year") <= last_year)
+        .groupBy("ticker")
+        .agg(mean.alias("complete_years_avg_pct"))
+    )
+    holds = F.col("current_yield_pct") > F.col("complete_years_avg_pct")
+    return strongest.join(complete, "ticker", "left").withColumn("still_signals", holds)
+
+
 def monthly_history(raw_prices: DataFrame, raw_dividends: DataFrame) -> DataFrame:
     """At every month's end, whether the trailing yield stood above its mean of the months before."""
     month_ends = trailing_yields(

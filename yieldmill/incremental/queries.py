@@ -1,6 +1,7 @@
 """Each stored table started from a data folder's extraction and brought up to date.
 
-The tables are kept in a new shared folder, and every result is read from there.
+The tables are kept in ``location``, by default a new shared folder. Given the same location
+again, a job merges into the table that it finds there.
 """
 
 from datetime import date
@@ -22,9 +23,11 @@ from yieldmill.storage.workspace import new_folder
 BATCHES = 3
 
 
-def prices_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def prices_upsert(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES, location: str | None = None
+) -> DataFrame:
     """The stored daily bars after all new, corrected and withdrawn ones were merged."""
-    store = PriceStore(spark, new_folder(spark, "prices"))
+    store = PriceStore(spark, location or new_folder(spark, "prices"))
     store.start_from(read_table(spark, data_dir, "raw_prices"))
     for batch in delivery_batches(read_table(spark, data_dir, "price_updates"), batches):
         store.merge(batch)
@@ -32,46 +35,52 @@ def prices_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
 
 
 def price_history_readjust(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
 ) -> DataFrame:
     """The stored closes restated for the dividends paid since the extraction."""
-    closes = AdjustedCloses(spark, new_folder(spark, "closes"), adjusted_until=run_date)
+    closes = AdjustedCloses(spark, location or new_folder(spark, "closes"), adjusted_until=run_date)
     closes.start_from(read_table(spark, data_dir, "raw_prices"))
     closes.merge(read_table(spark, data_dir, "dividend_updates"))
     return closes.read()
 
 
 def annual_dividends_incremental(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, batches: int = BATCHES, location: str | None = None
 ) -> DataFrame:
     """The stored annual totals and growth rates after all payment updates were merged."""
-    totals = AnnualDividends(spark, new_folder(spark, "annual-dividends"))
+    totals = AnnualDividends(spark, location or new_folder(spark, "annual-dividends"))
     totals.start_from(read_table(spark, data_dir, "raw_dividends"))
     for batch in delivery_batches(read_table(spark, data_dir, "dividend_updates"), batches):
         totals.merge(batch)
     return totals.read()
 
 
-def company_list_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_list_merge(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """The stored company list after its next edition, with additions, changes and removals."""
-    register = CompanyRegister(spark, new_folder(spark, "companies"))
+    register = CompanyRegister(spark, location or new_folder(spark, "companies"))
     register.start_from(read_table(spark, data_dir, "companies"))
     register.merge(parse_company_list(read_table(spark, data_dir, "company_list_lines")).accepted)
     return register.read()
 
 
-def fundamentals_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def fundamentals_versions(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Every version of each company's name, industry, currency and dividend rate."""
-    versions = FundamentalsVersions(spark, new_folder(spark, "fundamentals"))
+    versions = FundamentalsVersions(spark, location or new_folder(spark, "fundamentals"))
     versions.merge(read_table(spark, data_dir, "fundamentals_history"))
     versions.merge(read_table(spark, data_dir, "raw_fundamentals"), precedence=1)
     return versions.read()
 
 
-def buy_signal_changes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def buy_signal_changes(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
+) -> DataFrame:
     """Who entered or left the buy signals with the fundamentals of the landed responses."""
     models = Models.over(spark, data_dir, run_date)
-    board = SignalBoard(spark, new_folder(spark, "signals"), models.companies)
+    board = SignalBoard(spark, location or new_folder(spark, "signals"), models.companies)
     board.start_from(read_table(spark, data_dir, "raw_fundamentals"), models.market_summary)
     feeds = vendor.company_feeds(models.companies, read_table(spark, data_dir, "vendor_responses"))
     return board.refresh(vendor.flatten_snapshots(feeds))

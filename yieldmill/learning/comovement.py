@@ -158,12 +158,13 @@ def _block_matcher() -> Callable[[pd.DataFrame], pd.DataFrame]:
         askers, hosts = np.flatnonzero(block["asks"]), np.flatnonzero(block["answers"])
         y, y_known = x[hosts].T, known[hosts].T
         tickers, found = block["ticker"].to_numpy(), []
+        company = pd.factorize(tickers)[0]
         for rows in np.array_split(askers, len(askers) // 256 + 1):
             shared = np.maximum(known[rows] @ y_known, 1)
             sum_x, sum_y = x[rows] @ y_known, known[rows] @ y
             square_x, square_y = x[rows] ** 2 @ y_known, known[rows] @ y**2
             spread_x, spread_y = square_x - sum_x**2 / shared, square_y - sum_y**2 / shared
-            comparable = (shared >= MIN_SHARED_MONTHS) & (rows[:, None] != hosts)
+            comparable = (shared >= MIN_SHARED_MONTHS) & (company[rows, None] != company[hosts])
             comparable &= (spread_x > 1e-12 * square_x) & (spread_y > 1e-12 * square_y)
             scale = np.sqrt(np.where(comparable, spread_x * spread_y, np.nan))
             correlation = np.clip((x[rows] @ y - sum_x * sum_y / shared) / scale, -1, 1)

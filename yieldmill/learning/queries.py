@@ -8,13 +8,14 @@ from yieldmill.analytics.signals import monthly_history
 from yieldmill.learning import comovement, cut_risk, portfolio, regressions, sector_labels, styles
 from yieldmill.models import histories
 from yieldmill.models.relations import Models
-from yieldmill.settings import LAST_YEAR, RUN_DATE
+from yieldmill.settings import RUN_DATE, last_complete_year
 from yieldmill.sources.tables import read_table, read_tables
 from yieldmill.storage.workspace import new_folder
 
 
-def dividend_forecast(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
+def dividend_forecast(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each company's dividend trend, projected five years ahead."""
+    last_year = last_complete_year(run_date)
     totals = histories.yearly_totals(read_table(spark, data_dir, "raw_dividends"), last_year)
     return regressions.dividend_trends(totals, last_year)
 
@@ -57,8 +58,9 @@ def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return styles.style_clusters(points, new_folder(spark, "styles"))
 
 
-def dividend_cut_model(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
-    """Each company's risk, as seen a year earlier, of paying less in ``last_year``."""
+def dividend_cut_model(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each company's risk, as seen a year earlier, of paying less in the last complete year."""
+    last_year = last_complete_year(run_date)
     tables = read_tables(spark, data_dir, "raw_dividends", "fundamentals_history")
     return cut_risk.backtest(*tables, last_year - 1, new_folder(spark, "cut-model"))
 

@@ -39,6 +39,16 @@ def int_yield_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.over(spark, data_dir).int_yield_history
 
 
+def year_end_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's last close of every year, with its day: the prices behind the yields."""
+    return Models.over(spark, data_dir).year_end_prices.dropna(subset="dividend_year")
+
+
+def market_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Latest price, mean yield and dividend growth of every ticker with a history, listed or not."""
+    return Models.over(spark, data_dir, run_date).market_summary
+
+
 def mart_company_overview(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -1,14 +1,4 @@
--- uses: stg_fundamentals, stg_prices, int_yield_history, int_dividend_cagr
-WITH latest_bars AS (
-    SELECT DISTINCT ON (ticker) ticker, close_price AS current_price, price_date AS price_as_of
-    FROM stg_prices
-    ORDER BY price_date DESC NULLS LAST, close_price DESC
-),
-averages AS (
-    SELECT ticker, arg_max(yield_5y_rolling_avg, dividend_year) AS average_yield
-    FROM int_yield_history
-    GROUP BY ticker
-)
+-- uses: stg_fundamentals, market_summary
 SELECT *,
        if(fifty_two_week_high = 0, NULL, round(current_price / fifty_two_week_high - 1, 4))
            AS pct_off_52w_high,
@@ -17,6 +7,4 @@ SELECT *,
        round(100 * payout_ratio, 2) AS payout_ratio_pct,
        round(100 * COLUMNS('^dividend_(cagr_.*)'), 2) AS '\1_pct'
 FROM stg_fundamentals
-LEFT JOIN latest_bars USING (ticker)
-LEFT JOIN averages USING (ticker)
-LEFT JOIN int_dividend_cagr USING (ticker)
+LEFT JOIN market_summary USING (ticker)

@@ -42,8 +42,10 @@ def clean_positive(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column) > 0)
 
 
-def conform(rows: DataFrame, mapping: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Rename and cast by a mapping of new name to (source column, type).
+def conform(
+    rows: DataFrame, mapping: Mapping[str, tuple[str, str]], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Rename and cast by a mapping of new name to (source column, type); ``keep`` passes through.
 
     Fractions are rounded on their way to bigint, where a plain cast would cut them off.
     """
@@ -52,7 +54,7 @@ def conform(rows: DataFrame, mapping: Mapping[str, tuple[str, str]]) -> DataFram
     for name, (source, target) in mapping.items():
         lossy = target == "bigint" and delivered[source] in ("float", "double")
         columns.append((whole_number(source) if lossy else F.col(source).cast(target)).alias(name))
-    return rows.select(*columns)
+    return rows.select(*columns, *keep)
 
 
 def enrich_from_dimension(

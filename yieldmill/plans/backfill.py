@@ -95,6 +95,8 @@ def backfill_signals(
     Dates that the journal knows as finished are skipped unless ``rerun`` is set. Writing a date
     replaces its folder and no other.
     """
+    if not run_dates:
+        raise ValueError("There is no run date to fill")
     journal = Journal(spark, location)
     wanted = sorted(set(run_dates))
     finished = set((journal.last() or {}).get("finished", []))

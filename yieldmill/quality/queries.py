@@ -10,6 +10,7 @@ from yieldmill.models.relations import Models
 from yieldmill.operators.cleaning import union_labelled
 from yieldmill.quality import bars, freshness, profiles, reconciliation, suite
 from yieldmill.quality.checks import offending_values
+from yieldmill.quality.dictionary import data_dictionary
 from yieldmill.settings import NEXT_RUN_DATE, RUN_DATE
 from yieldmill.sources import vendor
 from yieldmill.sources.tables import read_table, read_tables
@@ -45,6 +46,11 @@ def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.values_out_of_range(Models.over(spark, data_dir))
 
 
+def warehouse_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document every column of the warehouse: type, declared checks and number of values."""
+    return data_dictionary(Models.over(spark, data_dir).share_steps())
+
+
 def source_freshness(
     spark: SparkSession, data_dir: str, moments: Sequence[datetime] = FRESHNESS_MOMENTS
 ) -> DataFrame:

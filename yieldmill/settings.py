@@ -32,6 +32,3 @@ ACCEPTED_SECTORS = (
 def last_complete_year(run_date: date) -> int:
     """The newest calendar year whose payments are all known on ``run_date``."""
     return run_date.year - 1
-
-
-LAST_YEAR = last_complete_year(RUN_DATE)

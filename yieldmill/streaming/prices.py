@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from yieldmill.incremental.updates import RECENCY, last_word, states_value, valid_updates
 from yieldmill.models.staging import PRICE_COLUMNS
@@ -26,20 +25,32 @@ class PriceIngest(StreamJob):
     """
 
     def read(self) -> DataFrame:
-        return conform(self._stored().where(F.col("outcome") == "staged"), _STAGED_COLUMNS)
+        return self._stored().where(F.col("outcome") == "staged").select(*_STAGED_COLUMNS)
 
     def set_aside(self) -> DataFrame:
         """The other updates as delivered, with the ``outcome`` withdrawn or invalid."""
-        return self._stored().where(F.col("outcome") != "staged")
+        return self._stored().where(F.col("outcome") != "staged").select("delivered.*", "outcome")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        outcome = F.when(states_value("close"), "staged").when(F.col("withdrawn"), "withdrawn")
-        once = stream.dropDuplicates(["update_id"])
-        writer = once.withColumn("outcome", outcome.otherwise("invalid")).writeStream
+        writer = self._sorted_out(stream.dropDuplicates(["update_id"])).writeStream
         return writer.format("parquet").partitionBy("outcome").option("path", self._path())
 
+    @staticmethod
+    def _sorted_out(updates: DataFrame) -> DataFrame:
+        """The staged columns and the ``outcome``, and for a row set aside all it ``delivered``."""
+        is_staged = states_value("close")
+        outcome = F.when(is_staged, "staged").when(F.col("withdrawn"), "withdrawn")
+        marked = updates.withColumns(
+            {
+                "outcome": outcome.otherwise("invalid"),
+                "delivered": F.when(~is_staged, F.struct(*updates.columns)),
+                "volume": F.when(is_staged, F.col("volume")),
+            }
+        )
+        return conform(marked, _STAGED_COLUMNS, keep=["delivered", "outcome"])
+
     def _stored(self) -> DataFrame:
-        schema = StructType(list(SCHEMAS["price_updates"])).add("outcome", "string")
+        schema = self._sorted_out(self._spark.createDataFrame([], SCHEMAS["price_updates"])).schema
         return self._spark.read.schema(schema).parquet(self._path())
 
     def _path(self) -> str:

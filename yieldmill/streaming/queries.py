@@ -1,6 +1,7 @@
 """Each streaming job run over a data folder until all is read.
 
-Tables and checkpoints are kept in a new shared folder, and every result is read from there.
+Tables and checkpoints are kept in ``location``, by default a new shared folder. Given the same
+location again, a job goes on with the files that have landed since.
 """
 
 from datetime import date
@@ -17,69 +18,89 @@ from yieldmill.streaming.monitors import ExtractGate, FeedSilences, QualityMonit
 from yieldmill.streaming.prices import LatestPrices, PriceIngest, WeeklyBars
 
 
-def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_ingest(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Stage every delivered bar exactly once, setting withdrawn and invalid ones aside."""
-    job = PriceIngest(spark, new_folder(spark, "price-ingest"))
+    job = PriceIngest(spark, location or new_folder(spark, "price-ingest"))
     return job.catch_up(stream_table(spark, data_dir, "price_updates"))
 
 
-def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_price(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Keep each company's current price up to date."""
-    job = LatestPrices(spark, new_folder(spark, "latest-prices"))
+    job = LatestPrices(spark, location or new_folder(spark, "latest-prices"))
     return job.catch_up(stream_table(spark, data_dir, "price_updates"))
 
 
-def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_bars(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Keep weekly price summaries while bars are finalised, corrected and withdrawn."""
-    job = WeeklyBars(spark, new_folder(spark, "weekly-bars"))
+    job = WeeklyBars(spark, location or new_folder(spark, "weekly-bars"))
     return job.catch_up(stream_table(spark, data_dir, "price_updates"))
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Watch the quality of arriving bars over sliding 24-hour windows."""
-    job = QualityMonitor(spark, new_folder(spark, "quality-monitor"))
+    job = QualityMonitor(spark, location or new_folder(spark, "quality-monitor"))
     return job.catch_up(stream_table(spark, data_dir, "price_updates"))
 
 
-def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_silences(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Report every spell of more than seven days without a delivery for a ticker."""
-    job = FeedSilences(spark, new_folder(spark, "feed-silences"))
+    job = FeedSilences(spark, location or new_folder(spark, "feed-silences"))
     return job.catch_up(stream_table(spark, data_dir, "price_updates"))
 
 
-def stream_extract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_extract_gate(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Follow the landing responses, and release a company once its three feeds have loaded."""
     companies = read_table(spark, data_dir, "companies")
-    job = ExtractGate(spark, new_folder(spark, "extract-gate"), companies)
+    job = ExtractGate(spark, location or new_folder(spark, "extract-gate"), companies)
     return job.catch_up(stream_table(spark, data_dir, "vendor_responses"))
 
 
-def stream_annual_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_annual_dividends(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Keep running totals for the years that arriving payments and corrections touch."""
     raw_dividends = read_table(spark, data_dir, "raw_dividends")
-    job = RunningAnnualDividends(spark, new_folder(spark, "running-dividends"), raw_dividends)
+    job = RunningAnnualDividends(spark, location or new_folder(spark, "dividends"), raw_dividends)
     return job.catch_up(stream_table(spark, data_dir, "dividend_updates"))
 
 
-def stream_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rate_changes(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Detect dividend raises and cuts from successive snapshots as they arrive."""
-    job = RateChanges(spark, new_folder(spark, "rate-changes"))
+    job = RateChanges(spark, location or new_folder(spark, "rate-changes"))
     return job.catch_up(stream_table(spark, data_dir, "fundamentals_history"))
 
 
-def stream_payment_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payment_yields(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Match each arriving dividend with the arriving price of its day."""
     events = PaymentYields.events(
         stream_table(spark, data_dir, "dividend_updates"),
         stream_table(spark, data_dir, "price_updates"),
     )
-    return PaymentYields(spark, new_folder(spark, "payment-yields")).catch_up(events)
+    return PaymentYields(spark, location or new_folder(spark, "payment-yields")).catch_up(events)
 
 
-def stream_buy_signals(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def stream_buy_signals(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
+) -> DataFrame:
     """Alert once per company and day when an arriving price lifts its yield above its mean."""
     models = Models.over(spark, data_dir, run_date)
     raw_fundamentals = read_table(spark, data_dir, "raw_fundamentals")
     baselines = alert_baselines(models.companies, raw_fundamentals, models.market_summary)
-    job = YieldAlerts(spark, new_folder(spark, "yield-alerts"), baselines, since=run_date)
+    job = YieldAlerts(spark, location or new_folder(spark, "alerts"), baselines, since=run_date)
     return job.catch_up(stream_table(spark, data_dir, "price_updates"))
