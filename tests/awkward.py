@@ -156,6 +156,7 @@ def _dividends() -> list[tuple]:
         ("CCC", "2021-05-15", 9.0),
         ("CCC", "2021-05-15T09:00", 8.0),
         ("AAA", None, 0.7),
+        ("FLAT", "1990-06-01", 1e13),
         ("AAA", "2025-01-01", None),
         ("AAA", "2025-01-01", 0.0),
         ("AAA", "2025-01-02", -1.0),
@@ -249,7 +250,7 @@ def _dividend_updates() -> list[tuple]:
 def _responses() -> list[tuple]:
     bars = [
         {"Date": "2026-06-05T00:00:00+08:00", "Open": 1, "Close": 95.5, "Stock Splits": 0},
-        {"DATE": "2026-06-04T21:00:00-04:00", "CLOSE": 96.0, "VOLUME": 1.5e3, "Extra": {"close": 1}},
+        {"DATE": "2026-06-04T21:00:00-04:00", "CLOSE": 96.0, "VOLUME": 1.5e3, "More": {"close": 1}},
         {"date": "2026-05-08T00:00:00", "close": 90.0, "high": "91.0", "low": True, "open": None},
         {"Date": "2026-05-08T00:00:00Z", "Close": -3, "Tags": [1]},
         {"Date": "2016-06-06", "Close": 40.0},

@@ -46,7 +46,8 @@ def test_sketched_yield_percentiles_lie_near_their_ranks(spark, data_dir):
         if row["trailing_yield"] > 0:
             values[row["price_date"].replace(day=1)].append(row["trailing_yield"])
     found = defaultdict(list)
-    for month, level, count, chosen in sorted(queries.approx_yield_quantiles(spark, data_dir).collect()):
+    percentiles = queries.approx_yield_quantiles(spark, data_dir).collect()
+    for month, level, count, chosen in sorted(percentiles):
         assert count == len(values[month])
         assert_near_rank(chosen, values[month], level / 100, error=0.002)
         found[month].append(chosen)
@@ -66,7 +67,9 @@ def test_dividends_discounted_at_the_implied_return_are_worth_the_price(spark, d
         assert present_value(dividend, growth, rate) == pytest.approx(price, rel=1e-9)
 
 
-@pytest.mark.parametrize("price, rate", [(34.0, 0.05), (1.02e-6, 1e6 + 0.02), (1.02e9, 0.02 + 1e-9)])
+@pytest.mark.parametrize(
+    "price, rate", [(34.0, 0.05), (1.02e-6, 1e6 + 0.02), (1.02e9, 0.02 + 1e-9)]
+)
 def test_steady_growth_gives_the_closed_form_at_any_price(spark, price, rate):
     closes = spark.createDataFrame([("A", price)], "ticker string, current_price double")
     growth = spark.createDataFrame(

@@ -59,6 +59,7 @@ def test_a_query_takes_its_settings_and_saves_its_result(spark, run, awkward_dir
     saved = spark.read.parquet(f"{tmp_path}/dividend_cuts.parquet")
     assert [(row.ticker, row.cut_year) for row in saved.orderBy("cut_year").collect()] == [
         ("ROCKET", 1970),
+        ("FLAT", 1991),
         ("AAA", 1993),
     ]
     with pytest.raises(SystemExit):

@@ -80,7 +80,8 @@ def test_only_one_whole_value_of_the_right_kind_is_complete(evaluate):
 
 
 def test_only_json_numbers_are_numbers(evaluate):
-    cases = {"12.5": 12.5, "-3": -3.0, "1e3": 1000.0, **dict.fromkeys(['"12.5"', "true", "null", "[1]"])}
+    others = ['"12.5"', "true", "null", "[1]"]
+    cases = {"12.5": 12.5, "-3": -3.0, "1e3": 1000.0, **dict.fromkeys(others)}
     assert evaluate(lambda text: json_number(F.parse_json(text)), cases) == cases
 
 

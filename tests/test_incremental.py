@@ -99,11 +99,13 @@ def test_refreshed_signals_equal_a_full_rebuild(spark, awkward_dir, table, tmp_p
     board = SignalBoard(spark, str(tmp_path), models.companies)
     board.start_from(read_table(spark, awkward_dir, "raw_fundamentals"), models.market_summary)
     news = [snapshot("AAA", dividend_yield=0.1), snapshot("FLAT", dividend_yield=3.0)]
-    changes = dict(rows_of(board.refresh(table("raw_fundamentals", *news)), "ticker", "change_kind"))
+    reported = board.refresh(table("raw_fundamentals", *news))
+    changes = dict(rows_of(reported, "ticker", "change_kind"))
     assert (changes["AAA"], changes["FLAT"], changes["BBB"]) == ("left", "entered", "stayed")
 
     def changed_input(name):
         is_replaced = name == "raw_fundamentals"
         return board.fundamentals.read() if is_replaced else read_table(spark, awkward_dir, name)
 
-    assert rows_of(board.signals.read()) == rows_of(Models(changed_input, RUN_DATE).mart_buy_signals)
+    rebuilt = Models(changed_input, RUN_DATE).mart_buy_signals
+    assert rows_of(board.signals.read()) == rows_of(rebuilt)

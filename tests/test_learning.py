@@ -16,6 +16,7 @@ from yieldmill.learning.regressions import FAIR_PE_FEATURES
 from yieldmill.learning.styles import STYLE_AXES, style_clusters, style_points
 from yieldmill.models import histories
 from yieldmill.settings import ACCEPTED_SECTORS
+from yieldmill.sources.company_list import sector_members
 from yieldmill.sources.tables import read_table, read_tables
 
 
@@ -60,7 +61,8 @@ def test_fair_ratios_equal_a_regression_with_sector_dummies(spark, data_dir):
     design = np.hstack([pd.get_dummies(examples.sector), examples[list(FAIR_PE_FEATURES)]])
     fair = np.exp(design @ np.linalg.lstsq(design, np.log(examples.trailing_pe))[0])
     expected = zip(examples.sector, examples.ticker, map(pytest.approx, fair))
-    assert rows_of(queries.fair_pe_model(spark, data_dir), "sector", "ticker", "fair_pe") == list(expected)
+    found = rows_of(queries.fair_pe_model(spark, data_dir), "sector", "ticker", "fair_pe")
+    assert found == list(expected)
 
 
 def test_style_peers_are_the_true_nearest(spark, data_dir):
@@ -111,7 +113,7 @@ def test_style_clusters_are_settled_tight_and_saved(spark, large_dir, tmp_path):
 def test_correlated_peers_are_as_good_as_promised(spark, request, folder, block_members, tolerance):
     data_dir = request.getfixturevalue(folder)
     companies, raw_prices = read_tables(spark, data_dir, "companies", "raw_prices")
-    members, returns = histories.sector_members(companies), histories.monthly_returns(raw_prices)
+    members, returns = sector_members(companies), histories.monthly_returns(raw_prices)
     found = rows_of(correlated_members(members, returns, tolerance, block_members))
     truth = all_correlations(data_dir)
     places = [(*member, place + 1) for member in truth for place in range(len(truth[member][:3]))]
@@ -136,15 +138,21 @@ def test_the_cut_model_beats_the_payout_ratio_without_hindsight(spark, large_dir
 
     past = dividends.where(F.year("date") <= 2024), snapshots.where(F.year("extracted_at") <= 2024)
     blind = cut_risk.backtest(*past, 2024, str(tmp_path / "past")).toPandas().sort_values("ticker")
-    assert blind.cut_probability.tolist() == pytest.approx(scored.cut_probability.tolist(), abs=1e-9)
+    expected = scored.cut_probability.tolist()
+    assert blind.cut_probability.tolist() == pytest.approx(expected, abs=1e-9)
 
 
 def test_every_company_of_the_scoring_year_gets_its_label_and_a_probability(spark, data_dir):
-    totals = {(row["ticker"], row["year"]): row["total"] for row in stated_rows("yearly_totals", data_dir)}
-    snapshots = read_table(spark, data_dir, "fundamentals_history").where("year(extracted_at) = 2024")
-    examples = sorted({row.ticker for row in snapshots.collect() if (row.ticker, 2024) in totals})
+    totals = stated("yearly_totals", data_dir).set_index(["ticker", "year"]).total.to_dict()
+    history = read_table(spark, data_dir, "fundamentals_history")
+    snapped = {row.ticker for row in history.where("year(extracted_at) = 2024").collect()}
+    expected = [
+        (ticker, totals.get((ticker, 2025), 0) < totals[ticker, 2024])
+        for ticker in sorted(snapped)
+        if (ticker, 2024) in totals
+    ]
     scored = rows_of(queries.dividend_cut_model(spark, data_dir))
-    assert [row[:2] for row in scored] == [(t, totals.get((t, 2025), 0) < totals[t, 2024]) for t in examples]
+    assert [row[:2] for row in scored] == expected
     assert all(0 <= probability <= 1 for *_, probability in scored)
 
 
@@ -161,7 +169,9 @@ def test_sector_predictions_match_a_lookup_that_has_seen_the_answers(spark, larg
     reported = pd.read_parquet(tmp_path / "sector_model_quality.parquet")
     assert reported.held_out_accuracy[0] == pytest.approx(accuracy)
 
-    newcomer = spark.createDataFrame([("NEW", "Fuels", "Unheard of")], ["ticker", "sector", "industry"])
+    newcomer = spark.createDataFrame(
+        [("NEW", "Fuels", "Unheard of")], ["ticker", "sector", "industry"]
+    )
     saved = spark.read.parquet(f"{tmp_path}/sector_model.parquet")
     assert sector_labels.predict(newcomer, saved).first().predicted_sector == "Energy"
 
@@ -170,7 +180,8 @@ def test_a_companys_own_listing_does_not_move_its_prediction(table, tmp_path):
     snapshots = table("raw_fundamentals", snapshot("A"), snapshot("B"), snapshot("C", sector=None))
     answers = set()
     for number, own in enumerate([["Energy"], ["Utilities"], ["Energy", "Utilities"]]):
-        companies = table("companies", ("B", None, "Materials"), *[("A", None, name) for name in own])
+        listings = [("B", None, "Materials"), *[("A", None, name) for name in own]]
+        companies = table("companies", *listings)
         rows = rows_of(sector_labels.label_sectors(companies, snapshots, f"{tmp_path}/{number}"))
         assert rows[0][1] == (own[0] if len(own) == 1 else None)
         assert all(sector in ACCEPTED_SECTORS and 0 < share < 1 for *_, sector, share in rows)
@@ -192,7 +203,8 @@ def test_portfolio_weights_meet_the_conditions_of_an_optimum(spark, target, limi
     moves = chance.normal(0, 0.03, (60, 4)) + chance.normal(0, 0.03, (60, 1))
     covariance = pd.DataFrame(moves, columns=sectors).cov()
     held = least_risk_weights(spark.createDataFrame(assets), covariance, target, limit).toPandas()
-    weight, membership = held.weight.to_numpy(), pd.get_dummies(held.sector)[sectors].to_numpy(float)
+    weight = held.weight.to_numpy()
+    membership = pd.get_dummies(held.sector)[sectors].to_numpy(float)
     assert weight.min() >= 0 and weight.sum() == pytest.approx(1)
 
     # Each inequality as rule @ weight >= bound. Only those met exactly may push on the optimum.

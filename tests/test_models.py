@@ -33,14 +33,16 @@ def test_the_list_decides_sector_and_years_and_fills_a_missing_name(models):
         companies=listed("AAA", "BBB"),
         raw_fundamentals=[snapshot("AAA"), snapshot("BBB", long_name=None), snapshot("aaa")],
     ).stg_fundamentals
-    assert rows_of(staged, "company_name", "sector", "consecutive_years", "current_dividend_yield") == [
+    columns = "company_name", "sector", "consecutive_years", "current_dividend_yield"
+    assert rows_of(staged, *columns) == [
         ("AAA Inc", "Energy", 30, 0.09),
         ("Listed name", "Energy", 30, 0.09),
     ]
 
 
 def test_yearly_growth_bridges_gaps_and_compound_growth_does_not(models):
-    payments = yearly("AAA", {2015: 1.0, 2020: 2.0, 2025: 4.0, 2026: 1.1}) + yearly("BBB", {2020: 1.0})
+    payments = yearly("AAA", {2015: 1.0, 2020: 2.0, 2025: 4.0, 2026: 1.1})
+    payments += yearly("BBB", {2020: 1.0})
     built = models(raw_dividends=payments)
     growth = built.int_annual_dividends.where("ticker = 'AAA'")
     assert rows_of(growth, "dividend_year", "prior_year_dividend", "yoy_growth_pct") == [
@@ -61,8 +63,10 @@ def test_the_rolling_yield_spans_five_years_that_have_a_price(models):
     totals = {2019: 1.0, 2020: 2.0, 2021: 3.0, 2023: 3.0, 2024: 4.0, 2025: 5.0, 2026: 1.0}
     closes = {2020: 100.0, 2021: 100.0, 2023: 80.0, 2024: 100.0, 2025: 90.0, 2026: 110.0}
     bars = [bar("AAA", f"{year}-05-01", close) for year, close in closes.items()]
-    built = models(raw_dividends=yearly("AAA", totals), raw_prices=[bar("AAA", "2020-01-02", 7.0), *bars])
-    assert rows_of(built.int_yield_history, "dividend_year", "dividend_yield", "yield_5y_rolling_avg") == [
+    bars.append(bar("AAA", "2020-01-02", 7.0))
+    built = models(raw_dividends=yearly("AAA", totals), raw_prices=bars)
+    history = built.int_yield_history
+    assert rows_of(history, "dividend_year", "dividend_yield", "yield_5y_rolling_avg") == [
         (2020, 0.02, 0.02),
         (2021, 0.03, 0.025),
         (2023, 0.0375, 0.029167),
@@ -106,12 +110,16 @@ def test_valuation_compares_with_the_interpolated_median(models):
         companies=listed(*"ABCDE") + listed("X", "Y", sector="Utilities"),
         raw_fundamentals=[snapshot(ticker, trailing_pe=pe) for ticker, pe in ratios.items()],
     ).mart_valuation
-    compared = rows_of(valuation, "ticker", "sector_median_pe", "pe_vs_sector_pct", "below_sector_median_pe")
+    compared = rows_of(
+        valuation, "ticker", "sector_median_pe", "pe_vs_sector_pct", "below_sector_median_pe"
+    )
     assert compared[:2] == [("A", 25.5, -0.6078, True), ("B", 25.5, None, None)]
     assert compared[-2:] == [("X", 0.0, -math.inf, True), ("Y", 0.0, math.inf, False)]
 
 
-def test_the_stored_valuation_is_presented_by_the_unrounded_ratio(spark, every_group_is_large, tmp_path):
+def test_the_stored_valuation_is_presented_by_the_unrounded_ratio(
+    spark, every_group_is_large, tmp_path
+):
     ratios = {"NONE": None, **{f"T{place:02d}": 20.004 - place / 1e4 for place in range(30)}}
     data_dir = write_tables(
         tmp_path,
@@ -131,7 +139,9 @@ def test_the_stored_valuation_is_presented_by_the_unrounded_ratio(spark, every_g
         (queries.mart_buy_signals, "yield_premium_pct", True),
     ],
 )
-def test_marts_are_presented_in_order_with_nulls_last(spark, awkward_dir, query, column, descending):
+def test_marts_are_presented_in_order_with_nulls_last(
+    spark, awkward_dir, query, column, descending
+):
     values = [row[column] for row in query(spark, awkward_dir).collect()]
     known = sorted((value for value in values if value is not None), reverse=descending)
     assert values == known + [None] * (len(values) - len(known))

@@ -123,8 +123,8 @@ def test_rows_without_a_value_take_no_place_in_a_rolling_mean(spark):
 
 def test_a_step_holds_from_its_day_on_even_if_its_value_is_null(spark):
     rows = spark.createDataFrame([("a", day) for day in (1, 2, 3, 5)], "key string, day int")
-    steps = [("a", 2, 7), ("a", 4, None), ("b", 1, 9)]
-    joined = as_of_join(rows, spark.createDataFrame(steps, "key string, day int, x int"), ["key"], "day")
+    steps = spark.createDataFrame([("a", 2, 7), ("a", 4, None), ("b", 1, 9)], ["key", "day", "x"])
+    joined = as_of_join(rows, steps, ["key"], "day")
     assert rows_of(joined, "day", "x") == [(1, None), (2, 7), (3, 7), (5, None)]
 
 

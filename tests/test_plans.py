@@ -27,7 +27,8 @@ from yieldmill.sources.tables import read_table
 
 def failing(rows: DataFrame) -> DataFrame:
     """The same columns, but every task that computes a row fails."""
-    return rows.withColumn("ticker", F.raise_error(F.concat(F.lit("lost "), "ticker")).cast("string"))
+    failure = F.raise_error(F.concat(F.lit("lost "), "ticker"))
+    return rows.withColumn("ticker", failure.cast("string"))
 
 
 def files_under(folder: Path) -> set[Path]:
@@ -42,7 +43,8 @@ def test_a_second_build_gives_the_same_relations_to_a_new_reader(spark, awkward_
     for name, relation in RELATIONS.items():
         if name != "companies":
             assert_as_stated(reader.table(f"{relation.layer}__{name}"), name, awkward_dir)
-    assert rows_of(reader.table("seed__companies")) == rows_of(read_table(spark, awkward_dir, "companies"))
+    companies = read_table(spark, awkward_dir, "companies")
+    assert rows_of(reader.table("seed__companies")) == rows_of(companies)
 
 
 def test_a_failed_build_hides_its_unfinished_table_and_resumes(
@@ -69,7 +71,8 @@ def test_a_stopped_build_is_not_continued_on_other_data(spark, tmp_path):
     data_dir, location = write_tables(tmp_path / "in", **awkward_tables()), str(tmp_path / "out")
     BuildRun(Warehouse(spark, location), data_dir, RUN_DATE).store(["companies"])
     write_tables(tmp_path / "in", companies=[("NEW",)])
-    assert rows_of(build_warehouse(spark, data_dir, location, RUN_DATE)["companies"], "ticker") == [("NEW",)]
+    rebuilt = build_warehouse(spark, data_dir, location, RUN_DATE)
+    assert rows_of(rebuilt["companies"], "ticker") == [("NEW",)]
 
 
 def test_a_full_run_without_prices_builds_nothing(spark, tmp_path):
@@ -81,7 +84,9 @@ def test_a_full_run_without_prices_builds_nothing(spark, tmp_path):
     assert not (tmp_path / "warehouse").exists()
 
 
-def test_published_marts_pass_their_checks_and_survive_a_failed_edition(spark, awkward_dir, tmp_path):
+def test_published_marts_pass_their_checks_and_survive_a_failed_edition(
+    spark, awkward_dir, tmp_path
+):
     models = Models.over(spark, awkward_dir).share_steps()
     publication = Publication(spark, str(tmp_path))
     publication.publish(models)
@@ -109,13 +114,16 @@ def test_a_backfilled_date_equals_a_build_on_the_data_before_it(spark, awkward_d
         snapshots = read_table(spark, awkward_dir, "fundamentals_history")
         cut = {
             "companies": read_table(spark, awkward_dir, "companies"),
-            "raw_prices": read_table(spark, awkward_dir, "raw_prices").where(F.col("date") < before),
-            "raw_dividends": read_table(spark, awkward_dir, "raw_dividends").where(F.col("date") < before),
+            **{
+                name: read_table(spark, awkward_dir, name).where(F.col("date") < before)
+                for name in ("raw_prices", "raw_dividends")
+            },
             "raw_fundamentals": latest_per_key(
                 snapshots.where(F.col("extracted_at") < before), ["ticker"], ["extracted_at"]
             ),
         }
-        built = Models(cut.__getitem__, run_date).mart_buy_signals.select("ticker", *backfill.FIGURES)
+        mart = Models(cut.__getitem__, run_date).mart_buy_signals
+        built = mart.select("ticker", *backfill.FIGURES)
         that_date = backfilled.where(F.col("run_date") == run_date).drop("run_date")
         assert rows_of(that_date) == rows_of(built.distinct()) != []
 

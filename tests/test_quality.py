@@ -18,7 +18,7 @@ from yieldmill.sources.tables import read_table
 
 
 def test_nulls_and_bounds_offend_only_where_they_should(spark):
-    rows = [("a", 0.0), ("a", 2.0), ("a", 2.01), ("b", -0.01), ("B", None), (None, 1.0), (None, 1.0)]
+    rows = [("a", 0.0), ("a", 2.0), ("a", 2.01), ("b", -0.01), ("B", None), *[(None, 1.0)] * 2]
     declared = [
         *checks.not_null("name"),
         checks.unique("name"),
@@ -26,7 +26,9 @@ def test_nulls_and_bounds_offend_only_where_they_should(spark):
         checks.not_negative("ratio"),
         checks.between_values("ratio", 0, 2),
     ]
-    counted = checks.count_failures(spark.createDataFrame(rows, "name string, ratio double"), declared)
+    counted = checks.count_failures(
+        spark.createDataFrame(rows, "name string, ratio double"), declared
+    )
     assert dict(rows_of(counted, "check_name", "failures")) == {
         "not_null": 2,
         "unique": 1,
@@ -38,7 +40,11 @@ def test_nulls_and_bounds_offend_only_where_they_should(spark):
 
 @pytest.mark.parametrize(
     "oddity, status",
-    [({}, "pass"), ({"payout_ratio": 2.5}, "warn"), ({"payout_ratio": 2.5, "currency": None}, "error")],
+    [
+        ({}, "pass"),
+        ({"payout_ratio": 2.5}, "warn"),
+        ({"payout_ratio": 2.5, "currency": None}, "error"),
+    ],
 )
 def test_errors_fail_a_run_and_warnings_do_not(spark, tmp_path, oddity, status):
     data_dir = write_tables(
@@ -56,7 +62,9 @@ def test_errors_fail_a_run_and_warnings_do_not(spark, tmp_path, oddity, status):
 def test_a_source_is_stale_only_beyond_a_limit(table, tmp_path):
     sources = {
         "raw_prices": table("raw_prices", bar("AAA", "2026-01-01", None)),
-        "raw_fundamentals": table("raw_fundamentals", snapshot("AAA", "2025-12-31T23:59:59.999999")),
+        "raw_fundamentals": table(
+            "raw_fundamentals", snapshot("AAA", "2025-12-31T23:59:59.999999")
+        ),
     }
     verdict = check_freshness(sources, [datetime(2026, 1, 8), datetime(2026, 1, 31)], str(tmp_path))
     assert rows_of(verdict.report, "age_seconds", "status") == [
@@ -74,7 +82,13 @@ def test_accepted_and_quarantined_bars_together_are_the_input(spark, awkward_dir
     raw_prices = read_table(spark, awkward_dir, "raw_prices")
     accepted, quarantined, counts = quarantine_bars(raw_prices, str(tmp_path))
     assert rows_of(accepted.union(quarantined.drop("reasons"))) == rows_of(raw_prices)
-    assert counts == {"no_date": 4, "bad_close": 3, "missing_value": 2, "bad_range": 2, "negative_volume": 1}
+    assert counts == {
+        "no_date": 4,
+        "bad_close": 3,
+        "missing_value": 2,
+        "bad_range": 2,
+        "negative_volume": 1,
+    }
 
 
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])

@@ -27,7 +27,8 @@ def test_every_line_is_skipped_accepted_or_rejected(spark, awkward_dir, tmp_path
     handled = rows_of(accepted, "line_no") + rows_of(rejected, "line_no") + skipped
     assert sorted(handled) == rows_of(lines, "line_no")
     assert ("AAA", 'Alpha, "the first"', "Energy", 31) in rows_of(accepted.drop("line_no"))
-    assert rows_of(rejected.groupBy("reason").count()) == [("bad_years", 4), ("malformed_record", 4)]
+    reasons = dict(rejected.groupBy("reason").count().collect())
+    assert reasons == {"bad_years": 4, "malformed_record": 4}
 
 
 def test_a_list_file_keeps_its_line_numbers_when_it_is_split(spark, configure, tmp_path):
@@ -50,7 +51,8 @@ def test_files_of_every_layout_read_as_one_table(spark, tmp_path):
         pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
     legacy = pa.table({"ticker": ["L"], "date": [noon]})
     pq.write_table(legacy, tmp_path / "legacy.parquet", use_deprecated_int96_timestamps=True)
-    assert rows_of(read_mixed_files(spark, str(tmp_path), PAYMENTS, key_from_file_name="ticker")) == [
+    combined = read_mixed_files(spark, str(tmp_path), PAYMENTS, key_from_file_name="ticker")
+    assert rows_of(combined) == [
         ("C", "2020-01-02T12:00:00", None),
         ("KEYLESS", "2020-01-02T00:00:00", 0.5),
         ("L", "2020-01-02T12:00:00", None),

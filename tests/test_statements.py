@@ -1,5 +1,7 @@
 """Every query against its SQL statement, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_as_stated
@@ -28,15 +30,40 @@ GROUPED = [
     "stream_payment_yields",
 ]
 
+CASES = [
+    *[(folder, name) for folder in ("sample_dir", "awkward_dir") for name in STATED],
+    *[("empty_dir", name) for name in QUERIES if name not in NEED_PRICES],
+]
+
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, sample_dir, name):
-    assert_as_stated(QUERIES[name](spark, sample_dir), name, sample_dir)
+def compare(spark, data_dir: str, name: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    if has_statement(name):
+        assert_as_stated(result, name, data_dir)
+    elif name == "warehouse_dictionary":
+        assert {(row.row_count, row.filled_rows) for row in result.collect()} == {(0, 0)}
+    else:
+        assert result.collect() == []
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_as_stated(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    """The selected cases, run side by side: on so few rows each leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["folder"], case["name"]): pool.submit(
+            compare, spark, request.getfixturevalue(case["folder"]), case["name"]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryQuery:
+    @pytest.mark.parametrize("folder, name", CASES)
+    def test_returns_what_is_stated(self, comparisons, folder, name):
+        comparisons[folder, name].result()
 
 
 @pytest.mark.parametrize("name", GROUPED)
@@ -44,15 +71,6 @@ def test_when_groups_must_be_split(spark, sample_dir, every_group_is_large, name
     assert_as_stated(QUERIES[name](spark, sample_dir), name, sample_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_PRICES])
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_statement(name):
-        assert_as_stated(result, name, empty_dir)
-    else:
-        assert result.collect() == []
-
-
 @pytest.mark.parametrize("name", NEED_PRICES)
 def test_an_extraction_of_nothing_stops(spark, empty_dir, name):
     with pytest.raises(NoPricesExtracted):

@@ -85,7 +85,7 @@ def test_a_job_that_keeps_running_takes_one_file_after_another(spark, awkward_di
     for delivery in range(DELIVERIES):
         land(awkward_dir, tmp_path / "landing", delivery)
     job = WeeklyBars(spark, str(tmp_path / "job"))
-    stream = stream_table(spark, str(tmp_path / "landing"), "price_updates", maxFilesPerTrigger="1")
+    stream = stream_table(spark, str(tmp_path / "landing"), "price_updates", max_batch_bytes=1)
     running = job.start(stream, every="100 milliseconds")
     try:
         running.processAllAvailable()
@@ -100,7 +100,8 @@ def test_every_update_that_is_not_staged_is_set_aside_once(spark, awkward_dir, t
     job.catch_up(stream_table(spark, awkward_dir, "price_updates"))
     aside = job.set_aside()
     assert rows_of(aside.where("outcome = 'invalid'"), "update_id") == [(9,), (10,), (12,)]
-    assert rows_of(aside.where("outcome = 'withdrawn'"), "update_id") == [(4,), (6,), (11,), (14,), (15,)]
+    withdrawn = rows_of(aside.where("outcome = 'withdrawn'"), "update_id")
+    assert withdrawn == [(4,), (6,), (11,), (14,), (15,)]
     assert rows_of(aside.where("update_id = 12"), "volume") == [(1e30,)]
 
 

@@ -9,7 +9,8 @@ EXPECTED = pa.table({"ticker": ["A", "B", "B"], "value": [1.0, None, 2.0]})
 
 
 def test_row_order_and_float_error_are_no_difference():
-    assert not differences(pa.table({"ticker": list("BAB"), "value": [2.0, 1 + 1e-14, None]}), EXPECTED)
+    shuffled = pa.table({"ticker": ["B", "A", "B"], "value": [2.0, 1 + 1e-14, None]})
+    assert not differences(shuffled, EXPECTED)
 
 
 @pytest.mark.parametrize(

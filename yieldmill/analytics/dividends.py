@@ -68,7 +68,8 @@ def special_payments(payments: DataFrame) -> DataFrame:
     day's greatest payment, and only for days that could hold a special payment at all.
     """
     distinct = payments.withColumn("day", F.unix_date("dividend_date")).distinct()
-    nearby = Window.partitionBy("ticker").orderBy("day").rangeBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS)
+    by_day = Window.partitionBy("ticker").orderBy("day")
+    nearby = by_day.rangeBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS)
     suspects = (
         distinct.groupBy("ticker", "day")
         .agg(F.min("dividend_amount").alias("least"), F.max("dividend_amount").alias("greatest"))
@@ -98,7 +99,9 @@ def _neighbours(suspects: DataFrame, payments: DataFrame) -> DataFrame:
         return F.floor(day / 92)
 
     day, suspect_day = F.col("day"), F.col("suspect_day")
-    reached = F.sequence(quarter(suspect_day - NEIGHBOUR_DAYS), quarter(suspect_day + NEIGHBOUR_DAYS))
+    reached = F.sequence(
+        quarter(suspect_day - NEIGHBOUR_DAYS), quarter(suspect_day + NEIGHBOUR_DAYS)
+    )
     is_suspect = (day == suspect_day) & (F.col("dividend_amount") == F.col("greatest"))
     return (
         suspects.withColumn("quarter", F.explode(reached))

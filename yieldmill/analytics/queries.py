@@ -10,6 +10,7 @@ from yieldmill.models import histories
 from yieldmill.models.relations import Models
 from yieldmill.operators.crosssection import sketched_medians
 from yieldmill.settings import MIN_CONSECUTIVE_YEARS, RUN_DATE, last_complete_year
+from yieldmill.sources.company_list import sector_members
 from yieldmill.sources.tables import read_table, read_tables
 
 
@@ -195,4 +196,4 @@ def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return histories.sector_members(read_table(spark, data_dir, "companies"))
+    return sector_members(read_table(spark, data_dir, "companies"))

@@ -14,6 +14,7 @@ from yieldmill.operators.ordered import running_totals
 from yieldmill.operators.series import latest_per_key, with_run_id
 from yieldmill.operators.skew import join_group_values
 from yieldmill.settings import LOOKBACK_YEARS
+from yieldmill.sources.company_list import listed_tickers
 from yieldmill.storage.workspace import materialize
 
 BASELINE_MONTHS = 12 * LOOKBACK_YEARS
@@ -34,7 +35,7 @@ def by_lookback(
     """The signal of each qualifying company against the mean of its last years, per lookback."""
     current = (
         histories.newest_snapshots(raw_fundamentals, "dividend_yield")
-        .join(histories.listed_tickers(companies, min_years), "ticker")
+        .join(listed_tickers(companies, min_years), "ticker")
         .select("ticker", (F.col("dividend_yield") / 100).alias("current_yield"))
         .dropna()
     )
@@ -57,7 +58,9 @@ def by_lookback(
     )
 
 
-def on_complete_years(buy_signals: DataFrame, yield_history: DataFrame, last_year: int) -> DataFrame:
+def on_complete_years(
+    buy_signals: DataFrame, yield_history: DataFrame, last_year: int
+) -> DataFrame:
     """Whether each signal also holds against the mean yield of complete years alone.
 
     The mart's mean includes the running year, whose few payments so far pull it down. Early in a
@@ -79,7 +82,7 @@ def on_complete_years(buy_signals: DataFrame, yield_history: DataFrame, last_yea
 
 
 def monthly_history(raw_prices: DataFrame, raw_dividends: DataFrame) -> DataFrame:
-    """At every month's end, whether the trailing yield stood above its mean of the months before."""
+    """At every month's end, whether the trailing yield stood above its earlier months' mean."""
     month_ends = trailing_yields(
         histories.month_end_closes(raw_prices), histories.daily_payments(raw_dividends)
     )
@@ -154,7 +157,9 @@ def quality_screen(buy_signals: DataFrame) -> DataFrame:
     sound = buy_signals.dropna(subset=["sector", "yield_premium_pct"]).where(
         F.col("payout_ratio_pct").between(0, 100) & (F.col("cagr_5y_pct") > 0)
     )
-    figures = sound.select("sector", "ticker", "yield_premium_pct", "payout_ratio_pct", "cagr_5y_pct")
+    figures = sound.select(
+        "sector", "ticker", "yield_premium_pct", "payout_ratio_pct", "cagr_5y_pct"
+    )
     best = latest_per_key(
         figures.withColumn("thrift", -F.col("payout_ratio_pct")),
         ["sector", "ticker"],

@@ -1,6 +1,8 @@
 -- uses: mart_buy_signals
 SELECT *, current_yield_pct > complete_years_avg_pct AS still_signals
-FROM (SELECT ticker, max(COLUMNS('current_yield_pct|yield_5y_avg_pct')) FROM mart_buy_signals GROUP BY ALL)
+FROM (SELECT ticker, max(COLUMNS('current_yield_pct|yield_5y_avg_pct'))
+      FROM mart_buy_signals GROUP BY ALL)
 LEFT JOIN (SELECT ticker,
-                  round(100 * arg_max(yield_5y_rolling_avg, dividend_year), 3) AS complete_years_avg_pct
+                  round(100 * arg_max(yield_5y_rolling_avg, dividend_year), 3)
+                      AS complete_years_avg_pct
            FROM int_yield_history WHERE dividend_year <= 2025 GROUP BY ALL) USING (ticker)

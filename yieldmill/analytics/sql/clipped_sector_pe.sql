@@ -10,7 +10,8 @@ WITH RECURSIVE passes AS (
           FROM (SELECT *, list_avg(kept) AS centre, 3 * list_stddev_pop(kept) AS reach FROM passes))
     WHERE len(remaining) < len(kept)
 )
-SELECT DISTINCT ON (sector) sector, len(kept) AS kept_count, started_with - len(kept) AS removed_count,
+SELECT DISTINCT ON (sector) sector, len(kept) AS kept_count,
+       started_with - len(kept) AS removed_count,
        rounds, list_avg(kept) AS mean_pe, list_min(kept) AS low_pe, list_max(kept) AS high_pe
 FROM passes
 ORDER BY rounds DESC

@@ -16,7 +16,8 @@ SELECT ticker,
        max_drawdown,
        min(price_date) FILTER (close_price = worst_peak AND price_date <= trough_date) AS peak_date,
        trough_date,
-       min(price_date) FILTER (close_price >= worst_peak AND price_date > trough_date) AS recovery_date
+       min(price_date) FILTER (close_price >= worst_peak AND price_date > trough_date)
+           AS recovery_date
 FROM days JOIN worst USING (ticker)
 GROUP BY ticker, max_drawdown, trough_date
 HAVING count(*) >= 2

@@ -1,5 +1,6 @@
 -- uses: sector_members, newest_snapshots
-SELECT CASE grouping(sector, industry) WHEN 0 THEN 'industry' WHEN 1 THEN 'sector' ELSE 'currency' END
+SELECT CASE grouping(sector, industry) WHEN 0 THEN 'industry' WHEN 1 THEN 'sector'
+           ELSE 'currency' END
            AS group_level,
        currency, sector, industry, count(*) AS company_count,
        sum(market_cap) FILTER (market_cap > 0) AS market_cap,

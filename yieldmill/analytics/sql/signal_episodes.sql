@@ -1,8 +1,10 @@
 -- uses: monthly_signal_history
 WITH months AS (
-    SELECT *, lead(month_start) OVER by_month AS next_month, lead(close_price) OVER by_month AS next_price,
+    SELECT *, lead(month_start) OVER by_month AS next_month,
+           lead(close_price) OVER by_month AS next_price,
            (lag(is_signal) OVER by_month
-            AND lag(month_start) OVER by_month + INTERVAL 1 MONTH = month_start) IS NOT TRUE AS opens
+            AND lag(month_start) OVER by_month + INTERVAL 1 MONTH = month_start) IS NOT TRUE
+                AS opens
     FROM monthly_signal_history
     WINDOW by_month AS (PARTITION BY ticker ORDER BY month_start)
 ),

@@ -1,6 +1,7 @@
 -- uses: trailing_yield_daily
 SELECT ticker, count(*) AS day_count, quantile_cont(trailing_yield, 0.1) AS yield_p10,
-       quantile_cont(trailing_yield, 0.5) AS yield_p50, quantile_cont(trailing_yield, 0.9) AS yield_p90,
+       quantile_cont(trailing_yield, 0.5) AS yield_p50,
+       quantile_cont(trailing_yield, 0.9) AS yield_p90,
        latest_yield, count(*) FILTER (trailing_yield < latest_yield) / count(*) AS share_below,
        CASE WHEN share_below >= 0.9 THEN 'cheap' WHEN share_below < 0.1 THEN 'dear' ELSE 'fair' END
            AS band

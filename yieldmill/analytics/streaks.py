@@ -7,9 +7,9 @@ totals up to ``last_year``, the last complete year.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldmill.models.histories import claimed_years
 from yieldmill.operators.series import with_run_id
 from yieldmill.settings import MIN_CONSECUTIVE_YEARS
+from yieldmill.sources.company_list import claimed_years
 
 
 def raise_streaks(totals: DataFrame, last_year: int) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import calendar_day
-from yieldmill.models.histories import listed_tickers, newest_snapshots
+from yieldmill.models.histories import newest_snapshots
 from yieldmill.operators.ordered import running_totals
 from yieldmill.operators.series import as_of_join, latest_per_key
 from yieldmill.operators.skew import join_group_values
 from yieldmill.settings import MIN_CONSECUTIVE_YEARS
+from yieldmill.sources.company_list import listed_tickers
 from yieldmill.storage.workspace import materialize
 
 # Dividends are taken to keep their recent growth for some years, and a modest one for ever after.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmill.functions.numeric import round_to
-from yieldmill.operators.series import as_of_join
+from yieldmill.operators.cleaning import union_all
 from yieldmill.settings import LOOKBACK_YEARS
 
 TRAILING_DAYS = 365
@@ -19,22 +19,28 @@ _QUANTILE_ACCURACY = 1_000
 def trailing_yields(closes: DataFrame, payments: DataFrame) -> DataFrame:
     """Add to each close the daily payments of the 365 days that end with it, and their yield.
 
-    The trailing sum changes only when a payment enters or leaves it. It is computed on those
-    few days and carried forward to the closes.
+    Closes and payments share one timeline, on which a trailing sum is the difference of two
+    running sums. That costs one step per row, where a sliding frame would cost a year of them.
     """
-    entering = payments.withColumnRenamed("dividend_date", "price_date")
-    leaving = entering.select("ticker", F.date_add("price_date", TRAILING_DAYS).alias("price_date"))
-    by_day = Window.partitionBy("ticker").orderBy(F.unix_date("price_date"))
-    trailing = by_day.rangeBetween(1 - TRAILING_DAYS, 0)
-    steps = entering.unionByName(leaving, allowMissingColumns=True).select(
-        "ticker",
-        "price_date",
-        F.sum("payments").over(trailing).alias("payment_count"),
-        round_to(F.sum("amount").over(trailing), 6).alias("trailing_dividend"),
-    )
+    by_day = Window.partitionBy("ticker").orderBy("day")
+    so_far = by_day.rangeBetween(Window.unboundedPreceding, 0)
+    expired = by_day.rangeBetween(Window.unboundedPreceding, -TRAILING_DAYS)
+
+    def trailing(value: Column) -> Column:
+        return F.zeroifnull(F.sum(value).over(so_far)) - F.zeroifnull(F.sum(value).over(expired))
+
+    # Whole units are summed apart and exactly, so an absurd old amount leaves no error behind.
+    units = F.rint("amount")
+    paid = trailing(units) + trailing(F.col("amount") - units)
     return (
-        as_of_join(closes, steps, ["ticker"], "price_date")
-        .fillna(0, ["payment_count", "trailing_dividend"])
+        _timeline(closes, payments)
+        .withColumn("day", F.unix_date("price_date"))
+        .select(
+            *closes.columns,
+            trailing(F.col("payments")).alias("payment_count"),
+            round_to(paid, 6).alias("trailing_dividend"),
+        )
+        .dropna(subset="close_price")
         .withColumn("trailing_yield", F.col("trailing_dividend") / F.col("close_price"))
     )
 
@@ -93,7 +99,6 @@ def traded_price_yields(closes: DataFrame, payments: DataFrame) -> DataFrame:
     The vendor lowers old closes for every later dividend. Each payment's weight, its share of
     the close before it, is added back to the year-end closes that precede it.
     """
-    paid = payments.select("ticker", F.col("dividend_date").alias("price_date"), "amount")
     is_close = F.col("close_price").isNotNull()
     so_far = (
         Window.partitionBy("ticker")
@@ -108,7 +113,7 @@ def traded_price_yields(closes: DataFrame, payments: DataFrame) -> DataFrame:
     weight = F.col("amount") / F.last("close_price", ignorenulls=True).over(so_far)
     close_day = F.when(is_close, F.col("price_date"))
     years = (
-        closes.unionByName(paid, allowMissingColumns=True)
+        _timeline(closes, payments)
         .withColumn("weight", F.coalesce(weight, F.lit(0.0)))
         .withColumn("traded", F.col("close_price") * (1 + F.sum("weight").over(still_ahead)))
         .groupBy("ticker", F.year("price_date").alias("dividend_year"))
@@ -124,3 +129,8 @@ def traded_price_yields(closes: DataFrame, payments: DataFrame) -> DataFrame:
             for basis in ("adjusted", "traded")
         }
     )
+
+
+def _timeline(closes: DataFrame, payments: DataFrame) -> DataFrame:
+    """Closes and payments as rows of one table, each with nulls in the other's columns."""
+    return union_all([closes, payments.withColumnRenamed("dividend_date", "price_date")])

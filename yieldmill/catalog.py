@@ -1,4 +1,4 @@
-"""Every query by name. A query is a public function of ``(spark, data_dir)`` in a ``queries`` module."""
+"""Every query by name: the public functions of ``(spark, data_dir)`` in the ``queries`` modules."""
 
 import importlib
 import inspect

@@ -40,7 +40,8 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build the warehouse from the raw tables, or finish a stopped build."""
-    _show(build_warehouse(spark, args.input, args.warehouse, _run_date(args)).finished_tables(), args)
+    warehouse = build_warehouse(spark, args.input, args.warehouse, _run_date(args))
+    _show(warehouse.finished_tables(), args)
 
 
 def check(spark: SparkSession, args: Namespace) -> bool:
@@ -113,7 +114,7 @@ _ARGUMENTS = {
     "--at": {"type": datetime.fromisoformat, "help": "moment of the check, UTC (default: now)"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "first day of the range"},
     "--last": {"required": True, "type": date.fromisoformat, "help": "last day of the range"},
-    "--dry-run": {"action": "store_true", "help": "only the first three companies of the list file"},
+    "--dry-run": {"action": "store_true", "help": "only the list file's first three companies"},
     "--rerun": {"action": "store_true", "help": "also redo the dates that are finished"},
     "--location": {"help": "where a streaming or incremental job keeps its table between runs"},
     "--save-in": {"help": "folder to write the whole result to"},

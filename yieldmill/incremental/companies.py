@@ -102,7 +102,8 @@ def _versions(snapshots: DataFrame) -> DataFrame:
 
     # The snapshot that starts a version also appears in the version before, to close it.
     closes, version_no = F.col("closes"), F.col("version_no")
-    roles = F.when(starts_version & (version_no > 1), F.lit([False, True])).otherwise(F.lit([False]))
+    has_two_roles = starts_version & (version_no > 1)
+    roles = F.when(has_two_roles, F.lit([False, True])).otherwise(F.lit([False]))
     return (
         numbered.withColumn("closes", F.explode(roles))
         .groupBy("ticker", (version_no - closes.cast("int")).cast("int").alias("version_no"))

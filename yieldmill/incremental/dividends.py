@@ -62,7 +62,8 @@ class AnnualDividends:
         if not self._totals.exists():
             years = self._book.start_from(raw_dividends).groupBy("ticker", "dividend_year")
             totals = years.agg(
-                F.sum("stored").alias("annual_dividend"), F.sum("stored_count").alias("payment_count")
+                F.sum("stored").alias("annual_dividend"),
+                F.sum("stored_count").alias("payment_count"),
             )
             self._totals.replace(with_yearly_growth(totals))
 

@@ -12,7 +12,8 @@ now AS (
     WHERE dividend_yield / 100 > average AND ticker IN (SELECT ticker FROM companies)
     GROUP BY ticker
 ),
-was AS (SELECT ticker, max(yield_premium_pct) AS old_premium_pct FROM mart_buy_signals GROUP BY ticker)
+was AS (SELECT ticker, max(yield_premium_pct) AS old_premium_pct
+        FROM mart_buy_signals GROUP BY ticker)
 SELECT ticker,
        CASE WHEN was.ticker IS NULL THEN 'entered' WHEN now.ticker IS NULL THEN 'left'
             ELSE 'stayed' END AS change_kind,

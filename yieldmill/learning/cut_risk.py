@@ -19,7 +19,7 @@ _SCORE_BINS = 10_000
 
 
 def features() -> dict[str, Column]:
-    """What is known of a company at a year's end. Each is 0 for an unremarkable or unknown value."""
+    """What is known of a company at a year's end; 0 stands for unremarkable or unknown."""
     payout, total = F.col("payout_ratio"), F.col("total")
     growth = F.try_divide(total, "total_before") - 1
     typical_payment = total / F.col("payments")
@@ -101,12 +101,13 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
         F.sum(F.pow(probability - cut.cast("double"), 2)).alias("error"),
     )
     cuts, others = F.col("cuts"), F.col("others")
+    pairs = F.sum(cuts) * F.sum(others)
     # The number of bins is fixed, so this window needs no partitions.
     outranked = F.sum(others).over(Window.orderBy("bin")) - others / 2
     return bins.withColumn("outranked", outranked).agg(
         F.sum(cuts + others).cast("bigint").alias("examples"),
         F.sum(cuts).alias("cuts"),
-        F.try_divide(F.sum(cuts * F.col("outranked")), F.sum(cuts) * F.sum(others)).alias("roc_auc"),
+        F.try_divide(F.sum(cuts * F.col("outranked")), pairs).alias("roc_auc"),
         (F.sum("error") / F.sum(cuts + others)).alias("brier_score"),
     )
 

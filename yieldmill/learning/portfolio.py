@@ -44,7 +44,8 @@ def income_portfolio(
     sector_limit: float = SECTOR_LIMIT,
 ) -> DataFrame:
     """Every signalling company with its ``beta``, its ``own_variance`` and its ``weight``."""
-    sector = F.when(F.col("sector").isin(*ACCEPTED_SECTORS), F.col("sector")).otherwise(OTHER_SECTOR)
+    is_known = F.col("sector").isin(*ACCEPTED_SECTORS)
+    sector = F.when(is_known, F.col("sector")).otherwise(OTHER_SECTOR)
     signals = buy_signals.select("ticker", sector.alias("sector"), "current_yield_pct")
     candidates = latest_per_key(signals, ["ticker"], ["current_yield_pct"])
     returns = materialize(candidates.join(monthly_returns, "ticker", "left"))
@@ -163,7 +164,8 @@ class _Dual:
     def _curvatures(self, trials: Sequence[np.ndarray]) -> np.ndarray:
         """H at each of several trial points, from one pass over the assets."""
         upper = np.triu_indices(3)
-        sums = [F.sum(self._terms[a] * self._terms[b] / F.col("own_variance")) for a, b in zip(*upper)]
+        products = [self._terms[a] * self._terms[b] for a, b in zip(*upper)]
+        sums = [F.sum(product / F.col("own_variance")) for product in products]
         tried = self._assets.select("*", F.posexplode(self._coefficients(trials)))
         held = tried.where(self._appeal(F.col("col")) > 0).groupBy("pos", self._sector_no)
         curvatures = np.array([self._factor_risk] * len(trials))

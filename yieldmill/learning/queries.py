@@ -9,6 +9,7 @@ from yieldmill.learning import comovement, cut_risk, portfolio, regressions, sec
 from yieldmill.models import histories
 from yieldmill.models.relations import Models
 from yieldmill.settings import RUN_DATE, last_complete_year
+from yieldmill.sources.company_list import sector_members
 from yieldmill.sources.tables import read_table, read_tables
 from yieldmill.storage.workspace import new_folder
 
@@ -83,7 +84,7 @@ def income_portfolio_weights(
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return histories.sector_members(read_table(spark, data_dir, "companies"))
+    return sector_members(read_table(spark, data_dir, "companies"))
 
 
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:

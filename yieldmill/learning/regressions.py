@@ -37,7 +37,8 @@ def dividend_trends(totals: DataFrame, last_year: int) -> DataFrame:
     points = (
         totals.where(F.col("total") > 0)
         .withColumns({"end": F.max("year").over(company), "level": F.max("total").over(company)})
-        .withColumns({"x": F.col("year") - F.col("end"), "y": F.ln(F.col("total") / F.col("level"))})
+        .withColumn("x", F.col("year") - F.col("end"))
+        .withColumn("y", F.ln(F.col("total") / F.col("level")))
         .withColumn("weight", F.pow(YEARLY_DECAY, -x))
     )
 
@@ -152,9 +153,11 @@ def fair_pe(
     )
 
 
-def _within_sector_slopes(examples: DataFrame, features: list[Column], target: Column) -> list[float]:
+def _within_sector_slopes(
+    examples: DataFrame, features: list[Column], target: Column
+) -> list[float]:
     """Where features are constant or collinear, the shortest of the equally good solutions."""
-    moments = [F.count("*") * F.covar_pop(x, other) for x in features for other in (*features, target)]
+    moments = [F.count("*") * F.covar_pop(x, y) for x in features for y in (*features, target)]
     by_sector = examples.groupBy("sector").agg(F.array(*moments).alias("moments"))
     pooled = by_sector.agg(*[F.sum(F.col("moments")[place]) for place in range(len(moments))])
     system = np.array([moment or 0.0 for moment in pooled.first()]).reshape(len(features), -1)

@@ -20,7 +20,12 @@ from yieldmill.storage.workspace import materialize, write_output
 log = logging.getLogger(__name__)
 
 # The labels that each level of the model looks at, in the order of Spark's grouping ids.
-_LEVELS = {"pair": ["sector", "industry"], "sector": ["sector"], "industry": ["industry"], "all": []}
+_LEVELS = {
+    "pair": ["sector", "industry"],
+    "sector": ["sector"],
+    "industry": ["industry"],
+    "all": [],
+}
 
 # How many votes the coarser level's opinion is worth.
 _PRIOR_VOTES = 2.0

@@ -79,7 +79,7 @@ def daily_payments(raw_dividends: DataFrame) -> DataFrame:
 
 
 def yearly_totals(raw_dividends: DataFrame, last_year: int) -> DataFrame:
-    """Each paying year's ``total`` up to ``last_year``, rounded so that equal years compare equal."""
+    """Each paying year's ``total`` up to ``last_year``, rounded so that equal sums are equal."""
     return (
         dated_payments(raw_dividends)
         .groupBy("ticker", F.year("dividend_date").alias("year"))
@@ -92,21 +92,3 @@ def newest_snapshots(raw_fundamentals: DataFrame, *columns: str) -> DataFrame:
     """The named columns of each ticker's newest snapshot."""
     needed = raw_fundamentals.select(*dict.fromkeys(["ticker", "extracted_at", *columns]))
     return latest_per_key(needed, ["ticker"], ["extracted_at"]).select("ticker", *columns)
-
-
-def sector_members(companies: DataFrame) -> DataFrame:
-    """The distinct pairs of ticker and sector; a ticker listed in two sectors belongs to both."""
-    return companies.select("ticker", "sector").dropna().distinct()
-
-
-def listed_tickers(companies: DataFrame, min_years: int | None = None) -> DataFrame:
-    """The list's distinct tickers, or those for which it claims at least ``min_years`` raises."""
-    if min_years is not None:
-        companies = companies.where(F.col("consecutive_years") >= min_years)
-    return companies.select("ticker").dropna().distinct()
-
-
-def claimed_years(companies: DataFrame) -> DataFrame:
-    """The list's distinct tickers, each with the greatest ``consecutive_years`` claimed for it."""
-    listed = companies.dropna(subset="ticker").groupBy("ticker")
-    return listed.agg(F.max("consecutive_years").alias("consecutive_years"))

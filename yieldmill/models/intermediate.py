@@ -28,7 +28,8 @@ def annual_totals(dividends: DataFrame, keys: Sequence[str] = _COMPANY) -> DataF
 
 def year_end_prices(prices: DataFrame, keys: Sequence[str] = _COMPANY) -> DataFrame:
     """Each year's last day among the staged bars, with that day's highest close."""
-    last = series.period_end_value(prices, keys, _year_of("price_date"), "price_date", "close_price")
+    year = _year_of("price_date")
+    last = series.period_end_value(prices, keys, year, "price_date", "close_price")
     return last.withColumnRenamed("close_price", "year_end_price")
 
 

@@ -45,7 +45,7 @@ def year_end_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Latest price, mean yield and dividend growth of every ticker with a history, listed or not."""
+    """Latest price, mean yield and dividend growth of every ticker, listed or not."""
     return Models.over(spark, data_dir, run_date).market_summary
 
 

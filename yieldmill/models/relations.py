@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,12 @@ from yieldmill.sources.tables import read_table
 from yieldmill.storage.workspace import materialize
 
 
+class Relations(Protocol):
+    """Anything that gives a DataFrame by name: models, a warehouse or a dictionary."""
+
+    def __getitem__(self, name: str) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Relation:
     """A relation's layer and purpose, and the order to present it in (``-`` for descending)."""

@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT ticker, list({'year': paid_in, 'total': total, 'payments': payments} ORDER BY paid_in) AS years
+    SELECT ticker, list({'year': paid_in, 'total': total, 'payments': payments} ORDER BY paid_in)
+               AS years
     FROM (SELECT ticker, year(date) AS paid_in, sum(amount) AS total, count(*) AS payments
           FROM raw_dividends WHERE amount > 0 GROUP BY ALL)
     GROUP BY ticker

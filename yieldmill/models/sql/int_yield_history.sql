@@ -9,7 +9,8 @@ WITH yearly AS (
           FROM daily_closes GROUP BY ALL)
 ),
 with_recent AS (
-    SELECT *, (list(dividend_yield) OVER (PARTITION BY ticker ORDER BY dividend_year))[-5:] AS recent
+    SELECT *, (list(dividend_yield) OVER (PARTITION BY ticker ORDER BY dividend_year))[-5:]
+               AS recent
     FROM yearly
 )
 SELECT * EXCLUDE (recent), round(list_sum(recent) / len(recent), 6) AS yield_5y_rolling_avg

@@ -9,4 +9,5 @@ averages AS (
     FROM int_yield_history
     GROUP BY ticker
 )
-SELECT * FROM latest_bars LEFT JOIN averages USING (ticker) FULL JOIN int_dividend_cagr USING (ticker)
+SELECT * FROM latest_bars LEFT JOIN averages USING (ticker)
+FULL JOIN int_dividend_cagr USING (ticker)

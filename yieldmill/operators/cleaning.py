@@ -72,9 +72,8 @@ def enrich_from_dimension(
     so whether to broadcast it is left to Spark, which knows its size.
     """
     stand_ins = {column: f"_fallback_{column}" for column in fallbacks}
-    lookup = dimension.select(
-        key, *overrides, *[F.col(fallbacks[column]).alias(stand_ins[column]) for column in fallbacks]
-    )
+    renamed = [F.col(source).alias(stand_ins[column]) for column, source in fallbacks.items()]
+    lookup = dimension.select(key, *overrides, *renamed)
     return (
         rows.drop(*overrides)
         .join(lookup, key, how)

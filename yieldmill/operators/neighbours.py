@@ -58,7 +58,7 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
 
 
 def _with_search_radius(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
-    """Add a ``radius`` that holds k other points, and the grid ``level`` with cells of that size."""
+    """Add a ``radius`` that holds k other points, and the grid ``level`` of cells that size."""
     reach = max(_CURVE_REACH, k)
     nearby = Window.partitionBy("stretch").orderBy("curve").rowsBetween(-reach, reach)
     distances = F.sort_array(F.transform("nearby", lambda there: _distance(axes, there)))

@@ -107,7 +107,7 @@ def as_of_join(rows: DataFrame, steps: DataFrame, keys: Sequence[str], day: str)
     """Give each row the columns of its key's last step on or before its day, nulls without one.
 
     Both sides are sorted into one timeline, so the cost is their sum and not their product.
-    Steps of the same key and day must agree.
+    ``steps`` has one row per key and day.
     """
     carried = [name for name in steps.columns if name not in (*keys, day)]
     packed = steps.select(*keys, day, F.struct(*carried).alias("_step"))

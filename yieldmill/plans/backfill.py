@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import moment_literal
 from yieldmill.models import intermediate, marts
-from yieldmill.models.histories import listed_tickers
 from yieldmill.models.staging import stage_dividends, stage_prices
 from yieldmill.operators.series import latest_per_key
+from yieldmill.sources.company_list import listed_tickers
 from yieldmill.sources.tables import read_tables
 from yieldmill.storage.journal import Journal
 from yieldmill.storage.workspace import materialize
@@ -72,7 +72,8 @@ def signals_as_of(
         keys=["ticker", "run_date"],
     )
 
-    known = _with_first_run(snapshots.where(F.col("extracted_at") < horizon), "extracted_at", run_dates)
+    snapshots = snapshots.where(F.col("extracted_at") < horizon)
+    known = _with_first_run(snapshots, "extracted_at", run_dates)
     yields = latest_per_key(
         known.select(*keys, "extracted_at", "dividend_yield"), keys, ["extracted_at"]
     ).withColumn("current_dividend_yield", F.col("dividend_yield") / 100)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldmill.models.relations import Relations
 from yieldmill.operators.cleaning import union_labelled
-from yieldmill.quality.checks import Relations
 
 # Each list's mart, the column that names an entry and the column that scores it.
 TOP_LISTS = {

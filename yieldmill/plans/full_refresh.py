@@ -45,4 +45,5 @@ def run_full_refresh(
 
     end_of_day = datetime.combine(run_date + timedelta(days=1), time.min)
     sources = {name: read_table(spark, raw_dir, name) for name in LOADED_AT}
-    return Refresh(extraction, warehouse, checks, check_freshness(sources, [end_of_day], reports_dir))
+    freshness = check_freshness(sources, [end_of_day], reports_dir)
+    return Refresh(extraction, warehouse, checks, freshness)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yieldmill.models.relations import MARTS
+from yieldmill.models.relations import MARTS, Relations
 from yieldmill.operators.cleaning import union_all
-from yieldmill.quality.checks import Relations, with_failed_checks
+from yieldmill.quality.checks import with_failed_checks
 from yieldmill.quality.suite import CHECKS
 from yieldmill.session import run_together
 from yieldmill.storage.journal import Journal
@@ -68,7 +68,8 @@ class Publication:
         }
         for stage, rows in halves.items():
             rows.write.parquet(self._path(folder, stage, name))
-        return {stage: rows.schema.jsonValue() for stage, rows in {"built": built, **halves}.items()}
+        stages = {"built": built, **halves}
+        return {stage: rows.schema.jsonValue() for stage, rows in stages.items()}
 
     def _edition(self) -> dict:
         edition = self._journal.last()

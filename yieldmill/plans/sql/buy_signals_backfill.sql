@@ -38,5 +38,6 @@ SELECT run_date, ticker, current_price, round(100 * current_yield, 3) AS current
 FROM quoted
 NATURAL JOIN averages
 NATURAL JOIN growth
-NATURAL JOIN (SELECT run_date, ticker, arg_max(price, year) AS current_price FROM closes GROUP BY ALL)
+NATURAL JOIN (SELECT run_date, ticker, arg_max(price, year) AS current_price
+              FROM closes GROUP BY ALL)
 WHERE current_yield > average AND ticker IN (SELECT ticker FROM companies)

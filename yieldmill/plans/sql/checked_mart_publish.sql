@@ -3,7 +3,8 @@ WITH built AS (
     SELECT 'mart_company_overview' AS relation, ticker AS key,
            company_name || sector || consecutive_years IS NOT NULL AS filled
     FROM mart_company_overview
-    UNION ALL SELECT 'mart_dividend_growth', ticker, company_name IS NOT NULL FROM mart_dividend_growth
+    UNION ALL SELECT 'mart_dividend_growth', ticker, company_name IS NOT NULL
+              FROM mart_dividend_growth
     UNION ALL SELECT 'mart_valuation', ticker, true FROM mart_valuation
     UNION ALL SELECT 'mart_sectors', sector, company_count IS NOT NULL FROM mart_sectors
     UNION ALL SELECT 'mart_buy_signals', ticker, true FROM mart_buy_signals

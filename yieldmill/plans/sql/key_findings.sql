@@ -5,7 +5,8 @@ WITH scored AS (
     UNION ALL SELECT 'sectors', sector, company_count FROM mart_sectors
 )
 SELECT list_name,
-       (row_number() OVER (PARTITION BY list_name ORDER BY max(figure) DESC, entry))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY list_name ORDER BY max(figure) DESC, entry))::INTEGER
+           AS place,
        entry, max(figure) AS score
 FROM scored
 WHERE entry IS NOT NULL AND figure IS NOT NULL

@@ -156,7 +156,9 @@ class BuildRun:
         log.info("Stored %s", name)
 
 
-def build_warehouse(spark: SparkSession, input_dir: str, location: str, run_date: date) -> Warehouse:
+def build_warehouse(
+    spark: SparkSession, input_dir: str, location: str, run_date: date
+) -> Warehouse:
     """Build the warehouse in full, or finish a stopped build, and expose its relations to SQL.
 
     Rows that fail data checks don't stop a build; checking is a job of its own.

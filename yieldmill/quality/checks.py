@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Literal, Protocol
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,6 @@ Severity = Literal["error", "warn"]
 ROW_COUNT = "row_count"
 
 
-class Relations(Protocol):
-    """Anything that gives a DataFrame by name: models, a warehouse or a dictionary."""
-
-    def __getitem__(self, name: str) -> DataFrame: ...
-
-
 @dataclass(frozen=True)
 class Check:
     """A rule on one column.

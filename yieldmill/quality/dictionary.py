@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions import constant
-from yieldmill.models.relations import RELATIONS
+from yieldmill.models.relations import RELATIONS, Relations
 from yieldmill.operators.cleaning import union_labelled
-from yieldmill.quality.checks import Relations
 from yieldmill.quality.suite import CHECKS
 
 _COLUMNS = "array<struct<column_no: int, column_name: string, data_type: string, checks: string>>"

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import SECONDS_PER_DAY, moment_literal, seconds_between
-from yieldmill.models.histories import dated_closes, last_closes, listed_tickers
+from yieldmill.models.histories import dated_closes, last_closes
+from yieldmill.models.relations import Relations
 from yieldmill.operators.cleaning import union_labelled
-from yieldmill.quality.checks import Relations
 from yieldmill.quality.suite import Verdict
 from yieldmill.settings import ERROR_AFTER_DAYS, WARN_AFTER_DAYS
+from yieldmill.sources.company_list import listed_tickers
 
 # The column that dates each source. Dividends have no rule: months pass between payments.
 LOADED_AT = {"raw_prices": "date", "raw_fundamentals": "extracted_at"}
@@ -39,7 +40,10 @@ def check_freshness(sources: Relations, moments: Sequence[datetime], output_dir:
         .withColumn("age_seconds", seconds_between("max_loaded_at", "checked_at"))
         .withColumn("status", staleness(F.col("age_seconds"), SECONDS_PER_DAY))
     )
-    limits = {"warn_after_days": F.lit(WARN_AFTER_DAYS), "error_after_days": F.lit(ERROR_AFTER_DAYS)}
+    limits = {
+        "warn_after_days": F.lit(WARN_AFTER_DAYS),
+        "error_after_days": F.lit(ERROR_AFTER_DAYS),
+    }
     path = f"{output_dir}/source_freshness.json"
     microseconds = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     results.withColumns(limits).write.mode("overwrite").options(**microseconds).json(path)

@@ -20,9 +20,7 @@ _SKETCH_BITS = 14
 def ticker_coverage(companies: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Each ticker's number of rows in the list and in every feed, which names its column."""
     tables = {"list_rows": companies, **feeds}
-    counts = union_all(
-        rows.select("ticker").dropna().withColumn(name, F.lit(True)) for name, rows in tables.items()
-    )
+    counts = union_all(rows.select("ticker", F.lit(1).alias(name)) for name, rows in tables.items())
     status = (
         F.when(F.col("list_rows") == 0, "unlisted")
         .when(F.array_max(F.array(*feeds)) == 0, "no_data")
@@ -30,7 +28,7 @@ def ticker_coverage(companies: DataFrame, feeds: Mapping[str, DataFrame]) -> Dat
         .otherwise("complete")
     )
     per_ticker = counts.groupBy("ticker").agg(*[F.count(name).alias(name) for name in tables])
-    return per_ticker.withColumn("status", status)
+    return per_ticker.dropna(subset="ticker").withColumn("status", status)
 
 
 def repeated_days(series: DataFrame, value: str) -> DataFrame:
@@ -115,8 +113,9 @@ def vendor_fields(responses: DataFrame) -> DataFrame:
         .where(is_good_response(feed, F.col("failure"), body))
     )
     as_list = F.when(feed == "info", F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
+    records = parse_as(as_list, f"array<{OBJECT}>")
     fields = (
-        once.select(feed, "ticker", F.explode(parse_as(as_list, f"array<{OBJECT}>")).alias("record"))
+        once.select(feed, "ticker", F.explode(records).alias("record"))
         .where(F.col("record").isNotNull())
         .select(feed, "ticker", F.posexplode_outer("record").alias("place", "field_name", "value"))
     )

@@ -1,10 +1,11 @@
 """Comparing what the vendor says now with the stored histories."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import calendar_day
 from yieldmill.models.histories import daily_closes, daily_payments, newest_snapshots
+from yieldmill.storage.workspace import materialize
 
 METRIC_WINDOW_DAYS = 365
 METRIC_TOLERANCE = 0.1
@@ -16,21 +17,18 @@ def compare_extractions(stored_prices: DataFrame, new_prices: DataFrame) -> Data
     A median ratio away from 1 means that the whole history was adjusted anew.
     """
     stored, new = F.col("stored"), F.col("new")
-    days = (
+    new_days = materialize(daily_closes(new_prices).withColumnRenamed("close_price", "new"))
+    spans = new_days.groupBy("ticker").agg(
+        F.min("price_date").alias("first_day"), F.max("price_date").alias("last_day")
+    )
+    stored_days = (
         daily_closes(stored_prices)
-        .withColumnRenamed("close_price", "stored")
-        .join(
-            daily_closes(new_prices).withColumnRenamed("close_price", "new"),
-            ["ticker", "price_date"],
-            "full",
-        )
+        .join(spans, "ticker")
+        .where(F.col("price_date").between(F.col("first_day"), F.col("last_day")))
+        .select("ticker", "price_date", F.col("close_price").alias("stored"))
     )
-    history = Window.partitionBy("ticker")
-    new_day = F.when(new.isNotNull(), F.col("price_date"))
-    covered = F.col("price_date").between(F.min(new_day).over(history), F.max(new_day).over(history))
     return (
-        days.withColumn("covered", covered)
-        .where("covered")
+        new_days.join(stored_days, ["ticker", "price_date"], "full")
         .groupBy("ticker")
         .agg(
             F.count_if(new == stored).alias("same_days"),

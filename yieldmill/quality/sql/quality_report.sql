@@ -12,7 +12,8 @@ WITH null_counts AS (
            count(*) - count(COLUMNS('ticker|dividend_year|annual_dividend|payment_count'))
     FROM int_annual_dividends
     UNION ALL BY NAME
-    SELECT 'int_dividend_cagr' AS relation, count(*) - count(ticker) AS ticker FROM int_dividend_cagr
+    SELECT 'int_dividend_cagr' AS relation, count(*) - count(ticker) AS ticker
+    FROM int_dividend_cagr
     UNION ALL BY NAME
     SELECT 'int_yield_history' AS relation,
            count(*) - count(COLUMNS('ticker|dividend_year|annual_dividend|dividend_yield'))
@@ -34,7 +35,8 @@ WITH null_counts AS (
 ),
 other_checks (relation, column_name, check_name) AS (
     VALUES ('stg_fundamentals', 'ticker', 'unique'), ('int_dividend_cagr', 'ticker', 'unique'),
-           ('mart_company_overview', 'ticker', 'unique'), ('mart_dividend_growth', 'ticker', 'unique'),
+           ('mart_company_overview', 'ticker', 'unique'),
+           ('mart_dividend_growth', 'ticker', 'unique'),
            ('mart_valuation', 'ticker', 'unique'), ('mart_sectors', 'sector', 'unique'),
            ('mart_buy_signals', 'ticker', 'unique'),
            ('stg_dividends', 'dividend_amount', 'not_negative'),

@@ -1,5 +1,6 @@
 WITH columns AS (
-    UNPIVOT (SELECT 'raw_prices' AS source_name, coalesce(list(COLUMNS(* EXCLUDE (ticker, date))), [])
+    UNPIVOT (SELECT 'raw_prices' AS source_name,
+                    coalesce(list(COLUMNS(* EXCLUDE (ticker, date))), [])
              FROM raw_prices
              UNION ALL BY NAME
              SELECT 'raw_dividends' AS source_name, coalesce(list(amount), []) AS amount
@@ -7,7 +8,8 @@ WITH columns AS (
              UNION ALL BY NAME
              SELECT 'raw_fundamentals' AS source_name,
                     coalesce(list(COLUMNS(* EXCLUDE (ticker, long_name, sector, industry,
-                                                     consecutive_years, currency, extracted_at))), [])
+                                                     consecutive_years, currency, extracted_at))),
+                                                     [])
              FROM raw_fundamentals)
     ON COLUMNS(* EXCLUDE (source_name)) INTO NAME column_name VALUE cells
 )

@@ -4,7 +4,8 @@ WITH records AS (
         SELECT feed, ticker, unnest(json_extract(try_cast(body AS JSON), '$[*]')) AS record
         FROM judged_responses WHERE good AND feed = 'prices'
         UNION ALL
-        SELECT feed, ticker, try_cast(body AS JSON) FROM judged_responses WHERE good AND feed = 'info')
+        SELECT feed, ticker, try_cast(body AS JSON) FROM judged_responses
+        WHERE good AND feed = 'info')
     WHERE json_type(record) = 'OBJECT'
 ),
 fields AS (

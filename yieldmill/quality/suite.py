@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import calendar_day
+from yieldmill.models.relations import Relations
 from yieldmill.models.staging import DIVIDEND_COLUMNS, PRICE_COLUMNS
 from yieldmill.operators.cleaning import union_labelled
 from yieldmill.quality.checks import (
     Check,
-    Relations,
     accepted_values,
     between_values,
     count_failures,
@@ -122,8 +122,9 @@ def values_out_of_range(relations: Relations) -> DataFrame:
     listed = {}
     for name, checks in _declared("not_negative", "between_values").items():
         values = [F.when(F.col("column_name") == c.column, F.col(c.column)) for c in checks]
+        bad_value = F.coalesce(*values).alias("bad_value")
         listed[name] = offending_rows(relations[name], checks).select(
-            "column_name", "check_name", "severity", "ticker", F.coalesce(*values).alias("bad_value")
+            "column_name", "check_name", "severity", "ticker", bad_value
         )
     return union_labelled("relation", listed)
 

@@ -34,8 +34,12 @@ def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_mixed_files(spark, path, SCHEMAS[table], required=declared.columns)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, **options: str) -> DataFrame:
-    """Read an input table as a stream of its files. ``options`` go to Spark's file source."""
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, max_batch_bytes: int = 64 * 2**30
+) -> DataFrame:
+    """Read an input table as a stream of its files, working off a backlog in bounded batches."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
+    # Spark would otherwise skip a file that lands a week after it was written.
+    reader = reader.option("maxFileAge", "36500d")
     # Given as a pattern, the path may be a single file as well as a folder.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")

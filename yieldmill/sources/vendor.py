@@ -13,7 +13,7 @@ from yieldmill.functions.json_values import (
     json_text,
     parse_as,
 )
-from yieldmill.models.histories import claimed_years
+from yieldmill.sources.company_list import claimed_years
 from yieldmill.sources.schemas import BAR_MEASURES, SNAPSHOT_MEASURES
 
 FEEDS = ("prices", "dividends", "info")

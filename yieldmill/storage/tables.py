@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from yieldmill.storage.journal import Journal
 from yieldmill.storage.workspace import write_parquet
 
-# A table is folded into one part when it has this many, which bounds the cost of reading it.
+# Parts are folded together when a table has this many, which bounds the cost of reading it.
 MAX_PARTS = 16
 
 _PART_NO = "_part_no"
@@ -105,7 +105,8 @@ class KeyedTable(Table):
     """A table whose rows are replaced or deleted key by key.
 
     A key may own several rows, and is never null. A change writes only the changed keys; reading
-    takes each key from the last part that mentions it.
+    takes each key from the last part that mentions it. When the changes have grown to rival the
+    table, ``replace(read())`` absorbs them.
     """
 
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str]):
@@ -117,14 +118,9 @@ class KeyedTable(Table):
         base = self._scan(schema, [first])
         if not later:
             return base
-        marked = StructType(list(schema)).add(_DELETED, "boolean").add(_PART_NO, "integer")
-        changes = self._scan(marked, later)
-        newest = changes.groupBy(*self.key).agg(F.max(_PART_NO).alias(_PART_NO))
-        changed = changes.where(~F.col(_DELETED))
-        if len(later) > 1:
-            changed = changed.join(newest, [*self.key, _PART_NO], "left_semi")
-        untouched = base.join(newest, self.key, "left_anti")
-        return untouched.select(*schema.names).union(changed.select(*schema.names))
+        newest, changes = self._newest_changes(schema, later)
+        untouched = base.join(newest, self.key, "left_anti").select(*schema.names)
+        return untouched.union(changes.where(~F.col(_DELETED)).select(*schema.names))
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, leaving out those to delete."""
@@ -145,6 +141,21 @@ class KeyedTable(Table):
         parts = self._parts_to_extend(kept.schema)
         self._commit(marked.withColumn(_PART_NO, F.lit(len(parts))), kept.schema, parts)
 
+    def _newest_changes(self, schema: StructType, parts: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The changed keys, and each one's rows and deletion marks from its last part."""
+        marked = StructType(list(schema)).add(_DELETED, "boolean").add(_PART_NO, "integer")
+        changes = self._scan(marked, parts)
+        newest = changes.groupBy(*self.key).agg(F.max(_PART_NO).alias(_PART_NO))
+        if len(parts) > 1:
+            changes = changes.join(newest, [*self.key, _PART_NO], "left_semi")
+        return newest, changes
+
+    def _compact(self) -> None:
+        """Only the changes are folded; the first part may be larger by orders of magnitude."""
+        schema, (first, *later) = self._current()
+        _, changes = self._newest_changes(schema, later)
+        self._commit(changes.withColumn(_PART_NO, F.lit(1)), schema, [first])
+
 
 def merge_batch(
     batch: DataFrame, facts: Ledger, results: KeyedTable, derive: Callable[[DataFrame], DataFrame]

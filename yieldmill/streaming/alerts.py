@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import calendar_day, moment_literal
 from yieldmill.incremental.updates import RECENCY, states_value
-from yieldmill.models.histories import listed_tickers, newest_snapshots
+from yieldmill.models.histories import newest_snapshots
+from yieldmill.sources.company_list import listed_tickers
 from yieldmill.storage.workspace import materialize
 from yieldmill.streaming.job import LedgerJob
 

@@ -88,7 +88,8 @@ class PaymentYields(LedgerJob):
         """A payment looks back from the end of its time range, so no pairs are formed."""
         reach = F.expr(f"INTERVAL {PRICE_MATCH_HOURS} HOURS")
         is_payment, fetched_at = F.col("amount").isNotNull(), F.col("fetched_at")
-        order = [F.when(is_payment, fetched_at + reach).otherwise(fetched_at), is_payment, "update_id"]
+        placed_at = F.when(is_payment, fetched_at + reach).otherwise(fetched_at)
+        order = [placed_at, is_payment, "update_id"]
         price = F.when(~is_payment, F.struct("fetched_at", "close"))
         close = F.when(F.col("price.fetched_at") >= fetched_at - reach, F.col("price.close"))
         return (

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import SECONDS_PER_DAY, calendar_day, seconds_between
-from yieldmill.models.histories import listed_tickers
 from yieldmill.operators.cleaning import union_all
 from yieldmill.settings import WARN_AFTER_DAYS
+from yieldmill.sources.company_list import listed_tickers
 from yieldmill.sources.vendor import FEEDS, is_good_response
 from yieldmill.streaming.job import LedgerJob, UpsertJob
 
