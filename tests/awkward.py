@@ -156,7 +156,8 @@ def _dividends() -> list[tuple]:
         ("CCC", "2021-05-15", 9.0),
         ("CCC", "2021-05-15T09:00", 8.0),
         ("AAA", None, 0.7),
-        ("FLAT", "1990-06-01", 1e13),
+        ("FLAT", "1990-06-01", 1e30),
+        ("FLAT", "1990-07-01", 2e9),
         ("AAA", "2025-01-01", None),
         ("AAA", "2025-01-01", 0.0),
         ("AAA", "2025-01-02", -1.0),

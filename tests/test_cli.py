@@ -24,7 +24,8 @@ def test_the_steps_one_by_one(run, awkward_dir, tmp_path):
     list_file.write_text(f"{HEADER}\nAAA,Alpha,Energy,40\nBBB,Beta,Energy,many\n")
 
     assert "bad_years" in run("load-list", file=list_file, output=raw)[1]
-    assert run("extract", input=awkward_dir, output=raw, run_date="2026-06-06")[0] == 0
+    extraction = {"input": awkward_dir, "list_file": list_file, "run_date": "2026-06-06"}
+    assert run("extract", "--dry-run", output=raw, **extraction)[0] == 0
     assert run("build", input=raw, warehouse=warehouse, run_date="2026-06-06")[0] == 0
     assert "AAA" in run("sql", "SELECT * FROM marts__mart_buy_signals", warehouse=warehouse)[1]
     status, shown = run("check", warehouse=warehouse, output=reports)

@@ -12,6 +12,9 @@ from yieldmill.settings import LOOKBACK_YEARS
 TRAILING_DAYS = 365
 PERCENT_LEVELS = (1, 10, 50, 90, 99)
 
+# Whole numbers up to this size add up exactly in a double, even one for every calendar day.
+_ABSURD_AMOUNT = 2.0**31
+
 # The sketch misses a rank by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
 
@@ -29,16 +32,18 @@ def trailing_yields(closes: DataFrame, payments: DataFrame) -> DataFrame:
     def trailing(value: Column) -> Column:
         return F.zeroifnull(F.sum(value).over(so_far)) - F.zeroifnull(F.sum(value).over(expired))
 
-    # Whole units are summed apart and exactly, so an absurd old amount leaves no error behind.
-    units = F.rint("amount")
-    paid = trailing(units) + trailing(F.col("amount") - units)
+    # Fractions, whole units and absurd amounts are summed apart, so that the size of an expired
+    # payment leaves no rounding error in the ordinary ones after it.
+    amount, units = F.col("amount"), F.rint("amount")
+    is_absurd = amount > _ABSURD_AMOUNT
+    parts = [amount - units, F.when(~is_absurd, units), F.when(is_absurd, units)]
     return (
         _timeline(closes, payments)
         .withColumn("day", F.unix_date("price_date"))
         .select(
             *closes.columns,
             trailing(F.col("payments")).alias("payment_count"),
-            round_to(paid, 6).alias("trailing_dividend"),
+            round_to(sum(map(trailing, parts)), 6).alias("trailing_dividend"),
         )
         .dropna(subset="close_price")
         .withColumn("trailing_yield", F.col("trailing_dividend") / F.col("close_price"))

@@ -20,7 +20,7 @@ from yieldmill.quality.dictionary import data_dictionary
 from yieldmill.quality.freshness import LOADED_AT, check_freshness
 from yieldmill.quality.suite import run_checks
 from yieldmill.session import build_session
-from yieldmill.sources.company_list import load_company_list, read_list_file
+from yieldmill.sources.company_list import load_company_list, parse_company_list, read_list_file
 from yieldmill.sources.tables import read_checked
 from yieldmill.storage.workspace import write_output
 
@@ -34,7 +34,10 @@ def load_list(spark: SparkSession, args: Namespace) -> None:
 
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Turn landed vendor responses into the raw tables, and show the failed tickers."""
-    done = run_extraction(spark, args.input, args.output, _run_date(args), dry_run=args.dry_run)
+    companies = None
+    if args.list_file:
+        companies = parse_company_list(read_list_file(spark, args.list_file)).accepted
+    done = run_extraction(spark, args.input, args.output, _run_date(args), companies, args.dry_run)
     _show(done.failed, args)
 
 
@@ -109,7 +112,7 @@ _ARGUMENTS = {
     "--output": {"required": True, "help": "folder to write to"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--file": {"required": True, "help": "the company list as CSV"},
-    "--list-file": {"help": "the company list as CSV (default: the input's company_list_lines)"},
+    "--list-file": {"help": "the company list as CSV (default: the one among the input tables)"},
     "--run-date": {"type": date.fromisoformat, "help": "the day that the run stands for"},
     "--at": {"type": datetime.fromisoformat, "help": "moment of the check, UTC (default: now)"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "first day of the range"},
@@ -123,7 +126,7 @@ _ARGUMENTS = {
 
 _COMMANDS = {
     load_list: ["--file", "--output"],
-    extract: ["--input", "--output", "--run-date", "--dry-run"],
+    extract: ["--input", "--output", "--run-date", "--list-file", "--dry-run"],
     build: ["--input", "--warehouse", "--run-date"],
     check: ["--warehouse", "--output"],
     freshness: ["--input", "--output", "--at"],

@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 TARGET_YIELD_PCT = 4.0
 SECTOR_LIMIT = 0.25
 
+# A higher yield is a data error or about to be cut, and counts as this much towards the target.
+MAX_YIELD_PCT = 20.0
+
 # Unknown sectors share one limit, which also fixes the greatest number of sectors.
 OTHER_SECTOR = "Other"
 
@@ -35,6 +38,7 @@ PRIOR_MONTHS = 12
 _STEP_LENGTHS = [1.0, 0.7, 0.4, 0.2, 0.1, 1e-2, 1e-3, 1e-5, 1e-7, 1e-9, 1e-11, 1e-13]
 _MAX_PASSES = 200
 _WEIGHT_TOLERANCE = 1e-8
+_ROUNDING = 1e-14
 
 
 def income_portfolio(
@@ -81,7 +85,7 @@ def least_risk_weights(
 
     A limit too tight for the sectors present, or a yield out of reach, is eased with a warning.
     """
-    income = F.col("current_yield_pct")
+    income = _believable_yield()
     described = sorted(assets.groupBy("sector").agg(F.avg(income), F.max(income)).collect())
     if not described:
         return assets.withColumn("weight", F.lit(0.0))
@@ -92,6 +96,10 @@ def least_risk_weights(
     return assets.withColumn("weight", problem.solve())
 
 
+def _believable_yield() -> Column:
+    return F.least("current_yield_pct", F.lit(MAX_YIELD_PCT))
+
+
 def _within_reach(
     mean_yields: Sequence[float], best_yields: Sequence[float], target: float, limit: float
 ) -> tuple[float, float]:
@@ -124,7 +132,7 @@ class _Dual:
         variances, directions = np.linalg.eigh(covariance)
         self._assets = assets
         self._sector_no = F.array_position(F.lit(sectors), F.col("sector")).cast("int") - 1
-        self._terms = [F.lit(1.0), F.col("current_yield_pct") - target, F.col("beta")]
+        self._terms = [F.lit(1.0), _believable_yield() - target, F.col("beta")]
         self._gains = np.r_[1.0, 0.0, np.full(count, -limit), np.zeros(count)]
         self._non_negative = np.r_[False, np.full(count + 1, True), np.full(count, False)]
         self._factor_risk = np.diag(np.r_[np.zeros(count + 2), np.ones(count)])
@@ -140,19 +148,23 @@ class _Dual:
         start[0] = PRIOR_VARIANCE
         trials = [start]
         for _ in range(_MAX_PASSES):
-            multipliers, curvature = max(zip(trials, self._curvatures(trials)), key=self._value)
+            multipliers, curvature = self._best(trials)
             slack = self._gains - curvature @ multipliers
             at_bound = self._non_negative & (multipliers <= 0) & (slack < 0)
-            if np.abs(slack[~at_bound]).max() <= _WEIGHT_TOLERANCE:
+            noise = _ROUNDING * np.abs(curvature) @ np.abs(multipliers)
+            if np.all(at_bound | (np.abs(slack) <= _WEIGHT_TOLERANCE + noise)):
                 appeal = self._appeal(self._coefficients([multipliers])[0])
                 return F.greatest(appeal, F.lit(0.0)) / F.col("own_variance")
             step = self._newton_step(multipliers, curvature, slack)
             trials = [multipliers + length * step for length in _STEP_LENGTHS]
         raise ArithmeticError("The portfolio weights did not converge")
 
-    def _value(self, trial: tuple[np.ndarray, np.ndarray]) -> float:
-        multipliers, curvature = trial
-        return self._gains @ multipliers - multipliers @ curvature @ multipliers / 2
+    def _best(self, trials: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The first trial that no other beats by more than rounding error, and H there."""
+        tried = list(zip(trials, self._curvatures(trials)))
+        values = np.array([self._gains @ m - m @ h @ m / 2 for m, h in tried])
+        m, h = map(np.abs, tried[values.argmax()])
+        return tried[np.argmax(values >= values.max() - _ROUNDING * (m @ h @ m))]
 
     def _coefficients(self, trials: Sequence[np.ndarray]) -> Column:
         return constant([(self._maps @ m).tolist() for m in trials], "array<array<array<double>>>")

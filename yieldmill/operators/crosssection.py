@@ -1,6 +1,7 @@
 """Operators that compare rows with their group or with their own baseline."""
 
 import itertools
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -115,7 +116,7 @@ def _clipping_step(
 ) -> DataFrame:
     """Describe what each group has kept, and set the bounds of the next pass."""
     mean, low, high = F.avg("value"), F.min("value"), F.max("value")
-    reach = deviations * F.stddev_pop("value")
+    reach = deviations * F.nanvl(F.stddev_pop("value"), F.lit(math.inf))
     # The slack keeps a value that lies exactly on a bound, whichever way the sums were rounded.
     reach = reach + 1e-12 * (reach + F.abs(mean))
     floor, ceiling = F.greatest(low, mean - reach), F.least(high, mean + reach)

@@ -45,10 +45,14 @@ class NoPricesExtracted(RuntimeError):
         self.report = report
 
 
-def first_companies(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The first lines of the list file that name a ticker: the companies of a dry run."""
-    accepted = parse_company_list(read_table(spark, input_dir, "company_list_lines")).accepted
-    return accepted.dropna(subset="ticker").orderBy("line_no").limit(DRY_RUN_COMPANIES)
+def list_file_companies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The readable lines of the input's list file, with their ``line_no``."""
+    return parse_company_list(read_table(spark, input_dir, "company_list_lines")).accepted
+
+
+def first_companies(numbered: DataFrame) -> DataFrame:
+    """The first lines of a list file that name a ticker: the companies of a dry run."""
+    return numbered.dropna(subset="ticker").orderBy("line_no").limit(DRY_RUN_COMPANIES)
 
 
 def run_extraction(
@@ -62,16 +66,16 @@ def run_extraction(
     """Replace the three raw tables and ``extraction_report`` in ``output_dir``.
 
     A company is kept only if all three of its feeds loaded, so the tables always agree on who is
-    in them. The list is the input's ``companies`` table unless one is passed; a dry run takes
-    the first companies of the input's list file instead.
+    in them. A dry run takes only the first of the ``companies``, by their ``line_no``. They default
+    to the input's list file for a dry run, and to its ``companies`` table otherwise.
     """
-    if dry_run:
-        companies = first_companies(spark, input_dir)
-    elif companies is None:
-        companies = read_table(spark, input_dir, "companies")
     responses = read_table(spark, input_dir, "vendor_responses")
     if dry_run:
+        numbered = list_file_companies(spark, input_dir) if companies is None else companies
+        companies = first_companies(numbered)
         responses = responses.join(F.broadcast(companies), "ticker", "left_semi")
+    elif companies is None:
+        companies = read_table(spark, input_dir, "companies")
 
     feeds = materialize(vendor.company_feeds(companies, responses))
     tables = {

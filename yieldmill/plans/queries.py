@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.models.relations import RELATIONS, Models
 from yieldmill.plans.backfill import backfill_signals, quarter_starts
-from yieldmill.plans.extraction import NoPricesExtracted, first_companies, run_extraction
+from yieldmill.plans.extraction import (
+    NoPricesExtracted,
+    first_companies,
+    list_file_companies,
+    run_extraction,
+)
 from yieldmill.plans.findings import TOP_LISTS, top_lists
 from yieldmill.plans.full_refresh import run_full_refresh
 from yieldmill.plans.publication import Publication
@@ -31,7 +36,7 @@ def extract_dry_run(
         report = run_extraction(spark, data_dir, output_dir, run_date, dry_run=True).report
     except NoPricesExtracted as stopped:
         report = stopped.report
-    chosen = first_companies(spark, data_dir).join(report, "ticker")
+    chosen = first_companies(list_file_companies(spark, data_dir)).join(report, "ticker")
     return chosen.select("line_no", "ticker", "status", "price_rows", "dividend_rows")
 
 

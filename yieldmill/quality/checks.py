@@ -61,24 +61,16 @@ def between_values(column: str, low: float, high: float, severity: Severity = "e
 def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with its number of offending rows or values as ``failures``.
 
-    All row checks share one scan without a shuffle of the data.
+    Row checks are counted in the same scan as the first check of distinct values, if any.
     """
-    batches = [(_value_counts(rows, c.column), [c]) for c in checks if c.per_value]
-    if row_checks := [check for check in checks if not check.per_value]:
-        batches.append((rows, row_checks))
-
-    def counted(source: DataFrame, batch: list[Check]) -> DataFrame:
-        results = [_labelled(c, F.count_if(c.condition()).alias("failures")) for c in batch]
-        return source.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-    return union_all(counted(source, batch) for source, batch in batches)
+    on_rows = [check for check in checks if not check.per_value]
+    on_values = [check for check in checks if check.per_value]
+    batches = [on_rows + on_values[:1], *[[check] for check in on_values[1:]]]
+    return union_all(_count_batch(rows, batch) for batch in batches)
 
 
 def offending_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The rows that break row checks, once per broken check, with the check's labels added.
-
-    The filter comes first and reaches the scan, so Parquet can skip row groups that are clean.
-    """
+    """The rows that break row checks, once per broken check, with the check's labels added."""
     conditions = [check.condition() for check in checks]
     broken = [F.when(condition, _labelled(check)) for check, condition in zip(checks, conditions)]
     offenders = rows.where(reduce(lambda either, other: either | other, conditions))
@@ -87,7 +79,7 @@ def offending_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def offending_values(rows: DataFrame, check: Check) -> DataFrame:
     """The distinct values that break a check, each with its ``row_count``."""
-    return _value_counts(rows, check.column).where(check.condition())
+    return rows.groupBy(check.column).agg(F.count("*").alias(ROW_COUNT)).where(check.condition())
 
 
 def with_failed_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -105,8 +97,17 @@ def with_failed_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return marked.select(*rows.columns, F.array_compact(F.array(*labels)).alias("failed_checks"))
 
 
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).agg(F.count("*").alias(ROW_COUNT))
+def _count_batch(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Count by the values of the one check that needs them, and then over all values."""
+    by_value, results = [F.count("*").alias(ROW_COUNT)], []
+    for number, check in enumerate(checks):
+        failures = F.count_if(check.condition())
+        if not check.per_value:
+            by_value.append(failures.alias(f"_failures_{number}"))
+            failures = F.zeroifnull(F.sum(f"_failures_{number}"))
+        results.append(_labelled(check, failures.alias("failures")))
+    values = rows.groupBy(*[check.column for check in checks if check.per_value]).agg(*by_value)
+    return values.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def _labelled(check: Check, *more: Column) -> Column:

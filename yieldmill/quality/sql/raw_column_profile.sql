@@ -7,9 +7,9 @@ WITH columns AS (
              FROM raw_dividends
              UNION ALL BY NAME
              SELECT 'raw_fundamentals' AS source_name,
-                    coalesce(list(COLUMNS(* EXCLUDE (ticker, long_name, sector, industry,
-                                                     consecutive_years, currency, extracted_at))),
-                                                     [])
+                    coalesce(list(COLUMNS(* EXCLUDE (
+                        ticker, long_name, sector, industry, consecutive_years, currency,
+                        extracted_at))), [])
              FROM raw_fundamentals)
     ON COLUMNS(* EXCLUDE (source_name)) INTO NAME column_name VALUE cells
 )

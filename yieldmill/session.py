@@ -12,6 +12,8 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 6
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # No result depends on these settings: the library works in any session.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,9 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams keep their keys for good, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs of many short steps spend less time on planning and compiling with these.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,6 +30,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine, every file of a streaming checkpoint otherwise costs several shell commands.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,7 +47,16 @@ def build_session(
     builder = SparkSession.builder.appName("yieldmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark):
+        for name, value in LOCAL_SETTINGS.items():
+            spark.conf.set(name, spark.sparkContext.getConf().get(name, value))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def run_together(

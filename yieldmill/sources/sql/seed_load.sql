@@ -5,8 +5,7 @@ WITH split AS (
 ),
 unquoted AS (
     SELECT line_no,
-           [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END,
-           '')
+           [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN written] AS fields
     FROM split
     WHERE len(written) = 4 AND array_to_string(written, ',') = line_text

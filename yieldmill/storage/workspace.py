@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldmill.session import run_together
+from yieldmill.session import is_local, run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     with _first_use:
         return f"file://{_local_folder().name}"
