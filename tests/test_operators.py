@@ -16,6 +16,7 @@ from yieldmill.operators.neighbours import nearest_neighbours
 from yieldmill.operators.ordered import last_before, rank_within, running_totals
 from yieldmill.operators.series import as_of_join, latest_per_key, rolling_rows_avg
 from yieldmill.operators.skew import join_group_values
+from yieldmill.operators.sliding import values_at_ranks
 
 AXES = ["a", "b", "c", "d"]
 
@@ -128,6 +129,19 @@ def test_a_step_holds_from_its_day_on_even_if_its_value_is_null(spark):
     assert rows_of(joined, "day", "x") == [(1, None), (2, 7), (3, 7), (5, None)]
 
 
+def test_sliding_order_statistics_equal_sorting_each_window(spark, either_way):
+    chance = random.Random(4)
+    points = {("hot", chance.randrange(-50, 150), float(chance.randrange(99))) for _ in range(3000)}
+    points |= {("cold", 1, 2.0), ("cold", 12, 1.0)}
+    expected = []
+    for key, day in [("cold", 1), ("cold", 2), *[("hot", day) for day in range(-60, 160, 3)]]:
+        inside = sorted(v for k, d, v in points if k == key and abs(d - day) <= 10)
+        expected += [(key, day, n, inside[n - 1]) for n in {1, len(inside) // 2 + 1, len(inside)}]
+    windows = spark.createDataFrame(expected, "key string, day int, rank int, value double")
+    frame = spark.createDataFrame(list(points), "key string, day int, value double")
+    assert rows_of(values_at_ranks(frame, windows.drop("value"), "key", 10)) == sorted(expected)
+
+
 def uneven_points() -> np.ndarray:
     """A thin cloud, a dense knot, a line and a crowd on one spot."""
     chance = np.random.default_rng(3)

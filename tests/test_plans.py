@@ -69,12 +69,22 @@ def test_a_failed_build_hides_its_unfinished_table_and_resumes(
 
 def test_a_stopped_build_is_not_continued_on_other_data(spark, tmp_path):
     data_dir, location = write_tables(tmp_path / "in", **awkward_tables()), str(tmp_path / "out")
-    BuildRun(Warehouse(spark, location), data_dir, RUN_DATE).store(["companies"])
+    BuildRun(spark, data_dir, location, RUN_DATE).store(["companies"])
     write_tables(tmp_path / "in", companies=[("NEW",)])
     rebuilt = build_warehouse(spark, data_dir, location, RUN_DATE)
     assert rows_of(rebuilt["companies"], "ticker") == [("NEW",)]
 
 
+def test_a_builds_settings_hold_for_its_tables_and_its_views(spark, awkward_dir, tmp_path):
+    build_warehouse(spark, awkward_dir, str(tmp_path), RUN_DATE, lookback_years=1, min_years=40)
+    warehouse = Warehouse(spark, str(tmp_path))
+    history = warehouse["int_yield_history"]
+    assert rows_of(history, "dividend_yield") == rows_of(history, "yield_5y_rolling_avg")
+    latest = {row.ticker: row.dividend_yield for row in history.orderBy("dividend_year").collect()}
+    shown = dict(rows_of(warehouse["mart_company_overview"], "ticker", "yield_5y_avg_pct"))
+    assert shown == {t: pytest.approx(100 * latest[t], abs=1e-3) for t in ("AAA", "CCC", "FLAT")}
+
+
 def test_a_full_run_without_prices_builds_nothing(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "in", company_list_lines=[(1, "AAA,,,")], vendor_responses=responses(1, "AAA")

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldmill.operators.crosssection import group_profile
 from yieldmill.operators.ordered import rank_within
 from yieldmill.operators.series import compound_growth
+from yieldmill.operators.sliding import values_at_ranks
 from yieldmill.storage.workspace import materialize
 
 # The longest median gap in days at which payments still count as having each rhythm.
@@ -64,50 +64,43 @@ def special_payments(payments: DataFrame) -> DataFrame:
     """Payments of more than twice the median of the company's others within about a year.
 
     Such a payment lies in the upper half of its neighbourhood, where it makes no difference to
-    the median which payment is left out. So one median per day is enough, taken without that
-    day's greatest payment, and only for days that could hold a special payment at all.
+    the median which payment is left out. So one median per day is enough, taken as if the
+    greatest were missing, and only for days that could hold a special payment at all.
     """
-    distinct = payments.withColumn("day", F.unix_date("dividend_date")).distinct()
+    day, amount = F.unix_date("dividend_date").alias("day"), F.col("value")
+    points = materialize(
+        payments.select("ticker", day, F.col("dividend_amount").alias("value")).distinct()
+    )
     by_day = Window.partitionBy("ticker").orderBy("day")
-    nearby = by_day.rangeBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS)
+    nearby, others = by_day.rangeBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS), F.col("others")
+    middle_ranks = F.array(F.ceil(others / 2), F.floor(others / 2) + 1)
     suspects = (
-        distinct.groupBy("ticker", "day")
-        .agg(F.min("dividend_amount").alias("least"), F.max("dividend_amount").alias("greatest"))
-        .withColumn("least_nearby", F.min("least").over(nearby))
-        .where(F.col("greatest") > 2 * F.col("least_nearby"))
-        .select("ticker", F.col("day").alias("suspect_day"), "greatest")
+        points.groupBy("ticker", "day")
+        .agg(F.count("*").alias("paid"), F.min(amount).alias("least"), F.max(amount).alias("most"))
+        .withColumn("others", F.sum("paid").over(nearby) - 1)
+        .withColumn("least", F.min("least").over(nearby))
+        .where((others >= 2) & (F.col("most") > 2 * F.col("least")))
+        .select("ticker", "day", F.explode(middle_ranks).alias("rank"))
     )
-    usual = group_profile(
-        materialize(_neighbours(suspects, distinct)),
-        ["ticker", "day"],
-        F.count("*").alias("neighbour_count"),
-        medians={"usual_amount": "dividend_amount"},
+    usual = (
+        values_at_ranks(points, suspects, "ticker", NEIGHBOUR_DAYS)
+        .groupBy("ticker", "day")
+        .agg(
+            (F.min("rank") + F.max("rank") - 1).alias("neighbour_count"),
+            F.avg(amount).alias("usual_amount"),
+        )
     )
-    amount = F.col("dividend_amount")
     return (
-        distinct.join(usual.where(F.col("neighbour_count") >= 2), ["ticker", "day"])
+        points.join(usual, ["ticker", "day"])
         .where(amount > 2 * F.col("usual_amount"))
-        .withColumn("multiple", amount / F.col("usual_amount"))
-        .drop("day")
-    )
-
-
-def _neighbours(suspects: DataFrame, payments: DataFrame) -> DataFrame:
-    """The amounts around each suspect day, found by an equi-join on quarters of the calendar."""
-
-    def quarter(day: Column) -> Column:
-        return F.floor(day / 92)
-
-    day, suspect_day = F.col("day"), F.col("suspect_day")
-    reached = F.sequence(
-        quarter(suspect_day - NEIGHBOUR_DAYS), quarter(suspect_day + NEIGHBOUR_DAYS)
-    )
-    is_suspect = (day == suspect_day) & (F.col("dividend_amount") == F.col("greatest"))
-    return (
-        suspects.withColumn("quarter", F.explode(reached))
-        .join(payments.withColumn("quarter", quarter(day)), ["ticker", "quarter"])
-        .where((F.abs(day - suspect_day) <= NEIGHBOUR_DAYS) & ~is_suspect)
-        .select("ticker", suspect_day.alias("day"), "dividend_amount")
+        .select(
+            "ticker",
+            F.date_from_unix_date("day").alias("dividend_date"),
+            amount.alias("dividend_amount"),
+            "neighbour_count",
+            "usual_amount",
+            (amount / F.col("usual_amount")).alias("multiple"),
+        )
     )
 
 

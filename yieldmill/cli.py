@@ -26,6 +26,8 @@ from yieldmill.storage.workspace import write_output
 
 log = logging.getLogger(__name__)
 
+_QUERY_SETTINGS = ("run_date", "location")
+
 
 def load_list(spark: SparkSession, args: Namespace) -> None:
     """Load the company list from a CSV file, and show the rejected lines."""
@@ -43,7 +45,8 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build the warehouse from the raw tables, or finish a stopped build."""
-    warehouse = build_warehouse(spark, args.input, args.warehouse, _run_date(args))
+    settings = _given(args, "lookback_years", "min_years")
+    warehouse = build_warehouse(spark, args.input, args.warehouse, _run_date(args), **settings)
     _show(warehouse.finished_tables(), args)
 
 
@@ -101,7 +104,7 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the named queries on a data folder."""
-    result = all_queries()[args.name](spark, args.input, **_query_settings(args))
+    result = all_queries()[args.name](spark, args.input, **_given(args, *_QUERY_SETTINGS))
     _show(write_output(result, args.save_in, args.name) if args.save_in else result, args)
 
 
@@ -114,6 +117,8 @@ _ARGUMENTS = {
     "--file": {"required": True, "help": "the company list as CSV"},
     "--list-file": {"help": "the company list as CSV (default: the one among the input tables)"},
     "--run-date": {"type": date.fromisoformat, "help": "the day that the run stands for"},
+    "--lookback-years": {"type": int, "help": "years in the rolling mean yield (default: 5)"},
+    "--min-years": {"type": int, "help": "leave out companies with fewer raises in a row"},
     "--at": {"type": datetime.fromisoformat, "help": "moment of the check, UTC (default: now)"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "first day of the range"},
     "--last": {"required": True, "type": date.fromisoformat, "help": "last day of the range"},
@@ -127,7 +132,7 @@ _ARGUMENTS = {
 _COMMANDS = {
     load_list: ["--file", "--output"],
     extract: ["--input", "--output", "--run-date", "--list-file", "--dry-run"],
-    build: ["--input", "--warehouse", "--run-date"],
+    build: ["--input", "--warehouse", "--run-date", "--lookback-years", "--min-years"],
     check: ["--warehouse", "--output"],
     freshness: ["--input", "--output", "--at"],
     refresh: ["--input", "--output", "--run-date", "--list-file"],
@@ -149,7 +154,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.command == "query":
         accepted = inspect.signature(all_queries()[args.name]).parameters
-        for setting in _query_settings(args).keys() - accepted.keys():
+        for setting in _given(args, *_QUERY_SETTINGS).keys() - accepted.keys():
             parser.error(f"{args.name} takes no --{setting.replace('_', '-')}")
 
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -175,9 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _query_settings(args: Namespace) -> dict:
-    given = {"run_date": args.run_date, "location": args.location}
-    return {name: value for name, value in given.items() if value is not None}
+def _given(args: Namespace, *names: str) -> dict:
+    return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
 
 
 def _run_date(args: Namespace) -> date:

@@ -68,7 +68,7 @@ def labelled_years(raw_dividends: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, model_path: str) -> None:
-    """Fit the model and save it."""
+    """Fit the model and save it at a path that doesn't exist yet."""
     # One neutral example of each outcome is a weak prior, and keeps a thin history trainable.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         (F.col("id") == 1).alias("was_cut"),
@@ -81,7 +81,7 @@ def train(examples: DataFrame, model_path: str) -> None:
             array_to_vector(F.col("features")).alias("features"),
         )
     )
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:

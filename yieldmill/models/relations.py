@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from yieldmill.models import intermediate, marts, staging
 from yieldmill.session import run_together
-from yieldmill.settings import RUN_DATE, last_complete_year
+from yieldmill.settings import LOOKBACK_YEARS, RUN_DATE, last_complete_year
+from yieldmill.sources.company_list import qualifying
 from yieldmill.sources.tables import read_table
 from yieldmill.storage.workspace import materialize
 
@@ -75,11 +76,21 @@ class Models:
     """The relations over one set of raw tables, as lazy DataFrames: ``models["mart_sectors"]``.
 
     ``source`` returns a raw table by name and is asked only for the tables that are needed.
+    ``lookback_years`` is the length of the rolling mean yield. With ``min_years``, companies for
+    which the list claims fewer raises in a row stay out of the marts.
     """
 
-    def __init__(self, source: Callable[[str], DataFrame], run_date: date):
+    def __init__(
+        self,
+        source: Callable[[str], DataFrame],
+        run_date: date,
+        lookback_years: int = LOOKBACK_YEARS,
+        min_years: int | None = None,
+    ):
         self._source = source
         self._end_year = last_complete_year(run_date)
+        self._lookback_years = lookback_years
+        self._min_years = min_years
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> "Models":
@@ -115,7 +126,8 @@ class Models:
 
     @cached_property
     def stg_fundamentals(self) -> DataFrame:
-        return staging.stage_fundamentals(self._source("raw_fundamentals"), self.companies)
+        listed = qualifying(self.companies, self._min_years)
+        return staging.stage_fundamentals(self._source("raw_fundamentals"), listed)
 
     @cached_property
     def annual_totals(self) -> DataFrame:
@@ -128,7 +140,7 @@ class Models:
     @cached_property
     def market_summary(self) -> DataFrame:
         years = intermediate.company_years(self.annual_totals, self.year_end_prices)
-        return intermediate.market_summary(years, self._end_year)
+        return intermediate.market_summary(years, self._end_year, self._lookback_years)
 
     @cached_property
     def int_annual_dividends(self) -> DataFrame:
@@ -140,7 +152,8 @@ class Models:
 
     @cached_property
     def int_yield_history(self) -> DataFrame:
-        return intermediate.yield_history(self.annual_totals, self.year_end_prices)
+        totals, prices = self.annual_totals, self.year_end_prices
+        return intermediate.yield_history(totals, prices, self._lookback_years)
 
     @cached_property
     def mart_company_overview(self) -> DataFrame:

@@ -50,7 +50,7 @@ def warehouse_build_resume(
 ) -> DataFrame:
     """A recovery drill: abandon a build midway, restart it, and tell which run finished what."""
     location = new_folder(spark, "warehouse")
-    abandoned = BuildRun(Warehouse(spark, location), data_dir, run_date)
+    abandoned = BuildRun(spark, data_dir, location, run_date)
     abandoned.store(["companies", "mart_valuation", "mart_sectors"])
     abandoned.write("mart_buy_signals")
     return build_warehouse(spark, data_dir, location, run_date).finished_tables()
@@ -67,9 +67,9 @@ def checked_mart_publish(
 
 def key_findings(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The top five dividend growers, buy signals and sectors, read from stored marts."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    BuildRun(warehouse, data_dir, run_date).store(mart for mart, _, _ in TOP_LISTS.values())
-    return top_lists(warehouse)
+    location = new_folder(spark, "warehouse")
+    BuildRun(spark, data_dir, location, run_date).store(mart for mart, _, _ in TOP_LISTS.values())
+    return top_lists(Warehouse(spark, location))
 
 
 def buy_signals_backfill(

@@ -1,8 +1,8 @@
 """Building the warehouse from the raw tables, and reading it.
 
-A warehouse is a folder with one subfolder per stored layer. Each build writes its tables beside
-the previous build's, and the journal points readers to a table only once it is whole. A build
-that was stopped is continued by starting it again.
+Each layer is a namespace: a subfolder for its stored tables and a prefix for its names in SQL.
+A build writes its tables beside the previous build's, and the journal points readers to a table
+only once it is whole. A build that was stopped is continued by starting it again.
 """
 
 import logging
@@ -19,7 +19,7 @@ from yieldmill.models.relations import RELATIONS, Models
 from yieldmill.operators.cleaning import union_labelled
 from yieldmill.session import run_together
 from yieldmill.sources.tables import read_checked
-from yieldmill.storage.journal import Journal, fingerprint
+from yieldmill.storage.journal import Journal, absolute_path, fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -28,27 +28,24 @@ TABLES = tuple(name for name, relation in RELATIONS.items() if relation.stored_a
 
 
 class Warehouse:
-    """The relations built at a location: ``warehouse["mart_sectors"]``."""
+    """The relations at a location, as they were when it was opened: ``warehouse["stg_prices"]``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = location
-        self.journal = Journal(spark, location)
-        self._views: dict[int, Models] = {}
+        self._spark = spark
+        self._location = location
+        self._state = Journal(spark, location).last()
+        if self._state is None:
+            raise LookupError(f"No warehouse has been built at {location}")
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as last finished, or a view over the raw tables of the last build."""
-        state = self._state()
         if RELATIONS[name].stored_as == "view":
-            return self._models(state)[name]
-        if name not in state["tables"]:
-            raise LookupError(f"{name} has not been built at {self.location}")
-        table = state["tables"][name]
-        stored = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return stored.parquet(self.table_path(name, table["build"]))
-
-    def table_path(self, name: str, build_no: int) -> str:
-        return f"{self.location}/{RELATIONS[name].layer}/{name}/build-{build_no}"
+            return self._views[name]
+        if name not in self._state["tables"]:
+            raise LookupError(f"{name} has not been built at {self._location}")
+        table = self._state["tables"][name]
+        stored = self._spark.read.schema(StructType.fromJson(table["schema"]))
+        return stored.parquet(_table_path(self._location, name, table["build"]))
 
     def expose(self, prefix: str = "") -> None:
         """Let this session's SQL reach every relation as ``<prefix><layer>__<relation>``."""
@@ -74,52 +71,52 @@ class Warehouse:
             name: self[name].agg(
                 F.lit(table["run"]).alias("finished_in_run"), F.count("*").alias("row_count")
             )
-            for name, table in self._state()["tables"].items()
+            for name, table in self._state["tables"].items()
         }
         return union_labelled("relation", described)
 
-    def _state(self) -> dict:
-        state = self.journal.last()
-        if state is None:
-            raise LookupError(f"No warehouse has been built at {self.location}")
-        return state
+    @cached_property
+    def _views(self) -> Models:
+        request = self._state["request"]
 
-    def _models(self, state: dict) -> Models:
         def source(table: str) -> DataFrame:
             if table in TABLES:
                 return self[table]
-            return read_checked(self.spark, state["order"]["input_dir"], table)
+            return read_checked(self._spark, request["input_dir"], table)
 
-        run_date = date.fromisoformat(state["order"]["run_date"])
-        return self._views.setdefault(state["build"], Models(source, run_date))
+        return Models(source, date.fromisoformat(request["run_date"]), **request["settings"])
 
 
 class BuildRun:
-    """One run of a build.
+    """One run of a build. ``settings`` are those of :class:`Models`.
 
-    It continues the last build if that is unfinished and had the same run date and the very same
-    input files. Otherwise it starts a new one, so no build mixes tables from different data.
+    It continues the last build if that is unfinished and had the same run date, the same settings
+    and the very same input files. Otherwise it starts a new one, which redoes every table.
     """
 
-    def __init__(self, warehouse: Warehouse, input_dir: str, run_date: date):
-        spark = warehouse.spark
+    def __init__(
+        self, spark: SparkSession, input_dir: str, location: str, run_date: date, **settings: int
+    ):
         checked = run_together(spark, lambda table: read_checked(spark, input_dir, table), INPUTS)
-        self._inputs = dict(zip(INPUTS, checked))
-        self._run_date = run_date
-        self._warehouse = warehouse
+        self._models = Models(dict(zip(INPUTS, checked)).__getitem__, run_date, **settings)
+        self._spark = spark
+        self._location = location
+        self._journal = Journal(spark, location)
         self._recording = threading.Lock()
 
-        order = {
-            "input_dir": input_dir,
+        request = {
+            "input_dir": absolute_path(spark, input_dir),
             "run_date": run_date.isoformat(),
+            "settings": settings,
             "files": [fingerprint(spark, f"{input_dir}/{table}.parquet") for table in INPUTS],
         }
-        self._state = warehouse.journal.last() or {"build": 0, "order": None, "tables": {}}
-        if self._state["order"] == order and self.pending():
+        self._state = self._journal.last() or {"build": 0, "request": None, "tables": {}}
+        if self._state["request"] == request and self.pending():
             self._state["run"] += 1
         else:
-            self._state.update(build=self._state["build"] + 1, run=1, order=order)
-        warehouse.journal.append(self._state)
+            self._state.update(build=self._state["build"] + 1, run=1, request=request)
+        self._journal.append(self._state)
+        self._models.share_steps()
 
     def pending(self) -> list[str]:
         """The tables that this build has not finished yet."""
@@ -128,23 +125,19 @@ class BuildRun:
 
     def store(self, names: Iterable[str]) -> None:
         """Write the tables side by side, recording each as soon as it is whole."""
-        tables = {name: self._models[name] for name in names}
+        schemas = {name: self._models[name].schema for name in names}
 
         def write_and_record(name: str) -> None:
             self.write(name)
-            self._record(name, tables[name].schema)
+            self._record(name, schemas[name])
 
-        run_together(self._warehouse.spark, write_and_record, tables)
+        run_together(self._spark, write_and_record, schemas)
 
     def write(self, name: str) -> None:
         """Write a table's files over whatever a stopped run left. No reader sees them yet."""
-        path = self._warehouse.table_path(name, self._state["build"])
+        path = _table_path(self._location, name, self._state["build"])
         self._models[name].write.mode("overwrite").parquet(path)
 
-    @cached_property
-    def _models(self) -> Models:
-        return Models(self._inputs.__getitem__, self._run_date).share_steps()
-
     def _record(self, name: str, schema: StructType) -> None:
         with self._recording:
             self._state["tables"][name] = {
@@ -152,19 +145,23 @@ class BuildRun:
                 "run": self._state["run"],
                 "schema": schema.jsonValue(),
             }
-            self._warehouse.journal.append(self._state)
+            self._journal.append(self._state)
         log.info("Stored %s", name)
 
 
 def build_warehouse(
-    spark: SparkSession, input_dir: str, location: str, run_date: date
+    spark: SparkSession, input_dir: str, location: str, run_date: date, **settings: int
 ) -> Warehouse:
     """Build the warehouse in full, or finish a stopped build, and expose its relations to SQL.
 
     Rows that fail data checks don't stop a build; checking is a job of its own.
     """
-    warehouse = Warehouse(spark, location)
-    run = BuildRun(warehouse, input_dir, run_date)
+    run = BuildRun(spark, input_dir, location, run_date, **settings)
     run.store(run.pending())
+    warehouse = Warehouse(spark, location)
     warehouse.expose()
     return warehouse
+
+
+def _table_path(location: str, name: str, build_no: int) -> str:
+    return f"{location}/{RELATIONS[name].layer}/{name}/build-{build_no}"

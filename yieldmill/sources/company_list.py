@@ -71,11 +71,16 @@ def sector_members(companies: DataFrame) -> DataFrame:
     return companies.select("ticker", "sector").dropna().distinct()
 
 
+def qualifying(companies: DataFrame, min_years: int | None) -> DataFrame:
+    """The rows that claim at least ``min_years`` raises in a row; all rows without a minimum."""
+    if min_years is None:
+        return companies
+    return companies.where(F.col("consecutive_years") >= min_years)
+
+
 def listed_tickers(companies: DataFrame, min_years: int | None = None) -> DataFrame:
-    """The list's distinct tickers, or those for which it claims at least ``min_years`` raises."""
-    if min_years is not None:
-        companies = companies.where(F.col("consecutive_years") >= min_years)
-    return companies.select("ticker").dropna().distinct()
+    """The distinct tickers of the :func:`qualifying` rows."""
+    return qualifying(companies, min_years).select("ticker").dropna().distinct()
 
 
 def claimed_years(companies: DataFrame) -> DataFrame:

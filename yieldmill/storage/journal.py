@@ -3,6 +3,7 @@
 import json
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,9 +16,7 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(f"{location}/_journal")
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._folder = _locate(spark, f"{location}/_journal")
 
     def last(self) -> dict | None:
         """The newest entry, if there is one."""
@@ -33,7 +32,7 @@ class Journal:
     def append(self, entry: dict) -> None:
         """Make ``entry`` the newest."""
         target = self._entry_path(self._last_number() + 1)
-        draft = self._path(self._folder, f"draft-{uuid.uuid4().hex}")
+        draft = self._folder.suffix(f"/draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(entry, indent=1).encode())
@@ -42,8 +41,8 @@ class Journal:
         if not self._files.rename(draft, target):
             raise OSError(f"Could not record {target.toString()}; is another job writing here?")
 
-    def _entry_path(self, number: int):
-        return self._path(self._folder, f"{number:010d}.json")
+    def _entry_path(self, number: int) -> JavaObject:
+        return self._folder.suffix(f"/{number:010d}.json")
 
     def _last_number(self) -> int:
         """Entries have no gaps, so doubling and halving finds the last without a listing."""
@@ -59,10 +58,21 @@ class Journal:
         return found
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that a record of it holds in any working directory."""
+    files, target = _locate(spark, path)
+    return files.makeQualified(target).toString()
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """Size, number of files and time of change of a file or folder, to notice a replacement."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, target = _locate(spark, path)
     content = files.getContentSummary(target)
     changed_at = files.getFileStatus(target).getModificationTime()
     return [content.getLength(), content.getFileCount(), changed_at]
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects; PySpark has no API of its own for small files."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -37,15 +37,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write the rows as Parquet and return them as read from there."""
-    rows.write.mode(mode).parquet(path)
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as Parquet to a path that doesn't exist yet, and read them from there."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_output(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write a job's output table ``<name>.parquet`` in place of the last run's, and read it."""
-    return write_parquet(rows, f"{output_dir}/{name}.parquet", mode="overwrite")
+    path = f"{output_dir}/{name}.parquet"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_outputs(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
