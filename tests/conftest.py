@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),

@@ -23,7 +23,8 @@ DEFAULT_CURRENCY = "USD"
 
 def is_good_response(feed: Column, failure: Column, body: Column) -> Column:
     """Whether the call succeeded and brought a whole JSON object (info) or array (the others)."""
-    return failure.isNull() & is_complete_json(body, F.when(feed == "info", "{").otherwise("["))
+    opening = F.when(feed.isin("prices", "dividends"), "[").otherwise("{")
+    return failure.isNull() & is_complete_json(body, opening)
 
 
 def company_feeds(companies: DataFrame, responses: DataFrame) -> DataFrame:
@@ -64,11 +65,13 @@ def unpack_prices(feeds: DataFrame, run_date: date) -> DataFrame:
 
     typed = keyed.select(
         "ticker",
-        to_utc_midnight(json_text(value("date"))).alias("date"),
+        json_text(value("date")).alias("date"),
         *[json_number(value(name)).alias(name) for name in BAR_MEASURES],
     )
+    # The generator keeps Spark from copying all this parsing into the filter and doing it twice.
+    dated = typed.withColumn("date", F.explode(F.array(to_utc_midnight("date"))))
     first_day = F.add_months(F.lit(run_date), -12 * PRICE_HISTORY_YEARS)
-    return typed.where(F.col("date") >= first_day.cast("timestamp_ntz"))
+    return dated.where(F.col("date") >= first_day.cast("timestamp_ntz"))
 
 
 def unpack_dividends(feeds: DataFrame) -> DataFrame:
