@@ -41,7 +41,8 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
     nearest_first = Window.partitionBy(*axes).orderBy("distance", "neighbour")
     nearest = (
         _reached_cells(spots, axes)
-        .join(filed, ["level", *cells])
+        # Both sides are many times larger than Spark estimates, so neither may be broadcast.
+        .join(filed.hint("merge"), ["level", *cells])
         .withColumn("distance", _distance(axes, F.col("there")))
         .where(F.col("distance") <= F.col("radius"))
         .withColumn("place", F.row_number().over(nearest_first))

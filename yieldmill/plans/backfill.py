@@ -11,6 +11,7 @@ from yieldmill.models import intermediate, marts
 from yieldmill.models.staging import stage_dividends, stage_prices
 from yieldmill.operators.series import latest_per_key
 from yieldmill.sources.company_list import listed_tickers
+from yieldmill.settings import last_complete_year
 from yieldmill.sources.tables import read_tables
 from yieldmill.storage.journal import Journal
 from yieldmill.storage.workspace import materialize
@@ -66,8 +67,11 @@ def signals_as_of(
             "year_end_price": F.last("year_end_price", ignorenulls=True).over(so_far),
         }
     )
+    # A year without a price matters only where a growth rate starts or ends.
+    oldest_start = last_complete_year(run_dates[0]) - max(intermediate.GROWTH_HORIZONS)
+    matters = F.isnotnull("year_end_price") | (F.col("dividend_year") >= oldest_start)
     summary = intermediate.market_summary(
-        _while_current(years, ["ticker", "dividend_year"], run_dates),
+        _while_current(years.where(matters), ["ticker", "dividend_year"], run_dates),
         end_year=F.year("run_date") - 1,
         keys=["ticker", "run_date"],
     )
