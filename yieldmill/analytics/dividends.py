@@ -104,6 +104,11 @@ def special_payments(payments: DataFrame) -> DataFrame:
     )
 
 
+def regular_payments(payments: DataFrame) -> DataFrame:
+    """Each payment once, without the special ones; either would make the next year look lower."""
+    return payments.distinct().join(special_payments(payments), payments.columns, "left_anti")
+
+
 def ranked_growth(totals: DataFrame, horizons: Sequence[int] = GROWTH_HORIZONS) -> DataFrame:
     """Compound growth up to every year over each horizon, ranked among all companies."""
     by_year = Window.partitionBy("ticker").orderBy("year")

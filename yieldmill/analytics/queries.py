@@ -21,6 +21,16 @@ def growth_streaks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
     return streaks.verified_claims(companies, _totals(spark, data_dir, last_year), last_year)
 
 
+def regular_growth_streaks(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The runs of raises when special and repeated payments, which fake a cut, are left out."""
+    last_year = last_complete_year(run_date)
+    regular = dividends.regular_payments(_payments(spark, data_dir))
+    totals = histories.yearly_totals(regular, last_year)
+    return streaks.verified_claims(read_table(spark, data_dir, "companies"), totals, last_year)
+
+
 def qualifying_history(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """When each company reached 25 raises in a row, and what ended the run."""
     last_year = last_complete_year(run_date)
@@ -47,24 +57,22 @@ def rolling_cagr(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 def payment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each company pays, and when its next payment is due."""
-    payments = histories.dated_payments(read_table(spark, data_dir, "raw_dividends"))
-    return dividends.schedule(payments)
+    return dividends.schedule(_payments(spark, data_dir))
 
 
 def special_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-off large payments that distort yearly totals."""
-    payments = histories.dated_payments(read_table(spark, data_dir, "raw_dividends"))
-    return dividends.special_payments(payments)
+    return dividends.special_payments(_payments(spark, data_dir))
 
 
 def trailing_yield_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing twelve-month yield on every trading day."""
-    return yields.trailing_yields(_closes(spark, data_dir), _payments(spark, data_dir))
+    return yields.trailing_yields(_closes(spark, data_dir), _daily_payments(spark, data_dir))
 
 
 def yield_bands(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each company's latest yield within its own five-year distribution."""
-    return yields.bands(_closes(spark, data_dir), _payments(spark, data_dir), run_date)
+    return yields.bands(_closes(spark, data_dir), _daily_payments(spark, data_dir), run_date)
 
 
 def approx_yield_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +82,7 @@ def approx_yield_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unadjusted_yield_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly yields restated on the prices that were really traded."""
-    return yields.traded_price_yields(_closes(spark, data_dir), _payments(spark, data_dir))
+    return yields.traded_price_yields(_closes(spark, data_dir), _daily_payments(spark, data_dir))
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,10 +192,14 @@ def capped_dividend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, data_dir: str, last_year: int) -> DataFrame:
-    return histories.yearly_totals(read_table(spark, data_dir, "raw_dividends"), last_year)
+    return histories.yearly_totals(_payments(spark, data_dir), last_year)
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.dated_payments(read_table(spark, data_dir, "raw_dividends"))
+
+
+def _daily_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.daily_payments(read_table(spark, data_dir, "raw_dividends"))
 
 

@@ -17,8 +17,8 @@ from yieldmill.storage.workspace import new_folder
 def dividend_forecast(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each company's dividend trend, projected five years ahead."""
     last_year = last_complete_year(run_date)
-    totals = histories.yearly_totals(read_table(spark, data_dir, "raw_dividends"), last_year)
-    return regressions.dividend_trends(totals, last_year)
+    payments = histories.dated_payments(read_table(spark, data_dir, "raw_dividends"))
+    return regressions.dividend_trends(histories.yearly_totals(payments, last_year), last_year)
 
 
 def yield_reversion_fit(spark: SparkSession, data_dir: str) -> DataFrame:

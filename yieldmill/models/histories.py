@@ -78,11 +78,10 @@ def daily_payments(raw_dividends: DataFrame) -> DataFrame:
     return period_totals(payments, ["ticker"], day, "dividend_amount", "amount", "payments")
 
 
-def yearly_totals(raw_dividends: DataFrame, last_year: int) -> DataFrame:
+def yearly_totals(payments: DataFrame, last_year: int) -> DataFrame:
     """Each paying year's ``total`` up to ``last_year``, rounded so that equal sums are equal."""
     return (
-        dated_payments(raw_dividends)
-        .groupBy("ticker", F.year("dividend_date").alias("year"))
+        payments.groupBy("ticker", F.year("dividend_date").alias("year"))
         .agg(round_to(F.sum("dividend_amount"), 6).alias("total"))
         .where(F.col("year") <= last_year)
     )

@@ -133,3 +133,9 @@ def vendor_metric_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """The vendor's yield and 52-week high against the price and payment histories."""
     tables = read_tables(spark, data_dir, "raw_fundamentals", "raw_prices", "raw_dividends")
     return reconciliation.compare_vendor_metrics(*tables)
+
+
+def company_list_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled tickers and sectors in the company list, each with the name that was meant."""
+    tables = read_tables(spark, data_dir, "companies", "raw_fundamentals")
+    return reconciliation.list_repairs(*tables)

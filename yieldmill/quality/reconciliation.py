@@ -1,10 +1,12 @@
-"""Comparing what the vendor says now with the stored histories."""
+"""Comparing what the vendor says now with the stored histories and with the company list."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import calendar_day
 from yieldmill.models.histories import daily_closes, daily_payments, newest_snapshots
+from yieldmill.operators.cleaning import union_labelled
+from yieldmill.settings import ACCEPTED_SECTORS
 from yieldmill.storage.workspace import materialize
 
 METRIC_WINDOW_DAYS = 365
@@ -83,6 +85,31 @@ def compare_vendor_metrics(
     )
 
 
+def list_repairs(companies: DataFrame, raw_fundamentals: DataFrame) -> DataFrame:
+    """Tickers and sectors of the list that miss a known name only by case or padding.
+
+    Names are matched exactly everywhere else, so such a ticker silently drops out of the marts
+    and such a sector gets a row of its own there.
+    """
+    sectors = F.explode(F.lit(list(ACCEPTED_SECTORS))).alias("sector")
+    known = {
+        "ticker": raw_fundamentals.select("ticker"),
+        "sector": companies.sparkSession.range(1, numPartitions=1).select(sectors),
+    }
+    repairs = {}
+    for column, names in known.items():
+        loosely = F.upper(F.trim(column)).alias("loosely")
+        unambiguous = F.when(F.min(column) == F.max(column), F.min(column))
+        suggestions = names.groupBy(loosely).agg(unambiguous.alias("suggestion"))
+        listed = companies.select("ticker", F.col(column).alias("listed_as"), loosely).distinct()
+        repairs[column] = (
+            listed.join(suggestions, "loosely")
+            .where(F.col("listed_as") != F.col("suggestion"))
+            .drop("loosely")
+        )
+    return union_labelled("column_name", repairs)
+
+
 def _since_earliest_window(window_ends: DataFrame) -> Column:
     """A constant bound on ``date`` that lets the scans skip the years no window reaches."""
     earliest = window_ends.agg(F.unix_date(F.min("window_end"))).first()[0]
