@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("metastore")),
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         },
     )

@@ -70,9 +70,13 @@ def test_a_failed_build_hides_its_unfinished_table_and_resumes(
 def test_a_stopped_build_is_not_continued_on_other_data(spark, tmp_path):
     data_dir, location = write_tables(tmp_path / "in", **awkward_tables()), str(tmp_path / "out")
     BuildRun(spark, data_dir, location, RUN_DATE).store(["companies"])
+    Warehouse(spark, location).register("desk")
     write_tables(tmp_path / "in", companies=[("NEW",)])
     rebuilt = build_warehouse(spark, data_dir, location, RUN_DATE)
     assert rows_of(rebuilt["companies"], "ticker") == [("NEW",)]
+    assert spark.table("desk_seed.companies").count() > 1
+    rebuilt.register("desk")
+    assert rows_of(spark.newSession().table("desk_seed.companies"), "ticker") == [("NEW",)]
 
 
 def test_a_builds_settings_hold_for_its_tables_and_its_views(spark, awkward_dir, tmp_path):

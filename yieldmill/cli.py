@@ -47,6 +47,8 @@ def build(spark: SparkSession, args: Namespace) -> None:
     """Build the warehouse from the raw tables, or finish a stopped build."""
     settings = _given(args, "lookback_years", "min_years")
     warehouse = build_warehouse(spark, args.input, args.warehouse, _run_date(args), **settings)
+    if args.register_as:
+        warehouse.register(args.register_as)
     _show(warehouse.finished_tables(), args)
 
 
@@ -119,6 +121,7 @@ _ARGUMENTS = {
     "--run-date": {"type": date.fromisoformat, "help": "the day that the run stands for"},
     "--lookback-years": {"type": int, "help": "years in the rolling mean yield (default: 5)"},
     "--min-years": {"type": int, "help": "leave out companies with fewer raises in a row"},
+    "--register-as": {"help": "prefix of the metastore databases to put the stored tables in"},
     "--at": {"type": datetime.fromisoformat, "help": "moment of the check, UTC (default: now)"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "first day of the range"},
     "--last": {"required": True, "type": date.fromisoformat, "help": "last day of the range"},
@@ -132,7 +135,14 @@ _ARGUMENTS = {
 _COMMANDS = {
     load_list: ["--file", "--output"],
     extract: ["--input", "--output", "--run-date", "--list-file", "--dry-run"],
-    build: ["--input", "--warehouse", "--run-date", "--lookback-years", "--min-years"],
+    build: [
+        "--input",
+        "--warehouse",
+        "--run-date",
+        "--lookback-years",
+        "--min-years",
+        "--register-as",
+    ],
     check: ["--warehouse", "--output"],
     freshness: ["--input", "--output", "--at"],
     refresh: ["--input", "--output", "--run-date", "--list-file"],

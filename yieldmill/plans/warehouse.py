@@ -52,6 +52,20 @@ class Warehouse:
         for name, relation in RELATIONS.items():
             self[name].createOrReplaceTempView(f"{prefix}{relation.layer}__{name}")
 
+    def register(self, prefix: str) -> None:
+        """Put the stored tables into the metastore, in a database ``<prefix>_<layer>`` per layer.
+
+        Each name is a view of the finished files, so registering a later build switches readers
+        over without a moment in which the name is missing.
+        """
+        for name, table in self._state["tables"].items():
+            database = _quoted(f"{prefix}_{RELATIONS[name].layer}")
+            files = absolute_path(self._spark, _table_path(self._location, name, table["build"]))
+            rows = f"SELECT * FROM parquet.{_quoted(files)}"
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            self._spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{name} AS {rows}")
+            self._spark.sql(f"ALTER VIEW {database}.{name} AS {rows}")
+
     def inventory(self) -> DataFrame:
         """Every relation with its layer, its kind and the size that reading it gives."""
         described = {}
@@ -165,3 +179,7 @@ def build_warehouse(
 
 def _table_path(location: str, name: str, build_no: int) -> str:
     return f"{location}/{RELATIONS[name].layer}/{name}/build-{build_no}"
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
