@@ -1,6 +1,7 @@
 """The Spark session and the data folders that tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, write_tables
 from yieldmill.operators.skew import MAX_GROUP_ROWS_SETTING
-from yieldmill.session import build_session
+from yieldmill.session import build_session, temporary_settings
 from yieldmill.sources.schemas import SCHEMAS
 from yieldmill.storage.workspace import CHECKPOINT_SETTING
 
@@ -69,18 +70,8 @@ def table(spark):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporary_settings(spark, {name: value}))
 
 
 @pytest.fixture

@@ -95,6 +95,17 @@ def test_a_job_that_keeps_running_takes_one_file_after_another(spark, awkward_di
     assert_as_stated(job.read(), "stream_weekly_bars", awkward_dir)
 
 
+def test_a_local_stream_has_few_state_partitions_and_leaves_the_session_alone(
+    spark, awkward_dir, configure, tmp_path
+):
+    configure("spark.sql.shuffle.partitions", "200")
+    before = spark.conf.getAll
+    queries.stream_weekly_bars(spark, awkward_dir, str(tmp_path))
+    partitions = list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.getAll == before
+
+
 def test_every_update_that_is_not_staged_is_set_aside_once(spark, awkward_dir, tmp_path):
     job = PriceIngest(spark, str(tmp_path))
     job.catch_up(stream_table(spark, awkward_dir, "price_updates"))

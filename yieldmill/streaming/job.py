@@ -1,12 +1,25 @@
 """Running a streaming job, and resuming it."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from yieldmill.session import is_local, temporary_settings
 from yieldmill.storage.tables import KeyedTable, Ledger, merge_batch
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_LIGHT_CHECKPOINTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job whose output and checkpoint lie in ``location``. Started there again, it resumes."""
@@ -19,7 +32,9 @@ class StreamJob(ABC):
         """Look for new rows at an interval such as ``"1 minute"``, or else only once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self._location}/checkpoint")
-        return writer.trigger(**trigger).start()
+        # A stream keeps a copy of the settings that it was started with.
+        with _starting, temporary_settings(self._spark, _local_settings(self._spark)):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has landed so far, stop, and return the stored result."""
@@ -79,3 +94,16 @@ class LedgerJob(UpsertJob):
 
     def _merge(self, batch: DataFrame) -> None:
         merge_batch(batch, self._ledger, self._table, self._derive)
+
+
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, at most one state partition per core, and light checkpoints by default.
+
+    Hadoop's local file system has checksums of its own and starts shell commands for every file.
+    With Spark's 200 partitions those can take minutes per batch. A cluster's settings are kept.
+    """
+    if not is_local(spark):
+        return {}
+    partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    light = {name: spark.conf.get(name, value) for name, value in _LIGHT_CHECKPOINTS.items()}
+    return {**light, _PARTITIONS: str(partitions)}
