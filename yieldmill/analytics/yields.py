@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from yieldmill.functions.numeric import round_to
 from yieldmill.operators.cleaning import union_all
+from yieldmill.operators.series import as_of_join
 from yieldmill.settings import LOOKBACK_YEARS
 
 TRAILING_DAYS = 365
 PERCENT_LEVELS = (1, 10, 50, 90, 99)
 
-# Whole numbers up to this size add up exactly in a double, even one for every calendar day.
-_ABSURD_AMOUNT = 2.0**31
-
 # The sketch misses a rank by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
 
@@ -22,30 +20,23 @@ _QUANTILE_ACCURACY = 1_000
 def trailing_yields(closes: DataFrame, payments: DataFrame) -> DataFrame:
     """Add to each close the daily payments of the 365 days that end with it, and their yield.
 
-    Closes and payments share one timeline, on which a trailing sum is the difference of two
-    running sums. That costs one step per row, where a sliding frame would cost a year of them.
+    The trailing sum changes only when a payment enters or leaves it. It is computed on those few
+    days and carried forward to the closes. Each sum is taken afresh, because a running total would
+    carry the rounding error of one huge payment into all later years.
     """
-    by_day = Window.partitionBy("ticker").orderBy("day")
-    so_far = by_day.rangeBetween(Window.unboundedPreceding, 0)
-    expired = by_day.rangeBetween(Window.unboundedPreceding, -TRAILING_DAYS)
-
-    def trailing(value: Column) -> Column:
-        return F.zeroifnull(F.sum(value).over(so_far)) - F.zeroifnull(F.sum(value).over(expired))
-
-    # Fractions, whole units and absurd amounts are summed apart, so that the size of an expired
-    # payment leaves no rounding error in the ordinary ones after it.
-    amount, units = F.col("amount"), F.rint("amount")
-    is_absurd = amount > _ABSURD_AMOUNT
-    parts = [amount - units, F.when(~is_absurd, units), F.when(is_absurd, units)]
+    entering = payments.withColumnRenamed("dividend_date", "price_date")
+    leaving = entering.select("ticker", F.date_add("price_date", TRAILING_DAYS).alias("price_date"))
+    by_day = Window.partitionBy("ticker").orderBy(F.unix_date("price_date"))
+    trailing = by_day.rangeBetween(1 - TRAILING_DAYS, 0)
+    steps = union_all([entering, leaving]).select(
+        "ticker",
+        "price_date",
+        F.sum("payments").over(trailing).alias("payment_count"),
+        round_to(F.sum("amount").over(trailing), 6).alias("trailing_dividend"),
+    )
     return (
-        _timeline(closes, payments)
-        .withColumn("day", F.unix_date("price_date"))
-        .select(
-            *closes.columns,
-            trailing(F.col("payments")).alias("payment_count"),
-            round_to(sum(map(trailing, parts)), 6).alias("trailing_dividend"),
-        )
-        .dropna(subset="close_price")
+        as_of_join(closes, steps, ["ticker"], "price_date")
+        .fillna(0, ["payment_count", "trailing_dividend"])
         .withColumn("trailing_yield", F.col("trailing_dividend") / F.col("close_price"))
     )
 
@@ -118,7 +109,7 @@ def traded_price_yields(closes: DataFrame, payments: DataFrame) -> DataFrame:
     weight = F.col("amount") / F.last("close_price", ignorenulls=True).over(so_far)
     close_day = F.when(is_close, F.col("price_date"))
     years = (
-        _timeline(closes, payments)
+        union_all([closes, payments.withColumnRenamed("dividend_date", "price_date")])
         .withColumn("weight", F.coalesce(weight, F.lit(0.0)))
         .withColumn("traded", F.col("close_price") * (1 + F.sum("weight").over(still_ahead)))
         .groupBy("ticker", F.year("price_date").alias("dividend_year"))
@@ -134,8 +125,3 @@ def traded_price_yields(closes: DataFrame, payments: DataFrame) -> DataFrame:
             for basis in ("adjusted", "traded")
         }
     )
-
-
-def _timeline(closes: DataFrame, payments: DataFrame) -> DataFrame:
-    """Closes and payments as rows of one table, each with nulls in the other's columns."""
-    return union_all([closes, payments.withColumnRenamed("dividend_date", "price_date")])

@@ -40,7 +40,8 @@ def correlated_members(
 ) -> DataFrame:
     """Each member's most correlated peers in its sector, over the months that both have.
 
-    Every correlation is exact. Their mean is within ``tolerance`` of that of the true best peers.
+    Every correlation is exact. In sectors beyond ``block_members``, the search goes on until the
+    audit puts their mean within ``tolerance`` of that of the true best peers.
     """
     month = F.struct(month_number("month_start").alias("month"), "monthly_return")
     histories = monthly_returns.groupBy("ticker").agg(F.collect_list(month).alias("history"))
