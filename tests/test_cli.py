@@ -1,5 +1,6 @@
 """The command line, from a CSV file to a query on the warehouse."""
 
+import pandas as pd
 import pytest
 
 from yieldmill.catalog import all_queries
@@ -43,6 +44,14 @@ def test_a_full_run_leaves_its_reports_although_checks_fail(run, awkward_dir, tm
     assert reports == {"quality_report.parquet", "source_freshness.json"}
 
 
+def test_a_file_per_company_as_pandas_writes_it_becomes_an_input_table(run, tmp_path):
+    bars = pd.DataFrame({"Date": pd.to_datetime(["2026-05-08"]), "Close": [9.5], "Volume": [700]})
+    bars.to_parquet(tmp_path / "AAA.parquet")
+    run("convert", "raw_prices", files=tmp_path / "AAA.parquet", output=tmp_path / "raw")
+    shown = run("query", "stg_prices", input=tmp_path / "raw")[1]
+    assert "|AAA|2026-05-08|NULL|NULL|NULL|9.5|700|" in shown.replace(" ", "")
+
+
 def test_an_empty_extraction_fails(run, empty_dir, tmp_path):
     assert run("extract", input=empty_dir, output=tmp_path)[0] == 1
 

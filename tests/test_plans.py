@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from yieldmill.plans import backfill
 from yieldmill.plans.extraction import NoPricesExtracted
 from yieldmill.plans.full_refresh import run_full_refresh
 from yieldmill.plans.publication import Publication
-from yieldmill.plans.warehouse import BuildRun, Warehouse, build_warehouse
+from yieldmill.plans.warehouse import INPUTS, BuildRun, Warehouse, build_warehouse
 from yieldmill.quality.checks import count_failures
 from yieldmill.quality.suite import CHECKS
 from yieldmill.settings import NEXT_RUN_DATE, RUN_DATE
@@ -89,6 +90,15 @@ def test_a_builds_settings_hold_for_its_tables_and_its_views(spark, awkward_dir,
     assert shown == {t: pytest.approx(100 * latest[t], abs=1e-3) for t in ("AAA", "CCC", "FLAT")}
 
 
+def test_a_build_takes_raw_files_with_nanosecond_timestamps(spark, awkward_dir, tmp_path):
+    for name in INPUTS:
+        rows = pd.read_parquet(f"{awkward_dir}/{name}.parquet")
+        nanoseconds = dict.fromkeys(rows.select_dtypes("datetime"), "datetime64[ns]")
+        rows.astype(nanoseconds).to_parquet(tmp_path / f"{name}.parquet")
+    warehouse = build_warehouse(spark, str(tmp_path), str(tmp_path / "out"), RUN_DATE)
+    assert_as_stated(warehouse["mart_company_overview"], "mart_company_overview", awkward_dir)
+
+
 def test_a_full_run_without_prices_builds_nothing(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "in", company_list_lines=[(1, "AAA,,,")], vendor_responses=responses(1, "AAA")

@@ -21,8 +21,10 @@ from yieldmill.quality.freshness import LOADED_AT, check_freshness
 from yieldmill.quality.suite import run_checks
 from yieldmill.session import build_session
 from yieldmill.sources.company_list import load_company_list, parse_company_list, read_list_file
+from yieldmill.sources.mixed_files import read_mixed_files
+from yieldmill.sources.schemas import SCHEMAS
 from yieldmill.sources.tables import read_checked
-from yieldmill.storage.workspace import write_output
+from yieldmill.storage.workspace import write_output, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +45,12 @@ def extract(spark: SparkSession, args: Namespace) -> None:
     _show(done.failed, args)
 
 
+def convert(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite another extractor's Parquet files, of any layout, as one of the input tables."""
+    rows = read_mixed_files(spark, args.files, SCHEMAS[args.table], key_from_file_name="ticker")
+    _show(write_parquet(rows, f"{args.output}/{args.table}.parquet"), args)
+
+
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build the warehouse from the raw tables, or finish a stopped build."""
     settings = _given(args, "lookback_years", "min_years")
@@ -112,11 +120,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 _ARGUMENTS = {
     "name": {"metavar": "NAME", "choices": all_queries(), "help": "see the command 'list'"},
+    "table": {"choices": ["raw_prices", "raw_dividends", "raw_fundamentals"]},
     "statement": {"help": "a Spark SQL statement"},
     "--input": {"required": True, "help": "folder of the input tables"},
     "--output": {"required": True, "help": "folder to write to"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--file": {"required": True, "help": "the company list as CSV"},
+    "--files": {"required": True, "help": "a Parquet file, or a folder of them"},
     "--list-file": {"help": "the company list as CSV (default: the one among the input tables)"},
     "--run-date": {"type": date.fromisoformat, "help": "the day that the run stands for"},
     "--lookback-years": {"type": int, "help": "years in the rolling mean yield (default: 5)"},
@@ -135,6 +145,7 @@ _ARGUMENTS = {
 _COMMANDS = {
     load_list: ["--file", "--output"],
     extract: ["--input", "--output", "--run-date", "--list-file", "--dry-run"],
+    convert: ["table", "--files", "--output"],
     build: [
         "--input",
         "--warehouse",
