@@ -164,5 +164,7 @@ def merge_batch(
 
     Results depend only on the set of facts, so repeating the call after a stop is harmless.
     """
-    touched = facts.add(batch).select(*results.key).distinct()
-    results.replace_keys(touched, derive(facts.condensed(touched)))
+    has_history = facts.exists()
+    added = facts.add(batch)
+    touched = added.select(*results.key).distinct()
+    results.replace_keys(touched, derive(facts.condensed(touched) if has_history else added))
