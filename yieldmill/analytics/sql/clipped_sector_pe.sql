@@ -1,7 +1,7 @@
--- uses: sector_members, newest_snapshots
+-- uses: listed_sectors, newest_snapshots
 WITH RECURSIVE passes AS (
-    SELECT sector_members.sector, count(*) AS started_with, 0 AS rounds, list(trailing_pe) AS kept
-    FROM sector_members JOIN newest_snapshots USING (ticker)
+    SELECT listed_sectors.sector, count(*) AS started_with, 0 AS rounds, list(trailing_pe) AS kept
+    FROM listed_sectors JOIN newest_snapshots USING (ticker)
     WHERE trailing_pe IS NOT NULL
     GROUP BY ALL
     UNION ALL

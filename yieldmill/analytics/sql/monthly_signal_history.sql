@@ -1,7 +1,8 @@
 -- uses: trailing_yield_daily
 WITH months AS (
     SELECT ticker, date_trunc('month', price_date)::DATE AS month_start,
-           arg_max(COLUMNS('close_price|trailing_yield'), price_date)
+           arg_max(close_price, price_date) AS close_price,
+           arg_max(trailing_yield, price_date) AS trailing_yield
     FROM trailing_yield_daily
     GROUP BY ALL
 )

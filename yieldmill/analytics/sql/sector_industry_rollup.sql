@@ -1,4 +1,4 @@
--- uses: sector_members, newest_snapshots
+-- uses: listed_sectors, newest_snapshots
 SELECT CASE grouping(sector, industry) WHEN 0 THEN 'industry' WHEN 1 THEN 'sector'
            ELSE 'currency' END
            AS group_level,
@@ -8,6 +8,6 @@ SELECT CASE grouping(sector, industry) WHEN 0 THEN 'industry' WHEN 1 THEN 'secto
            / sum(market_cap) FILTER (market_cap > 0 AND dividend_yield IS NOT NULL)
            AS weighted_yield_pct,
        median(trailing_pe) AS median_pe
-FROM sector_members
+FROM listed_sectors
 JOIN (SELECT * EXCLUDE (sector) FROM newest_snapshots) USING (ticker)
 GROUP BY currency, ROLLUP (sector, industry)

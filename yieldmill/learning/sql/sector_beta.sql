@@ -1,10 +1,10 @@
--- uses: sector_members, monthly_returns
+-- uses: listed_sectors, monthly_returns
 WITH compared AS (
     SELECT *, avg(monthly_return) OVER (
                PARTITION BY sector, month_start
                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
                    AS others
-    FROM sector_members JOIN monthly_returns USING (ticker)
+    FROM listed_sectors JOIN monthly_returns USING (ticker)
 )
 SELECT sector, ticker, count(*) AS month_count, regr_slope(monthly_return, others) AS beta,
        regr_r2(monthly_return, others) AS r_squared

@@ -9,7 +9,9 @@ WITH newest_first AS (
     GROUP BY ticker
 )
 SELECT ticker, company_name, sector, consecutive_years,
-       round(latest_total, 4) AS annual_dividend_current, ref_year, round(COLUMNS('y_ago$'), 4),
+       round(latest_total, 4) AS annual_dividend_current, ref_year,
+       round(annual_dividend_5y_ago, 4) AS annual_dividend_5y_ago,
+       round(annual_dividend_10y_ago, 4) AS annual_dividend_10y_ago,
        cagr_5y_pct, cagr_10y_pct, round(list_sum(changes) / len(changes), 2) AS avg_yoy_5y_pct,
        list_min(changes) AS min_yoy_5y_pct, list_max(changes) AS max_yoy_5y_pct,
        len([change FOR change IN changes IF change > 0]) AS years_positive_growth

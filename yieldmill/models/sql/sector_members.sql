@@ -1 +1,5 @@
-SELECT DISTINCT ticker, sector FROM companies WHERE ticker IS NOT NULL AND sector IS NOT NULL
+-- uses: stg_fundamentals
+SELECT sector, ticker, row_number() OVER (PARTITION BY sector ORDER BY ticker) AS place,
+       count(*) AS row_count
+FROM stg_fundamentals
+GROUP BY sector, ticker

@@ -5,30 +5,47 @@ WITH null_counts AS (
     SELECT 'stg_dividends' AS relation, count(*) - count(COLUMNS(*)) FROM stg_dividends
     UNION ALL BY NAME
     SELECT 'stg_fundamentals' AS relation,
-           count(*) - count(COLUMNS('ticker|company_name|sector|consecutive_years|currency'))
+           count(*) - count(ticker) AS ticker,
+           count(*) - count(company_name) AS company_name,
+           count(*) - count(sector) AS sector,
+           count(*) - count(consecutive_years) AS consecutive_years,
+           count(*) - count(currency) AS currency
     FROM stg_fundamentals
     UNION ALL BY NAME
     SELECT 'int_annual_dividends' AS relation,
-           count(*) - count(COLUMNS('ticker|dividend_year|annual_dividend|payment_count'))
+           count(*) - count(ticker) AS ticker,
+           count(*) - count(dividend_year) AS dividend_year,
+           count(*) - count(annual_dividend) AS annual_dividend,
+           count(*) - count(payment_count) AS payment_count
     FROM int_annual_dividends
     UNION ALL BY NAME
     SELECT 'int_dividend_cagr' AS relation, count(*) - count(ticker) AS ticker
     FROM int_dividend_cagr
     UNION ALL BY NAME
     SELECT 'int_yield_history' AS relation,
-           count(*) - count(COLUMNS('ticker|dividend_year|annual_dividend|dividend_yield'))
+           count(*) - count(ticker) AS ticker,
+           count(*) - count(dividend_year) AS dividend_year,
+           count(*) - count(annual_dividend) AS annual_dividend,
+           count(*) - count(dividend_yield) AS dividend_yield
     FROM int_yield_history
     UNION ALL BY NAME
     SELECT 'mart_company_overview' AS relation,
-           count(*) - count(COLUMNS('ticker|company_name|sector|consecutive_years'))
+           count(*) - count(ticker) AS ticker,
+           count(*) - count(company_name) AS company_name,
+           count(*) - count(sector) AS sector,
+           count(*) - count(consecutive_years) AS consecutive_years
     FROM mart_company_overview
     UNION ALL BY NAME
-    SELECT 'mart_dividend_growth' AS relation, count(*) - count(COLUMNS('ticker|company_name'))
+    SELECT 'mart_dividend_growth' AS relation,
+           count(*) - count(ticker) AS ticker,
+           count(*) - count(company_name) AS company_name
     FROM mart_dividend_growth
     UNION ALL BY NAME
     SELECT 'mart_valuation' AS relation, count(*) - count(ticker) AS ticker FROM mart_valuation
     UNION ALL BY NAME
-    SELECT 'mart_sectors' AS relation, count(*) - count(COLUMNS('sector|company_count'))
+    SELECT 'mart_sectors' AS relation,
+           count(*) - count(sector) AS sector,
+           count(*) - count(company_count) AS company_count
     FROM mart_sectors
     UNION ALL BY NAME
     SELECT 'mart_buy_signals' AS relation, count(*) - count(ticker) AS ticker FROM mart_buy_signals

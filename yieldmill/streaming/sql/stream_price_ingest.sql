@@ -1,4 +1,5 @@
 SELECT DISTINCT update_id, ticker, date::DATE AS price_date,
-       COLUMNS('^(open|high|low|close)$') AS '\1_price', volume::BIGINT AS volume, fetched_at
+       open AS open_price, high AS high_price, low AS low_price, close AS close_price,
+       volume::BIGINT AS volume, fetched_at
 FROM price_updates
 WHERE NOT withdrawn AND date IS NOT NULL AND close > 0
