@@ -62,9 +62,25 @@ def awkward_tables() -> dict[str, list]:
         "price_updates": _price_updates(),
         "dividend_updates": _dividend_updates(),
         "vendor_responses": _responses(),
+        "stock_splits": _SPLITS,
     }
 
 
+# Known before the extraction, then corrected, withdrawn, announced, repeated or invalid.
+_SPLITS = [
+    (1, "AAA", "2020-06-01", 2.0, False, "2026-05-09T23:00"),
+    (2, "BBB", "2021-06-01T16:00", 0.1, False, "2026-05-09"),
+    (3, "CCC", "2026-06-06T23:00", 4.0, False, "2026-05-09"),
+    (4, "CCC", "2026-06-07", 5.0, False, "2026-05-09"),
+    (6, "AAA", "2020-06-01", 3.0, False, "2026-05-20"),
+    (5, "AAA", "2020-06-01", 7.0, False, "2026-05-20"),
+    (7, "BBB", "2021-06-01", 0.1, True, "2026-05-21"),
+    *[(8, "AAA", "2026-05-25", 1.05, False, "2026-05-22")] * 2,
+    (9, "DDD", None, 2.0, False, "2026-05-22"),
+    (10, "AAA", "2020-06-01", 0.0, False, "2026-05-23"),
+    (11, "DDD", "2022-01-01", 2.0, False, "2026-06-07"),
+]
+
 _LINES = [
     "ticker,company_name,sector,consecutive_years",
     ",No Ticker,Energy,30",

@@ -1,19 +1,22 @@
 """Merges in any order and any number of times give what a full rebuild gives."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import bar, snapshot
+from tests.awkward import bar, price_update, snapshot
 from tests.support import assert_as_stated, rows_of
 from yieldmill.incremental import queries
 from yieldmill.incremental.companies import CompanyRegister, FundamentalsVersions
 from yieldmill.incremental.dividends import AnnualDividends
 from yieldmill.incremental.prices import AdjustedCloses, PriceStore
 from yieldmill.incremental.signals import SignalBoard
+from yieldmill.incremental.splits import SplitAdjustedValues
 from yieldmill.incremental.updates import delivery_batches
 from yieldmill.models.relations import Models
-from yieldmill.settings import RUN_DATE
-from yieldmill.sources.tables import read_table
+from yieldmill.settings import NEXT_RUN_DATE, RUN_DATE
+from yieldmill.sources.tables import read_table, read_tables
 
 
 def adjusted_closes(spark, location):
@@ -55,6 +58,58 @@ def test_a_merge_of_totals_writes_only_the_touched_ticker(spark, awkward_dir, ta
     assert totals.read().where("ticker = 'FLAT' AND dividend_year = 2020").isEmpty()
 
 
+def test_a_one_day_batch_touches_one_month(spark, table, tmp_path, configure, capsys):
+    store = PriceStore(spark, str(tmp_path))
+    store.start_from(table("raw_prices", bar("A", "2020-01-02", 8.0), bar("A", "2026-05-08", 4.0)))
+    before = set(tmp_path.rglob("partition=*"))
+    store.merge(table("price_updates", price_update(1, "A", "2026-05-08", 5.0, "2026-05-11")))
+    assert [new.name for new in set(tmp_path.rglob("partition=*")) - before] == ["partition=202605"]
+
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    store.read().explain()
+    way_to_old_month, rest = capsys.readouterr().out.split("partition=202001")
+    assert "Exchange" not in way_to_old_month and "Join" not in way_to_old_month and "Join" in rest
+
+
+def test_maintenance_folds_expires_and_releases_only_its_own_files(spark, table, tmp_path):
+    days = ["2016-05-31", "2016-06-05", "2016-06-06", "2020-01-02", "2026-05-07", "2026-05-08"]
+    PriceStore(spark, str(tmp_path)).start_from(
+        table("raw_prices", *[bar("A", d, 1.0) for d in days])
+    )
+    first_run = set(tmp_path.rglob("partition=*"))
+    late = price_update(1, "A", "2026-05-08", 9.0, "2026-05-10")
+    updates = [
+        price_update(2, "A", "2016-06-05", 2.0, "2026-05-11"),
+        price_update(3, "A", "2026-05-08", None, "2026-05-11", withdrawn=True),
+    ]
+    store = PriceStore(spark, str(tmp_path))
+    store.merge(table("price_updates", *updates))
+    unneeded = store.maintain(NEXT_RUN_DATE)
+    assert [folder[-6:] for folder in unneeded] == ["201605", "201606", "202605"]
+    folded = set(tmp_path.rglob("partition=*")) - first_run
+    assert sorted(folder.name[-6:] for folder in folded) == ["201606", "202605"]
+    assert all(folder.exists() for folder in first_run)
+
+    files = set(store.read().inputFiles())
+    store.maintain(NEXT_RUN_DATE)
+    assert set(store.read().inputFiles()) == files
+    store.merge(table("price_updates", late, *updates))
+    assert rows_of(store.read(), "price_date") == [(day,) for day in days[2:5]]
+
+
+def test_splits_may_come_in_any_order_and_take_effect_on_their_day(spark, awkward_dir, tmp_path):
+    first, second = delivery_batches(read_table(spark, awkward_dir, "stock_splits"), 2)
+    early = date(2026, 5, 21)
+    for batch, run_date in [(second, early), (first, early), (second, NEXT_RUN_DATE)]:
+        values = SplitAdjustedValues(spark, str(tmp_path), RUN_DATE)
+        values.start_from(*read_tables(spark, awkward_dir, "raw_prices", "raw_dividends"))
+        values.merge(batch, run_date)
+    files = set(values.read().inputFiles())
+    values.merge(first, NEXT_RUN_DATE)
+    assert set(values.read().inputFiles()) == files
+    assert_as_stated(values.read(), "split_readjust", awkward_dir)
+
+
 def test_a_withdrawn_payment_is_taken_out_of_the_closes_again(spark, table, tmp_path):
     closes = adjusted_closes(spark, str(tmp_path))
     closes.start_from(table("raw_prices", bar("A", "2020-01-02", 8.0), bar("A", "2026-05-08", 4.0)))

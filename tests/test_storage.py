@@ -12,7 +12,14 @@ from tests.support import rows_of
 from yieldmill.storage import tables
 from yieldmill.storage.journal import Journal
 from yieldmill.storage.tables import KeyedTable, Ledger, Table
-from yieldmill.storage.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from yieldmill.storage.workspace import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_only,
+    shared_folder,
+)
+
+LAYOUT = ["key"], "ascii(key) % 2"
 
 
 @pytest.fixture
@@ -30,6 +37,13 @@ def test_steps_are_materialized_in_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_steps_on_the_way_to_a_result_are_removed(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    result = materialize_only(spark, lambda: materialize(materialize(spark.range(3))))
+    assert result.count() == 3 and len(set(shared.iterdir()) - before) == 1
+
+
 def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
     assert shared_folder(session_without_folder("local[2]")).startswith("file:")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -58,19 +72,20 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(
 ):
     monkeypatch.setattr(tables, "MAX_PARTS", 4)
     chance, expected = random.Random(2), {}
-    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table = KeyedTable(spark, str(tmp_path), *LAYOUT)
     for step in range(9):
         change = {key: [step] * chance.randint(0, 2) for key in chance.sample("abcdef", 3)}
         expected.update(change)
         rows = pairs(*[(key, value) for key, values in change.items() for value in values])
         table.replace_keys(pairs(*[(key, None) for key in change]), rows)
         assert rows_of(table.read()) == sorted((k, v) for k in expected for v in expected[k])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert max(table.partitions().values()) <= 4
 
 
 def test_a_change_leaves_earlier_files_and_earlier_readers_alone(spark, pairs, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
-    before = table.replace(pairs(("a", 1), ("b", 2), ("c", 3)))
+    table = KeyedTable(spark, str(tmp_path), *LAYOUT)
+    table.replace(pairs(("a", 1), ("b", 2), ("c", 3)))
+    before = table.read()
     table.upsert(pairs(("a", 5), ("b", 0)), delete_where=F.col("value") == 0)
     assert rows_of(table.read()) == [("a", 5), ("c", 3)]
     assert rows_of(before) == [("a", 1), ("b", 2), ("c", 3)]
@@ -78,7 +93,7 @@ def test_a_change_leaves_earlier_files_and_earlier_readers_alone(spark, pairs, t
 
 
 def test_rows_of_another_shape_are_refused(spark, pairs, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table = KeyedTable(spark, str(tmp_path), *LAYOUT)
     table.replace(pairs(("a", 1)))
     with pytest.raises(ValueError, match="holds"):
         table.upsert(pairs(("a", 1)).withColumn("value", F.lit("one")))
@@ -86,9 +101,8 @@ def test_rows_of_another_shape_are_refused(spark, pairs, tmp_path):
 
 def test_a_ledger_resolves_batches_in_any_order(spark, pairs, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PARTS", 2)
-    ledger = Ledger(
-        spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.max("value").alias("value"))
-    )
+    greatest = F.max("value").alias("value")
+    ledger = Ledger(spark, str(tmp_path), *LAYOUT, lambda rows: rows.groupBy("key").agg(greatest))
     for value in (2, 9, 2, 4):
         ledger.add(pairs(("a", value), ("b", -value)))
-    assert rows_of(ledger.condensed(pairs(("a", None)).select("key"))) == [("a", 9)]
+    assert rows_of(ledger.matching(pairs(("a", None)).select("key"))) == [("a", 9)]

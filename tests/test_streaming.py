@@ -44,6 +44,11 @@ def forget_last_commit(location: Path) -> None:
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(configure):
+    configure("spark.sql.shuffle.partitions", "2")
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Lands price updates, lets a newly started job catch up, and returns its table."""
@@ -75,7 +80,7 @@ def test_a_crash_between_ledger_and_table_is_made_good(spark, awkward_dir, tmp_p
         raise OSError("the disk went away")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "replace_keys", crash)
+        patch.setattr(KeyedTable, "replace", crash)
         queries.stream_latest_price(spark, awkward_dir, str(tmp_path))
     resumed = queries.stream_latest_price(spark, awkward_dir, str(tmp_path))
     assert_as_stated(resumed, "stream_latest_price", awkward_dir)
@@ -95,17 +100,24 @@ def test_a_job_that_keeps_running_takes_one_file_after_another(spark, awkward_di
     assert_as_stated(job.read(), "stream_weekly_bars", awkward_dir)
 
 
-def test_a_local_stream_has_few_state_partitions_and_leaves_the_session_alone(
-    spark, awkward_dir, configure, tmp_path
-):
-    configure("spark.sql.shuffle.partitions", "200")
+def test_state_is_kept_on_disk_and_the_session_is_left_alone(spark, awkward_dir, tmp_path):
     before = spark.conf.getAll
-    queries.stream_weekly_bars(spark, awkward_dir, str(tmp_path))
-    partitions = list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
+    stream = stream_table(spark, awkward_dir, "price_updates")
+    running = WeeklyBars(spark, str(tmp_path)).start(stream)
+    running.awaitTermination()
+    assert "rocksdbSstFileSize" in running.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.getAll == before
 
 
+def test_a_new_day_reads_no_older_month_of_the_ledger(deliver, tmp_path):
+    deliver(LatestPrices, price_update(1, "A", "2026-04-30", 10.0, "2026-05-01"))
+    (april,) = (tmp_path / "job/ledger").glob("part-*/partition=202604/*.parquet")
+    # Made unreadable for the test, so that any look at April would fail.
+    april.write_bytes(b"not Parquet")
+    found = deliver(LatestPrices, price_update(2, "A", "2026-05-11", 11.0, "2026-05-11"))
+    assert rows_of(found) == [("A", "2026-05-11", 11.0, 2)]
+
+
 def test_every_update_that_is_not_staged_is_set_aside_once(spark, awkward_dir, tmp_path):
     job = PriceIngest(spark, str(tmp_path))
     job.catch_up(stream_table(spark, awkward_dir, "price_updates"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yieldmill.operators.ordered import last_before, running_totals
 from yieldmill.operators.series import latest_per_key
-from yieldmill.storage.tables import KeyedTable, Ledger, merge_batch
+from yieldmill.storage.tables import KeyedTable, Ledger, by_ticker, merge_batch
 from yieldmill.storage.workspace import materialize
 
 LISTED_VALUES = ("company_name", "sector", "consecutive_years")
@@ -16,7 +16,7 @@ class CompanyRegister:
     """One row per company that was ever listed, and how the latest edition changed it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = KeyedTable(spark, location, ["ticker"])
+        self._table = KeyedTable(spark, location, ["ticker"], by_ticker(spark))
 
     def start_from(self, companies: DataFrame) -> None:
         """Store the list in force, unless the register was started before."""
@@ -49,8 +49,9 @@ class FundamentalsVersions:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._snapshots = Ledger(spark, f"{location}/snapshots", _one_per_moment)
-        self._versions = KeyedTable(spark, f"{location}/versions", ["ticker"])
+        layout = ["ticker"], by_ticker(spark)
+        self._snapshots = Ledger(spark, f"{location}/snapshots", *layout, _one_per_moment)
+        self._versions = KeyedTable(spark, f"{location}/versions", *layout)
 
     def merge(self, snapshots: DataFrame, precedence: int = 0) -> None:
         """Take in snapshots. Of two for the same moment, that with greater precedence counts."""

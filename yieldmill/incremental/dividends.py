@@ -1,22 +1,24 @@
 """Keeping yearly dividend figures current as payments are added, corrected or withdrawn."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.incremental.updates import last_word
 from yieldmill.models.histories import daily_payments
 from yieldmill.models.intermediate import with_yearly_growth
-from yieldmill.storage.tables import KeyedTable, Ledger, Table
+from yieldmill.storage.tables import KeyedTable, Ledger, by_ticker
+from yieldmill.storage.workspace import materialize, temporary_steps
+
+YEAR_KEY = ("ticker", "dividend_year")
+BY_YEAR = "dividend_year"
 
 
 class PaymentBook:
-    """The payments of a full extraction, and the updates that replace some of their days."""
+    """The payments of a full extraction, and the updates that replace some days, both by year."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._extracted = Table(spark, f"{location}/extracted")
-        self._updates = Ledger(spark, f"{location}/updates", _decisions)
+        self._extracted = KeyedTable(spark, f"{location}/extracted", YEAR_KEY, BY_YEAR)
+        self._updates = Ledger(spark, f"{location}/updates", YEAR_KEY, BY_YEAR, _decisions)
 
     def start_from(self, raw_dividends: DataFrame) -> DataFrame:
         """Store the payments by day, unless the book was started before, and return the days."""
@@ -25,21 +27,16 @@ class PaymentBook:
             self._extracted.replace(_with_year(days))
         return self._extracted.read()
 
-    def add(self, dividend_updates: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Record a batch, and return the values of ``key`` that it touches."""
-        return self._updates.add(dividend_updates).select(*key).distinct()
-
-    def years(self, keys: DataFrame) -> DataFrame:
-        """The yearly totals before and after all updates, for some tickers or ticker-years."""
-        extracted = self._extracted.read().join(keys, keys.columns, "left_semi")
-        days = extracted.join(
-            self._updates.condensed(keys), ["ticker", "dividend_year", "date"], "full"
-        )
+    def merge(self, dividend_updates: DataFrame) -> DataFrame:
+        """Record a batch, and total the years that it touches before and after all updates."""
+        touched = self._updates.add(dividend_updates).select(*YEAR_KEY).distinct()
+        extracted, updates = self._extracted.matching(touched), self._updates.matching(touched)
+        days = extracted.join(updates, [*YEAR_KEY, "date"], "full")
         untouched, restated = F.col("update_id").isNull(), ~F.col("withdrawn")
         amount = F.when(untouched, F.col("stored")).when(restated, F.col("amount"))
         count = F.when(untouched, F.col("stored_count")).when(restated, 1)
         return (
-            days.groupBy("ticker", "dividend_year")
+            days.groupBy(*YEAR_KEY)
             .agg(
                 F.count("update_id").alias("updated_days"),
                 F.sum("stored").alias("stored_total"),
@@ -55,12 +52,12 @@ class AnnualDividends:
 
     def __init__(self, spark: SparkSession, location: str):
         self._book = PaymentBook(spark, location)
-        self._totals = KeyedTable(spark, f"{location}/totals", ["ticker"])
+        self._totals = KeyedTable(spark, f"{location}/totals", ["ticker"], by_ticker(spark))
 
     def start_from(self, raw_dividends: DataFrame) -> None:
         """Store the totals of a full extraction, unless the table was started before."""
         if not self._totals.exists():
-            years = self._book.start_from(raw_dividends).groupBy("ticker", "dividend_year")
+            years = self._book.start_from(raw_dividends).groupBy(*YEAR_KEY)
             totals = years.agg(
                 F.sum("stored").alias("annual_dividend"),
                 F.sum("stored_count").alias("payment_count"),
@@ -69,10 +66,14 @@ class AnnualDividends:
 
     def merge(self, dividend_updates: DataFrame) -> None:
         """Apply a batch. A year left without payments goes, and the next one's growth follows."""
-        touched = self._book.add(dividend_updates, self._totals.key)
-        paying = self._book.years(touched).where(F.col("payment_count") > 0)
-        totals = with_yearly_growth(paying.drop("updated_days", "stored_total"))
-        self._totals.replace_keys(touched, totals)
+        with temporary_steps(dividend_updates.sparkSession):
+            restated = self._book.merge(dividend_updates).drop("updated_days", "stored_total")
+            restated = materialize(restated)
+            touched = restated.select("ticker").distinct()
+            stored = self._totals.matching(touched).select(*restated.columns)
+            years = stored.join(restated, list(YEAR_KEY), "left_anti").unionByName(restated)
+            paying = years.where(F.col("payment_count") > 0)
+            self._totals.replace_keys(touched, with_yearly_growth(paying))
 
     def read(self) -> DataFrame:
         return self._totals.read()

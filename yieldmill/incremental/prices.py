@@ -3,42 +3,70 @@
 from datetime import date
 from functools import partial
 
+from dateutil.relativedelta import relativedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import moment_literal
-from yieldmill.incremental.updates import last_word
+from yieldmill.incremental.updates import RECENCY, last_word, valid_updates
 from yieldmill.models.histories import daily_bars, daily_closes
 from yieldmill.models.staging import PRICE_COLUMNS
-from yieldmill.operators.cleaning import conform
-from yieldmill.storage.tables import KeyedTable, Ledger, merge_batch
+from yieldmill.operators.cleaning import conform, select_declared
+from yieldmill.operators.series import latest_per_key
+from yieldmill.sources.schemas import SCHEMAS
+from yieldmill.sources.vendor import PRICE_HISTORY_YEARS
+from yieldmill.storage.tables import KeyedTable, Ledger, by_month, by_ticker
 
-_BAR_COLUMNS = {**PRICE_COLUMNS, "update_id": ("update_id", "bigint")}
+_DAY = ("ticker", "date")
 
 
 class PriceStore:
     """One bar per ticker and day, which updates insert, replace or withdraw.
 
-    A merge reads and writes only updates; the stored history is not touched.
+    The table holds each day's last word, by month. A merge only appends to the months that it
+    touches; a withdrawal stays as a hidden row, so that an older update cannot undo it.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._bars = KeyedTable(spark, f"{location}/bars", ["ticker", "price_date"])
-        self._updates = Ledger(spark, f"{location}/updates", partial(last_word, value="close"))
+        newest = partial(latest_per_key, keys=_DAY, order=RECENCY)
+        self._days = Ledger(spark, f"{location}/bars", _DAY, by_month("date"), newest)
 
     def start_from(self, raw_prices: DataFrame) -> None:
         """Store the bars of a full extraction, unless the table was started before."""
-        if not self._bars.exists():
-            bars = daily_bars(raw_prices).withColumn("update_id", F.lit(None))
-            self._bars.replace(conform(bars, _BAR_COLUMNS))
+        if not self._days.exists():
+            bars = daily_bars(raw_prices).withColumn("withdrawn", F.lit(False))
+            as_updates = select_declared(bars, SCHEMAS["price_updates"])
+            self._days.replace(as_updates.withColumn("date", F.col("date").cast("date")))
 
     def merge(self, price_updates: DataFrame) -> None:
-        """Apply a batch. An update older than one already applied changes nothing."""
-        keyed = price_updates.withColumn("price_date", F.col("date").cast("date"))
-        merge_batch(keyed, self._updates, self._bars, _standing_bars)
+        """Apply a batch. An update that is superseded, or of an expired day, changes nothing."""
+        updates = valid_updates(select_declared(price_updates, SCHEMAS["price_updates"]), "close")
+        if self._days.exists() and (first_day := self._days.notes().get("first_day")):
+            updates = updates.where(F.col("date") >= date.fromisoformat(first_day))
+        self._days.append(updates)
+
+    def maintain(self, run_date: date) -> list[str]:
+        """Fold merged changes into their months, and expire the bars of more than ten years ago.
+
+        Other months are neither read nor written. Superseded folders of this run are deleted; those
+        of earlier runs are returned, for the storage's retention rule.
+        """
+        first_day = run_date - relativedelta(years=PRICE_HISTORY_YEARS)
+        if earlier := self._days.notes().get("first_day"):
+            first_day = max(first_day, date.fromisoformat(earlier))
+        first_month, current = first_day.year * 100 + first_day.month, F.col("date") >= first_day
+
+        months = self._days.partitions()
+        expired = {month for month in months if month < first_month}
+        changed = {month for month, parts in months.items() if parts > 1} - expired
+        if not self._days.read([first_month]).where(~current).isEmpty():
+            changed.add(first_month)
+        self._days.fold(changed, keep=current, drop=expired, first_day=first_day.isoformat())
+        return self._days.release()
 
     def read(self) -> DataFrame:
-        return self._bars.read()
+        standing = self._days.read().where(~F.col("withdrawn"))
+        return conform(standing, PRICE_COLUMNS, keep=["update_id"])
 
 
 class AdjustedCloses:
@@ -49,8 +77,9 @@ class AdjustedCloses:
     """
 
     def __init__(self, spark: SparkSession, location: str, adjusted_until: date):
-        self._closes = KeyedTable(spark, f"{location}/closes", ["ticker"])
-        self._payments = Ledger(spark, f"{location}/payments", partial(last_word, value="amount"))
+        layout, decide = (["ticker"], by_ticker(spark)), partial(last_word, value="amount")
+        self._closes = KeyedTable(spark, f"{location}/closes", *layout)
+        self._payments = Ledger(spark, f"{location}/payments", *layout, decide)
         self._adjusted_until = adjusted_until
 
     def start_from(self, raw_prices: DataFrame) -> None:
@@ -63,12 +92,12 @@ class AdjustedCloses:
         """Restate the tickers that have news of a payment which the extraction didn't know."""
         news = dividend_updates.where(F.col("date") >= moment_literal(self._adjusted_until))
         touched = self._payments.add(news).select("ticker").distinct()
-        closes = self._closes.read().join(touched, "ticker", "left_semi").drop("factor")
+        closes = self._closes.matching(touched).drop("factor")
         bases = closes.groupBy("ticker").agg(F.max_by("old_close", "price_date").alias("base"))
         counts = ~F.col("withdrawn") & (F.col("amount") < F.col("base"))
         step = F.when(counts, 1 - F.col("amount") / F.col("base")).otherwise(1.0)
         factors = (
-            self._payments.condensed(touched)
+            self._payments.matching(touched)
             .join(bases, "ticker")
             .groupBy("ticker")
             .agg(F.product(step).alias("factor"))
@@ -79,10 +108,6 @@ class AdjustedCloses:
         return self._closes.read()
 
 
-def _standing_bars(decisions: DataFrame) -> DataFrame:
-    return conform(decisions.where(~F.col("withdrawn")), _BAR_COLUMNS)
-
-
 def _restated(closes: DataFrame) -> DataFrame:
     new_close = (F.col("old_close") * F.col("factor")).alias("new_close")
     return closes.select("ticker", "price_date", "old_close", "factor", new_close)

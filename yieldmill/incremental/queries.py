@@ -7,18 +7,20 @@ again, a job merges into the table that it finds there.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldmill.incremental.companies import CompanyRegister, FundamentalsVersions
 from yieldmill.incremental.dividends import AnnualDividends
 from yieldmill.incremental.prices import AdjustedCloses, PriceStore
 from yieldmill.incremental.signals import SignalBoard
+from yieldmill.incremental.splits import SplitAdjustedValues
 from yieldmill.incremental.updates import delivery_batches
 from yieldmill.models.relations import Models
-from yieldmill.settings import RUN_DATE
+from yieldmill.settings import NEXT_RUN_DATE, RUN_DATE
 from yieldmill.sources import vendor
 from yieldmill.sources.company_list import parse_company_list
-from yieldmill.sources.tables import read_table
-from yieldmill.storage.workspace import new_folder
+from yieldmill.sources.tables import read_table, read_tables
+from yieldmill.storage.workspace import materialize, new_folder
 
 BATCHES = 3
 
@@ -27,11 +29,40 @@ def prices_upsert(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, location: str | None = None
 ) -> DataFrame:
     """The stored daily bars after all new, corrected and withdrawn ones were merged."""
-    store = PriceStore(spark, location or new_folder(spark, "prices"))
-    store.start_from(read_table(spark, data_dir, "raw_prices"))
-    for batch in delivery_batches(read_table(spark, data_dir, "price_updates"), batches):
-        store.merge(batch)
-    return store.read()
+    return _updated_prices(spark, data_dir, batches, location).read()
+
+
+def price_table_maintenance(
+    spark: SparkSession, data_dir: str, run_date: date = NEXT_RUN_DATE, location: str | None = None
+) -> DataFrame:
+    """Fold and expire the stored bars, deliver the updates again, and account for every month."""
+    store = _updated_prices(spark, data_dir, BATCHES, location)
+    month = F.trunc("price_date", "month").alias("month_start")
+    before = materialize(store.read().groupBy(month).agg(F.count("*").alias("bars_before")))
+    store.maintain(run_date)
+    store.merge(read_table(spark, data_dir, "price_updates"))
+    counts = {
+        "kept_bars": F.count("*"),
+        "updated_bars": F.count("update_id"),
+        "ticker_count": F.count_distinct("ticker"),
+    }
+    after = store.read().groupBy(month).agg(
+        *[count.alias(name) for name, count in counts.items()],
+        F.sum("close_price").alias("close_sum"),
+    )
+    expired = (F.col("bars_before") - F.col("kept_bars")).alias("expired_bars")
+    months = before.join(after, "month_start", "left").fillna(0, list(counts))
+    return months.select("month_start", "bars_before", expired, *counts, "close_sum")
+
+
+def split_readjust(
+    spark: SparkSession, data_dir: str, run_date: date = NEXT_RUN_DATE, location: str | None = None
+) -> DataFrame:
+    """The stored closes, volumes and payments restated for the splits reported since extraction."""
+    values = SplitAdjustedValues(spark, location or new_folder(spark, "splits"), RUN_DATE)
+    values.start_from(*read_tables(spark, data_dir, "raw_prices", "raw_dividends"))
+    values.merge(read_table(spark, data_dir, "stock_splits"), run_date)
+    return values.read()
 
 
 def price_history_readjust(
@@ -84,3 +115,13 @@ def buy_signal_changes(
     board.start_from(read_table(spark, data_dir, "raw_fundamentals"), models.market_summary)
     feeds = vendor.company_feeds(models.companies, read_table(spark, data_dir, "vendor_responses"))
     return board.refresh(vendor.flatten_snapshots(feeds))
+
+
+def _updated_prices(
+    spark: SparkSession, data_dir: str, batches: int, location: str | None
+) -> PriceStore:
+    store = PriceStore(spark, location or new_folder(spark, "prices"))
+    store.start_from(read_table(spark, data_dir, "raw_prices"))
+    for batch in delivery_batches(read_table(spark, data_dir, "price_updates"), batches):
+        store.merge(batch)
+    return store

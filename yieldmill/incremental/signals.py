@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from yieldmill.models.marts import buy_signals
 from yieldmill.models.staging import stage_fundamentals
 from yieldmill.operators.cleaning import union_labelled
-from yieldmill.storage.tables import KeyedTable, Table
+from yieldmill.storage.tables import KeyedTable, Table, by_ticker
 from yieldmill.storage.workspace import materialize
 
 
@@ -14,17 +14,19 @@ class SignalBoard:
     """The stored buy-signal mart, with what it was made from and its last list of changes."""
 
     def __init__(self, spark: SparkSession, location: str, companies: DataFrame):
+        layout = ["ticker"], by_ticker(spark)
         self._companies = companies
         self._summary = Table(spark, f"{location}/market_summary")
-        self.fundamentals = KeyedTable(spark, f"{location}/fundamentals", ["ticker"])
-        self.signals = KeyedTable(spark, f"{location}/signals", ["ticker"])
+        self.fundamentals = KeyedTable(spark, f"{location}/fundamentals", *layout)
+        self.signals = KeyedTable(spark, f"{location}/signals", *layout)
         self.changes = Table(spark, f"{location}/changes")
 
     def start_from(self, raw_fundamentals: DataFrame, market_summary: DataFrame) -> None:
         """Store the signals of a full build, unless the board was started before."""
         if not self.signals.exists():
             self._summary.replace(market_summary)
-            self.signals.replace(self._signals_of(self.fundamentals.replace(raw_fundamentals)))
+            self.fundamentals.replace(raw_fundamentals)
+            self.signals.replace(self._signals_of(self.fundamentals.read()))
 
     def refresh(self, snapshots: DataFrame) -> DataFrame:
         """Replace the snapshots' tickers, and return who entered, left or stayed.

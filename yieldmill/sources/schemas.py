@@ -60,6 +60,9 @@ SCHEMAS = {
     "fundamentals_history": _SNAPSHOT,
     "price_updates": _schema(update_id=_BIGINT, **_BAR, **_DELIVERY),
     "dividend_updates": _schema(update_id=_BIGINT, **_PAYMENT, **_DELIVERY),
+    "stock_splits": _schema(
+        update_id=_BIGINT, ticker=_TEXT, date=_MOMENT, ratio=_DOUBLE, **_DELIVERY
+    ),
     "vendor_responses": _schema(
         response_id=_BIGINT, ticker=_TEXT, feed=_TEXT, fetched_at=_MOMENT, failure=_TEXT, body=_TEXT
     ),

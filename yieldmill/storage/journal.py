@@ -6,6 +6,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from yieldmill.storage.files import locate
+
 
 class Journal:
     """Numbered JSON entries under ``<location>/_journal``, of which the last one counts.
@@ -16,7 +18,7 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._files, self._folder = _locate(spark, f"{location}/_journal")
+        self._files, self._folder = locate(spark, f"{location}/_journal")
 
     def last(self) -> dict | None:
         """The newest entry, if there is one."""
@@ -56,23 +58,3 @@ class Journal:
             else:
                 missing = middle
         return found
-
-
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path with its file system, so that a record of it holds in any working directory."""
-    files, target = _locate(spark, path)
-    return files.makeQualified(target).toString()
-
-
-def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """Size, number of files and time of change of a file or folder, to notice a replacement."""
-    files, target = _locate(spark, path)
-    content = files.getContentSummary(target)
-    changed_at = files.getFileStatus(target).getModificationTime()
-    return [content.getLength(), content.getFileCount(), changed_at]
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system and path objects; PySpark has no API of its own for small files."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -1,29 +1,47 @@
-"""Parquet tables that jobs keep current without rewriting them.
+"""Parquet tables that jobs keep current at a cost that follows the batch, not the history.
 
-Every write goes to a new subfolder and takes effect when the journal names it. A frame that was
-read before a write keeps showing the rows it had, and nothing is ever deleted.
+Every write goes to a new *part* and takes effect when the journal names it, so a stop at any point
+leaves the previous table readable. Partitioned tables keep a list of parts for each period or
+bucket of tickers. Only the partitions that a batch touches are read, extended or folded.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yieldmill.storage.files import names_in, remove_own_folder
 from yieldmill.storage.journal import Journal
-from yieldmill.storage.workspace import write_parquet
+from yieldmill.storage.workspace import temporary_steps, write_parquet
 
-# Parts are folded together when a table has this many, which bounds the cost of reading it.
+# A partition's parts are folded into one when it has this many, which bounds the cost of reading.
 MAX_PARTS = 16
 
-_PART_NO = "_part_no"
+TICKER_BUCKETS_SETTING = "spark.yieldmill.tickerBuckets"
+DEFAULT_TICKER_BUCKETS = 16
+
+_PARTITION = "partition"
+_VERSION = "_version"
 _DELETED = "_deleted"
 
+Parts = Mapping[str, Sequence[str]]
 
-class Table:
-    """A table that is replaced as a whole."""
 
+def by_month(day: str) -> str:
+    """The partitioning by a column's calendar month, such as 202605."""
+    return f"year({day}) * 100 + month({day})"
+
+
+def by_ticker(spark: SparkSession) -> str:
+    """The partitioning into as many buckets of tickers as the session asks for."""
+    buckets = int(spark.conf.get(TICKER_BUCKETS_SETTING, str(DEFAULT_TICKER_BUCKETS)))
+    return f"pmod(hash(ticker), {buckets})"
+
+
+class _Journaled:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location
@@ -33,128 +51,218 @@ class Table:
         """Whether anything was stored yet, even no rows."""
         return self._journal.last() is not None
 
+    def _state(self) -> dict:
+        state = self._journal.last()
+        if state is None:
+            raise FileNotFoundError(f"No table is stored at {self._location}")
+        return state
+
+
+class Table(_Journaled):
+    """A table that is replaced as a whole."""
+
     def read(self) -> DataFrame:
         """The rows as they are now."""
-        return self._scan(*self._current())
+        state = self._state()
+        reader = self._spark.read.schema(StructType.fromJson(state["schema"]))
+        return reader.parquet(f"{self._location}/{state['part']}")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of all others, and return them as stored."""
-        return self._commit(rows, rows.schema, earlier_parts=[])
-
-    def _current(self) -> tuple[StructType, list[str]]:
-        entry = self._journal.last()
-        if entry is None:
-            raise FileNotFoundError(f"No table is stored at {self._location}")
-        return StructType.fromJson(entry["schema"]), entry["parts"]
-
-    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
-        folders = [f"{self._location}/{part}" for part in parts]
-        return self._spark.read.schema(schema).parquet(*folders)
-
-    def _parts_to_extend(self, schema: StructType) -> list[str]:
-        """The current parts, folded first if they are many. ``schema`` must be the table's."""
-        stored, parts = self._current()
-        if schema.simpleString() != stored.simpleString():
-            raise ValueError(
-                f"{self._location} holds {stored.simpleString()}, not {schema.simpleString()}"
-            )
-        if len(parts) < MAX_PARTS:
-            return parts
-        self._compact()
-        return self._current()[1]
-
-    def _compact(self) -> None:
-        self.replace(self.read())
-
-    def _commit(self, rows: DataFrame, schema: StructType, earlier_parts: list[str]) -> DataFrame:
-        part = f"part-{uuid.uuid4().hex}"
+        part = _new_part()
         written = write_parquet(rows, f"{self._location}/{part}")
-        self._journal.append({"parts": [*earlier_parts, part], "schema": schema.jsonValue()})
+        self._journal.append({"part": part, "schema": rows.schema.jsonValue()})
         return written
 
 
-class Ledger(Table):
+class PartitionedTable(_Journaled, ABC):
+    """Rows with a non-null ``key``, spread by ``partitioning``: integer SQL over that key.
+
+    A table keeps the partitioning with which it was first written.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, key: Sequence[str], partitioning: str):
+        super().__init__(spark, location)
+        self.key = list(key)
+        self._blank = {"partitioning": partitioning, "parts": {}, "version": 0, "notes": {}}
+        self._written: set[str] = set()
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are now. A partition without unfolded changes is a plain scan."""
+        state = self._state()
+        wanted = state["parts"].keys() if partitions is None else set(map(str, partitions))
+        parts = {name: folders for name, folders in state["parts"].items() if name in wanted}
+        changed = {name: folders for name, folders in parts.items() if len(folders) > 1}
+        rows = self._scan(state, {name: parts[name] for name in parts if name not in changed})
+        if changed:
+            base = self._scan(state, {name: folders[:1] for name, folders in changed.items()})
+            changes = self._scan(state, {name: folders[1:] for name, folders in changed.items()})
+            rows = rows.unionByName(self._resolve(base, changes))
+        return self._unmarked(rows)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows of some keys, read from their partitions alone."""
+        keys = keys.select(*self.key)
+        touched = keys.selectExpr(self._state()["partitioning"]).distinct().collect()
+        rows = self.read([partition for (partition,) in touched])
+        return rows.join(keys, self.key, "left_semi").select(*rows.columns)
+
+    def partitions(self) -> dict[int, int]:
+        """Each partition with its number of parts."""
+        return {int(name): len(folders) for name, folders in self._state()["parts"].items()}
+
+    def notes(self) -> dict:
+        """What ``fold`` was asked to remember."""
+        return self._state()["notes"]
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of all others."""
+        self._commit({**(self._journal.last() or self._blank), "parts": {}}, rows)
+
+    def fold(
+        self,
+        partitions: Collection[int],
+        keep: Column | None = None,
+        drop: Collection[int] = (),
+        **notes: str,
+    ) -> None:
+        """Rewrite some partitions as one part each, with only the rows to ``keep``.
+
+        The same commit drops the partitions in ``drop`` unread, and records ``notes``.
+        """
+        state, gone = self._state(), {*map(str, partitions), *map(str, drop)}
+        others = {name: folders for name, folders in state["parts"].items() if name not in gone}
+        rows = self.read(partitions)
+        state = {**state, "parts": others, "notes": state["notes"] | notes}
+        self._commit(state, rows if keep is None else rows.where(keep))
+
+    def release(self) -> list[str]:
+        """Delete the superseded folders that this object wrote, and list those of earlier runs.
+
+        Frames that were read before the last fold may no longer be usable afterwards.
+        """
+        stored = {
+            self._folder(name, part)
+            for part in names_in(self._spark, self._location)
+            if part.startswith("part-")
+            for name in self._partitions_of(part)
+        }
+        unused = stored - set(self._folders(self._state()["parts"]))
+        for folder in self._written & unused:
+            remove_own_folder(self._spark, folder)
+        return sorted(unused - self._written)
+
+    @abstractmethod
+    def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """What remains of the partitions' first parts and of their later ones together."""
+
+    def _marked(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows
+
+    def _unmarked(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _extend(self, rows: DataFrame) -> Callable[[], DataFrame]:
+        if not self.exists():
+            return self._commit(self._blank, rows)
+        if full := [name for name, parts in self.partitions().items() if parts >= MAX_PARTS]:
+            self.fold(full)
+        return self._commit(self._state(), rows)
+
+    def _commit(self, state: dict, rows: DataFrame) -> Callable[[], DataFrame]:
+        """Add ``rows`` to ``state`` as a new part. Returns a function that reads that part."""
+        part, version = _new_part(), state["version"] + 1
+        rows = self._marked(rows, version)
+        shape = rows.schema.simpleString()
+        held = StructType.fromJson(state["schema"]).simpleString() if state["parts"] else shape
+        if shape != held:
+            raise ValueError(f"{self._location} holds {held}, not {shape}")
+        placed = rows.withColumn(_PARTITION, F.expr(state["partitioning"]))
+        writer = placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        writer.parquet(f"{self._location}/{part}")
+
+        added = {name: [part] for name in self._partitions_of(part)}
+        self._written.update(self._folders(added))
+        parts = state["parts"] | {name: [*state["parts"].get(name, []), part] for name in added}
+        state = {**state, "parts": parts, "version": version, "schema": rows.schema.jsonValue()}
+        self._journal.append(state)
+        return lambda: self._unmarked(self._scan(state, added))
+
+    def _scan(self, state: dict, parts: Parts) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        if not parts:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self._spark.range(0).select(*nulls)
+        return self._spark.read.schema(schema).parquet(*self._folders(parts))
+
+    def _partitions_of(self, part: str) -> list[str]:
+        names, prefix = names_in(self._spark, f"{self._location}/{part}"), f"{_PARTITION}="
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def _folders(self, parts: Parts) -> list[str]:
+        return [self._folder(name, part) for name in parts for part in parts[name]]
+
+    def _folder(self, partition: str, part: str) -> str:
+        return f"{self._location}/{part}/{_PARTITION}={partition}"
+
+
+class Ledger(PartitionedTable):
     """An append-only table of delivered facts.
 
-    ``condense`` drops the rows that no longer matter, such as copies and superseded updates. It
-    is applied to each batch and whenever parts are folded. Readers resolve what remains across
-    batches, so a batch may be added twice or out of order.
+    ``condense`` drops those of a key's rows that no longer matter, such as copies and superseded
+    updates. It is applied to each batch and again across batches, so a batch may be added twice or
+    out of order.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, condense: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str],
+        partitioning: str,
+        condense: Callable[[DataFrame], DataFrame],
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, location, key, partitioning)
         self._condense = condense
 
+    def append(self, batch: DataFrame) -> None:
+        """Append a batch without reading anything."""
+        self._extend(self._condense(batch))
+
     def add(self, batch: DataFrame) -> DataFrame:
         """Append a batch, and return it as stored."""
-        rows = self._condense(batch)
-        parts = self._parts_to_extend(rows.schema) if self.exists() else []
-        return self._commit(rows, rows.schema, parts)
-
-    def condensed(self, keys: DataFrame) -> DataFrame:
-        """The rows that matter, across all batches, among those that match a row of ``keys``."""
-        return self._condense(self.read().join(keys, keys.columns, "left_semi"))
+        return self._extend(self._condense(batch))()
 
-    def _compact(self) -> None:
-        self.replace(self._condense(self.read()))
+    def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        keys = changes.select(*self.key).distinct()
+        contested = self._condense(changes.unionByName(base.join(keys, self.key, "left_semi")))
+        return base.join(keys, self.key, "left_anti").unionByName(contested)
 
 
-class KeyedTable(Table):
-    """A table whose rows are replaced or deleted key by key.
-
-    A key may own several rows, and is never null. A change writes only the changed keys; reading
-    takes each key from the last part that mentions it. When the changes have grown to rival the
-    table, ``replace(read())`` absorbs them.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str]):
-        super().__init__(spark, location)
-        self.key = list(key)
-
-    def read(self) -> DataFrame:
-        schema, (first, *later) = self._current()
-        base = self._scan(schema, [first])
-        if not later:
-            return base
-        newest, changes = self._newest_changes(schema, later)
-        untouched = base.join(newest, self.key, "left_anti").select(*schema.names)
-        return untouched.union(changes.where(~F.col(_DELETED)).select(*schema.names))
+class KeyedTable(PartitionedTable):
+    """A table whose rows are replaced or deleted key by key. A key may own several rows."""
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, leaving out those to delete."""
-        deleted = F.lit(False) if delete_where is None else delete_where
-        self._change(rows.withColumn(_DELETED, deleted))
+        self._extend(rows if delete_where is None else rows.withColumn(_DELETED, delete_where))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the content of ``keys``; a key that has none among them is deleted."""
         cleared = keys.select(*self.key, F.lit(True).alias(_DELETED))
         kept = rows.withColumn(_DELETED, F.lit(False))
-        self._change(kept.unionByName(cleared, allowMissingColumns=True))
+        self._extend(kept.unionByName(cleared, allowMissingColumns=True) if self.exists() else kept)
 
-    def _change(self, marked: DataFrame) -> None:
-        kept = marked.where(~F.col(_DELETED)).drop(_DELETED)
-        if not self.exists():
-            self.replace(kept)
-            return
-        parts = self._parts_to_extend(kept.schema)
-        self._commit(marked.withColumn(_PART_NO, F.lit(len(parts))), kept.schema, parts)
-
-    def _newest_changes(self, schema: StructType, parts: list[str]) -> tuple[DataFrame, DataFrame]:
-        """The changed keys, and each one's rows and deletion marks from its last part."""
-        marked = StructType(list(schema)).add(_DELETED, "boolean").add(_PART_NO, "integer")
-        changes = self._scan(marked, parts)
-        newest = changes.groupBy(*self.key).agg(F.max(_PART_NO).alias(_PART_NO))
-        if len(parts) > 1:
-            changes = changes.join(newest, [*self.key, _PART_NO], "left_semi")
-        return newest, changes
-
-    def _compact(self) -> None:
-        """Only the changes are folded; the first part may be larger by orders of magnitude."""
-        schema, (first, *later) = self._current()
-        _, changes = self._newest_changes(schema, later)
-        self._commit(changes.withColumn(_PART_NO, F.lit(1)), schema, [first])
+    def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
+        standing = changes.join(newest, [*self.key, _VERSION], "left_semi")
+        return base.join(newest, self.key, "left_anti").unionByName(standing)
+
+    def _marked(self, rows: DataFrame, version: int) -> DataFrame:
+        deleted = F.col(_DELETED) if _DELETED in rows.columns else F.lit(False)
+        return rows.withColumns({_DELETED: deleted, _VERSION: F.lit(version)})
+
+    def _unmarked(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(_DELETED)).drop(_DELETED, _VERSION)
 
 
 def merge_batch(
@@ -167,4 +275,9 @@ def merge_batch(
     has_history = facts.exists()
     added = facts.add(batch)
     touched = added.select(*results.key).distinct()
-    results.replace_keys(touched, derive(facts.condensed(touched) if has_history else added))
+    with temporary_steps(batch.sparkSession):
+        results.replace_keys(touched, derive(facts.matching(touched) if has_history else added))
+
+
+def _new_part() -> str:
+    return f"part-{uuid.uuid4().hex}"

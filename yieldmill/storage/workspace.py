@@ -3,16 +3,20 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from yieldmill.session import is_local, run_together
+from yieldmill.storage.files import remove_own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _first_use = threading.Lock()
+_steps_to_remove: ContextVar[list[str] | None] = ContextVar("steps_to_remove", default=None)
 
 
 @cache
@@ -43,11 +47,19 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_output(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Write a job's output table ``<name>.parquet`` in place of the last run's, and read it."""
+def write_output(
+    rows: DataFrame, output_dir: str, name: str, period: Column | None = None
+) -> DataFrame:
+    """Write a job's output table ``<name>.parquet`` in place of the last run's, and read it.
+
+    With ``period``, no file mixes periods, so that a filter on time skips most of them.
+    """
     path = f"{output_dir}/{name}.parquet"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    writer = rows.write
+    if period is not None:
+        writer = rows.withColumn("period", period).write.partitionBy("period")
+    writer.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
 
 
 def write_outputs(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
@@ -63,4 +75,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives any executor. Later steps read only the columns
     they need and are planned with the table's true size.
     """
-    return write_parquet(rows, new_folder(rows.sparkSession, "step"))
+    return write_parquet(rows, _step_folder(rows.sparkSession))
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the steps that it took to get there."""
+    folder = _step_folder(spark)
+    with temporary_steps(spark):
+        return write_parquet(compute(), folder)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes within a block when the block ends."""
+    folders: list[str] = []
+    outer = _steps_to_remove.set(folders)
+    try:
+        yield
+    finally:
+        _steps_to_remove.reset(outer)
+        for folder in folders:
+            remove_own_folder(spark, folder)
+
+
+def _step_folder(spark: SparkSession) -> str:
+    folder = new_folder(spark, "step")
+    if (temporary := _steps_to_remove.get()) is not None:
+        temporary.append(folder)
+    return folder

@@ -3,5 +3,5 @@
 The vendor corrects days that are years old and delivers rows days late, and all of them count.
 So no job sets a watermark. Where a result is a fixed-size aggregate per key, Spark's state store
 holds it; where a late row changes its neighbours, the job derives the touched keys anew from a
-ledger of what has arrived.
+ledger of what has arrived, reading only the months or buckets of tickers that hold them.
 """

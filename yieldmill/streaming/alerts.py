@@ -9,6 +9,7 @@ from yieldmill.functions.dates import calendar_day, moment_literal
 from yieldmill.incremental.updates import RECENCY, states_value
 from yieldmill.models.histories import newest_snapshots
 from yieldmill.sources.company_list import listed_tickers
+from yieldmill.storage.tables import by_month
 from yieldmill.storage.workspace import materialize
 from yieldmill.streaming.job import LedgerJob
 
@@ -32,6 +33,7 @@ class YieldAlerts(LedgerJob):
     """
 
     KEY = ("ticker", "price_date")
+    PARTITIONING = by_month("price_date")
 
     def __init__(self, spark: SparkSession, location: str, baselines: DataFrame, since: date):
         super().__init__(spark, location)

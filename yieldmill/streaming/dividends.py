@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import calendar_day
 from yieldmill.functions.numeric import round_to
-from yieldmill.incremental.dividends import PaymentBook
+from yieldmill.incremental.dividends import BY_YEAR, YEAR_KEY, PaymentBook
 from yieldmill.incremental.updates import RECENCY, states_value
 from yieldmill.operators.cleaning import union_all
 from yieldmill.operators.ordered import last_before
+from yieldmill.storage.tables import by_month
 from yieldmill.streaming.job import LedgerJob, UpsertJob
 
 PRICE_MATCH_HOURS = 24
@@ -17,7 +18,8 @@ PRICE_MATCH_HOURS = 24
 class RunningAnnualDividends(UpsertJob):
     """For every year that an update touches, its total as extracted and as it stands now."""
 
-    KEY = ("ticker", "dividend_year")
+    KEY = YEAR_KEY
+    PARTITIONING = BY_YEAR
 
     def __init__(self, spark: SparkSession, location: str, raw_dividends: DataFrame):
         super().__init__(spark, location)
@@ -28,7 +30,7 @@ class RunningAnnualDividends(UpsertJob):
         return stream
 
     def _merge(self, batch: DataFrame) -> None:
-        years = self._book.years(self._book.add(batch, self.KEY))
+        years = self._book.merge(batch)
         sums = {name: round_to(name, 6) for name in ("stored_total", "annual_dividend")}
         self._table.upsert(years.withColumns(sums))
 
@@ -69,6 +71,7 @@ class PaymentYields(LedgerJob):
     """
 
     KEY = ("ticker", "dividend_date")
+    PARTITIONING = by_month("dividend_date")
 
     @staticmethod
     def events(dividend_updates: DataFrame, price_updates: DataFrame) -> DataFrame:

@@ -6,16 +6,15 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from yieldmill.session import is_local, temporary_settings
-from yieldmill.storage.tables import KeyedTable, Ledger, merge_batch
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_LIGHT_CHECKPOINTS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
+from yieldmill.session import temporary_settings
+from yieldmill.storage.tables import KeyedTable, Ledger, by_ticker, merge_batch
+
+# Streams keep their keys for good, so their state belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _starting = threading.Lock()
@@ -32,8 +31,9 @@ class StreamJob(ABC):
         """Look for new rows at an interval such as ``"1 minute"``, or else only once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self._location}/checkpoint")
-        # A stream keeps a copy of the settings that it was started with.
-        with _starting, temporary_settings(self._spark, _local_settings(self._spark)):
+        # A stream keeps a copy of the settings that it was started with. The session's own win.
+        settings = {name: self._spark.conf.get(name, ours) for name, ours in _STATE_ON_DISK.items()}
+        with _starting, temporary_settings(self._spark, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -51,16 +51,18 @@ class StreamJob(ABC):
 
 
 class UpsertJob(StreamJob):
-    """A job that upserts into a table by ``KEY``.
+    """A job that upserts into a table by ``KEY``, laid out by ``PARTITIONING`` or else by ticker.
 
     After a stop Spark repeats the last batch, and upserting the same rows again changes nothing.
     """
 
     KEY: tuple[str, ...]
+    PARTITIONING: str | None = None
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._table = KeyedTable(spark, f"{location}/table", self.KEY)
+        self._layout = self.KEY, self.PARTITIONING or by_ticker(spark)
+        self._table = KeyedTable(spark, f"{location}/table", *self._layout)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -82,7 +84,7 @@ class LedgerJob(UpsertJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._ledger = Ledger(spark, f"{location}/ledger", self._condense)
+        self._ledger = Ledger(spark, f"{location}/ledger", *self._layout, self._condense)
 
     @abstractmethod
     def _condense(self, facts: DataFrame) -> DataFrame:
@@ -94,16 +96,3 @@ class LedgerJob(UpsertJob):
 
     def _merge(self, batch: DataFrame) -> None:
         merge_batch(batch, self._ledger, self._table, self._derive)
-
-
-def _local_settings(spark: SparkSession) -> dict[str, str]:
-    """On one machine, at most one state partition per core, and light checkpoints by default.
-
-    Hadoop's local file system has checksums of its own and starts shell commands for every file.
-    With Spark's 200 partitions those can take minutes per batch. A cluster's settings are kept.
-    """
-    if not is_local(spark):
-        return {}
-    partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-    light = {name: spark.conf.get(name, value) for name, value in _LIGHT_CHECKPOINTS.items()}
-    return {**light, _PARTITIONS: str(partitions)}

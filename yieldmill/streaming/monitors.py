@@ -8,7 +8,9 @@ from yieldmill.operators.cleaning import union_all
 from yieldmill.settings import WARN_AFTER_DAYS
 from yieldmill.sources.company_list import listed_tickers
 from yieldmill.sources.vendor import FEEDS, is_good_response
-from yieldmill.streaming.job import LedgerJob, UpsertJob
+from yieldmill.storage.tables import by_month
+from yieldmill.storage.workspace import materialize, temporary_steps
+from yieldmill.streaming.job import UpsertJob
 
 _SILENCE_SECONDS = WARN_AFTER_DAYS * SECONDS_PER_DAY
 
@@ -17,6 +19,7 @@ class QualityMonitor(UpsertJob):
     """Counts of repeated, withdrawn and broken price updates over sliding 24-hour windows."""
 
     KEY = ("window_start",)
+    PARTITIONING = by_month("window_start")
 
     def _plan(self, stream: DataFrame) -> DataFrame:
         required = F.array(*[F.isnull(name) for name in ("date", "open", "high", "low", "volume")])
@@ -45,48 +48,49 @@ class QualityMonitor(UpsertJob):
         return counts.withColumn("status", status)
 
 
-class FeedSilences(LedgerJob):
+class FeedSilences(UpsertJob):
     """Every spell longer than the freshness limit in which nothing was delivered for a ticker.
 
-    The newest delivery of any ticker is the clock by which a silence that has not ended grows.
+    The table has one row per stretch of deliveries, with the silence that follows it. That is all
+    a later batch needs to know, so no history of deliveries is kept. The newest delivery of any
+    ticker is the clock by which a silence that has not ended grows.
     """
 
     KEY = ("ticker",)
 
-    def _plan(self, stream: DataFrame) -> DataFrame:
-        fetched_at = F.col("fetched_at")
-        return stream.select("ticker", fetched_at.alias("first_at"), fetched_at.alias("last_at"))
+    def read(self) -> DataFrame:
+        stretches = self._table.read()
+        until = F.coalesce("resumed_at", stretches.select(F.max("silent_from")).scalar())
+        silences = stretches.withColumn("silent_seconds", seconds_between("silent_from", until))
+        return silences.where(F.col("silent_seconds") > _SILENCE_SECONDS).drop("heard_from")
 
-    def _condense(self, facts: DataFrame) -> DataFrame:
-        """No silence fits inside a day, so a day's first and last delivery are all that matter."""
-        return (
-            facts.groupBy("ticker", calendar_day("first_at").alias("day"))
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-            .drop("day")
-        )
+    def _plan(self, stream: DataFrame) -> DataFrame:
+        return stream.select("ticker", "fetched_at")
 
     def _merge(self, batch: DataFrame) -> None:
-        heard = self._ledger.add(batch).select("ticker")
-        history = self._ledger.read()
-        newest = history.agg(F.max("last_at").cast("string")).first()[0]
-        clock = F.lit(newest).cast("timestamp_ntz")
-        quiet = (
-            history.groupBy("ticker")
-            .agg(seconds_between(F.max("last_at"), clock).alias("seconds"))
-            .where(F.col("seconds") > _SILENCE_SECONDS)
+        # No silence fits inside a day, so a day's first and last delivery are all that matter.
+        days = batch.groupBy("ticker", calendar_day("fetched_at").alias("day")).agg(
+            F.min("fetched_at").alias("heard_from"), F.max("fetched_at").alias("silent_from")
+        )
+        with temporary_steps(self._spark):
+            heard = materialize(days.drop("day"))
+            if self._table.exists():
+                heard = heard.unionByName(self._table.matching(heard).drop("resumed_at"))
+            self._table.upsert(self._joined_up(heard))
+
+    @staticmethod
+    def _joined_up(heard: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("ticker").orderBy("heard_from", "silent_from")
+        heard_until = F.max("silent_from").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        resumes = seconds_between(heard_until, "heard_from") > _SILENCE_SECONDS
+        return (
+            heard.withColumn("resumes", resumes)
+            .withColumn("stretch", F.count_if("resumes").over(in_order))
+            .groupBy("ticker", "stretch")
+            .agg(F.min("heard_from").alias("heard_from"), F.max("silent_from").alias("silent_from"))
+            .drop("stretch")
+            .withColumn("resumed_at", F.lead("heard_from").over(in_order))
         )
-        affected = heard.union(quiet.select("ticker")).distinct()
-        facts = self._ledger.condensed(affected).withColumn("clock", clock)
-        self._table.replace_keys(affected, self._derive(facts))
-
-    def _derive(self, facts: DataFrame) -> DataFrame:
-        resumed_at = F.lead("first_at").over(Window.partitionBy("ticker").orderBy("first_at"))
-        return facts.select(
-            "ticker",
-            F.col("last_at").alias("silent_from"),
-            resumed_at.alias("resumed_at"),
-            seconds_between("last_at", F.coalesce(resumed_at, "clock")).alias("silent_seconds"),
-        ).where(F.col("silent_seconds") > _SILENCE_SECONDS)
 
 
 class ExtractGate(UpsertJob):

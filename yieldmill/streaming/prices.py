@@ -1,16 +1,21 @@
 """Tables that follow the stream of price updates."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from yieldmill.incremental.updates import RECENCY, last_word, states_value, valid_updates
 from yieldmill.models.staging import PRICE_COLUMNS
-from yieldmill.operators.cleaning import conform
+from yieldmill.operators.cleaning import conform, union_all
 from yieldmill.operators.series import latest_per_key
 from yieldmill.sources.schemas import SCHEMAS
-from yieldmill.streaming.job import LedgerJob, StreamJob, UpsertJob
+from yieldmill.storage.tables import Ledger, by_month
+from yieldmill.storage.workspace import materialize, temporary_steps
+from yieldmill.streaming.job import StreamJob, UpsertJob
 
+_DAY = ["ticker", "date"]
 _STAGED_COLUMNS = {
     "update_id": ("update_id", "bigint"),
     **PRICE_COLUMNS,
@@ -57,25 +62,43 @@ class PriceIngest(StreamJob):
         return f"{self._location}/table"
 
 
-class LatestPrices(LedgerJob):
-    """Each ticker's newest standing bar. If that day is withdrawn, the one before takes over."""
+class LatestPrices(UpsertJob):
+    """Each ticker's newest standing bar. If that day is withdrawn, the one before takes over.
+
+    A batch is weighed against the months of its own days. Older ones are read only for a ticker
+    whose newest day was withdrawn.
+    """
 
     KEY = ("ticker",)
 
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        decide = partial(last_word, value="close")
+        self._days = Ledger(spark, f"{location}/ledger", _DAY, by_month("date"), decide)
+
     def _plan(self, stream: DataFrame) -> DataFrame:
         return stream.select("ticker", "date", "close", "withdrawn", *RECENCY)
 
-    def _condense(self, facts: DataFrame) -> DataFrame:
-        return last_word(facts, "close")
-
-    def _derive(self, facts: DataFrame) -> DataFrame:
-        standing = facts.where(~F.col("withdrawn")).select(
-            "ticker",
-            F.col("date").alias("price_as_of"),
-            F.col("close").alias("current_price"),
-            "update_id",
+    def _merge(self, batch: DataFrame) -> None:
+        arrived = self._days.add(batch)
+        if not self._table.exists():
+            self._table.replace(_newest_standing(arrived))
+            return
+        shown = self._table.matching(arrived).toDF("ticker", "date", "close", "update_id")
+        newest_day = shown.select("ticker", F.col("date").alias("newest_day"))
+        rivals = arrived.join(newest_day, "ticker", "left").where(
+            F.col("date") >= F.coalesce("newest_day", "date")
         )
-        return latest_per_key(standing, self.KEY, ["price_as_of"])
+        with temporary_steps(self._spark):
+            decided = materialize(self._days.matching(rivals))
+            touched = decided.select("ticker").distinct()
+            unchallenged = shown.join(touched, "ticker").join(decided, _DAY, "left_anti")
+            newest = _newest_standing(union_all([decided, unchallenged]).fillna(False))
+            bereft = touched.join(newest, "ticker", "left_anti")
+            if not bereft.isEmpty():
+                earlier = self._days.read().join(bereft, "ticker", "left_semi")
+                newest = newest.union(_newest_standing(earlier))
+            self._table.replace_keys(touched, newest)
 
 
 class WeeklyBars(UpsertJob):
@@ -85,6 +108,7 @@ class WeeklyBars(UpsertJob):
     """
 
     KEY = ("ticker", "week_start")
+    PARTITIONING = by_month("week_start")
 
     def _plan(self, stream: DataFrame) -> DataFrame:
         update = F.struct(*RECENCY, "withdrawn", "close", "volume")
@@ -108,3 +132,9 @@ class WeeklyBars(UpsertJob):
 
     def _merge(self, batch: DataFrame) -> None:
         self._table.upsert(batch, delete_where=F.col("trading_days") == 0)
+
+
+def _newest_standing(days: DataFrame) -> DataFrame:
+    standing = days.where(~F.col("withdrawn")).select("ticker", "date", "close", "update_id")
+    newest = latest_per_key(standing, ["ticker"], ["date"])
+    return newest.toDF("ticker", "price_as_of", "current_price", "update_id")
