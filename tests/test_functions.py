@@ -8,7 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import moment_literal, seconds_between, to_utc_midnight
-from yieldmill.functions.json_values import is_complete_json, json_number, json_type
+from yieldmill.functions.json_values import (
+    is_complete_json,
+    json_elements,
+    json_number,
+    json_text,
+    json_type,
+    json_value,
+)
 from yieldmill.functions.numeric import clamp, ieee_divide, round_to, whole_number
 
 
@@ -23,6 +30,10 @@ def evaluate(spark):
     return answers
 
 
+def only_element(text):
+    return json_elements(json_value(F.format_string("[%s]", text)))[0]
+
+
 def test_rounding_works_on_the_double_and_not_on_its_text(evaluate):
     cases = {1.005: 1.0, 0.285: 0.28, 1.255: 1.25, 2.675: 2.68, -0.125: -0.13, math.inf: math.inf}
     assert evaluate(lambda value: round_to(value, 2), cases) == cases
@@ -75,14 +86,30 @@ def test_a_clock_change_in_the_sessions_zone_adds_no_hour(spark):
 def test_only_one_whole_value_of_the_right_kind_is_complete(evaluate):
     # The broken bodies are made up for this test.
     broken = ["[1", "[1]]", "[1] x", "[1],[2]", "[1,]", "['a']", "[NaN]", "{}", "null", "", None]
-    cases = {"[]": True, ' \n[{"a": "]"}] ': True, **dict.fromkeys(broken, False)}
+    broken += ['[1],"end of document"', '[1],"end of document"]', "[1],null", '["\\x"]']
+    whole = ["[]", ' \n[{"a": "]"}] ', '[{"a": {"b": 1, "b": 2}, "a": 3}]']
+    cases = {**dict.fromkeys(whole, True), **dict.fromkeys(broken, False)}
     assert evaluate(lambda text: is_complete_json(text.cast("string"), "["), cases) == cases
 
 
 def test_only_json_numbers_are_numbers(evaluate):
     others = ['"12.5"', "true", "null", "[1]"]
     cases = {"12.5": 12.5, "-3": -3.0, "1e3": 1000.0, **dict.fromkeys(others)}
-    assert evaluate(lambda text: json_number(F.parse_json(text)), cases) == cases
+    assert evaluate(lambda text: json_number(only_element(text)), cases) == cases
+
+
+def test_json_text_is_unchanged(evaluate):
+    long_text = "\\n" * 200_000
+    cases = {
+        r'"say \"s\" \\"': 'say "s" \\',
+        r'"\u00e9"': "é",
+        '""': "",
+        '{"s":["s"]}': '{"s":["s"]}',
+        "12": "12",
+        "null": None,
+        f'"{long_text}"': "\n" * 200_000,
+    }
+    assert evaluate(lambda text: json_text(only_element(text)).alias("text"), cases) == cases
 
 
 def test_json_types_have_their_json_names(evaluate):
@@ -96,4 +123,4 @@ def test_json_types_have_their_json_names(evaluate):
         "[{}]": "array",
         "{}": "object",
     }
-    assert evaluate(lambda text: json_type(F.parse_json(text)), cases) == cases
+    assert evaluate(lambda text: json_type(only_element(text)), cases) == cases

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from yieldmill.analytics import queries as analytics
 from yieldmill.models.relations import RELATIONS, Models
 from yieldmill.quality import queries as quality
+from yieldmill.sources import vendor
+from yieldmill.sources.tables import read_tables
 
 
 @pytest.fixture
@@ -63,3 +65,11 @@ def test_bars_are_aggregated_before_their_first_shuffle(spark, sample_dir, plan_
 def test_a_look_at_recent_years_skips_the_older_files(spark, sample_dir, plan_of, query):
     (scan,) = price_scans(plan_of(query(spark, sample_dir)))
     assert "GreaterThanOrEqual(date," in scan
+
+
+def test_extracting_fundamentals_shuffles_no_price_body(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(vendor, "materialize", lambda rows: rows)
+    feeds = vendor.company_feeds(*read_tables(spark, sample_dir, "companies", "vendor_responses"))
+    assert "body" not in plan_of(feeds.outcomes).split("Generate")[0]
+    scans = re.findall("FileScan .*vendor_responses.*", plan_of(vendor.flatten_snapshots(feeds)))
+    assert sorted("EqualTo(feed,info)" in scan for scan in scans) == [False, True]

@@ -6,16 +6,20 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.awkward import responses
 from tests.support import rows_of, write_tables
+from yieldmill.models.queries import stg_dividends
 from yieldmill.plans.extraction import NoPricesExtracted, run_extraction
 from yieldmill.plans.queries import extract_dry_run
 from yieldmill.settings import NEXT_RUN_DATE
+from yieldmill.sources import mixed_files, vendor
 from yieldmill.sources.company_list import HEADER, load_company_list, read_list_file
 from yieldmill.sources.mixed_files import read_mixed_files
 from yieldmill.sources.schemas import SCHEMAS, SchemaMismatch
-from yieldmill.sources.tables import read_checked, read_table
+from yieldmill.sources.tables import read_table, read_tables
 
 PAYMENTS = SCHEMAS["raw_dividends"]
 
@@ -70,23 +74,79 @@ def test_a_checked_read_converts_what_pandas_writes(spark, tmp_path):
     day = pa.array([datetime(2020, 1, 2)], pa.timestamp("ns"))
     columns = {"ticker": ["A"], "date": day, "amount": [2]}
     pq.write_table(pa.table(columns), tmp_path / "raw_dividends.parquet")
-    checked = read_checked(spark, str(tmp_path), "raw_dividends")
-    assert rows_of(checked) == [("A", "2020-01-02T00:00:00", 2.0)]
+    assert rows_of(stg_dividends(spark, str(tmp_path))) == [("A", "2020-01-02", 2.0)]
 
 
 @pytest.mark.parametrize("amount", [{}, {"amount": ["much"]}])
 def test_a_checked_read_refuses_a_missing_or_foreign_column(spark, tmp_path, amount):
-    columns = {"ticker": ["A"], "date": [date(2020, 1, 2)], **amount}
-    pq.write_table(pa.table(columns), tmp_path / "raw_dividends.parquet")
-    with pytest.raises(SchemaMismatch, match="amount"):
-        read_checked(spark, str(tmp_path), "raw_dividends")
+    columns, folder = {
+        "ticker": ["A"], "date": [date(2020, 1, 2)]
+    }, tmp_path / "raw_dividends.parquet"
+    folder.mkdir()
+    pq.write_table(pa.table({**columns, "amount": [1.0]}), folder / "first.parquet")
+    assert stg_dividends(spark, str(tmp_path)).count() == 1
+    pq.write_table(pa.table({**columns, **amount}), folder / "second.parquet")
+    with pytest.raises(SchemaMismatch, match="second.parquet.* amount"):
+        stg_dividends(spark, str(tmp_path))
+
+
+def test_layouts_are_told_apart_by_folder_and_not_file_by_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixed_files, "MAX_EXCEPTIONS", 1)
+    for folder, amount in {"whole": 1, "fractional": 0.5}.items():
+        (tmp_path / folder).mkdir()
+        for number in range(5):
+            pq.write_table(pa.table({"amount": [amount]}), tmp_path / folder / f"{number}.parquet")
+    found = read_mixed_files(spark, str(tmp_path), PAYMENTS)
+    assert rows_of(found, "amount") == [(0.5,)] * 5 + [(1.0,)] * 5
+
+
+def test_a_column_may_come_from_folder_names(spark, table, tmp_path):
+    payments = table("raw_dividends", ("A", "2020-01-02", 1.0), ("7", "2020-01-03", 2.0))
+    payments.write.partitionBy("ticker").parquet(f"{tmp_path}/raw_dividends.parquet")
+    assert rows_of(read_table(spark, str(tmp_path), "raw_dividends")) == rows_of(payments)
+
+
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_the_last_of_repeated_keys_counts_in_any_session(answer, configure, allowed):
+    configure("spark.sql.variant.allowDuplicateKeys", allowed)
+    info = '{"longName": "Old", "officers": {"a": 1, "a": 2}, "longName": "New"}'
+    landed = {"companies": [("A",)], "vendor_responses": responses(1, "A", info=info)}
+    assert [row[:2] for row in answer("extract_fundamentals", **landed)] == [("A", "New")]
+
+
+@pytest.mark.parametrize("unpack", ["unpack_prices", "unpack_dividends", "flatten_snapshots"])
+def test_a_failed_write_leaves_all_three_earlier_tables(
+    spark, awkward_dir, tmp_path, monkeypatch, unpack
+):
+    def stored() -> list[list[tuple]]:
+        names = ("raw_prices", "raw_dividends", "raw_fundamentals")
+        return [rows_of(rows) for rows in read_tables(spark, str(tmp_path), *names)]
+
+    run_extraction(spark, awkward_dir, str(tmp_path), NEXT_RUN_DATE)
+    before, sound = stored(), getattr(vendor, unpack)
+    lost = F.raise_error(F.concat(F.lit("lost "), "ticker")).cast("string")
+    monkeypatch.setattr(vendor, unpack, lambda *feeds: sound(*feeds).withColumn("ticker", lost))
+    with pytest.raises(PySparkException):
+        run_extraction(spark, awkward_dir, str(tmp_path), NEXT_RUN_DATE, dry_run=True)
+    assert stored() == before and all(before)
+
+
+def test_extracted_bars_are_filed_by_year_until_other_files_replace_them(
+    spark, sample_dir, tmp_path
+):
+    run_extraction(spark, sample_dir, str(tmp_path), NEXT_RUN_DATE)
+    bars = read_table(spark, str(tmp_path), "raw_prices")
+    years = bars.groupBy(F.input_file_name()).agg(F.count_distinct(F.year("date")).alias("years"))
+    assert set(rows_of(years, "years")) == {(1,)}
+    write_tables(tmp_path, raw_prices=[("NEW",)])
+    assert rows_of(read_table(spark, str(tmp_path), "raw_prices"), "ticker") == [("NEW",)]
 
 
 def test_a_company_is_extracted_whole_or_not_at_all(spark, awkward_dir, tmp_path):
     for _ in range(2):
         done = run_extraction(spark, awkward_dir, str(tmp_path), NEXT_RUN_DATE)
         assert done.row_counts == {"raw_prices": 5, "raw_dividends": 9, "raw_fundamentals": 3}
-    stored = read_checked(spark, str(tmp_path), "raw_fundamentals")
+    stored = read_table(spark, str(tmp_path), "raw_fundamentals")
     assert rows_of(stored, "ticker", "currency") == [("AAA", None), ("BBB", "USD"), ("FLAT", "USD")]
     failed = dict(done.failed.collect())
     assert [failed[ticker] for ticker in ("CUT", "DDD", "CCC", "ZERO")] == [

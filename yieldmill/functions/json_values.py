@@ -1,46 +1,73 @@
-"""Strict reading of JSON through Spark's variant type, which keeps 12.5 and "12.5" apart."""
+"""Strict reading of JSON that keeps 12.5 and "12.5" apart, under any session settings.
+
+Spark's JSON reader hands every value over as plain text. ``json_value`` therefore first puts a
+mark at the start of each string, after which a value's first character tells its type. The other
+functions take such marked values. An object may repeat a key, and then its last value counts.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from yieldmill.functions import ColumnOrName, as_column
 
-OBJECT = "map<string, variant>"
-
-_END_MARK = "end of document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CONTENT = r'((?:[^"\\]++|\\.)*+)'
+_MARK = "s"
+_TYPES = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def is_complete_json(text: ColumnOrName, opening: Column | str) -> Column:
     """Whether the text is exactly one JSON value that opens with the given bracket. Never null.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed as the first
-    element of an array whose second element must be a known mark.
+    element of an array whose second element must be a seal. The seal is the text's own digest,
+    which no text can contain.
     """
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    reaches_mark = F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(_END_MARK)
-    return F.regexp_extract(text, r"\A\s*(.?)", 1).eqNullSafe(opening) & reaches_mark
+    seal = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    second = F.get(F.from_json(sealed, "array<string>", _STRICT), 1)
+    reaches_seal = F.coalesce(second == seal, F.lit(False))
+    return F.regexp_extract(text, r"\A\s*(.?)", 1).eqNullSafe(opening) & reaches_seal
+
+
+def json_value(text: ColumnOrName) -> Column:
+    """A complete JSON array or object as a marked value."""
+    return F.regexp_replace(F.ltrim(text, F.lit(" \t\r\n")), f'"{_CONTENT}"', f'"{_MARK}$1"')
+
 
+def json_elements(value: ColumnOrName) -> Column:
+    """The values in an array; null for anything else."""
+    return F.when(as_column(value).startswith("["), F.from_json(value, "array<string>"))
 
-def parse_as(text: ColumnOrName, shape: str) -> Column:
-    """Parse JSON into arrays and maps of variants. A part of another shape becomes null."""
-    return F.try_variant_get(F.try_parse_json(text), "$", shape)
+
+def json_members(value: ColumnOrName) -> Column:
+    """An object as an array of ``key`` and ``value``, last one first; null for anything else."""
+    members = F.transform(
+        F.reverse(F.map_entries(F.from_json(value, "map<string, string>"))),
+        lambda member: member.withField("key", F.substr(member["key"], F.lit(2))),
+    )
+    return F.when(as_column(value).startswith("{"), members)
+
+
+def member_value(keys: ColumnOrName, values: ColumnOrName, key: str) -> Column:
+    """The value that counts for a key, given the keys and values of ``json_members``."""
+    return F.get(values, F.array_position(keys, key).cast("int") - 1)
 
 
 def json_number(value: ColumnOrName) -> Column:
-    """A variant as a double if it is a JSON number; quoted numbers and booleans give null."""
-    return F.to_json(value).try_cast("double")
+    """A value as a double if it is a JSON number; quoted numbers and booleans give null."""
+    return as_column(value).try_cast("double")
 
 
 def json_text(value: ColumnOrName) -> Column:
-    """A variant as text; a JSON null gives null."""
-    return as_column(value).try_cast("string")
+    """A string's content, or any other value as JSON; a JSON null gives null."""
+    unmarked = F.regexp_replace(value, f'"{_MARK}{_CONTENT}"', '"$1"')
+    return F.when(as_column(value).startswith(_MARK), F.substr(value, F.lit(2))).otherwise(unmarked)
 
 
 def json_type(value: ColumnOrName) -> Column:
-    """The JSON name of a variant's type: null, boolean, number, string, array or object."""
-    name = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(name.isin("boolean", "string", "array", "object"), name)
-        .when(name != "void", "number")
-        .otherwise("null")
-    )
+    """The JSON name of a value's type: null, boolean, number, string, array or object."""
+    name = F.when(as_column(value).isNull(), "null")
+    for first, kind in _TYPES.items():
+        name = name.when(as_column(value).startswith(first), kind)
+    return name.otherwise("number")

@@ -11,7 +11,8 @@ from yieldmill.operators.cleaning import union_all
 from yieldmill.sources import vendor
 from yieldmill.sources.company_list import parse_company_list
 from yieldmill.sources.tables import read_table
-from yieldmill.storage.workspace import materialize, write_output, write_outputs
+from yieldmill.storage.editions import replace_together
+from yieldmill.storage.workspace import write_output
 
 log = logging.getLogger(__name__)
 
@@ -65,9 +66,11 @@ def run_extraction(
 ) -> Extraction:
     """Replace the three raw tables and ``extraction_report`` in ``output_dir``.
 
-    A company is kept only if all three of its feeds loaded, so the tables always agree on who is
-    in them. A dry run takes only the first of the ``companies``, by their ``line_no``. They default
-    to the input's list file for a dry run, and to its ``companies`` table otherwise.
+    A company is kept only if all three of its feeds loaded, and readers switch to the three new
+    tables at once, so they always agree on who is in them. A run that fails replaces none.
+
+    A dry run takes only the first of the ``companies``, by their ``line_no``. They default to the
+    input's list file for a dry run, and to its ``companies`` table otherwise.
     """
     responses = read_table(spark, input_dir, "vendor_responses")
     if dry_run:
@@ -77,7 +80,7 @@ def run_extraction(
     elif companies is None:
         companies = read_table(spark, input_dir, "companies")
 
-    feeds = materialize(vendor.company_feeds(companies, responses))
+    feeds = vendor.company_feeds(companies, responses)
     tables = {
         "raw_prices": vendor.unpack_prices(feeds, run_date),
         "raw_dividends": vendor.unpack_dividends(feeds),
@@ -85,7 +88,7 @@ def run_extraction(
     }
     if tables["raw_prices"].isEmpty():
         raise NoPricesExtracted(_report(feeds, tables))
-    written = write_outputs(tables, output_dir)
+    written = replace_together(tables, output_dir, periods={"raw_prices": F.year("date")})
 
     report = write_output(_report(feeds, written), output_dir, "extraction_report")
     *rows, failures = report.agg(*map(F.sum, _COUNTED_AS.values()), F.count("failed_feed")).first()
@@ -94,10 +97,10 @@ def run_extraction(
     return Extraction(report, row_counts)
 
 
-def _report(feeds: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def _report(feeds: vendor.Feeds, tables: dict[str, DataFrame]) -> DataFrame:
     marks = [tables[name].select("ticker", F.lit(1).alias(_COUNTED_AS[name])) for name in tables]
     counted = union_all(marks).groupBy("ticker")
     counts = counted.agg(*[F.count(name).alias(name) for name in _COUNTED_AS.values()])
     status = F.when(F.col("failed_feed").isNull(), "loaded").otherwise("failed")
-    outcomes = feeds.select("ticker", status.alias("status"), "failed_feed")
+    outcomes = feeds.outcomes.select("ticker", status.alias("status"), "failed_feed")
     return outcomes.join(counts, "ticker", "left").fillna(0)

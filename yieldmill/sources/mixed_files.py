@@ -1,15 +1,16 @@
 """Reading Parquet files that different extractors wrote in different layouts.
 
 Column names differ in case, columns come and go, and timestamps are counted in any unit,
-including nanoseconds, for which Spark has no type. The executors read the files' footers, and
-the files of each layout are then scanned together by Spark's own reader.
+including nanoseconds, for which Spark has no type. The executors read every file's footer and
+report the distinct layouts. The files of each layout are then scanned together by Spark.
 """
 
+import json
 import re
-from collections import defaultdict
 from collections.abc import Collection
+from functools import lru_cache
+from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +25,21 @@ from yieldmill.operators.cleaning import (
     union_all,
 )
 from yieldmill.sources.schemas import SchemaMismatch
+from yieldmill.storage.files import absolute_path, fingerprint
+
+# Of folders, or files within mixed folders, that depart from the most common layout.
+MAX_EXCEPTIONS = 10_000
 
 _CONVERTIBLE = (T.NumericType, (T.DateType, T.TimestampNTZType), T.StringType, T.BooleanType)
+_NANOSECONDS, _IN_PATH, _ALL_NULL = "nanoseconds", "in path", "void"
+
+
+class _Layout(NamedTuple):
+    """Each stored column's type, one file that has them, and the folders or files that do."""
+
+    columns: dict[str, str]
+    example: str
+    places: list[str]
 
 
 def read_mixed_files(
@@ -40,61 +54,116 @@ def read_mixed_files(
     A column that a file lacks is null, unless it is ``required``. For folders with one file per
     company, ``key_from_file_name`` names a column to fill with the file's name where it is absent.
     """
-    scans = [
-        _read_layout(spark, layout, files, schema, required, key_from_file_name)
-        for layout, files in _files_by_layout(spark, path).items()
-    ]
+    path = absolute_path(spark, path)
+    # A pattern has no fingerprint, and is looked at afresh every time.
+    layouts = _layouts(spark, path, frozenset(schema.names), fingerprint(spark, path) or object())
+    exceptions = [place for layout in layouts for place in layout.places]
+    scans = []
+    for layout in layouts:
+        _check_columns(layout, {*required} - {key_from_file_name})
+        rows, converted = _scan(spark, path, layout, schema)
+        if exceptions:
+            rows = rows.where(_lies_in(layout.places) if layout.places else ~_lies_in(exceptions))
+        if key_from_file_name and key_from_file_name not in map(normalize_name, rows.columns):
+            stem = F.regexp_replace("_metadata.file_name", r"\.parquet\z", "")
+            rows = rows.withColumn(key_from_file_name, stem)
+        if rows.schema != schema:
+            rows = select_declared(normalize_column_names(rows).withColumns(converted), schema)
+        scans.append(rows)
     return union_all(scans) if scans else spark.createDataFrame([], schema)
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[pa.Schema, list[str]]:
-    """Only file names come back from the executors; Spark lists those to plan any scan."""
-
-    @F.pandas_udf("binary")
-    def layout_of(uris: pd.Series) -> pd.Series:
-        def footer(uri: str) -> bytes:
-            uri = re.sub(r"\As3a:", "s3:", uri)
-            with pq.ParquetFile(uri, coerce_int96_timestamp_unit="us") as file:
-                return file.schema_arrow.remove_metadata().serialize().to_pybytes()
-
-        return uris.map(footer)
-
+@lru_cache(maxsize=256)
+def _layouts(
+    spark: SparkSession, path: str, names: frozenset[str], _version: object
+) -> list[_Layout]:
+    """The layouts below a path. The most common has no ``places``: it is everywhere else."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    files = defaultdict(list)
-    for name, layout in listing.select("path", layout_of("_metadata.file_path")).collect():
-        files[bytes(layout)].append(re.sub(r"([\\\[\]{}*?])", r"\\\1", name))
-    return {pa.ipc.read_schema(pa.py_buffer(layout)): names for layout, names in files.items()}
-
-
-def _read_layout(
-    spark: SparkSession,
-    layout: pa.Schema,
-    files: list[str],
-    schema: T.StructType,
-    required: Collection[str],
-    key_from_file_name: str | None,
-) -> DataFrame:
-    missing = set(required) - {*map(normalize_name, layout.names), key_from_file_name}
-    if missing:
-        raise SchemaMismatch(f"{files[0]} lacks {', '.join(sorted(missing))}")
+    files = listing.select(_file().alias("file"), _folder().alias("folder"))
+    files = files.withColumn("layout", _layout_of("file", names))
+    found = files.groupBy("layout").agg(F.count("*"), F.min("file")).collect()
+    layouts = {layout: _Layout(json.loads(layout), example, []) for layout, _, example in found}
+    if len(layouts) > 1:
+        usual = max(found, key=lambda row: row[1:]).layout
+        folders = files.groupBy("folder").agg((F.min("layout") == F.max("layout")).alias("uniform"))
+        place = F.when(F.col("uniform"), F.col("folder")).otherwise(F.col("file"))
+        unusual = files.where(F.col("layout") != usual).join(folders, "folder")
+        exceptions = unusual.select("layout", place).distinct().limit(MAX_EXCEPTIONS + 1).collect()
+        if len(exceptions) > MAX_EXCEPTIONS:
+            raise SchemaMismatch(f"{path} mixes layouts too finely; give each a folder of its own")
+        for layout, place in exceptions:
+            layouts[layout].places.append(place)
+    return list(layouts.values())
+
+
+def _layout_of(file_col: str, names: frozenset[str]) -> Column:
+    """As JSON, the types of the declared columns that a file has, or that its folders name."""
+
+    # Closures are shipped by value, so executors need pyarrow but not this package.
+    def type_of(stored: pa.DataType) -> str | dict:
+        if pa.types.is_timestamp(stored):
+            return _NANOSECONDS if stored.unit == "ns" else "timestamp_ntz"
+        return from_arrow_type(stored).jsonValue()
+
+    def layout(uri: str) -> str:
+        columns = {name: _IN_PATH for name in sorted(names) if f"/{name}=" in uri}
+        uri = re.sub(r"\As3a:", "s3:", uri)
+        with pq.ParquetFile(uri, coerce_int96_timestamp_unit="us") as file:
+            for field in file.schema_arrow:
+                if field.name.lower().replace(" ", "_") in names:
+                    columns[field.name] = type_of(field.type)
+        return json.dumps(columns)
+
+    def layouts(uris: pa.Array) -> pa.Array:
+        return pa.array(map(layout, uris.to_pylist()), pa.string())
+
+    return F.arrow_udf(layouts, "string")(file_col)
+
+
+def _check_columns(layout: _Layout, required: set[str]) -> None:
+    if missing := required - set(map(normalize_name, layout.columns)):
+        raise SchemaMismatch(f"{layout.example} lacks {', '.join(sorted(missing))}")
+
+
+def _scan(
+    spark: SparkSession, path: str, layout: _Layout, schema: T.StructType
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The path read in one layout, and the conversions that a cast would not do."""
     stored, converted = T.StructType(), {}
-    for field in layout:
-        name = normalize_name(field.name)
-        if name not in schema.names or pa.types.is_null(field.type):
-            continue
-        is_moment = pa.types.is_timestamp(field.type)
-        kind = T.TimestampNTZType() if is_moment else from_arrow_type(field.type)
+    for spelled, described in layout.columns.items():
+        name = normalize_name(spelled)
         declared = schema[name].dataType
+        if described == _ALL_NULL:
+            continue
+        kind = declared if described == _IN_PATH else _data_type(described)
         if not any(isinstance(kind, kin) and isinstance(declared, kin) for kin in _CONVERTIBLE):
-            raise SchemaMismatch(f"{files[0]}: {name} is {field.type}, not {declared.typeName()}")
-        if is_moment and field.type.unit == "ns":
+            raise SchemaMismatch(
+                f"{layout.example}: {name} is {described}, not {declared.typeName()}"
+            )
+        if described == _NANOSECONDS:
             kind, converted[name] = T.LongType(), _from_nanoseconds(name)
-        stored.add(field.name, kind)
-    rows = spark.read.schema(stored).parquet(*files)
-    if key_from_file_name and key_from_file_name not in map(normalize_name, stored.names):
-        stem = F.regexp_replace("_metadata.file_name", r"\.parquet\z", "")
-        rows = rows.withColumn(key_from_file_name, stem)
-    return select_declared(normalize_column_names(rows).withColumns(converted), schema)
+        stored.add(spelled, kind)
+    flat = _IN_PATH not in layout.columns.values()
+    return spark.read.schema(stored).parquet(path, recursiveFileLookup=flat), converted
+
+
+def _data_type(described: str | dict) -> T.DataType:
+    if described == _NANOSECONDS:
+        return T.TimestampNTZType()
+    return T.StructField.fromJson({"name": "stored", "type": described}).dataType
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_path")
+
+
+def _folder() -> Column:
+    return F.regexp_replace(_file(), r"[^/]*\z", "")
+
+
+def _lies_in(places: list[str]) -> Column:
+    """Spark applies a condition on paths while it lists the files, so the others aren't opened."""
+    return _file().isin(places) | _folder().isin(places)
 
 
 def _from_nanoseconds(column: str) -> Column:

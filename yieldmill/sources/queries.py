@@ -1,8 +1,12 @@
-"""Loading jobs, run on the tables of a data folder. Output goes to a new shared folder."""
+"""Loading jobs, run on the tables of a data folder.
+
+Output goes to ``location``, by default a new shared folder.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldmill.settings import NEXT_RUN_DATE
 from yieldmill.sources import vendor
@@ -11,29 +15,34 @@ from yieldmill.sources.tables import read_table, read_tables
 from yieldmill.storage.workspace import new_folder, write_output
 
 
-def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the company list from its CSV lines, setting unreadable lines aside."""
     lines = read_table(spark, data_dir, "company_list_lines")
-    return load_company_list(lines, new_folder(spark, "company-list")).accepted
+    return load_company_list(lines, location or new_folder(spark, "company-list")).accepted
 
 
-def extract_prices(spark: SparkSession, data_dir: str, run_date: date = NEXT_RUN_DATE) -> DataFrame:
+def extract_prices(
+    spark: SparkSession, data_dir: str, run_date: date = NEXT_RUN_DATE, location: str | None = None
+) -> DataFrame:
     """Unpack the vendor's price histories into ten years of raw daily bars."""
     bars = vendor.unpack_prices(_feeds(spark, data_dir), run_date)
-    return write_output(bars, new_folder(spark, "extraction"), "raw_prices")
+    output_dir = location or new_folder(spark, "extraction")
+    return write_output(bars, output_dir, "raw_prices", period=F.year("date"))
 
 
-def extract_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_dividends(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Unpack the vendor's dividend histories into raw payments."""
     payments = vendor.unpack_dividends(_feeds(spark, data_dir))
-    return write_output(payments, new_folder(spark, "extraction"), "raw_dividends")
+    return write_output(payments, location or new_folder(spark, "extraction"), "raw_dividends")
 
 
-def extract_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_fundamentals(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Flatten the vendor's company profiles into raw snapshots."""
     snapshots = vendor.flatten_snapshots(_feeds(spark, data_dir))
-    return write_output(snapshots, new_folder(spark, "extraction"), "raw_fundamentals")
+    return write_output(snapshots, location or new_folder(spark, "extraction"), "raw_fundamentals")
 
 
-def _feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def _feeds(spark: SparkSession, data_dir: str) -> vendor.Feeds:
     return vendor.company_feeds(*read_tables(spark, data_dir, "companies", "vendor_responses"))

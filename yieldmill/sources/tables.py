@@ -1,15 +1,26 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.sources.mixed_files import read_mixed_files
 from yieldmill.sources.schemas import SCHEMAS
+from yieldmill.storage.editions import table_path
+
+# Set to false for a file system that Spark can read but Arrow cannot.
+CHECK_FILES_SETTING = "spark.yieldmill.checkFiles"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read an input table after comparing every one of its files with the declared schema.
+
+    A missing column, which would silently read as nulls, is an error. Numbers of another width
+    and timestamps of another unit, as pandas writes them, are converted. The files are looked at
+    again only when they have changed.
+    """
+    path, schema = table_path(spark, data_dir, table), SCHEMAS[table]
+    if spark.conf.get(CHECK_FILES_SETTING, "true").lower() == "false":
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return read_mixed_files(spark, path, schema, required=schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -17,23 +28,6 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table after comparing its files with the declared schema.
-
-    A missing column, which would silently read as nulls, is an error. Numbers of another width
-    and timestamps of another unit, as pandas writes them, are converted.
-    """
-    path = f"{data_dir}/{table}.parquet"
-    declared = read_table(spark, data_dir, table)
-    try:
-        if set(declared.dtypes) <= set(spark.read.parquet(path).dtypes):
-            return declared
-    except AnalysisException as error:
-        if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
-            raise
-    return read_mixed_files(spark, path, SCHEMAS[table], required=declared.columns)
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, max_batch_bytes: int = 64 * 2**30
 ) -> DataFrame:

@@ -1,72 +1,88 @@
 """Turning the vendor's landed JSON responses into rows of the three raw tables."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import to_utc_midnight
 from yieldmill.functions.json_values import (
-    OBJECT,
     is_complete_json,
+    json_elements,
+    json_members,
     json_number,
     json_text,
-    parse_as,
+    json_value,
+    member_value,
 )
 from yieldmill.sources.company_list import claimed_years
 from yieldmill.sources.schemas import BAR_MEASURES, SNAPSHOT_MEASURES
+from yieldmill.storage.workspace import materialize
 
 FEEDS = ("prices", "dividends", "info")
 PRICE_HISTORY_YEARS = 10
 DEFAULT_CURRENCY = "USD"
 
 
+class Feeds(NamedTuple):
+    """The landed responses, and for each listed ticker which of them count.
+
+    ``outcomes`` has the id of the newest response of each feed in a column of the feed's name.
+    ``failed_feed`` names the first feed whose newest response is missing or not good.
+    """
+
+    outcomes: DataFrame
+    responses: DataFrame
+
+    def loaded(self, feed: str) -> DataFrame:
+        """One feed's ``body``, as a JSON value, of each company whose feeds all loaded."""
+        chosen = self.outcomes.where(F.col("failed_feed").isNull()).select(
+            F.col(feed).alias("response_id"), "consecutive_years"
+        )
+        bodies = self.responses.where((F.col("feed") == feed) & F.col("failure").isNull())
+        once = bodies.join(chosen, "response_id").dropDuplicates(["response_id"])
+        return once.withColumn("body", json_value("body"))
+
+
 def is_good_response(feed: Column, failure: Column, body: Column) -> Column:
     """Whether the call succeeded and brought a whole JSON object (info) or array (the others)."""
     opening = F.when(feed.isin("prices", "dividends"), "[").otherwise("{")
     return failure.isNull() & is_complete_json(body, opening)
 
 
-def company_feeds(companies: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per listed ticker, with its newest response of each feed in a column of that name.
-
-    ``failed_feed`` names the first feed whose newest response is missing or not good. Retries
-    and copies are dropped before the shuffle, and only the surviving bodies are parsed.
-    """
-    response = F.struct("fetched_at", "failure", "body")
-    recency = F.struct("fetched_at", "response_id")
-    newest = responses.groupBy("ticker").agg(
-        *[F.max_by(response, F.when(F.col("feed") == feed, recency)).alias(feed) for feed in FEEDS]
+def company_feeds(companies: DataFrame, responses: DataFrame) -> Feeds:
+    """Decide which listed companies load. Bodies are judged where they are read, and don't move."""
+    good = is_good_response(F.col("feed"), F.col("failure"), F.col("body")).alias("good")
+    verdict = F.struct("fetched_at", "response_id", "good")
+    # The generator keeps Spark from copying the parsing into each feed's aggregate.
+    judged = responses.select("*", F.inline(F.array(F.struct(good))))
+    newest = judged.groupBy("ticker").agg(
+        *[F.max(F.when(F.col("feed") == feed, verdict)).alias(feed) for feed in FEEDS]
+    )
+    failures = [F.when(~F.col(feed)["good"].eqNullSafe(True), feed) for feed in FEEDS]
+    outcomes = claimed_years(companies).join(newest, "ticker", "left").select(
+        "ticker",
+        "consecutive_years",
+        *[F.col(feed)["response_id"].alias(feed) for feed in FEEDS],
+        F.coalesce(*failures).alias("failed_feed"),
     )
-    failures = [
-        F.when(~is_good_response(F.lit(feed), F.col(feed)["failure"], F.col(feed)["body"]), feed)
-        for feed in FEEDS
-    ]
-    listed = claimed_years(companies).join(newest, "ticker", "left")
-    return listed.withColumn("failed_feed", F.coalesce(*failures))
+    return Feeds(materialize(outcomes), responses)
 
 
-def unpack_prices(feeds: DataFrame, run_date: date) -> DataFrame:
+def unpack_prices(feeds: Feeds, run_date: date) -> DataFrame:
     """The loaded companies' dated bars of the ten years before the run.
 
     Keys are matched in lower case with underscores for blanks; an absent key gives null.
     """
-    bars = _loaded(feeds).select(
-        "ticker", F.explode(parse_as("prices.body", f"array<{OBJECT}>")).alias("bar")
+    bars = feeds.loaded("prices").select("ticker", F.explode(json_elements("body")).alias("bar"))
+    keyed = bars.withColumn("bar", json_members("bar")).select(
+        "ticker", F.transform("bar.key", _normalized_key).alias("keys"), "bar.value"
     )
-    keyed = bars.select(
-        "ticker",
-        F.transform(F.map_keys("bar"), _normalized_key).alias("keys"),
-        F.map_values("bar").alias("values"),
-    )
-
-    def value(key: str) -> Column:
-        return F.get("values", F.array_position("keys", key).cast("int") - 1)
-
     typed = keyed.select(
         "ticker",
-        json_text(value("date")).alias("date"),
-        *[json_number(value(name)).alias(name) for name in BAR_MEASURES],
+        json_text(member_value("keys", "value", "date")).alias("date"),
+        *[json_number(member_value("keys", "value", name)).alias(name) for name in BAR_MEASURES],
     )
     # The generator keeps Spark from copying all this parsing into the filter and doing it twice.
     dated = typed.withColumn("date", F.explode(F.array(to_utc_midnight("date"))))
@@ -74,13 +90,14 @@ def unpack_prices(feeds: DataFrame, run_date: date) -> DataFrame:
     return dated.where(F.col("date") >= first_day.cast("timestamp_ntz"))
 
 
-def unpack_dividends(feeds: DataFrame) -> DataFrame:
+def unpack_dividends(feeds: Feeds) -> DataFrame:
     """The loaded companies' payments, one row per [date, amount] pair."""
-    pairs = _loaded(feeds).select(
-        "ticker", F.explode(parse_as("dividends.body", "array<array<variant>>")).alias("pair")
+    pairs = feeds.loaded("dividends").select(
+        "ticker", F.explode(json_elements("body")).alias("pair")
     )
     return (
-        pairs.where(F.col("pair").isNotNull())
+        pairs.where(F.col("pair").startswith("["))
+        .withColumn("pair", json_elements("pair"))
         .select(
             "ticker",
             json_text(F.get("pair", 0)).alias("date"),
@@ -90,32 +107,31 @@ def unpack_dividends(feeds: DataFrame) -> DataFrame:
     )
 
 
-def flatten_snapshots(feeds: DataFrame) -> DataFrame:
+def flatten_snapshots(feeds: Feeds) -> DataFrame:
     """The loaded companies' profiles as typed rows, stamped with the time they were fetched.
 
     The currency has a default only where its key is absent; an explicit null stays null.
     """
-    profile = F.col("profile")
-    currency = F.when(F.map_contains_key(profile, "currency"), json_text(profile["currency"]))
+
+    def value(key: str) -> Column:
+        return member_value("profile.key", "profile.value", key)
+
+    currency = F.when(F.array_contains("profile.key", "currency"), json_text(value("currency")))
     return (
-        _loaded(feeds)
-        .withColumn("profile", parse_as("info.body", OBJECT))
+        feeds.loaded("info")
+        .withColumn("profile", json_members("body"))
         .select(
             "ticker",
-            json_text(profile["longName"]).alias("long_name"),
-            json_text(profile["sector"]).alias("sector"),
-            json_text(profile["industry"]).alias("industry"),
+            json_text(value("longName")).alias("long_name"),
+            json_text(value("sector")).alias("sector"),
+            json_text(value("industry")).alias("industry"),
             "consecutive_years",
-            *[json_number(profile[key]).alias(name) for name, key in SNAPSHOT_MEASURES.items()],
+            *[json_number(value(key)).alias(name) for name, key in SNAPSHOT_MEASURES.items()],
             currency.otherwise(DEFAULT_CURRENCY).alias("currency"),
-            F.col("info.fetched_at").alias("extracted_at"),
+            F.col("fetched_at").alias("extracted_at"),
         )
     )
 
 
-def _loaded(feeds: DataFrame) -> DataFrame:
-    return feeds.where(F.col("failed_feed").isNull())
-
-
 def _normalized_key(key: Column) -> Column:
     return F.replace(F.lower(key), F.lit(" "), F.lit("_"))
