@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import snapshot
 from tests.support import rows_of, stated_rows
-from yieldmill.learning import cut_risk, queries, sector_labels
+from yieldmill.learning import comovement, cut_risk, queries, sector_labels
 from yieldmill.learning.comovement import correlated_members
 from yieldmill.learning.portfolio import least_risk_weights
 from yieldmill.learning.regressions import FAIR_PE_FEATURES
@@ -36,7 +36,7 @@ def style_shares(data_dir: str) -> pd.DataFrame:
 
 def all_correlations(data_dir: str) -> dict[tuple[str, str], pd.Series]:
     """Each member's correlation with every comparable peer, greatest first."""
-    returns = stated("monthly_returns", data_dir).merge(stated("sector_members", data_dir))
+    returns = stated("monthly_returns", data_dir).merge(stated("listed_sectors", data_dir))
     found = {}
     for sector, rows in returns.groupby("sector"):
         series = rows.pivot(index="month_start", columns="ticker", values="monthly_return")
@@ -51,7 +51,7 @@ def roc_auc(scores: pd.Series, labels: pd.Series) -> float:
 
 def test_fair_ratios_equal_a_regression_with_sector_dummies(spark, data_dir):
     examples = (
-        stated("sector_members", data_dir)
+        stated("listed_sectors", data_dir)
         .merge(stated("newest_snapshots", data_dir).drop(columns="sector"))
         .merge(stated("int_dividend_cagr", data_dir))
         .query("trailing_pe > 0 and 0 <= payout_ratio <= 2")
@@ -101,20 +101,57 @@ def test_style_clusters_are_settled_tight_and_saved(spark, large_dir, tmp_path):
     assert (found.distance**2).sum() <= 1.03 * min(costs)
 
 
+def drawn_sector(spark, returns: np.ndarray):
+    """Members and monthly returns of one sector, from a matrix with one row per company."""
+    tickers = [f"T{number:04d}" for number in range(len(returns))]
+    months = pd.date_range("2020-01-01", periods=returns.shape[1], freq="MS").date
+    long = pd.DataFrame(returns, tickers, months).stack().reset_index()
+    history = spark.createDataFrame(long, "ticker string, month_start date, monthly_return double")
+    return history.select("ticker", F.lit("Energy").alias("sector")).distinct(), history
+
+
+def test_tied_peers_are_taken_in_order_of_ticker(spark):
+    same = np.tile(np.random.default_rng(0).normal(0, 0.05, 40), (12, 1))
+    found = rows_of(
+        correlated_members(*drawn_sector(spark, same)), "ticker", "place", "peer_ticker"
+    )
+    assert [peer for *_, peer in found[:3] + found[-3:]] == [f"T000{n}" for n in (1, 2, 3, 0, 1, 2)]
+
+
+def test_members_with_months_of_their_own_still_find_each_other(spark):
+    returns = np.random.default_rng(0).normal(0, 0.05, (300, 80))
+    returns[2:, :36] = returns[:2, 36:] = np.nan
+    found = correlated_members(*drawn_sector(spark, returns), block_members=4)
+    pairs = rows_of(found.where("ticker < 'T0002'"), "ticker", "peer_ticker")
+    assert pairs == [("T0000", "T0001"), ("T0001", "T0000")]
+
+
+def test_comparisons_grow_in_proportion_to_the_sector(spark, monkeypatch):
+    compare, comparisons = comovement._compare, Counter()
+
+    def counting(blocks, series):
+        sizes = blocks.distinct().groupBy("block").count()
+        comparisons[count] += sum(row["count"] ** 2 for row in sizes.collect())
+        return compare(blocks, series)
+
+    monkeypatch.setattr(comovement, "_compare", counting)
+    for count in (500, 2000):
+        returns = np.random.default_rng(count).normal(0, 0.05, (count, 60))
+        found = correlated_members(*drawn_sector(spark, returns), block_members=32)
+        best = np.sort(np.corrcoef(returns))[:, -4:-1].mean()
+        assert found.agg(F.avg("correlation")).first()[0] > best - 0.05
+    assert comparisons[2000] < 4.6 * comparisons[500]
+
+
 @pytest.mark.parametrize(
     "folder, block_members, tolerance",
-    [
-        ("sample_dir", 4096, 0.0),
-        ("awkward_dir", 4096, 0.0),
-        ("sample_dir", 16, 0.0),
-        ("large_dir", 32, 0.04),
-    ],
+    [("sample_dir", 256, 0.0), ("awkward_dir", 256, 0.0), ("large_dir", 16, 0.01)],
 )
 def test_correlated_peers_are_as_good_as_promised(spark, request, folder, block_members, tolerance):
     data_dir = request.getfixturevalue(folder)
     companies, raw_prices = read_tables(spark, data_dir, "companies", "raw_prices")
     members, returns = sector_members(companies), histories.monthly_returns(raw_prices)
-    found = rows_of(correlated_members(members, returns, tolerance, block_members))
+    found = rows_of(correlated_members(members, returns, block_members))
     truth = all_correlations(data_dir)
     places = [(*member, place + 1) for member in truth for place in range(len(truth[member][:3]))]
     assert [row[:3] for row in found] == sorted(places)
@@ -229,8 +266,23 @@ def test_the_portfolio_holds_the_signalling_companies_within_the_limits(spark, s
     assert held.groupby("sector").weight.sum().max() <= 0.2 + 1e-6
 
 
-def test_limits_that_no_portfolio_meets_are_eased_with_a_warning(spark, data_dir, caplog):
-    held = queries.income_portfolio_weights(spark, data_dir, 500.0, 0.01).toPandas()
-    by_sector = held.groupby("sector").weight.sum()
-    assert by_sector.tolist() == pytest.approx([1 / len(by_sector)] * len(by_sector), abs=1e-6)
-    assert "instead" in caplog.text
+@pytest.mark.parametrize(
+    "yields, target, limit, status, weights",
+    [
+        ([4.01, 1.01], 4.0, 1.0, "optimal", [299 / 300, 1 / 300]),
+        ([4.0, 1.0], 4.0, 1.0, "optimal", [1, 0]),
+        ([50.0, 10.0], 40.0, 1.0, "optimal", [0.75, 0.25]),
+        ([1e9, 1.0], 4.0, 0.5, "optimal", [0.5, 0.5]),
+        ([6.0, 1.0], 4.0, 0.6, "optimal", [0.6, 0.4]),
+        ([6.0, 1.0], 4.01, 0.6, "yield_out_of_reach", [None, None]),
+        ([6.0, 5.0], 4.0, 0.25, "too_few_sectors", [None, None]),
+    ],
+)
+def test_a_reachable_target_is_met_and_any_other_reported(
+    spark, yields, target, limit, status, weights
+):
+    rows = [(sector, income, 1.0, 0.01) for sector, income in zip("XY", yields)]
+    assets = spark.createDataFrame(rows, ["sector", "current_yield_pct", "beta", "own_variance"])
+    held = sorted(least_risk_weights(assets, pd.DataFrame(), target, limit).collect())
+    assert {row.status for row in held} == {status}
+    assert [row.weight for row in held] == pytest.approx(weights, abs=1e-7)

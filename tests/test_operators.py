@@ -10,12 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from yieldmill.operators import neighbours
 from yieldmill.operators.clustering import kmeans
 from yieldmill.operators.crosssection import clip_outliers, group_profile
 from yieldmill.operators.neighbours import nearest_neighbours
 from yieldmill.operators.ordered import last_before, rank_within, running_totals
 from yieldmill.operators.series import as_of_join, latest_per_key, rolling_rows_avg
-from yieldmill.operators.skew import join_group_values
+from yieldmill.operators.skew import join_group_values, look_up
 from yieldmill.operators.sliding import values_at_ranks
 
 AXES = ["a", "b", "c", "d"]
@@ -164,6 +165,36 @@ def test_neighbours_equal_brute_force(spark, either_way, count):
     assert rows_of(nearest_neighbours(points_frame(spark, points), "id", AXES, 5)) == expected
 
 
+def test_an_outlier_among_many_points_makes_no_hot_task(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "40")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    points = np.random.default_rng(3).uniform(0, 0.3, (50_000, 4))
+    points[0] = 0.99
+    loads = []
+
+    def watched(*arguments, **options):
+        met = look_up(*arguments, **options)
+        tasks = met.select("cell.level", F.spark_partition_id().alias("task"))
+        loads.extend(rows_of(tasks.where("level = 0").groupBy("task").count(), "count"))
+        return met
+
+    monkeypatch.setattr(neighbours, "look_up", watched)
+    found = nearest_neighbours(points_frame(spark, points), "id", AXES, 5).where("id < 50")
+    nearest = [np.argsort(np.linalg.norm(points - point, axis=1))[1:6] for point in points[:50]]
+    assert [row[2] for row in rows_of(found)] == np.ravel(nearest).tolist()
+    assert max(loads)[0] < 0.1 * len(points)
+
+
+def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, every_group_is_large):
+    key = F.when(F.col("id") < 30_000, -1).otherwise(F.col("id"))
+    table = spark.range(-1, 50_000).select(F.col("id").alias("k"), (2 * F.col("id")).alias("twice"))
+    joined = look_up(spark.range(60_000).withColumn("k", key), table, "k", ["id"], how="left")
+    found = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found.id) == list(range(60_000))
+    assert (found.twice == 2 * found.k).sum() == 50_000
+    assert found.task.value_counts().max() < 0.25 * len(found)
+
+
 def test_kmeans_recovers_separate_clouds(spark):
     chance = np.random.default_rng(5)
     centres = np.vstack([0.1 + 0.8 * np.eye(4), [0.1] * 4, [0.9] * 4])

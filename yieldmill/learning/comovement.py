@@ -1,12 +1,11 @@
 """The members of a sector whose prices move most alike.
 
-Members are compared in blocks of bounded size, and only each one's best few leave the task. A
-sector that fits one block is searched exactly. A larger one is sorted by a random-hyperplane
-signature, which tends to put like series into the same block, and searched again under new
-signatures. A few audited members, compared with their whole sector, tell when that is enough.
+Members are compared in blocks of bounded size, and only each one's best few leave the task. The
+first blocks are buckets of random-hyperplane signatures, which like series tend to share. In the
+following rounds a block holds some members together with their best peers so far, because the peer
+of a peer is a likely peer. A member thus meets a bounded number of others in a sector of any size.
 """
 
-import logging
 from collections.abc import Callable
 
 import numpy as np
@@ -15,168 +14,163 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import month_number
-from yieldmill.operators.cleaning import union_all
-from yieldmill.operators.ordered import running_totals
-from yieldmill.operators.skew import join_group_values
+from yieldmill.operators.series import latest_per_key
+from yieldmill.operators.skew import join_group_values, look_up
 from yieldmill.storage.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 PEERS = 3
 MIN_SHARED_MONTHS = 36
 
-BLOCK_MEMBERS = 4096
-AUDITED_MEMBERS = 256
+BLOCK_MEMBERS = 256
+SIGNATURES = 8
+NEIGHBOUR_ROUNDS = 2
 
+# How many peers of each member are remembered between rounds.
+_SHORTLIST = 8
 _MEMBER = ["sector", "ticker"]
 _MATCHES = "sector string, ticker string, peer_ticker string, correlation double"
 
 
 def correlated_members(
-    members: DataFrame,
-    monthly_returns: DataFrame,
-    tolerance: float = 0.04,
-    block_members: int = BLOCK_MEMBERS,
+    members: DataFrame, monthly_returns: DataFrame, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
     """Each member's most correlated peers in its sector, over the months that both have.
 
-    Every correlation is exact. In sectors beyond ``block_members``, the search goes on until the
-    audit puts their mean within ``tolerance`` of that of the true best peers.
+    The search is approximate, but every correlation is exact, and ties go to the first ticker.
     """
     month = F.struct(month_number("month_start").alias("month"), "monthly_return")
-    histories = monthly_returns.groupBy("ticker").agg(F.collect_list(month).alias("history"))
+    histories = monthly_returns.groupBy("ticker").agg(
+        F.sort_array(F.collect_list(month)).alias("history"),
+        (F.min("monthly_return") < F.max("monthly_return")).alias("moves"),
+    )
     series = materialize(
-        histories.where(F.size("history") >= MIN_SHARED_MONTHS)
+        histories.where(F.col("moves") & (F.size("history") >= MIN_SHARED_MONTHS))
         .join(members, "ticker")
         .select(*_MEMBER, "history.month", "history.monthly_return")
     )
-    largest = series.groupBy("sector").count().agg(F.max("count")).first()[0] or 0
-    if largest <= block_members:
-        whole = series.withColumns({"asks": F.lit(True), "answers": F.lit(True)})
-        matches = _compare(whole, ["sector"])
-    else:
-        matches = _search_blocks(series, -(-largest // block_members), block_members, tolerance)
-    return _best(matches).select(*_MEMBER, "place", "peer_ticker", "correlation")
-
-
-def _search_blocks(
-    series: DataFrame, most_blocks: int, block_members: int, tolerance: float
-) -> DataFrame:
-    layout = materialize(_in_blocks(series, F.xxhash64("ticker"), block_members))
-    audited = series.orderBy(F.xxhash64(*_MEMBER)).limit(AUDITED_MEMBERS)
-    truth = materialize(_best(_against_whole_sector(audited, layout, block_members)))
-
-    found = truth.limit(0)
-    for attempt in range(most_blocks):
-        signature = _signature(attempt, bits=most_blocks.bit_length() + 1)
-        blocks = _in_blocks(series, signature, block_members)
-        mutual = blocks.withColumns({"asks": F.lit(True), "answers": F.lit(True)})
-        found = materialize(_best(union_all([found, _compare(mutual, ["sector", "block"])])))
-        shortfall = _shortfall(truth, found)
-        log.info("Peer search, pass %d: at most %.3f short of the best", attempt + 1, shortfall)
-        if shortfall <= tolerance:
-            served = found.where(F.col("place") == PEERS)
-            remaining = series.join(served, _MEMBER, "left_anti")
-            break
-    else:
-        # By now the passes have cost as much as the exact search does.
-        remaining = series
-    return union_all([found, _against_whole_sector(remaining, layout, block_members)])
-
-
-def _in_blocks(series: DataFrame, order: Column, block_members: int) -> DataFrame:
-    """Add ``block``, cutting each sector in the given order into even parts of bounded size."""
-    sizes = series.groupBy("sector").agg(F.count("*").alias("size"))
-    numbered = running_totals(
-        series.withColumn("order", order), ["sector"], ["order", "ticker"], position=F.lit(1)
+    sizes = series.groupBy("sector").agg((F.count("*") / block_members).alias("blocks"))
+
+    found = materialize(_best(_compare(_buckets(series, sizes, block_members), series)))
+    for round_no in range(NEIGHBOUR_ROUNDS):
+        matches = _compare(_neighbourhoods(found, sizes, round_no), series)
+        found = materialize(_best(matches.unionByName(found.drop("place"))))
+    matches = _compare(_introductions(series, found), series)
+    return (
+        _best(matches.unionByName(found.drop("place")))
+        .where(F.col("place") <= PEERS)
+        .select(*_MEMBER, "place", "peer_ticker", "correlation")
     )
-    parts = F.ceil(F.col("size") / block_members)
-    block = F.floor((F.col("position") - 1) / F.col("size") * parts)
-    sized = join_group_values(numbered, sizes, ["sector"], ["ticker"])
-    return sized.select(*series.columns, block.alias("block"))
 
 
-def _against_whole_sector(asking: DataFrame, layout: DataFrame, block_members: int) -> DataFrame:
-    """Send some members, in parties of bounded size, to every block of their sector."""
-    parties = _in_blocks(materialize(asking), F.lit(0), block_members)
-    parties = materialize(parties.withColumnRenamed("block", "party"))
+def _buckets(series: DataFrame, sizes: DataFrame, block_members: int) -> DataFrame:
+    """Each member's ``block`` under every signature. A crowded bucket is dealt into several.
 
-    def repeated(rows: DataFrame, other_side: DataFrame, part: str) -> DataFrame:
-        last = other_side.groupBy("sector").agg(F.max(part).alias(part))
-        sized = join_group_values(rows, last, ["sector"], ["ticker"], "inner")
-        return sized.withColumn(part, F.explode(F.sequence(F.lit(0), part)))
-
-    visitors = repeated(parties, layout, "block").withColumn("asks", F.lit(True))
-    hosts = repeated(layout, parties, "party").withColumn("answers", F.lit(True))
-    return _compare(union_all([visitors, hosts]).fillna(False), ["sector", "block", "party"])
+    Every block also gets its sector's longest histories, with which nearly anyone is comparable.
+    """
+    bucket = F.xxhash64("sector", "seed", _signature(F.col("seed"), F.ceil(F.log2("blocks"))))
+    signed = materialize(
+        join_group_values(series, sizes, ["sector"], ["ticker"])
+        .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(SIGNATURES))))
+        .select(*_MEMBER, bucket.alias("bucket"))
+    )
+    counts = signed.groupBy("bucket").count()
+    share = F.pmod(F.xxhash64("bucket", "ticker"), F.ceil(F.col("count") / block_members))
+    placed = look_up(signed, counts, "bucket", ["ticker"], counts).select(
+        *_MEMBER, F.xxhash64("bucket", share).alias("block")
+    )
+    lengths = series.select(*_MEMBER, F.size("month").alias("months"))
+    longest = latest_per_key(lengths, ["sector"], ["months"], _SHORTLIST).drop("months")
+    blocks = placed.select("sector", "block").distinct()
+    return placed.unionByName(join_group_values(blocks, longest, ["sector"], ["block"]))
 
 
-def _signature(seed: int, bits: int) -> Column:
+def _signature(seed: Column, bits: Column) -> Column:
     """On which side of each of some random hyperplanes a series lies."""
 
     def side(bit: Column) -> Column:
         signed = F.zip_with(
             "month",
             "monthly_return",
-            lambda month, value: value * (F.getbit(F.xxhash64(F.lit(seed), month), bit) - 0.5),
+            lambda month, value: value * (F.getbit(F.xxhash64(seed, month), bit) - 0.5),
         )
         return F.aggregate(signed, F.lit(0.0), lambda total, value: total + value) > 0
 
-    return F.transform(F.sequence(F.lit(0), F.lit(bits - 1)), side)
+    return F.when(bits > 0, F.transform(F.sequence(F.lit(1), bits.cast("int")), side))
+
+
+def _neighbourhoods(found: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
+    """Put each member in a ``block`` with its closest peers, whoever found whom."""
+    pairs = found.select(*_MEMBER, "peer_ticker", "correlation")
+    mirrored = pairs.toDF("sector", "peer_ticker", "ticker", "correlation")
+    mutual = _best(pairs.unionByName(mirrored), 2 * _SHORTLIST)
+    blocks = F.ceil(F.col("blocks") * (_SHORTLIST + 1))
+    return join_group_values(mutual, sizes, ["sector"], ["ticker"]).select(
+        "sector",
+        F.pmod(F.xxhash64(F.lit(seed), "ticker"), blocks).alias("block"),
+        F.explode(F.array("ticker", "peer_ticker")).alias("ticker"),
+    )
+
+
+def _introductions(series: DataFrame, found: DataFrame) -> DataFrame:
+    """A small ``block`` for each member that still lacks peers, with a few that share its months.
+
+    Only a member that shares too few months with its sector's longest histories can be one. Its
+    calendar, and none of its returns, is held against the sector's distinct calendars.
+    """
+    lonely = series.join(found.where(F.col("place") == PEERS), _MEMBER, "left_anti")
+    calendars = series.select("sector", "month", "ticker").toDF("sector", "calendar", "peer")
+    calendars = latest_per_key(calendars, ["sector", "calendar"], ["peer"], _SHORTLIST)
+    sharing = (
+        join_group_values(calendars, lonely, ["sector"], ["peer"], "inner")
+        .select(*_MEMBER, "peer", F.size(F.array_intersect("month", "calendar")).alias("shared"))
+        .where(F.col("shared") >= MIN_SHARED_MONTHS)
+    )
+    return latest_per_key(sharing, _MEMBER, ["shared"], _SHORTLIST).select(
+        "sector",
+        F.xxhash64("ticker").alias("block"),
+        F.explode(F.array("ticker", "peer")).alias("ticker"),
+    )
 
 
-def _best(matches: DataFrame) -> DataFrame:
+def _best(matches: DataFrame, count: int = _SHORTLIST) -> DataFrame:
     """Each member's best distinct peers, numbered by ``place``."""
     once = matches.groupBy(*_MEMBER, "peer_ticker").agg(F.max("correlation").alias("correlation"))
     best_first = Window.partitionBy(*_MEMBER).orderBy(F.desc("correlation"), "peer_ticker")
-    return once.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= PEERS)
-
-
-def _shortfall(truth: DataFrame, found: DataFrame) -> float:
-    """How far the audited members' peers fall short on average, plus three standard errors."""
-    compared = truth.withColumnRenamed("correlation", "best").join(found, [*_MEMBER, "place"])
-    gaps = compared.groupBy(*_MEMBER).agg(F.avg(F.col("best") - F.col("correlation")).alias("gap"))
-    error = F.sqrt(F.try_divide(F.var_pop("gap"), F.count("*")))
-    bound = gaps.agg(F.avg("gap") + 3 * error).first()[0]
-    return float("inf") if bound is None else bound
+    return once.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
 
 
-def _compare(series: DataFrame, block: list[str]) -> DataFrame:
-    return series.groupBy(*block).applyInPandas(_block_matcher(), _MATCHES)
+def _compare(blocks: DataFrame, series: DataFrame) -> DataFrame:
+    seated = blocks.distinct().join(series, _MEMBER)
+    return seated.groupBy("sector", "block").applyInPandas(_block_matcher(), _MATCHES)
 
 
 def _block_matcher() -> Callable[[pd.DataFrame], pd.DataFrame]:
     """A closure is shipped by value, so executors need numpy and pandas but not this package."""
 
     def match(block: pd.DataFrame) -> pd.DataFrame:
-        """For each row that ``asks``, the best peers among the rows that ``answers``."""
+        block = block.sort_values("ticker")
         member = np.repeat(np.arange(len(block)), block["month"].map(len))
         months, month = np.unique(np.concatenate(block["month"].tolist()), return_inverse=True)
         known, x = np.zeros((2, len(block), len(months)))
         known[member, month] = 1
         x[member, month] = np.concatenate([own - own.mean() for own in block["monthly_return"]])
 
-        askers, hosts = np.flatnonzero(block["asks"]), np.flatnonzero(block["answers"])
-        y, y_known = x[hosts].T, known[hosts].T
-        tickers, found = block["ticker"].to_numpy(), []
-        company = pd.factorize(tickers)[0]
-        for rows in np.array_split(askers, len(askers) // 256 + 1):
-            shared = np.maximum(known[rows] @ y_known, 1)
-            sum_x, sum_y = x[rows] @ y_known, known[rows] @ y
-            square_x, square_y = x[rows] ** 2 @ y_known, known[rows] @ y**2
-            spread_x, spread_y = square_x - sum_x**2 / shared, square_y - sum_y**2 / shared
-            comparable = (shared >= MIN_SHARED_MONTHS) & (company[rows, None] != company[hosts])
-            comparable &= (spread_x > 1e-12 * square_x) & (spread_y > 1e-12 * square_y)
-            scale = np.sqrt(np.where(comparable, spread_x * spread_y, np.nan))
-            correlation = np.clip((x[rows] @ y - sum_x * sum_y / shared) / scale, -1, 1)
-            best = np.argpartition(-correlation, min(PEERS, len(hosts)) - 1, axis=1)[:, :PEERS]
-            columns = {
-                "sector": block["sector"].iloc[0],
-                "ticker": np.repeat(tickers[rows], best.shape[1]),
-                "peer_ticker": tickers[hosts[best]].ravel(),
-                "correlation": np.take_along_axis(correlation, best, axis=1).ravel(),
-            }
-            found.append(pd.DataFrame(columns))
-        return pd.concat(found).dropna()
+        # Entry (a, b) of each matrix is taken over the months that a shares with b.
+        shared, sums, squares = np.maximum(known @ known.T, 1), x @ known.T, x**2 @ known.T
+        spread = squares - sums**2 / shared
+        varies = spread > 1e-12 * squares
+        comparable = (shared >= MIN_SHARED_MONTHS) & varies & varies.T & ~np.eye(len(x), dtype=bool)
+        scale = np.sqrt(np.where(comparable, spread * spread.T, np.nan))
+        # Rounded, so that equal series tie whatever the order in which their sums were taken.
+        correlation = np.clip((x @ x.T - sums * sums.T / shared) / scale, -1, 1).round(12)
+        best = np.argsort(-correlation, axis=1, kind="stable")[:, :_SHORTLIST]
+        tickers = block["ticker"].to_numpy()
+        columns = {
+            "sector": block["sector"].iloc[0],
+            "ticker": np.repeat(tickers, best.shape[1]),
+            "peer_ticker": tickers[best].ravel(),
+            "correlation": np.take_along_axis(correlation, best, axis=1).ravel(),
+        }
+        return pd.DataFrame(columns).dropna()
 
     return match

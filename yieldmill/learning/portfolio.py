@@ -6,7 +6,6 @@ whose coefficients follow from two dozen Lagrange multipliers. Newton's method f
 six sums per sector, so no covariance matrix of the companies is ever formed.
 """
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,14 +19,9 @@ from yieldmill.operators.series import latest_per_key
 from yieldmill.settings import ACCEPTED_SECTORS
 from yieldmill.storage.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 TARGET_YIELD_PCT = 4.0
 SECTOR_LIMIT = 0.25
 
-# A higher yield is a data error or about to be cut, and counts as this much towards the target.
-MAX_YIELD_PCT = 20.0
-
 # Unknown sectors share one limit, which also fixes the greatest number of sectors.
 OTHER_SECTOR = "Other"
 
@@ -47,7 +41,7 @@ def income_portfolio(
     target_yield_pct: float = TARGET_YIELD_PCT,
     sector_limit: float = SECTOR_LIMIT,
 ) -> DataFrame:
-    """Every signalling company with its ``beta``, its ``own_variance`` and its ``weight``."""
+    """Every signalling company with its ``beta``, ``own_variance`` and ``least_risk_weights``."""
     is_known = F.col("sector").isin(*ACCEPTED_SECTORS)
     sector = F.when(is_known, F.col("sector")).otherwise(OTHER_SECTOR)
     signals = buy_signals.select("ticker", sector.alias("sector"), "current_yield_pct")
@@ -81,36 +75,33 @@ def income_portfolio(
 def least_risk_weights(
     assets: DataFrame, sector_covariance: pd.DataFrame, target_yield_pct: float, sector_limit: float
 ) -> DataFrame:
-    """Add non-negative weights that sum to 1 and give the least variance the limits allow.
+    """Add the non-negative ``weight``, 1 in all, that gives the least variance within the limits.
 
-    A limit too tight for the sectors present, or a yield out of reach, is eased with a warning.
+    ``status`` is ``optimal``, or says why no portfolio exists and all weights are null:
+    ``too_few_sectors`` or ``yield_out_of_reach``. ``highest_yield_pct`` is the most that the sector
+    limit allows.
     """
-    income = _believable_yield()
-    described = sorted(assets.groupBy("sector").agg(F.avg(income), F.max(income)).collect())
-    if not described:
-        return assets.withColumn("weight", F.lit(0.0))
-    sectors, mean_yields, best_yields = map(list, zip(*described))
-    target, limit = _within_reach(mean_yields, best_yields, target_yield_pct, sector_limit)
-    covariance = sector_covariance.reindex(index=sectors, columns=sectors).astype(float).fillna(0)
-    problem = _Dual(assets, sectors, covariance.to_numpy(), target, limit)
-    return assets.withColumn("weight", problem.solve())
-
-
-def _believable_yield() -> Column:
-    return F.least("current_yield_pct", F.lit(MAX_YIELD_PCT))
-
-
-def _within_reach(
-    mean_yields: Sequence[float], best_yields: Sequence[float], target: float, limit: float
-) -> tuple[float, float]:
-    eased_limit = max(limit, 1 / len(best_yields))
-    shares = np.clip(1 - eased_limit * np.arange(len(best_yields)), 0, eased_limit)
-    highest = float(shares @ sorted(best_yields, reverse=True))
-    # The very highest yield leaves a single choice per sector, so stop a little short of it.
-    eased_target = min(target, highest - 0.01 * (highest - float(np.mean(mean_yields))))
-    if (eased_target, eased_limit) != (target, limit):
-        log.warning("Aiming at %.3f%% with %.3f per sector instead", eased_target, eased_limit)
-    return eased_target, eased_limit
+    best_yields = dict(sorted(assets.groupBy("sector").agg(F.max("current_yield_pct")).collect()))
+    sectors = list(best_yields)
+    shares = np.clip(1 - sector_limit * np.arange(len(sectors)), 0, sector_limit)
+    weight, highest = F.lit(None), float(shares @ sorted(best_yields.values(), reverse=True))
+    if shares.sum() < 1 - _ROUNDING:
+        status, highest = "too_few_sectors", None
+    elif highest < target_yield_pct - _ROUNDING * abs(target_yield_pct):
+        status = "yield_out_of_reach"
+    else:
+        covariance = sector_covariance.reindex(index=sectors, columns=sectors).astype(float)
+        problem = _Dual(
+            assets, sectors, covariance.fillna(0).to_numpy(), target_yield_pct, sector_limit
+        )
+        status, weight = "optimal", problem.solve()
+    return assets.withColumns(
+        {
+            "weight": weight.cast("double"),
+            "status": F.lit(status),
+            "highest_yield_pct": F.lit(highest).cast("double"),
+        }
+    )
 
 
 class _Dual:
@@ -132,7 +123,7 @@ class _Dual:
         variances, directions = np.linalg.eigh(covariance)
         self._assets = assets
         self._sector_no = F.array_position(F.lit(sectors), F.col("sector")).cast("int") - 1
-        self._terms = [F.lit(1.0), _believable_yield() - target, F.col("beta")]
+        self._terms = [F.lit(1.0), F.col("current_yield_pct") - target, F.col("beta")]
         self._gains = np.r_[1.0, 0.0, np.full(count, -limit), np.zeros(count)]
         self._non_negative = np.r_[False, np.full(count + 1, True), np.full(count, False)]
         self._factor_risk = np.diag(np.r_[np.zeros(count + 2), np.ones(count)])
@@ -191,7 +182,7 @@ class _Dual:
         self, multipliers: np.ndarray, curvature: np.ndarray, slack: np.ndarray
     ) -> np.ndarray:
         """The best step under a fixed H that keeps the signs, by the active-set method."""
-        damped = curvature + 1e-13 * curvature.max() * np.eye(len(slack))
+        damped = curvature + 1e-13 * np.diag(curvature.diagonal() + curvature[0, 0] + 1)
         floor = np.where(self._non_negative, -multipliers, -np.inf)
         step, free = np.zeros_like(slack), floor < 0
         for _ in range(len(slack) ** 2):

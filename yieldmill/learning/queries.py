@@ -1,4 +1,7 @@
-"""The models, fitted on the tables of a data folder. They are saved in a new shared folder."""
+"""The models, fitted on the tables of a data folder.
+
+They are saved in ``location``, by default a new shared folder.
+"""
 
 from datetime import date
 
@@ -32,13 +35,15 @@ def sector_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return regressions.sector_betas(_members(spark, data_dir), _returns(spark, data_dir))
 
 
-def fair_pe_model(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def fair_pe_model(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
+) -> DataFrame:
     """The price-earnings ratio that each company's sector, growth and payout would justify."""
     return regressions.fair_pe(
         _members(spark, data_dir),
         read_table(spark, data_dir, "raw_fundamentals"),
         Models.over(spark, data_dir, run_date).int_dividend_cagr,
-        new_folder(spark, "fair-pe"),
+        location or new_folder(spark, "fair-pe"),
     )
 
 
@@ -53,23 +58,27 @@ def similar_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return styles.closest_peers(points)
 
 
-def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_clusters(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The companies in six styles by valuation, yield and payout."""
     points = styles.style_points(read_table(spark, data_dir, "raw_fundamentals"))
-    return styles.style_clusters(points, new_folder(spark, "styles"))
+    return styles.style_clusters(points, location or new_folder(spark, "styles"))
 
 
-def dividend_cut_model(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def dividend_cut_model(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
+) -> DataFrame:
     """Each company's risk, as seen a year earlier, of paying less in the last complete year."""
     last_year = last_complete_year(run_date)
     tables = read_tables(spark, data_dir, "raw_dividends", "fundamentals_history")
-    return cut_risk.backtest(*tables, last_year - 1, new_folder(spark, "cut-model"))
+    return cut_risk.backtest(*tables, last_year - 1, location or new_folder(spark, "cut-model"))
 
 
-def sector_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_label_model(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """The sector that the vendor's labels suggest for each company, listed or not."""
     tables = read_tables(spark, data_dir, "companies", "raw_fundamentals")
-    return sector_labels.label_sectors(*tables, new_folder(spark, "sector-model"))
+    return sector_labels.label_sectors(*tables, location or new_folder(spark, "sector-model"))
 
 
 def income_portfolio_weights(

@@ -3,7 +3,8 @@
 Any k points give an upper bound on the distance to the k-th nearest, and those next to a point
 on a space-filling curve give a tight one. Each point then looks only into the grid cells that
 this radius reaches, in a grid about as fine as the radius. Dense regions thus get fine grids,
-and a point meets about the same number of others however many there are in all.
+and a point meets about the same number of others however many there are in all. An isolated
+point needs a coarse grid, whose crowded cells are salted: it visits each share of such a cell.
 """
 
 import math
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmill.functions.numeric import squared_distance
+from yieldmill.operators.skew import look_up
 from yieldmill.storage.workspace import materialize
 
 _CURVE_REACH = 24
@@ -32,18 +34,16 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
     levels = [row.level for row in spots.select("level").distinct().collect()]
 
     cells = [f"cell_{axis}" for axis in axes]
+    own_cell = F.struct("level", *[_cell(F.col(axis)).alias(f"cell_{axis}") for axis in axes])
     filed = candidates.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
-        "level",
-        *[_cell(F.col(axis)).alias(cell) for axis, cell in zip(axes, cells)],
-        F.col(key).alias("neighbour"),
-        F.struct(*axes).alias("there"),
+        own_cell.alias("cell"), F.col(key).alias("neighbour"), F.struct(*axes).alias("there")
     )
+    visits = _reached_cells(spots, axes).withColumn("cell", F.struct("level", *cells))
+    # Both sides are many times larger than Spark estimates, so neither may be broadcast.
+    met = look_up(filed, visits.drop("level", *cells), "cell", ["neighbour"], hint="merge")
     nearest_first = Window.partitionBy(*axes).orderBy("distance", "neighbour")
     nearest = (
-        _reached_cells(spots, axes)
-        # Both sides are many times larger than Spark estimates, so neither may be broadcast.
-        .join(filed.hint("merge"), ["level", *cells])
-        .withColumn("distance", _distance(axes, F.col("there")))
+        met.withColumn("distance", _distance(axes, F.col("there")))
         .where(F.col("distance") <= F.col("radius"))
         .withColumn("place", F.row_number().over(nearest_first))
         .where(F.col("place") <= k + 1)

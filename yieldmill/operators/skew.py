@@ -10,7 +10,11 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 
 SALTS = 32
 
+MAX_HOT_KEYS = 100_000
+MIN_ROWS_PER_SALT = 500
+
 _SALT = "_salt"
+_SALTS = "_salts"
 
 
 def max_group_rows(rows: DataFrame) -> int:
@@ -40,3 +44,33 @@ def join_group_values(
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = per_group.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return join_null_safe(salted, copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    counts: DataFrame | None = None,
+    how: str = "inner",
+    hint: str | None = None,
+) -> DataFrame:
+    """Join ``rows`` to ``table`` where one key may hold a large share of the rows.
+
+    The rows of a hot key are salted, by a hash of ``spread_by``, in proportion to their number,
+    and only that key's rows of ``table`` are copied. A key is hot if it holds more than one in
+    ``MAX_HOT_KEYS`` rows, which bounds the broadcast list of them. ``counts`` saves counting
+    again: two columns, the key and about how many rows have it. ``hint`` names a join strategy.
+    """
+    counts = (rows.groupBy(key).count() if counts is None else counts).toDF(key, "count")
+    share = F.greatest(F.sum("count") / MAX_HOT_KEYS, F.lit(MIN_ROWS_PER_SALT))
+    salts = F.ceil(F.col("count") / counts.select(share).scalar())
+    hot = counts.where(F.col("count") > MIN_ROWS_PER_SALT).select(key, salts.alias(_SALTS))
+    hot = F.broadcast(hot.where(F.col(_SALTS) > 1))
+
+    spread = F.coalesce(_SALTS, F.lit(1))
+    one_salt = F.pmod(F.xxhash64(*spread_by), spread)
+    every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
+    salted = rows.join(hot, key, "left").withColumn(_SALT, one_salt).drop(_SALTS)
+    copied = table.join(hot, key, "left").withColumn(_SALT, every_salt).drop(_SALTS)
+    return salted.join(copied.hint(hint) if hint else copied, [key, _SALT], how).drop(_SALT)
