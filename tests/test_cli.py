@@ -52,6 +52,20 @@ def test_a_file_per_company_as_pandas_writes_it_becomes_an_input_table(run, tmp_
     assert "|AAA|2026-05-08|NULL|NULL|NULL|9.5|700|" in shown.replace(" ", "")
 
 
+def test_a_rule_file_fails_on_errors_but_not_on_warnings(run, awkward_dir, tmp_path):
+    rule = '[dated]\nrelation = "raw_prices"\ncolumn = "date"\ncheck = "not_null"\nseverity = "{}"'
+    for severity, status in {"warn": 0, "error": 1}.items():
+        (rule_file := tmp_path / "rules.toml").write_text(rule.format(severity))
+        assert run("rules", rule_file=rule_file, input=awkward_dir, output=tmp_path)[0] == status
+        assert pd.read_parquet(tmp_path / "rule_report.parquet").severity.tolist() == [severity]
+
+
+def test_a_mart_replaces_its_table_at_the_given_location(run, awkward_dir, empty_dir, tmp_path):
+    for data_dir, is_empty in {awkward_dir: False, empty_dir: True}.items():
+        run("query", "mart_sectors", input=data_dir, location=tmp_path)
+        assert pd.read_parquet(tmp_path / "mart_sectors.parquet").empty == is_empty
+
+
 def test_an_empty_extraction_fails(run, empty_dir, tmp_path):
     assert run("extract", input=empty_dir, output=tmp_path)[0] == 1
 

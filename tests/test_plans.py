@@ -68,6 +68,30 @@ def test_a_failed_build_hides_its_unfinished_table_and_resumes(
     assert_as_stated(warehouse["mart_buy_signals"], "mart_buy_signals", awkward_dir)
 
 
+def test_a_restart_and_the_inventory_reuse_the_stored_steps(spark, awkward_dir, tmp_path):
+    BuildRun(spark, awkward_dir, str(tmp_path), RUN_DATE).store(["mart_sectors"])
+    steps = files_under(tmp_path / "steps")
+    assert {file.parent.parent.name for file in steps} == {"stg_fundamentals", "annual_totals"}
+    built = build_warehouse(spark, awkward_dir, str(tmp_path), RUN_DATE).as_built()
+    assert steps < files_under(tmp_path / "steps")
+    assert all("/steps/" in file for file in built["int_yield_history"].inputFiles())
+
+
+def test_a_new_session_finds_described_layers_whose_views_follow_the_files(spark, tmp_path):
+    data_dir, location = write_tables(tmp_path / "in", **awkward_tables()), str(tmp_path / "out")
+    signals = build_warehouse(spark, data_dir, location, RUN_DATE)["mart_buy_signals"].count()
+    write_tables(tmp_path / "in", raw_dividends=[("NEW", "2025-01-01", 1.0)])
+    reopened = Warehouse(spark.newSession(), location)
+    layers = {layer: reopened.layer(layer) for layer in reopened.catalog()}
+    assert sorted(name for layer in layers.values() for name in layer) == sorted(RELATIONS)
+    for relations in (layers["intermediate"], reopened.as_built()):
+        assert rows_of(relations["int_dividend_cagr"], "ticker") == [("NEW",)]
+    mart = layers["marts"]["mart_buy_signals"]
+    assert mart.count() == signals > 0
+    stored = reopened.catalog()["marts"]["mart_buy_signals"]["columns"]["pct_off_52w_high"]
+    assert "ratio" in stored and mart.schema["pct_off_52w_high"].metadata["comment"] == stored
+
+
 def test_a_stopped_build_is_not_continued_on_other_data(spark, tmp_path):
     data_dir, location = write_tables(tmp_path / "in", **awkward_tables()), str(tmp_path / "out")
     BuildRun(spark, data_dir, location, RUN_DATE).store(["companies"])

@@ -12,7 +12,8 @@ from tests.support import rows_of, stated_rows, write_tables
 from yieldmill.models.relations import RELATIONS, Models
 from yieldmill.quality import checks, queries
 from yieldmill.quality.bars import quarantine_bars
-from yieldmill.quality.freshness import check_freshness
+from yieldmill.quality.freshness import Freshness, check_freshness
+from yieldmill.quality.rules import InvalidRule, parse_rules, run_rules
 from yieldmill.quality.suite import CHECKS, run_checks
 from yieldmill.sources.tables import read_table
 
@@ -125,3 +126,20 @@ def test_the_dictionary_agrees_with_the_inventory_and_the_checks(spark, awkward_
 
 def test_every_built_relation_has_checks():
     assert set(CHECKS) == set(RELATIONS) - {"companies"}
+
+
+def test_checks_and_limits_are_arguments(table, tmp_path):
+    sources = {"payments": table("raw_dividends", ("A", "2026-01-01", -1.0))}
+    assert run_checks(sources, str(tmp_path), {"payments": [checks.not_negative("amount")]}).failed
+    limits = {"payments": Freshness("date", warn_after_days=45, error_after_days=120)}
+    assert check_freshness(sources, [datetime(2026, 3, 1)], str(tmp_path), limits).status == "warn"
+
+
+@pytest.mark.parametrize(
+    "fault", [{"relation": "other"}, {"column": "other"}, {"check": "other"}, {"severity": "other"}]
+)
+def test_a_rule_that_names_something_unknown_is_refused(spark, empty_dir, tmp_path, fault):
+    fields = {"relation": "raw_prices", "column": "date", "check": "not_null"} | fault
+    text = "[mine]\n" + "\n".join(f'{name} = "{value}"' for name, value in fields.items())
+    with pytest.raises(InvalidRule, match="mine.*other"):
+        run_rules(parse_rules(text), Models.over(spark, empty_dir), datetime.max, str(tmp_path))

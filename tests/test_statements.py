@@ -18,6 +18,7 @@ NEED_PRICES = ["extract_run", "full_refresh_run"]
 GROUPED = [
     "mart_valuation",
     "mart_sectors",
+    "sector_members",
     "rolling_cagr",
     "special_dividends",
     "signal_forward_returns",

@@ -6,10 +6,13 @@ import logging
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.catalog import all_queries
+from yieldmill.incremental.prices import PriceStore
+from yieldmill.models.relations import Models
 from yieldmill.plans.backfill import backfill_signals, quarter_starts
 from yieldmill.plans.extraction import NoPricesExtracted, run_extraction
 from yieldmill.plans.findings import top_lists
@@ -17,13 +20,14 @@ from yieldmill.plans.full_refresh import run_full_refresh
 from yieldmill.plans.publication import Publication
 from yieldmill.plans.warehouse import Warehouse, build_warehouse
 from yieldmill.quality.dictionary import data_dictionary
-from yieldmill.quality.freshness import LOADED_AT, check_freshness
+from yieldmill.quality.freshness import SOURCE_LIMITS, check_freshness
+from yieldmill.quality.rules import parse_rules, run_rules
 from yieldmill.quality.suite import run_checks
 from yieldmill.session import build_session
 from yieldmill.sources.company_list import load_company_list, parse_company_list, read_list_file
 from yieldmill.sources.mixed_files import read_mixed_files
 from yieldmill.sources.schemas import SCHEMAS
-from yieldmill.sources.tables import read_checked
+from yieldmill.sources.tables import read_table
 from yieldmill.storage.workspace import write_output, write_parquet
 
 log = logging.getLogger(__name__)
@@ -62,22 +66,34 @@ def build(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> bool:
     """Run the declared data checks, and show those that don't pass."""
-    verdict = run_checks(Warehouse(spark, args.warehouse), args.output)
+    verdict = run_checks(Warehouse(spark, args.warehouse).as_built(), args.output)
     _show(verdict.report.where("status != 'pass'"), args)
     return verdict.failed
 
 
 def freshness(spark: SparkSession, args: Namespace) -> bool:
     """Tell whether the raw sources are fresh."""
-    moment = args.at or datetime.now(UTC)
-    if moment.tzinfo:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    sources = {name: read_checked(spark, args.input, name) for name in LOADED_AT}
-    verdict = check_freshness(sources, [moment], args.output)
+    sources = {name: read_table(spark, args.input, name) for name in SOURCE_LIMITS}
+    verdict = check_freshness(sources, [_moment(args)], args.output)
+    _show(verdict.report, args)
+    return verdict.failed
+
+
+def rules(spark: SparkSession, args: Namespace) -> bool:
+    """Run the checks and freshness limits of a rule file."""
+    declared = parse_rules(Path(args.rule_file).read_text(encoding="utf-8"))
+    relations = Models.over(spark, args.input, _run_date(args))
+    verdict = run_rules(declared, relations, _moment(args), args.output)
     _show(verdict.report, args)
     return verdict.failed
 
 
+def maintain(spark: SparkSession, args: Namespace) -> None:
+    """Fold and expire a stored price table, and print the folders that it no longer needs."""
+    for folder in PriceStore(spark, args.prices).maintain(_run_date(args)):
+        print(folder)
+
+
 def refresh(spark: SparkSession, args: Namespace) -> bool:
     """Load the list, extract, build and check in one go, and show the headlines."""
     lines = read_list_file(spark, args.list_file) if args.list_file else None
@@ -127,6 +143,8 @@ _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--file": {"required": True, "help": "the company list as CSV"},
     "--files": {"required": True, "help": "a Parquet file, or a folder of them"},
+    "--rule-file": {"required": True, "help": "a local TOML file of rules"},
+    "--prices": {"required": True, "help": "location of the stored price table"},
     "--list-file": {"help": "the company list as CSV (default: the one among the input tables)"},
     "--run-date": {"type": date.fromisoformat, "help": "the day that the run stands for"},
     "--lookback-years": {"type": int, "help": "years in the rolling mean yield (default: 5)"},
@@ -137,7 +155,7 @@ _ARGUMENTS = {
     "--last": {"required": True, "type": date.fromisoformat, "help": "last day of the range"},
     "--dry-run": {"action": "store_true", "help": "only the list file's first three companies"},
     "--rerun": {"action": "store_true", "help": "also redo the dates that are finished"},
-    "--location": {"help": "where a streaming or incremental job keeps its table between runs"},
+    "--location": {"help": "where the job keeps its table, report or model"},
     "--save-in": {"help": "folder to write the whole result to"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print (default: 20)"},
 }
@@ -156,6 +174,8 @@ _COMMANDS = {
     ],
     check: ["--warehouse", "--output"],
     freshness: ["--input", "--output", "--at"],
+    rules: ["--rule-file", "--input", "--output", "--run-date", "--at"],
+    maintain: ["--prices", "--run-date"],
     refresh: ["--input", "--output", "--run-date", "--list-file"],
     publish: ["--warehouse", "--output"],
     backfill: ["--input", "--output", "--first", "--last", "--rerun"],
@@ -209,5 +229,10 @@ def _run_date(args: Namespace) -> date:
     return args.run_date or datetime.now(UTC).date()
 
 
+def _moment(args: Namespace) -> datetime:
+    moment = args.at or datetime.now(UTC)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.rows, truncate=40)

@@ -14,8 +14,10 @@ from yieldmill.operators.crosssection import (
     mean_reversion_signal,
     with_group_medians,
 )
+from yieldmill.operators.ordered import running_totals
 from yieldmill.operators.series import recent_growth_stats
 from yieldmill.operators.skew import join_null_safe
+from yieldmill.storage.workspace import materialize
 
 RECENT_GROWTH_YEARS = 5
 
@@ -163,6 +165,15 @@ def sectors(fundamentals: DataFrame, cagr: DataFrame) -> DataFrame:
     )
 
 
+def members_by_sector(fundamentals: DataFrame) -> DataFrame:
+    """Each sector's tickers as rows, numbered in order, for sectors too large for one string."""
+    pairs = materialize(
+        fundamentals.groupBy("sector", "ticker").agg(F.count("*").alias("row_count"))
+    )
+    numbered = running_totals(pairs, ["sector"], ["ticker"], place=F.lit(1))
+    return numbered.select("sector", "ticker", "place", "row_count")
+
+
 def signalling(
     fundamentals: DataFrame, summary: DataFrame, keys: Sequence[str] = ("ticker",)
 ) -> DataFrame:

@@ -1,9 +1,13 @@
-"""The warehouse's relations one by one, over the raw tables of a data folder."""
+"""The warehouse's relations one by one, over the raw tables of a data folder.
+
+A mart replaces its table in ``location``, by default a new shared folder.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldmill.models.marts import members_by_sector
 from yieldmill.models.relations import RELATIONS, Models
 from yieldmill.settings import RUN_DATE
 from yieldmill.storage.workspace import new_folder, write_output
@@ -50,34 +54,47 @@ def market_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 
 
 def mart_company_overview(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
 ) -> DataFrame:
     """Latest price, valuation, yield and dividend growth of every company."""
-    return _stored_mart(spark, data_dir, "mart_company_overview", run_date)
+    return _stored_mart(Models.over(spark, data_dir, run_date), "mart_company_overview", location)
 
 
 def mart_dividend_growth(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
 ) -> DataFrame:
     """Compound and recent dividend growth, fastest growers first."""
-    return _stored_mart(spark, data_dir, "mart_dividend_growth", run_date)
+    return _stored_mart(Models.over(spark, data_dir, run_date), "mart_dividend_growth", location)
 
 
-def mart_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_valuation(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each company's valuation multiples against the medians of its sector."""
-    return _stored_mart(spark, data_dir, "mart_valuation", RUN_DATE)
+    models = Models.over(spark, data_dir).share_steps(["stg_fundamentals"])
+    return _stored_mart(models, "mart_valuation", location)
 
 
-def mart_sectors(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def mart_sectors(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
+) -> DataFrame:
     """Size, valuation, yield, dividend growth and members of each sector."""
-    return _stored_mart(spark, data_dir, "mart_sectors", run_date)
+    steps = ["stg_fundamentals", "int_dividend_cagr"]
+    models = Models.over(spark, data_dir, run_date).share_steps(steps)
+    return _stored_mart(models, "mart_sectors", location)
+
 
+def sector_members(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Each sector's tickers as numbered rows, however large the sector."""
+    members = members_by_sector(Models.over(spark, data_dir).stg_fundamentals)
+    return write_output(members, location or new_folder(spark, "marts"), "sector_members")
 
-def mart_buy_signals(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+
+def mart_buy_signals(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
+) -> DataFrame:
     """Companies whose current yield exceeds their five-year mean, greatest premium first."""
-    return _stored_mart(spark, data_dir, "mart_buy_signals", run_date)
+    return _stored_mart(Models.over(spark, data_dir, run_date), "mart_buy_signals", location)
 
 
-def _stored_mart(spark: SparkSession, data_dir: str, name: str, run_date: date) -> DataFrame:
-    mart = Models.over(spark, data_dir, run_date)[name]
-    return RELATIONS[name].present(write_output(mart, new_folder(spark, "marts"), name))
+def _stored_mart(models: Models, name: str, location: str | None) -> DataFrame:
+    output_dir = location or new_folder(models[name].sparkSession, "marts")
+    return RELATIONS[name].present(write_output(models[name], output_dir, name))

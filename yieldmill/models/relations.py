@@ -1,6 +1,6 @@
 """The warehouse's twelve relations: what they are, and how each follows from the raw tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -71,11 +71,22 @@ RELATIONS = {
 }
 MARTS = tuple(name for name, relation in RELATIONS.items() if relation.layer == "marts")
 
+# The steps that several marts read, and those of them that each mart needs.
+SHARED_STEPS = ("stg_fundamentals", "annual_totals", "year_end_prices")
+STEPS_OF = {
+    "mart_company_overview": SHARED_STEPS,
+    "mart_dividend_growth": ("stg_fundamentals", "annual_totals"),
+    "mart_valuation": ("stg_fundamentals",),
+    "mart_sectors": ("stg_fundamentals", "annual_totals"),
+    "mart_buy_signals": SHARED_STEPS,
+}
+
 
 class Models:
     """The relations over one set of raw tables, as lazy DataFrames: ``models["mart_sectors"]``.
 
-    ``source`` returns a raw table by name and is asked only for the tables that are needed.
+    ``source`` returns a raw table by name and is asked only for the tables that are needed. They
+    can be looked up here too.
     ``lookback_years`` is the length of the rolling mean yield. With ``min_years``, companies for
     which the list claims fewer raises in a row stay out of the marts.
     """
@@ -98,18 +109,21 @@ class Models:
         return cls(partial(read_table, spark, data_dir), run_date)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in RELATIONS:
-            raise KeyError(name)
-        return getattr(self, name)
+        return getattr(self, name) if name in RELATIONS else self._source(name)
 
-    def share_steps(self) -> "Models":
-        """Materialize the small steps that several marts read, so raw tables are scanned once.
+    def share_steps(
+        self,
+        names: Sequence[str] = SHARED_STEPS,
+        store: Callable[[str, DataFrame], DataFrame] = lambda _, rows: materialize(rows),
+    ) -> "Models":
+        """Store the small steps that are read several times, so raw tables are scanned once.
 
         Call this before taking any relation that is built on them.
         """
-        steps = [self.stg_fundamentals, self.annual_totals, self.year_end_prices]
-        shared = run_together(steps[0].sparkSession, materialize, steps)
-        self.stg_fundamentals, self.annual_totals, self.year_end_prices = shared
+        if steps := {name: getattr(self, name) for name in names}:
+            spark = steps[names[0]].sparkSession
+            stored = run_together(spark, lambda name: store(name, steps[name]), names)
+            vars(self).update(zip(names, stored))
         return self
 
     @cached_property

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.plans.extraction import Extraction, run_extraction
 from yieldmill.plans.warehouse import Warehouse, build_warehouse
-from yieldmill.quality.freshness import LOADED_AT, check_freshness
+from yieldmill.quality.freshness import SOURCE_LIMITS, check_freshness
 from yieldmill.quality.suite import Verdict, run_checks
 from yieldmill.sources.company_list import load_company_list
 from yieldmill.sources.tables import read_table
@@ -41,9 +41,9 @@ def run_full_refresh(
     companies = load_company_list(list_lines, raw_dir).accepted
     extraction = run_extraction(spark, input_dir, raw_dir, run_date, companies)
     warehouse = build_warehouse(spark, raw_dir, f"{output_dir}/warehouse", run_date)
-    checks = run_checks(warehouse, reports_dir)
+    checks = run_checks(warehouse.as_built(), reports_dir)
 
     end_of_day = datetime.combine(run_date + timedelta(days=1), time.min)
-    sources = {name: read_table(spark, raw_dir, name) for name in LOADED_AT}
+    sources = {name: read_table(spark, raw_dir, name) for name in SOURCE_LIMITS}
     freshness = check_freshness(sources, [end_of_day], reports_dir)
     return Refresh(extraction, warehouse, checks, freshness)

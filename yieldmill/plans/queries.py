@@ -1,4 +1,7 @@
-"""The multi-step jobs, run on the tables of a data folder. Output goes to a new shared folder."""
+"""The multi-step jobs, run on the tables of a data folder.
+
+Output goes to ``location``, by default a new shared folder.
+"""
 
 from datetime import date
 
@@ -22,9 +25,12 @@ from yieldmill.storage.workspace import new_folder
 BACKFILL_FROM = date(2021, 1, 1)
 
 
-def extract_run(spark: SparkSession, data_dir: str, run_date: date = NEXT_RUN_DATE) -> DataFrame:
+def extract_run(
+    spark: SparkSession, data_dir: str, run_date: date = NEXT_RUN_DATE, location: str | None = None
+) -> DataFrame:
     """Turn the landed responses into the three raw tables, and report on every listed ticker."""
-    return run_extraction(spark, data_dir, new_folder(spark, "extraction"), run_date).report
+    output_dir = location or new_folder(spark, "extraction")
+    return run_extraction(spark, data_dir, output_dir, run_date).report
 
 
 def extract_dry_run(
@@ -40,9 +46,12 @@ def extract_dry_run(
     return chosen.select("line_no", "ticker", "status", "price_rows", "dividend_rows")
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
+) -> DataFrame:
     """Build the whole warehouse from the raw tables, and list its relations."""
-    return build_warehouse(spark, data_dir, new_folder(spark, "warehouse"), run_date).inventory()
+    location = location or new_folder(spark, "warehouse")
+    return build_warehouse(spark, data_dir, location, run_date).inventory()
 
 
 def warehouse_build_resume(
@@ -57,10 +66,10 @@ def warehouse_build_resume(
 
 
 def checked_mart_publish(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, location: str | None = None
 ) -> DataFrame:
     """Publish the five marts together, without the rows that break their checks."""
-    publication = Publication(spark, new_folder(spark, "publication"))
+    publication = Publication(spark, location or new_folder(spark, "publication"))
     publication.publish(Models.over(spark, data_dir, run_date).share_steps())
     return publication.row_counts()
 
@@ -81,8 +90,8 @@ def buy_signals_backfill(
 
 
 def full_refresh_run(
-    spark: SparkSession, data_dir: str, run_date: date = NEXT_RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = NEXT_RUN_DATE, location: str | None = None
 ) -> DataFrame:
     """Run everything from the list file and the responses on, and return the new buy signals."""
-    refresh = run_full_refresh(spark, data_dir, new_folder(spark, "refresh"), run_date)
+    refresh = run_full_refresh(spark, data_dir, location or new_folder(spark, "refresh"), run_date)
     return RELATIONS["mart_buy_signals"].present(refresh.warehouse["mart_buy_signals"])

@@ -1,6 +1,7 @@
 """Building the warehouse from the raw tables, and reading it.
 
-Each layer is a namespace: a subfolder for its stored tables and a prefix for its names in SQL.
+Each layer is a lasting namespace: a section of the catalog in the journal, a subfolder for its
+stored tables and a prefix for its names in SQL. Any session that knows the location can open it.
 A build writes its tables beside the previous build's, and the journal points readers to a table
 only once it is whole. A build that was stopped is continued by starting it again.
 """
@@ -9,17 +10,20 @@ import logging
 import threading
 from collections.abc import Iterable
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yieldmill.models.relations import RELATIONS, Models
+from yieldmill.models.glossary import column_description, described
+from yieldmill.models.relations import RELATIONS, SHARED_STEPS, STEPS_OF, Models
 from yieldmill.operators.cleaning import union_labelled
 from yieldmill.session import run_together
-from yieldmill.sources.tables import read_checked
-from yieldmill.storage.journal import Journal, absolute_path, fingerprint
+from yieldmill.sources.tables import read_table
+from yieldmill.storage.editions import table_path
+from yieldmill.storage.files import absolute_path, fingerprint
+from yieldmill.storage.journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +44,27 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         """A table as last finished, or a view over the raw tables of the last build."""
         if RELATIONS[name].stored_as == "view":
-            return self._views[name]
+            return described(name, self._views[name])
         if name not in self._state["tables"]:
             raise LookupError(f"{name} has not been built at {self._location}")
-        table = self._state["tables"][name]
-        stored = self._spark.read.schema(StructType.fromJson(table["schema"]))
-        return stored.parquet(_table_path(self._location, name, table["build"]))
+        return _read_stored(self._spark, self._location, name, self._state["tables"][name])
+
+    def layer(self, layer: str) -> dict[str, DataFrame]:
+        """The relations of one layer by name."""
+        return {name: self[name] for name in self.catalog()[layer]}
+
+    def catalog(self) -> dict[str, dict[str, dict]]:
+        """By layer and name, each relation's kind, its description and those of its columns."""
+        return self._state["catalog"]
+
+    def as_built(self) -> dict[str, DataFrame]:
+        """All relations. While the raw files are unchanged, views start from the build's steps."""
+        request, views = self._state["request"], self._new_views()
+        if request["files"] == _fingerprints(self._spark, request["input_dir"]):
+            steps = self._state["steps"]
+            read = partial(_read_stored, self._spark, self._location)
+            views.share_steps(list(steps), lambda name, _: read(name, steps[name]))
+        return {name: self[name] if name in TABLES else views[name] for name in RELATIONS}
 
     def expose(self, prefix: str = "") -> None:
         """Let this session's SQL reach every relation as ``<prefix><layer>__<relation>``."""
@@ -68,35 +87,38 @@ class Warehouse:
 
     def inventory(self) -> DataFrame:
         """Every relation with its layer, its kind and the size that reading it gives."""
-        described = {}
-        for name, relation in RELATIONS.items():
-            rows = self[name]
-            described[name] = rows.agg(
-                F.lit(relation.layer).alias("layer"),
-                F.lit(relation.stored_as).alias("stored_as"),
+        sizes = {
+            name: rows.agg(
+                F.lit(RELATIONS[name].layer).alias("layer"),
+                F.lit(RELATIONS[name].stored_as).alias("stored_as"),
                 F.count("*").alias("row_count"),
                 F.lit(len(rows.columns)).alias("column_count"),
             )
-        return union_labelled("relation", described)
+            for name, rows in self.as_built().items()
+        }
+        return union_labelled("relation", sizes)
 
     def finished_tables(self) -> DataFrame:
         """Every stored table with its size and the run of its build that finished it."""
-        described = {
+        sizes = {
             name: self[name].agg(
                 F.lit(table["run"]).alias("finished_in_run"), F.count("*").alias("row_count")
             )
             for name, table in self._state["tables"].items()
         }
-        return union_labelled("relation", described)
+        return union_labelled("relation", sizes)
 
     @cached_property
     def _views(self) -> Models:
+        return self._new_views()
+
+    def _new_views(self) -> Models:
         request = self._state["request"]
 
         def source(table: str) -> DataFrame:
             if table in TABLES:
                 return self[table]
-            return read_checked(self._spark, request["input_dir"], table)
+            return read_table(self._spark, request["input_dir"], table)
 
         return Models(source, date.fromisoformat(request["run_date"]), **request["settings"])
 
@@ -105,14 +127,15 @@ class BuildRun:
     """One run of a build. ``settings`` are those of :class:`Models`.
 
     It continues the last build if that is unfinished and had the same run date, the same settings
-    and the very same input files. Otherwise it starts a new one, which redoes every table.
+    and the very same input files, and then reuses its finished tables and steps. Otherwise it
+    starts a new one, which redoes everything.
     """
 
     def __init__(
         self, spark: SparkSession, input_dir: str, location: str, run_date: date, **settings: int
     ):
-        checked = run_together(spark, lambda table: read_checked(spark, input_dir, table), INPUTS)
-        self._models = Models(dict(zip(INPUTS, checked)).__getitem__, run_date, **settings)
+        checked = run_together(spark, lambda table: read_table(spark, input_dir, table), INPUTS)
+        self._new_models = partial(Models, dict(zip(INPUTS, checked)).get, run_date, **settings)
         self._spark = spark
         self._location = location
         self._journal = Journal(spark, location)
@@ -122,15 +145,15 @@ class BuildRun:
             "input_dir": absolute_path(spark, input_dir),
             "run_date": run_date.isoformat(),
             "settings": settings,
-            "files": [fingerprint(spark, f"{input_dir}/{table}.parquet") for table in INPUTS],
+            "files": _fingerprints(spark, input_dir),
         }
-        self._state = self._journal.last() or {"build": 0, "request": None, "tables": {}}
+        blank = {"build": 0, "request": None, "tables": {}, "steps": {}, "catalog": {}}
+        self._state = blank | (self._journal.last() or {})
         if self._state["request"] == request and self.pending():
             self._state["run"] += 1
         else:
-            self._state.update(build=self._state["build"] + 1, run=1, request=request)
+            self._state.update(build=self._state["build"] + 1, run=1, request=request, steps={})
         self._journal.append(self._state)
-        self._models.share_steps()
 
     def pending(self) -> list[str]:
         """The tables that this build has not finished yet."""
@@ -139,22 +162,46 @@ class BuildRun:
 
     def store(self, names: Iterable[str]) -> None:
         """Write the tables side by side, recording each as soon as it is whole."""
-        schemas = {name: self._models[name].schema for name in names}
+        names = list(names)
+        models = self._models_for(names)
+        for name, relation in RELATIONS.items():
+            if name in names or name not in TABLES:
+                self._state["catalog"].setdefault(relation.layer, {})[name] = {
+                    "stored_as": relation.stored_as,
+                    "description": relation.description,
+                    "columns": {c: column_description(name, c) for c in models[name].columns},
+                }
 
         def write_and_record(name: str) -> None:
-            self.write(name)
-            self._record(name, schemas[name])
+            self._write(name, models[name])
+            self._record("tables", name, _with_comments(name, models[name].schema))
 
-        run_together(self._spark, write_and_record, schemas)
+        run_together(self._spark, write_and_record, names)
 
     def write(self, name: str) -> None:
-        """Write a table's files over whatever a stopped run left. No reader sees them yet."""
+        """Write a table's files without recording them, so that no reader sees them yet."""
+        self._write(name, self._models_for([name])[name])
+
+    def _models_for(self, tables: list[str]) -> Models:
+        """The relations, with the steps that these tables need stored once per build."""
+
+        def stored_step(name: str, rows: DataFrame) -> DataFrame:
+            if name not in self._state["steps"]:
+                self._write(name, rows)
+                self._record("steps", name, rows.schema)
+            return _read_stored(self._spark, self._location, name, self._state["steps"][name])
+
+        needed = [s for s in SHARED_STEPS if any(s in STEPS_OF.get(table, ()) for table in tables)]
+        return self._new_models().share_steps(needed, stored_step)
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        """Write over whatever a stopped run left."""
         path = _table_path(self._location, name, self._state["build"])
-        self._models[name].write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(path)
 
-    def _record(self, name: str, schema: StructType) -> None:
+    def _record(self, section: str, name: str, schema: StructType) -> None:
         with self._recording:
-            self._state["tables"][name] = {
+            self._state[section][name] = {
                 "build": self._state["build"],
                 "run": self._state["run"],
                 "schema": schema.jsonValue(),
@@ -177,8 +224,26 @@ def build_warehouse(
     return warehouse
 
 
+def _fingerprints(spark: SparkSession, input_dir: str) -> list[str | None]:
+    return [fingerprint(spark, table_path(spark, input_dir, table)) for table in INPUTS]
+
+
+def _with_comments(name: str, schema: StructType) -> StructType:
+    commented = StructType()
+    for field in schema:
+        comment = column_description(name, field.name)
+        commented.add(field.name, field.dataType, metadata={"comment": comment})
+    return commented
+
+
+def _read_stored(spark: SparkSession, location: str, name: str, record: dict) -> DataFrame:
+    reader = spark.read.schema(StructType.fromJson(record["schema"]))
+    return reader.parquet(_table_path(location, name, record["build"]))
+
+
 def _table_path(location: str, name: str, build_no: int) -> str:
-    return f"{location}/{RELATIONS[name].layer}/{name}/build-{build_no}"
+    folder = RELATIONS[name].layer if name in TABLES else "steps"
+    return f"{location}/{folder}/{name}/build-{build_no}"
 
 
 def _quoted(identifier: str) -> str:

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions import constant
+from yieldmill.models.glossary import column_description
 from yieldmill.models.relations import RELATIONS, Relations
 from yieldmill.operators.cleaning import union_labelled
 from yieldmill.quality.suite import CHECKS
 
-_COLUMNS = "array<struct<column_no: int, column_name: string, data_type: string, checks: string>>"
+_COLUMNS = """array<struct<
+    column_no: int, column_name: string, description: string, data_type: string, checks: string>>"""
 
 
 def data_dictionary(relations: Relations) -> DataFrame:
-    """Every column of every relation: its type, its declared checks and how well it is filled."""
+    """Every column of every relation: its meaning, type and checks, and how well it is filled."""
     return union_labelled("relation", {name: _entries(name, relations[name]) for name in RELATIONS})
 
 
@@ -22,6 +24,7 @@ def _entries(name: str, rows: DataFrame) -> DataFrame:
         {
             "column_no": number,
             "column_name": column,
+            "description": column_description(name, column),
             "data_type": kind,
             "checks": ",".join(check.name for check in checks if check.column == column),
         }
@@ -32,7 +35,7 @@ def _entries(name: str, rows: DataFrame) -> DataFrame:
         rows.agg(F.count("*").alias("row_count"), filled)
         .select(
             F.lit(RELATIONS[name].layer).alias("layer"),
-            F.lit(RELATIONS[name].description).alias("description"),
+            F.lit(RELATIONS[name].description).alias("relation_description"),
             F.inline(constant(columns, _COLUMNS)),
             "*",
         )

@@ -1,54 +1,91 @@
 """Whether data is still arriving: per source, per company, and within each price history."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldmill.functions.dates import SECONDS_PER_DAY, moment_literal, seconds_between
+from yieldmill.functions import constant
+from yieldmill.functions.dates import moment_literal
 from yieldmill.models.histories import dated_closes, last_closes
 from yieldmill.models.relations import Relations
-from yieldmill.operators.cleaning import union_labelled
 from yieldmill.quality.suite import Verdict
+from yieldmill.session import run_together
 from yieldmill.settings import ERROR_AFTER_DAYS, WARN_AFTER_DAYS
 from yieldmill.sources.company_list import listed_tickers
 
-# The column that dates each source. Dividends have no rule: months pass between payments.
-LOADED_AT = {"raw_prices": "date", "raw_fundamentals": "extracted_at"}
+_REPORT = """array<struct<
+    source_name: string, checked_at: timestamp_ntz, max_loaded_at: timestamp_ntz,
+    age_seconds: double, status: string, warn_after_days: double, error_after_days: double>>"""
 
 
-def staleness(age: Column, units_per_day: int = 1) -> Column:
+@dataclass(frozen=True)
+class Freshness:
+    """How old the newest value of a column may be. A limit itself still passes."""
+
+    column: str
+    warn_after_days: float = WARN_AFTER_DAYS
+    error_after_days: float = ERROR_AFTER_DAYS
+
+    def newest(self, rows: DataFrame, moment: datetime) -> datetime | None:
+        """The column's greatest value. Older files are read only if the source is stale."""
+        value, since = F.col(self.column), moment - timedelta(days=self.error_after_days)
+        greatest = F.max(value.cast("timestamp_ntz"))
+        recent = rows.where(value >= moment_literal(since))
+        return recent.agg(greatest).first()[0] or rows.agg(greatest).first()[0]
+
+    def judge(self, newest: datetime | None, moment: datetime) -> dict:
+        """The ``age_seconds`` and ``status`` at a moment, with the limits. No value is an error."""
+        limits = {"pass": self.warn_after_days, "warn": self.error_after_days}
+        met = [
+            status for status in limits if newest and moment - newest <= timedelta(limits[status])
+        ]
+        return {
+            "age_seconds": newest and (moment - newest).total_seconds(),
+            "status": next(iter(met), "error"),
+            "warn_after_days": self.warn_after_days,
+            "error_after_days": self.error_after_days,
+        }
+
+
+# Dividends have no limit: months pass between payments.
+SOURCE_LIMITS = {"raw_prices": Freshness("date"), "raw_fundamentals": Freshness("extracted_at")}
+
+
+def staleness(days: Column) -> Column:
     """``pass``, ``warn`` or ``error`` for an age. A limit itself passes; no age is an error."""
-    return (
-        F.when(age <= WARN_AFTER_DAYS * units_per_day, "pass")
-        .when(age <= ERROR_AFTER_DAYS * units_per_day, "warn")
-        .otherwise("error")
-    )
+    passes, warns = days <= WARN_AFTER_DAYS, days <= ERROR_AFTER_DAYS
+    return F.when(passes, "pass").when(warns, "warn").otherwise("error")
 
 
-def check_freshness(sources: Relations, moments: Sequence[datetime], output_dir: str) -> Verdict:
+def check_freshness(
+    sources: Relations,
+    moments: Sequence[datetime],
+    output_dir: str,
+    limits: Mapping[str, Freshness] = SOURCE_LIMITS,
+) -> Verdict:
     """Judge each source's age at each moment (UTC), and write ``source_freshness.json``."""
-    newest = {
-        name: sources[name].agg(F.max(column).alias("max_loaded_at"))
-        for name, column in LOADED_AT.items()
-    }
-    checked_at = F.explode(F.array(*map(moment_literal, moments))).alias("checked_at")
-    results = (
-        union_labelled("source_name", newest)
-        .select("source_name", checked_at, "max_loaded_at")
-        .withColumn("age_seconds", seconds_between("max_loaded_at", "checked_at"))
-        .withColumn("status", staleness(F.col("age_seconds"), SECONDS_PER_DAY))
+    spark = sources[next(iter(limits))].sparkSession
+    newest = run_together(
+        spark, lambda name: limits[name].newest(sources[name], min(moments)), limits
     )
-    limits = {
-        "warn_after_days": F.lit(WARN_AFTER_DAYS),
-        "error_after_days": F.lit(ERROR_AFTER_DAYS),
-    }
-    path = f"{output_dir}/source_freshness.json"
-    microseconds = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    results.withColumns(limits).write.mode("overwrite").options(**microseconds).json(path)
-    written = results.sparkSession.read.schema(results.schema).options(**microseconds).json(path)
-    return Verdict.of(written, "Source freshness")
+    results = [
+        {
+            "source_name": name,
+            "checked_at": moment.isoformat(),
+            "max_loaded_at": loaded_at and loaded_at.isoformat(),
+            **limits[name].judge(loaded_at, moment),
+        }
+        for name, loaded_at in zip(limits, newest)
+        for moment in moments
+    ]
+    report = spark.range(1, numPartitions=1).select(F.inline(constant(results, _REPORT)))
+    writer = report.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    writer.mode("overwrite").json(f"{output_dir}/source_freshness.json")
+    shown = report.drop("warn_after_days", "error_after_days")
+    return Verdict.of(shown, "Source freshness", [result["status"] for result in results])
 
 
 def company_freshness(companies: DataFrame, raw_prices: DataFrame, day: date) -> DataFrame:

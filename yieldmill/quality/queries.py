@@ -1,14 +1,19 @@
-"""Checks and audits of the tables in a data folder. Reports go to a new shared folder."""
+"""Checks and audits of the tables in a data folder.
+
+Reports go to ``location``, by default a new shared folder.
+"""
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.models.histories import daily_closes
 from yieldmill.models.relations import Models
 from yieldmill.operators.cleaning import union_labelled
-from yieldmill.quality import bars, freshness, profiles, reconciliation, suite
+from yieldmill.plans.warehouse import Warehouse
+from yieldmill.quality import bars, freshness, profiles, reconciliation, rules, suite
 from yieldmill.quality.checks import offending_values
 from yieldmill.quality.dictionary import data_dictionary
 from yieldmill.settings import NEXT_RUN_DATE, RUN_DATE
@@ -19,11 +24,33 @@ from yieldmill.storage.workspace import new_folder
 # A day, a week and a month after the run date.
 FRESHNESS_MOMENTS = (datetime(2026, 5, 10), datetime(2026, 5, 16), datetime(2026, 6, 8))
 
+RULE_FILE = Path(__file__).with_name("rules.toml")
+RULES_MOMENT = datetime(2026, 6, 15)
+
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all declared checks and report each as pass, warn or error."""
-    models = Models.over(spark, data_dir).share_steps()
-    return suite.run_checks(models, new_folder(spark, "reports")).report
+def quality_report(
+    spark: SparkSession, data_dir: str, location: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Run all built-in checks, on a warehouse's stored marts if given, as pass, warn or error."""
+    if warehouse:
+        relations = Warehouse(spark, warehouse).as_built()
+    else:
+        relations = Models.over(spark, data_dir).share_steps()
+    return suite.run_checks(relations, location or new_folder(spark, "reports")).report
+
+
+def declared_rules_run(
+    spark: SparkSession,
+    data_dir: str,
+    rule_file: str | Path = RULE_FILE,
+    moment: datetime = RULES_MOMENT,
+    location: str | None = None,
+) -> DataFrame:
+    """Run the checks and freshness limits of a rule file on any source or warehouse relation."""
+    declared = rules.parse_rules(Path(rule_file).read_text(encoding="utf-8"))
+    output_dir = location or new_folder(spark, "reports")
+    verdict = rules.run_rules(declared, Models.over(spark, data_dir), moment, output_dir)
+    return verdict.report.drop("severity", "warn_after_days", "error_after_days")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +60,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that occur more than once in relations declared unique."""
-    return suite.repeated_keys(Models.over(spark, data_dir))
+    return suite.repeated_keys(Models.over(spark, data_dir).share_steps())
 
 
 def check_accepted_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +79,15 @@ def warehouse_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, moments: Sequence[datetime] = FRESHNESS_MOMENTS
+    spark: SparkSession,
+    data_dir: str,
+    moments: Sequence[datetime] = FRESHNESS_MOMENTS,
+    location: str | None = None,
 ) -> DataFrame:
     """Whether the price and fundamentals sources are fresh at the given moments."""
-    sources = {name: read_table(spark, data_dir, name) for name in freshness.LOADED_AT}
-    return freshness.check_freshness(sources, moments, new_folder(spark, "reports")).report
+    sources = {name: read_table(spark, data_dir, name) for name in freshness.SOURCE_LIMITS}
+    output_dir = location or new_folder(spark, "reports")
+    return freshness.check_freshness(sources, moments, output_dir).report
 
 
 def ticker_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -70,10 +101,10 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.history_gaps(read_table(spark, data_dir, "raw_prices"))
 
 
-def price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Split the raw bars into accepted and quarantined ones, and return the latter."""
     raw_prices = read_table(spark, data_dir, "raw_prices")
-    return bars.quarantine_bars(raw_prices, new_folder(spark, "quarantine")).quarantined
+    return bars.quarantine_bars(raw_prices, location or new_folder(spark, "quarantine")).quarantined
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

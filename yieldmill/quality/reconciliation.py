@@ -98,7 +98,7 @@ def list_repairs(companies: DataFrame, raw_fundamentals: DataFrame) -> DataFrame
     }
     repairs = {}
     for column, names in known.items():
-        loosely = F.upper(F.trim(column)).alias("loosely")
+        loosely = F.upper(F.regexp_replace(column, r"(?U)\A\s+|\s+\z", "")).alias("loosely")
         unambiguous = F.when(F.min(column) == F.max(column), F.min(column))
         suggestions = names.groupBy(loosely).agg(unambiguous.alias("suggestion"))
         listed = companies.select("ticker", F.col(column).alias("listed_as"), loosely).distinct()

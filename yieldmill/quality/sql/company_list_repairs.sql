@@ -9,6 +9,7 @@ listed AS (
 )
 SELECT column_name, ticker, listed_as, min(name) AS suggestion
 FROM listed JOIN known USING (column_name)
-WHERE upper(trim(listed_as)) = upper(trim(name))
+WHERE upper(regexp_replace(listed_as, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'))
+    = upper(regexp_replace(name, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'))
 GROUP BY column_name, ticker, listed_as
 HAVING count(*) = 1 AND suggestion <> listed_as

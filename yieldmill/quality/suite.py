@@ -1,6 +1,8 @@
 """The checks declared on the warehouse's relations, their report, and lists of what breaks them."""
 
 import logging
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -74,18 +76,20 @@ class Verdict(NamedTuple):
         return self.status == "error"
 
     @classmethod
-    def of(cls, report: DataFrame, subject: str) -> "Verdict":
-        """Sum up and log a report that has a ``status`` column."""
-        counts = dict(report.groupBy("status").count().collect())
+    def of(cls, report: DataFrame, subject: str, statuses: Sequence[str] = ()) -> "Verdict":
+        """Sum up and log a report of one row per rule, reading its ``status`` if not given."""
+        counts = Counter(statuses or [row.status for row in report.select("status").collect()])
         status = next((status for status in ("error", "warn") if status in counts), "pass")
-        log.info("%s: %s %s", subject, status, counts)
+        log.info("%s: %s %s", subject, status, dict(counts))
         return cls(report, status)
 
 
-def run_checks(relations: Relations, output_dir: str) -> Verdict:
-    """Run every declared check and write ``quality_report``; a failed check stops no other."""
+def run_checks(
+    relations: Relations, output_dir: str, checks: Mapping[str, Sequence[Check]] = CHECKS
+) -> Verdict:
+    """Run all ``checks`` and write ``quality_report``; a failed check stops no other."""
     results = union_labelled(
-        "relation", {name: count_failures(relations[name], CHECKS[name]) for name in CHECKS}
+        "relation", {name: count_failures(relations[name], checks[name]) for name in checks}
     )
     status = F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity"))
     report = write_output(results.withColumn("status", status), output_dir, "quality_report")
