@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.analytics import dividends, prices, sectors, signals, streaks, valuation, yields
-from yieldmill.models import histories
+from yieldmill.analytics.reinvestment import reinvested_holdings
+from yieldmill.models import histories, marts
 from yieldmill.models.relations import Models
 from yieldmill.operators.crosssection import sketched_medians
 from yieldmill.settings import MIN_CONSECUTIVE_YEARS, RUN_DATE, last_complete_year
@@ -85,6 +86,11 @@ def unadjusted_yield_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return yields.traded_price_yields(_closes(spark, data_dir), _daily_payments(spark, data_dir))
 
 
+def reinvested_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly income and yield on cost of one share whose dividends are reinvested."""
+    return reinvested_holdings(_closes(spark, data_dir), _daily_payments(spark, data_dir))
+
+
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars rolled up to weeks, months, quarters and years."""
     return prices.rolled_up(histories.daily_bars(read_table(spark, data_dir, "raw_prices")))
@@ -117,8 +123,9 @@ def buy_signals_on_complete_years(
 ) -> DataFrame:
     """Which buy signals remain when the unfinished year is left out of the mean yield."""
     models = Models.over(spark, data_dir, run_date).share_steps()
+    signalling = marts.signalling(models.stg_fundamentals, models.market_summary)
     last_year = last_complete_year(run_date)
-    return signals.on_complete_years(models.mart_buy_signals, models.int_yield_history, last_year)
+    return signals.on_complete_years(signalling, models.int_yield_history, last_year)
 
 
 def monthly_signal_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,27 +58,27 @@ def by_lookback(
     )
 
 
-def on_complete_years(
-    buy_signals: DataFrame, yield_history: DataFrame, last_year: int
-) -> DataFrame:
+def on_complete_years(signalling: DataFrame, yield_history: DataFrame, last_year: int) -> DataFrame:
     """Whether each signal also holds against the mean yield of complete years alone.
 
     The mart's mean includes the running year, whose few payments so far pull it down. Early in a
     year that makes many companies look cheap which are not.
     """
-    strongest = latest_per_key(
-        buy_signals.select("ticker", "current_yield_pct", "yield_5y_avg_pct"),
-        ["ticker"],
-        ["current_yield_pct"],
-    )
-    mean = percent(F.max_by("yield_5y_rolling_avg", "dividend_year"), 3)
+    current, complete_mean = "current_dividend_yield", "complete_mean"
+    yields = signalling.select("ticker", current, "average_yield")
     complete = (
         yield_history.where(F.col("dividend_year") <= last_year)
         .groupBy("ticker")
-        .agg(mean.alias("complete_years_avg_pct"))
+        .agg(F.max_by("yield_5y_rolling_avg", "dividend_year").alias(complete_mean))
+    )
+    strongest = latest_per_key(yields, ["ticker"], [current])
+    return strongest.join(complete, "ticker", "left").select(
+        "ticker",
+        percent(current, 3).alias("current_yield_pct"),
+        percent("average_yield", 3).alias("yield_5y_avg_pct"),
+        percent(complete_mean, 3).alias("complete_years_avg_pct"),
+        (F.col(current) > F.col(complete_mean)).alias("still_signals"),
     )
-    holds = F.col("current_yield_pct") > F.col("complete_years_avg_pct")
-    return strongest.join(complete, "ticker", "left").withColumn("still_signals", holds)
 
 
 def monthly_history(raw_prices: DataFrame, raw_dividends: DataFrame) -> DataFrame:

@@ -89,11 +89,11 @@ def market_quantiles(daily_yields: DataFrame) -> DataFrame:
     )
 
 
-def traded_price_yields(closes: DataFrame, payments: DataFrame) -> DataFrame:
-    """Yearly yields on the prices that were traded, beside those on the adjusted closes.
+def with_traded_prices(closes: DataFrame, payments: DataFrame) -> DataFrame:
+    """Daily closes and payments as one timeline, each close with the price that was ``traded``.
 
     The vendor lowers old closes for every later dividend. Each payment's weight, its share of
-    the close before it, is added back to the year-end closes that precede it.
+    the close before it, is added back to the closes that precede it.
     """
     is_close = F.col("close_price").isNotNull()
     so_far = (
@@ -107,11 +107,18 @@ def traded_price_yields(closes: DataFrame, payments: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     weight = F.col("amount") / F.last("close_price", ignorenulls=True).over(so_far)
-    close_day = F.when(is_close, F.col("price_date"))
-    years = (
+    return (
         union_all([closes, payments.withColumnRenamed("dividend_date", "price_date")])
         .withColumn("weight", F.coalesce(weight, F.lit(0.0)))
         .withColumn("traded", F.col("close_price") * (1 + F.sum("weight").over(still_ahead)))
+    )
+
+
+def traded_price_yields(closes: DataFrame, payments: DataFrame) -> DataFrame:
+    """Yearly yields on the prices that were traded, beside those on the adjusted closes."""
+    close_day = F.when(F.col("close_price").isNotNull(), F.col("price_date"))
+    years = (
+        with_traded_prices(closes, payments)
         .groupBy("ticker", F.year("price_date").alias("dividend_year"))
         .agg(
             F.sum("amount").alias("annual_dividend"),
