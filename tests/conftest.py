@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, write_tables
+from tests.support import arrow_table, rows_of, write_tables
+from yieldmill.catalog import all_queries
 from yieldmill.operators.skew import MAX_GROUP_ROWS_SETTING
 from yieldmill.session import build_session, temporary_settings
 from yieldmill.sources.schemas import SCHEMAS
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,6 +70,17 @@ def table(spark):
     return lambda name, *rows: spark.createDataFrame(arrow_table(name, list(rows)), SCHEMAS[name])
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a named query on the given rows. Its rows come sorted, and rounded to nine decimals."""
+
+    def run(name, **tables):
+        found = rows_of(all_queries()[name](spark, write_tables(tmp_path / "given", **tables)))
+        return [tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in found]
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""

@@ -1,8 +1,10 @@
 """Building small input folders, running SQL over them, and comparing results."""
 
 import math
-from collections import Counter
-from datetime import date, datetime
+import re
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -11,22 +13,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tests.awkward import bar
 from yieldmill.sources.schemas import SCHEMAS
 from yieldmill.statements import statement
 
-# Figures that are rounded after summing. On an exact half, the order of the sum decides their
-# last digit, so two engines may differ by this one unit in a few rows.
-LAST_DIGIT = {
-    "yoy_growth_pct": 1e-2,
-    "avg_yoy_5y_pct": 1e-2,
-    "dividend_yield": 1e-6,
-    "yield_5y_rolling_avg": 1e-6,
-    "annual_dividend": 1e-4,
-    "annual_dividend_current": 1e-4,
-    "annual_dividend_5y_ago": 1e-4,
-    "annual_dividend_10y_ago": 1e-4,
-    "avg_yield_pct": 1e-3,
-}
+# A sum that lies this close to a half may be rounded either way, depending on the order of adding.
+FLOAT_ERROR = 1e-12
 
 
 def arrow_table(table: str, rows: list[dict | tuple]) -> pa.Table:
@@ -51,9 +43,31 @@ def write_tables(folder: Path, **tables: list[dict | tuple]) -> str:
     return str(folder)
 
 
-def sql_result(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with the folder's tables as views."""
+def day(number: int) -> str:
+    """The date that many days after 1 January 2021."""
+    return (date(2021, 1, 1) + timedelta(number)).isoformat()
+
+
+def listed(*tickers: str | None) -> list[tuple]:
+    """Rows of the company list, all in one sector and with 30 years of raises."""
+    return [(ticker, "Name", "Energy", 30) for ticker in tickers]
+
+
+def closes(ticker: str, by_day: dict[int, float]) -> list[dict]:
+    return [bar(ticker, day(number), close) for number, close in by_day.items()]
+
+
+def yearly(ticker: str, totals: dict[int, float]) -> list[tuple]:
+    """One payment in the spring of each year."""
+    return [(ticker, f"{year}-03-01", total) for year, total in totals.items()]
+
+
+def sql_result(sql: str, data_dir: str, nudge: float = 0.0) -> pa.Table:
+    """Run DuckDB SQL with the folder's tables as views, nudging every value that it rounds."""
     with duckdb.connect() as connection:
+        if nudge:
+            connection.execute(f"CREATE MACRO nudged(x, n) AS round(x + {nudge} * (abs(x) + 1), n)")
+            sql = re.sub(r"\bround\(", "nudged(", sql)
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
@@ -73,8 +87,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(plain, key=_nulls_last)
 
 
-def differences(actual: pa.Table, expected: pa.Table) -> str:
-    """Describe how two results differ beyond row order and float error; empty if they don't."""
+def differences(actual: pa.Table, expected: pa.Table, nudged: Sequence[pa.Table] = ()) -> str:
+    """Describe how two results differ beyond row order and float error; empty if they don't.
+
+    A value may also be that of the same row in a ``nudged`` result, where a half went another way.
+    """
     layouts = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     if layouts[0] != layouts[1]:
         return f"columns are {layouts[0]}, expected {layouts[1]}"
@@ -83,20 +100,25 @@ def differences(actual: pa.Table, expected: pa.Table) -> str:
     extra, missing = (sorted(c.elements(), key=_nulls_last) for c in (got - wanted, wanted - got))
     if len(extra) != len(missing):
         return f"{actual.num_rows} rows, expected {expected.num_rows}: {extra[:3]} / {missing[:3]}"
-    on_a_half = 0
+    exact = sum(not pa.types.is_floating(field.type) for field in actual.schema)
+    variants = defaultdict(set)
+    for table in nudged:
+        for row in set(zip(*table.select(names).to_pydict().values())) - set(wanted):
+            variants[row[:exact]].add(row)
     for one, other in zip(extra, missing):
-        unequal = [(n, a, b) for n, a, b in zip(names, one, other) if not _same(a, b)]
-        if not all(_one_unit_apart(*cell) for cell in unequal):
-            return f"{unequal} in {one}"
-        on_a_half += bool(unequal)
-    if on_a_half > 2 + actual.num_rows / 50:
-        return f"{on_a_half} rows differ in a last digit, too many to lie on a half"
+        accepted = zip(other, *variants[other[:exact]])
+        for name, value, choices in zip(names, one, accepted):
+            if not any(_same(value, choice) for choice in choices):
+                return f"{name} is {value}, expected {choices[0]}, in {one}"
     return ""
 
 
 def assert_as_stated(frame: DataFrame, name: str, data_dir: str) -> None:
     """The frame holds what the SQL statement of that name gives on the folder."""
-    assert not differences(frame.toArrow(), sql_result(statement(name), data_dir))
+    actual, expected = frame.toArrow(), sql_result(statement(name), data_dir)
+    if differences(actual, expected):
+        nudged = [sql_result(statement(name), data_dir, n) for n in (-FLOAT_ERROR, FLOAT_ERROR)]
+        assert not (found := differences(actual, expected, nudged)), found
 
 
 def _same(one, other) -> bool:
@@ -106,10 +128,5 @@ def _same(one, other) -> bool:
     return one == other
 
 
-def _one_unit_apart(name: str, one, other) -> bool:
-    comparable = name in LAST_DIGIT and None not in (one, other)
-    return comparable and math.isclose(abs(one - other), LAST_DIGIT[name], rel_tol=1e-6)
-
-
 def _nulls_last(row: tuple) -> list[tuple]:
     return [(value is None, value) for value in row]

@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pytest
 
-from tests.support import differences
+from tests.support import FLOAT_ERROR, differences, sql_result
 
 EXPECTED = pa.table({"ticker": ["A", "B", "B"], "value": [1.0, None, 2.0]})
 
@@ -26,3 +26,13 @@ def test_row_order_and_float_error_are_no_difference():
 )
 def test_values_repeats_types_and_column_order_are(columns):
     assert differences(pa.table(columns), EXPECTED)
+
+
+def test_a_last_digit_is_forgiven_only_on_a_half(empty_dir):
+    values = "(VALUES ('half', 0.125e0), ('near', 0.1251e0)) AS given (name, x)"
+    sql = f"SELECT name, round(x, 2) AS y FROM {values}"
+    expected, *nudged = (sql_result(sql, empty_dir, n) for n in (0, -FLOAT_ERROR, FLOAT_ERROR))
+    assert not differences(
+        pa.table({"name": ["half", "near"], "y": [0.12, 0.13]}), expected, nudged
+    )
+    assert differences(pa.table({"name": ["half", "near"], "y": [0.13, 0.12]}), expected, nudged)
