@@ -1,23 +1,14 @@
-"""The joins that keep hot keys and clashing names harmless."""
+"""The join that keeps clashing column names harmless."""
 
 from pyspark.sql import functions as F
 
-from yieldmill.llm.frames import attach, look_up
-
-
-def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, many_partitions, configure):
-    configure("spark.sql.shuffle.partitions", "16")
-    rows = spark.range(60_000).withColumn("k", F.when(F.col("id") < 30_000, -1).otherwise(F.col("id")))
-    table = spark.range(-1, 50_000).select(F.col("id").alias("k"), (2 * F.col("id")).alias("twice"))
-    joined = look_up(rows, table, "k", ["id"], how="left").withColumn("task", F.spark_partition_id())
-    found = joined.toPandas()
-    assert sorted(found.id) == list(range(60_000))
-    assert (found.twice == 2 * found.k).sum() == 50_000
-    assert found.task.value_counts().max() < 0.15 * len(found)
+from yieldmill.llm.frames import attach
 
 
 def test_attached_columns_replace_namesakes_and_leave_others_alone(spark):
-    rows = spark.createDataFrame([(1, "a", "b", "c"), (2, "d", "e", "f")], ["id", "_key", "_FOUND", "x"])
+    rows = spark.createDataFrame(
+        [(1, "a", "b", "c"), (2, "d", "e", "f")], ["id", "_key", "_FOUND", "x"]
+    )
     findings = spark.createDataFrame([(1, 10)], ["key", "id"])
     attached = attach(rows, F.col("id"), findings, lambda found: {"x": found.id})
     assert attached.columns == rows.columns

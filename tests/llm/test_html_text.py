@@ -37,7 +37,9 @@ def pages(spark):
 
 
 def extracted(pages, extractor):
-    return [text for _, text in sorted(pages.select("page_id", extractor.main_text("html")).collect())]
+    return [
+        text for _, text in sorted(pages.select("page_id", extractor.main_text("html")).collect())
+    ]
 
 
 @settings(database=None)
@@ -56,7 +58,7 @@ def test_the_article_comes_out_whole_and_alone(pages):
 
 def test_weights_from_labelled_pages_find_the_text_of_unmarked_ones(pages):
     def page(story):
-        return f"<div><h4>Posted on Monday by someone</h4><p>{story}</p><h4>Read more soon</h4></div>"
+        return f"<div><h4>Posted on Monday by someone</h4><p>{story}</p><h4>Read more</h4></div>"
 
     trained = fit_extractor(pages([page(STORY)] * 200, STORY), text_col="text")
     unseen = pages([page(STORY.upper())])

@@ -17,7 +17,9 @@ GREEK = "ο καιρός είναι καλός και περπατάμε μέσ
 
 @pytest.fixture(scope="module")
 def lessons(spark):
-    rows = [(ENGLISH * 9, "en"), (ENGLISH * 9, "en"), (GREEK * 9, "el"), (None, "fr"), (GREEK, None)]
+    rows = [
+        (ENGLISH * 9, "en"), (ENGLISH * 9, "en"), (GREEK * 9, "el"), (None, "fr"), (GREEK, None)
+    ]
     return spark.createDataFrame([*rows, ("123", "xx")], "text string, lang string")
 
 
@@ -50,14 +52,18 @@ def test_the_whole_text_decides_and_one_without_letters_is_undetermined(corpus,
     model = fit_language_model(lessons.withColumn("label", F.lit("mine")), steps=60)
     assert model.languages == ("el", "en")
     texts = [None, "", "12 !? ²", GREEK * 100 + ENGLISH * 30_000, "δάσος", "δάσος"]
-    found = [guess for _, guess in sorted(corpus(texts).select("doc_id", model.predict("text")).collect())]
+    found = [
+        guess
+        for _, guess in sorted(corpus(texts).select("doc_id", model.predict("text")).collect())
+    ]
     assert [guess.language for guess in found] == ["und", "und", "und", "en", "el", "el"]
     assert found[0].score == 0 and found[4] == found[5]
 
 
 def test_the_model_does_not_depend_on_the_order_of_rows(lessons):
     first, second = (
-        fit_language_model(rows, max_windows=8, steps=5) for rows in (lessons, lessons.repartition(4))
+        fit_language_model(rows, max_windows=8, steps=5)
+        for rows in (lessons, lessons.repartition(4))
     )
     assert np.array_equal(first.network.output, second.network.output)
 

@@ -48,7 +48,9 @@ def test_notices_are_recognised_anywhere_in_a_file(spark):
 
 def test_files_inherit_from_the_nearest_recognised_license_file(spark, many_partitions):
     tree = {
-        "repo/LICENSE": (COPYRIGHT + FULL_TEXTS["MIT"].replace(". ", ".\n\n"), "MIT", "repo/LICENSE"),
+        "repo/LICENSE": (
+            COPYRIGHT + FULL_TEXTS["MIT"].replace(". ", ".\n\n"), "MIT", "repo/LICENSE"
+        ),
         "repo/a.py": ("", "MIT", "repo/LICENSE"),
         "repo/x/y/z/b.py": (None, "MIT", "repo/LICENSE"),
         "repo/x/LICENSE": ("To be decided.", "MIT", "repo/LICENSE"),
@@ -66,7 +68,9 @@ def test_files_inherit_from_the_nearest_recognised_license_file(spark, many_part
 
 
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
-    templates = [Template("A", "license to copy and copy and share"), Template("B", "license to read")]
+    templates = [
+        Template("A", "license to copy and copy and share"), Template("B", "license to read")
+    ]
     notice = "my license to share and copy"
 
     def vector(text):

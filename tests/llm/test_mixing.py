@@ -49,7 +49,9 @@ def test_a_heavy_source_among_light_ones_follows_earliest_deadline_first(sources
     mixed = sorted((row for row in plan if row.in_mixture), key=lambda row: row.slot)
     assert len(plan) == sum(sizes.values())
     assert [row.slot for row in mixed] == list(range(len(mixed)))
-    assert [(r.source, r.block, r.release, r.deadline) for r in mixed] == plain_schedule(weights, sizes)
+    assert [
+        (r.source, r.block, r.release, r.deadline) for r in mixed
+    ] == plain_schedule(weights, sizes)
     assert_fair([row.source for row in mixed], {n: Fraction(w, 21) for n, w in weights.items()})
 
 

@@ -24,7 +24,9 @@ def test_every_stage_takes_effect(spark):
     texts |= {0: prose(0, 200_000), 5: f"{prose(5)}!{prose(4)}", None: prose(99)}
     texts |= {20: None, 21: "", 22: "spam " * 50, 23: prose(1), 24: f"{texts[0]} more"}
     rows = [(n, text, None, None if n in range(4) else "web", None) for n, text in texts.items()]
-    extras = dict.fromkeys(["key", "kept", "fingerprint", "slot", "row", "token_ids"], F.lit("mine"))
+    extras = dict.fromkeys(
+        ["key", "kept", "fingerprint", "slot", "row", "token_ids"], F.lit("mine")
+    )
     docs = spark.createDataFrame([*rows, rows[7]], DOCUMENTS).withColumns(extras)
 
     results = []

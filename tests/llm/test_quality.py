@@ -28,7 +28,9 @@ def plain_measures(text):
 
 def test_measures_equal_plain_counting(corpus, sample_rows):
     long_text = " ".join(f"w{number % 200_000}" for number in range(200_007))
-    texts = [None, "", " \n \n", "a a a a a", "a a a a a a", "x\r\nx\nx\n", "😀\u00a0é <|>", long_text]
+    texts = [
+        None, "", " \n \n", "a a a a a", "a a a a a a", "x\r\nx\nx\n", "😀\u00a0é <|>", long_text
+    ]
     texts += [doc["text"] for doc in sample_rows("documents")]
     found = dict(corpus(texts).select("doc_id", measure("text")).collect())
     assert [found[n] for n in range(len(texts))] == [plain_measures(text) for text in texts]
@@ -47,7 +49,11 @@ def test_base_rules_at_their_limits(spark):
 def test_a_host_is_rejected_on_much_evidence_but_not_on_little(spark):
     failures = {"spam": (90, 100), "unlucky": (2, 3), None: (1, 30)}
     failures |= {f"host{n}": (n % 3, 30) for n in range(12)}
-    rows = [("junk" if n < bad else GOOD, host) for host, (bad, all) in failures.items() for n in range(all)]
+    rows = [
+        ("junk" if n < bad else GOOD, host)
+        for host, (bad, all) in failures.items()
+        for n in range(all)
+    ]
     docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], COLUMNS)
     kept = Counter(row.source for row in keep_good_documents(docs).collect())
     assert kept == {host: all - bad for host, (bad, all) in failures.items() if host != "spam"}

@@ -68,7 +68,9 @@ def test_runs_cover_every_window_once_and_equal_windows_share_their_anchor():
 
 
 @pytest.mark.parametrize("shard_bytes", [150, 1 << 20])
-def test_tangled_repeats_equal_brute_force_in_shards_of_any_size(corpus, many_partitions, shard_bytes):
+def test_tangled_repeats_equal_brute_force_in_shards_of_any_size(
+    corpus, many_partitions, shard_bytes
+):
     chance = random.Random(2)
     phrases = ["".join(chance.choices("abé ", k=chance.randint(3, 40))) for _ in range(12)]
     texts = ["".join(chance.choices(phrases, k=chance.randint(0, 8))) for _ in range(60)]
@@ -88,7 +90,9 @@ def test_the_sample_equals_brute_force(spark, sample_dir, sample_rows):
     sizes = [len(doc["text"].encode()) for doc in docs]
     expected = [
         (doc["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc, size, (spans, kept) in zip(docs, sizes, plain_removal([d["text"] for d in docs], 100))
+        for doc, size, (spans, kept) in zip(
+            docs, sizes, plain_removal([d["text"] for d in docs], 100)
+        )
     ]
     assert sorted(repeated_passages(spark, sample_dir).collect()) == expected
 

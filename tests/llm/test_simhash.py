@@ -40,7 +40,9 @@ def close_pairs(prints, distance):
 
 def test_fingerprints_cover_whole_texts_of_any_shape(corpus):
     long_text = " ".join(f"w{number % 70_001}" for number in range(400_000))
-    texts = [None, "", " \t\n", "One", "TWO words", "a b c", "a\vb\fc\rd", "ÉCOLE\u00a0x y z", long_text]
+    texts = [
+        None, "", " \t\n", "One", "TWO words", "a b c", "a\vb\fc\rd", "ÉCOLE\u00a0x y z", long_text
+    ]
     found = dict(corpus(texts).select("doc_id", fingerprint("text")).collect())
     assert [found[n] % 2**64 for n in range(len(texts))] == [plain_simhash(t) for t in texts]
 
@@ -60,7 +62,9 @@ def test_the_index_connects_what_all_pairs_connect(spark, many_partitions, dista
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 1500)] + [(-5, -5)]
-    found = connected_components(spark.createDataFrame(links * 2, "left long, right long")).collect()
+    found = connected_components(
+        spark.createDataFrame(links * 2, "left long, right long")
+    ).collect()
     assert sorted(node for node, _ in found) == [*range(41), *range(100, 1500)]
     assert len({(node < 100, component) for node, component in found}) == 2
     assert all((node < 100) == (component < 100) for node, component in found)
@@ -82,7 +86,15 @@ def test_a_chain_of_small_edits_joins_texts_that_are_far_apart(corpus):
 
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(corpus):
-    rows = [(5, None), (3, ""), (7, "a b c"), (7, "a b c"), (None, "A B C"), (7, "other"), (None, "lone")]
+    rows = [
+        (5, None),
+        (3, ""),
+        (7, "a b c"),
+        (7, "a b c"),
+        (None, "A B C"),
+        (7, "other"),
+        (None, "lone"),
+    ]
     docs = corpus(rows).withColumns({"fingerprint": F.lit("mine"), "_key": F.lit(1)})
     groups = near_duplicate_groups(docs).select("doc_id", "component_id").collect()
     expected = [(5, 3), (3, 3), (7, 7), (7, 7), (None, 7), (7, 7), (None, None)]

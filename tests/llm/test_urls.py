@@ -38,16 +38,22 @@ def test_the_longest_fitting_rule_wins(spark):
 def test_mined_rules_equal_counting_every_combination(spark, many_partitions):
     chance = random.Random(0)
     baskets = [set(chance.sample("abcdefg", 3)) for _ in range(400)]
-    labels = [{"a", "b"} <= basket or "g" in basket and chance.random() < 0.95 for basket in baskets]
+    labels = [
+        {"a", "b"} <= basket or "g" in basket and chance.random() < 0.95 for basket in baskets
+    ]
     confident = {}
     for tokens in (tokens for size in (1, 2, 3) for tokens in combinations("abcdefg", size)):
         seen = [label for basket, label in zip(baskets, labels) if basket.issuperset(tokens)]
         if sum(seen) >= 8 and sum(seen) / len(seen) >= 0.9:
             confident[tokens] = pytest.approx((sum(seen) / 400, sum(seen) / len(seen)))
-    expected = {t: v for t, v in confident.items() if not confident.keys() & combinations(t, len(t) - 1)}
+    expected = {
+        t: v for t, v in confident.items() if not confident.keys() & combinations(t, len(t) - 1)
+    }
 
     urls = [f"x:///{n}/{'/'.join(basket)}" for n, basket in enumerate(baskets)]
-    labelled = spark.createDataFrame([*zip(urls, labels), (None, True), ("x:///a", None)] * 2, LABELS)
+    labelled = spark.createDataFrame(
+        [*zip(urls, labels), (None, True), ("x:///a", None)] * 2, LABELS
+    )
     rules = mine_token_rules(labelled, min_support=0.02, min_confidence=0.9).collect()
     assert {tuple(t[-1] for t in r.tokens): (r.support, r.confidence) for r in rules} == expected
     assert {("a", "b"), ("g",)} <= expected.keys()
@@ -56,7 +62,9 @@ def test_mined_rules_equal_counting_every_combination(spark, many_partitions):
 def test_a_combination_blocks_where_its_tokens_alone_do_not(spark):
     many = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     paths = {"free/money": True, "free/software": False, "money/news": False, many: True}
-    labelled = [(f"http://site.org/{path}/{n}", bad) for path, bad in paths.items() for n in range(5)]
+    labelled = [
+        (f"http://site.org/{path}/{n}", bad) for path, bad in paths.items() for n in range(5)
+    ]
     expected = [
         (1, "http://new.org/money-for-FREE", "block"),
         (1, "http://new.org/money-for-FREE", "block"),
@@ -65,8 +73,12 @@ def test_a_combination_blocks_where_its_tokens_alone_do_not(spark):
         (3, None, "allow"),
         (None, f"http://new.org/{many}", "block"),
     ]
-    pages = spark.createDataFrame([row[:2] for row in expected], PAGES).withColumn("verdict", F.lit(0))
-    judged = filter_urls(pages, site_list(spark, SITE_RULES), spark.createDataFrame(labelled, LABELS))
+    pages = spark.createDataFrame(
+        [row[:2] for row in expected], PAGES
+    ).withColumn("verdict", F.lit(0))
+    judged = filter_urls(
+        pages, site_list(spark, SITE_RULES), spark.createDataFrame(labelled, LABELS)
+    )
     found = judged.select("page_id", "url", "verdict").collect()
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
@@ -81,5 +93,7 @@ def test_every_page_of_the_sample_is_judged_without_python(spark, sample_dir, sa
     assert not re.search("Python|Pandas|Arrow|RDD", capsys.readouterr().out)
     rows, listed = judged.collect(), {host + path: verdict for verdict, host, path in SITE_RULES}
     assert len(rows) == len(sample_rows("pages"))
-    assert all(row.verdict == listed.get(row.rule, "block" if row.token_rule else "allow") for row in rows)
+    assert all(
+        row.verdict == listed.get(row.rule, "block" if row.token_rule else "allow") for row in rows
+    )
     assert any(row.token_rule for row in rows)

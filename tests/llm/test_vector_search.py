@@ -15,7 +15,10 @@ COLUMNS = "vec_id long, vector array<long>"
 def plain_search(vectors, queries, k):
     found = []
     for query in queries:
-        scores = {n: sum(map(int.__mul__, vectors[query], v)) for n, v in vectors.items() if n != query}
+        scores = {
+            n: sum(map(int.__mul__, vectors[query], v)) for n, v in vectors.items() if n != query
+        }
+        scores = {n: min(score, 2**63 - 1) for n, score in scores.items()}
         best = sorted(scores, key=lambda n: (-scores[n], n))[:k]
         found += [(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
     return found
@@ -40,9 +43,11 @@ def test_ties_copies_and_large_scores_equal_brute_force(spark, many_partitions,
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    usable = {1: [1, 2, 3], 2: [5], 3: [], 4: [-1, -1, -1, 9]}
-    others = [(1, [1, 2, 3]), (2, [4]), (None, [9]), (5, None), (6, [1, None]), (7, [2**40])]
-    table = spark.createDataFrame([*usable.items(), *others], COLUMNS).withColumn("rank", F.lit("x"))
+    usable = {1: [1, 2, 3], 2: [5], 3: [], 4: [-1, -1, -1, 9], 7: [2**40], 8: [2**41]}
+    others = [(1, [1, 2, 3]), (2, [4]), (None, [9]), (5, None), (6, [1, None])]
+    table = spark.createDataFrame(
+        [*usable.items(), *others], COLUMNS
+    ).withColumn("rank", F.lit("x"))
     assert sorted(top_k_inner_products(table, table).collect()) == plain_search(usable, usable, 10)
     assert top_k_inner_products(table.limit(0), table).collect() == []
     alone = table.where("vec_id = 1")

@@ -18,7 +18,7 @@ _WHOLE_WORDS = re.compile(rb".{1,%d}\S*" % PORTION_BYTES, re.DOTALL)
 
 def utf8(text_col: str) -> Column:
     """The bytes of a text column, none for null."""
-    return F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+    return F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b""))
 
 
 def map_texts(

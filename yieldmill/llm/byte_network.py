@@ -77,7 +77,8 @@ def train_network(
     random = np.random.default_rng(seed)
     class_sizes = np.bincount(labels)
     classes = len(class_sizes)
-    targets = np.eye(classes, dtype=np.float32) * (1 - _LABEL_SMOOTHING) + _LABEL_SMOOTHING / classes
+    certain = np.eye(classes, dtype=np.float32)
+    targets = certain * (1 - _LABEL_SMOOTHING) + _LABEL_SMOOTHING / classes
     network = random_network(classes, filters_per_width * len(FILTER_WIDTHS), random)
     weights = list(vars(network).values())
     moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in weights]
@@ -85,7 +86,8 @@ def train_network(
     length = windows.shape[1]
 
     for step, chosen in enumerate(batches, 1):
-        shown = np.where(random.random(_BATCH) < 0.5, length, length ** random.uniform(0.4, 1, _BATCH))
+        cut_at = length ** random.uniform(0.4, 1, _BATCH)
+        shown = np.where(random.random(_BATCH) < 0.5, length, cut_at)
         batch = np.where(np.arange(length) < shown[:, None], windows[chosen], PADDING)
         gradients = vars(network.gradients(batch, targets[labels[chosen]])).values()
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)

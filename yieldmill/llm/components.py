@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldmill.llm.frames import look_up, store
+from yieldmill.llm.frames import store
+from yieldmill.operators.skew import look_up
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,7 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     for names in reversed(rounds):
         later = components.withColumnRenamed("node", "name")
         merged = look_up(names, later, "name", ["node"], names.select("node", "degree"), "left")
-        components = store(merged.select("node", F.coalesce("component", "name").alias("component")))
+        components = store(
+            merged.select("node", F.coalesce("component", "name").alias("component"))
+        )
     return components
 
 

@@ -1,18 +1,13 @@
 """Joins and stored steps that the corpus operators share."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.session import temporary_settings
-from yieldmill.storage.workspace import materialize
+from yieldmill.storage.workspace import materialize, materialize_only
 
-MAX_HOT_KEYS = 100_000
-MIN_ROWS_PER_SALT = 500
-
-_SALT = "_salt"
-_SALTS = "_salts"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -22,6 +17,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``store``, and also remove the steps that ``compute`` stored on its way."""
+    with temporary_settings(spark, _FREE_SHUFFLE_FILES):
+        return materialize_only(spark, compute)
+
+
 def document_key(id_col: str, text_col: str) -> Column:
     """What tells documents apart and orders them, even where ids repeat or are null.
 
@@ -65,32 +66,3 @@ def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     name = spare_name(rows, "_key")
     keys = unwanted.select(F.col("key").alias(name))
     return rows.withColumn(name, key).join(keys, name, "left_anti").drop(name)
-
-
-def look_up(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
-    counts: DataFrame | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """Join ``rows`` to ``table`` where one key may hold a large share of the rows.
-
-    The rows of a hot key are salted, by a hash of ``spread_by``, in proportion to their number,
-    and only that key's rows of ``table`` are copied. A key is hot if it holds more than one in
-    ``MAX_HOT_KEYS`` rows, which bounds the broadcast list of them. ``counts`` saves counting
-    again: two columns, the key and about how many rows have it.
-    """
-    counts = (rows.groupBy(key).count() if counts is None else counts).toDF(key, "count")
-    share = F.greatest(F.sum("count") / MAX_HOT_KEYS, F.lit(MIN_ROWS_PER_SALT))
-    salts = F.ceil(F.col("count") / counts.select(share).scalar())
-    hot = counts.where(F.col("count") > MIN_ROWS_PER_SALT).select(key, salts.alias(_SALTS))
-    hot = F.broadcast(hot.where(F.col(_SALTS) > 1))
-
-    spread = F.coalesce(_SALTS, F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*spread_by), spread)
-    every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
-    salted = rows.join(hot, key, "left").withColumn(_SALT, one_salt).drop(_SALTS)
-    copied = table.join(hot, key, "left").withColumn(_SALT, every_salt).drop(_SALTS)
-    return salted.join(copied, [key, _SALT], how).drop(_SALT)

@@ -68,7 +68,9 @@ class Extractor:
         return map_texts(lambda pages: [_extract(p, weights) for p in pages], html_col, pa.string())
 
 
-def fit_extractor(pages: DataFrame, html_col: str = "html", text_col: str | None = None) -> Extractor:
+def fit_extractor(
+    pages: DataFrame, html_col: str = "html", text_col: str | None = None
+) -> Extractor:
     """Learn the weights from all labelled pages.
 
     A page is labelled by its known main text in ``text_col``. Where that is null or not given, a

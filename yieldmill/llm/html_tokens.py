@@ -5,7 +5,8 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-PLAIN_WORD, LINK_WORD, FURNITURE_WORD, FURNITURE_TAG = "word", "link word", "furniture word", "furniture"
+PLAIN_WORD, LINK_WORD, FURNITURE_WORD = "word", "link word", "furniture word"
+FURNITURE_TAG = "furniture"
 
 # Elements that lie within a line of text, and those that make up the blocks of running text.
 INLINE_TAGS = frozenset(
@@ -22,9 +23,9 @@ LAYOUT_TAGS = frozenset("article body div html main section".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    "complementary consent contentinfo cookie cookies dialog footer header masthead menu nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 # These may wrap a whole page, or be left open, so an article inside them is still an article.
 _WRAPPERS = frozenset("banner form header menu nav navigation".split())
@@ -40,7 +41,9 @@ _MARKUP = re.compile(
       | <[!?][^>]*>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.IGNORECASE)
+_NAMING = re.compile(
+    r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.IGNORECASE
+)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -104,8 +107,10 @@ def tokenize(html: str) -> list[Token]:
         if not (around.furniture and element.furniture):
             known = name in INLINE_TAGS or name in PROSE_TAGS or name in LAYOUT_TAGS
             kind = FURNITURE_TAG if element.furniture else name if known else "other"
-            tokens.append(Token(kind, "" if name in INLINE_TAGS else " ", 0, around.article, around.main))
-        if not (match["closing"] or name in _VOID_TAGS or match["attributes"].endswith(('"/', " /"))):
+            gap = "" if name in INLINE_TAGS else " "
+            tokens.append(Token(kind, gap, 0, around.article, around.main))
+        is_empty = name in _VOID_TAGS or match["attributes"].endswith(('"/', " /"))
+        if not (match["closing"] or is_empty):
             stack.append(element)
             open_names[name] += 1
     if end < len(html):

@@ -14,7 +14,9 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 128
 
 _PREDICTION = pa.struct([("language", pa.string()), ("score", pa.float64())])
-_IS_LETTER_BYTE = np.array([byte != PADDING and (byte > 127 or chr(byte).isalpha()) for byte in range(256)])
+_IS_LETTER_BYTE = np.array(
+    [byte != PADDING and (byte > 127 or chr(byte).isalpha()) for byte in range(256)]
+)
 
 
 @dataclass(frozen=True)
@@ -89,14 +91,19 @@ def _sample_windows(labelled: DataFrame, max_windows: int, seed: int) -> list[tu
     def lot(window: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64("digest", window), 11) / 2**53 / F.col("share")
 
-    def cut(window: Column) -> Column:
-        content = F.substring("text", (window * WINDOW_BYTES + 1).cast("int"), WINDOW_BYTES)
-        return F.struct(lot(window).alias("lot"), content.alias("window"))
+    def drawn_from(text: Column) -> Column:
+        def cut(window: Column) -> Column:
+            content = F.substring(text, (window * WINDOW_BYTES + 1).cast("int"), WINDOW_BYTES)
+            return F.struct(lot(window).alias("lot"), content.alias("window"))
 
-    drawn = F.filter(F.sequence(F.lit(0), F.col("windows") - 1), lambda window: lot(window) < 1)
+        every_window = F.sequence(F.lit(0), F.col("windows") - 1)
+        return F.transform(F.filter(every_window, lambda window: lot(window) < 1), cut)
+
+    # The text passes through an array of one, so that it isn't copied for every window.
     sample = (
-        sized.withColumns({"digest": F.xxhash64(F.lit(seed), "text"), "share": shares[F.col("label")]})
-        .select("label", F.inline(F.transform(drawn, cut)))
+        sized.withColumn("digest", F.xxhash64(F.lit(seed), "text"))
+        .withColumn("share", shares[F.col("label")])
+        .select("label", F.inline(F.transform(F.array("text"), drawn_from)[0]))
         .distinct()
         .orderBy("lot", "label", "window")
         .limit(max_windows)

@@ -130,7 +130,9 @@ COMMON_TEMPLATES = (
     Template("BSD-2-Clause", _BSD.format("")),
     Template("BSD-3-Clause", _BSD.format(_BSD_THIRD_CLAUSE)),
     Template("Apache-2.0", _APACHE_HEADER),
-    Template("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    Template(
+        "Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"
+    ),
     Template("MPL-2.0", _MOZILLA_HEADER),
     *(
         Template(license, text.format(name=name, version=version, date=date))

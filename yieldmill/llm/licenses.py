@@ -11,13 +11,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yieldmill.llm.frames import document_key, look_up, store
+from yieldmill.llm.frames import document_key, store, store_only
 from yieldmill.llm.license_templates import COMMON_TEMPLATES, Template
+from yieldmill.operators.skew import look_up
 
 MAX_TEMPLATE_CHARACTERS = 10_000_000
 
 # A passage without any of these is not a notice.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "released under", "distributed under")
+CUES = (
+    "licen", "copyright", "rights reserved", "public domain", "released under", "distributed under"
+)
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 _TERM = r"\p{L}[\p{L}\d]*|\d+(?:\.\d+)?"
@@ -34,13 +37,14 @@ def scan_licenses(
     templates: Sequence[Template] = COMMON_TEMPLATES,
     min_similarity: float = 0.7,
 ) -> DataFrame:
-    """For every row: its id, ``path``, ``own_license``, ``license``, ``similarity``, ``license_path``.
+    """Every row's id and ``path``, with its ``own_license`` and the ``license`` in force.
 
     Every comment block, paragraph and sentence of a whole text is compared with the templates, and
     a licence file (``LICENSE``, ``COPYING`` and the like) also as one piece. Of the passages that
     reach ``min_similarity``, the one with most matching text gives ``own_license``. A file without
     one takes the ``license`` of the closest folder above it with a recognised licence file.
-    ``license_path`` names the file that decided. Ties go to the last licence in alphabetical order.
+    ``license_path`` names the file that decided, and ``similarity`` is its cosine. Ties go to the
+    last licence in alphabetical order.
 
     Paths are separated by ``/`` and start with whatever keeps repositories apart. A null or empty
     text has no licence of its own, and a null path inherits none; where nothing is found, the
@@ -51,11 +55,10 @@ def scan_licenses(
         F.col(path_col).alias("path"),
         F.col(text_col).alias("text"),
     )
-    notices = _own_licenses(rows, templates, min_similarity)
+    notices = store_only(rows.sparkSession, lambda: _own_licenses(rows, templates, min_similarity))
     folder = F.slice(F.split("path", "/"), 1, F.array_size(F.split("path", "/")) - 1)
-    scanned = store(
-        rows.select("key", "path", F.array_remove(folder, "").alias("folder")).join(notices, "key", "left")
-    )
+    located = rows.select("key", "path", F.array_remove(folder, "").alias("folder"))
+    scanned = store(located.join(notices, "key", "left"))
     folders = store(scanned.where(F.col("folder").isNotNull()).groupBy("folder").count())
     inherited = _nearest_license_files(scanned, folders.select("folder"))
     own = F.when(F.col("own").isNotNull(), F.struct("own", "path"))
@@ -74,7 +77,7 @@ def scan_licenses(
 
 
 def _nearest_license_files(scanned: DataFrame, folders: DataFrame) -> DataFrame:
-    """For each folder, the best licence file of the deepest ancestor that has one, itself included."""
+    """For each folder, the best licence file in it or in the deepest ancestor that has one."""
     declared = (
         scanned.where(F.col("path").rlike(_LICENSE_FILE) & F.col("own").isNotNull())
         .groupBy(F.col("folder").alias("ancestor"))
@@ -89,7 +92,9 @@ def _nearest_license_files(scanned: DataFrame, folders: DataFrame) -> DataFrame:
     )
 
 
-def _own_licenses(rows: DataFrame, templates: Sequence[Template], min_similarity: float) -> DataFrame:
+def _own_licenses(
+    rows: DataFrame, templates: Sequence[Template], min_similarity: float
+) -> DataFrame:
     """``key`` and the best match ``own`` of each file that has one."""
     pieces = F.concat(
         F.array(F.when(F.col("path").rlike(_LICENSE_FILE), F.col("text"))),
@@ -104,7 +109,9 @@ def _own_licenses(rows: DataFrame, templates: Sequence[Template], min_similarity
     )
     # The same header stands in thousands of files, and is scored once.
     distinct = passages.groupBy("passage").agg(F.first("text").alias("text"))
-    matches = _best_templates(distinct, templates).where(F.col("match.similarity") >= min_similarity)
+    matches = _best_templates(distinct, templates).where(
+        F.col("match.similarity") >= min_similarity
+    )
     return (
         look_up(passages.drop("text"), matches, "passage", ["key"])
         .groupBy("key")
@@ -113,6 +120,8 @@ def _own_licenses(rows: DataFrame, templates: Sequence[Template], min_similarity
 
 
 def _has_cue(text: Column) -> Column:
+    """The text passes through an array of one, so that it is lower-cased once and not per cue."""
+
     def mentions(lowered: Column) -> Column:
         return F.exists(F.lit(list(CUES)), lambda cue: F.contains(lowered, cue))
 
@@ -133,11 +142,13 @@ def _idf(licenses_with_term: Column, templates: Sequence[Template]) -> Column:
 
 
 def _inverted_index(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """Each ``term`` of the templates with its ``idf`` and its ``postings`` in their unit vectors."""
+    """Each ``term`` of the templates with its ``idf`` and ``postings`` in their unit vectors."""
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates must have 1 to {MAX_TEMPLATE_CHARACTERS} characters in all")
     table = pa.Table.from_pylist([{"template": n, **t._asdict()} for n, t in enumerate(templates)])
-    terms = _term_frequencies(spark.createDataFrame(table).coalesce(1), "template", "license", "grants")
+    terms = _term_frequencies(
+        spark.createDataFrame(table).coalesce(1), "template", "license", "grants"
+    )
     licenses = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))

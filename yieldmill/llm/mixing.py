@@ -87,7 +87,9 @@ def schedule_sources(
 
     # Stream 0 holds the sources without a weight of their own.
     named = sorted(name for name in weights if name is not None)
-    listed_at = F.array_position(F.lit(named).cast("array<string>"), F.col(source_col).cast("string"))
+    listed_at = F.array_position(
+        F.lit(named).cast("array<string>"), F.col(source_col).cast("string")
+    )
     place = spare_name(docs, "_place")
     lot = F.xxhash64(F.lit(seed), id_col)
     placed, totals = _with_places(docs, place, F.coalesce(listed_at, F.lit(0)), lot, _size(size))
@@ -143,7 +145,9 @@ def mix_sources(
         F.col(source_col).alias("source"),
         _size(size).alias("size"),
     )
-    plan = schedule_sources(wrapped, weights, "id", "source", F.col("size"), block_size, epochs, seed)
+    plan = schedule_sources(
+        wrapped, weights, "id", "source", F.col("size"), block_size, epochs, seed
+    )
     return plan.where("in_mixture").orderBy("slot", "id").select("row.*")
 
 
@@ -173,10 +177,12 @@ def _one_period(spark: SparkSession, parts: Sequence[int]) -> DataFrame:
 
         def served(stream: Column) -> Column:
             def advanced(queue: Column) -> Column:
-                return queue.withField("sent", queue["sent"] + (queue["stream"] == stream).cast("int"))
+                is_served = (queue["stream"] == stream).cast("int")
+                return queue.withField("sent", queue["sent"] + is_served)
 
             queues = F.transform(state["queues"], advanced)
-            return F.struct(queues.alias("queues"), F.concat(state["order"], F.array(stream)).alias("order"))
+            order = F.concat(state["order"], F.array(stream))
+            return F.struct(queues.alias("queues"), order.alias("order"))
 
         # Passed through an array of one, so that the winner is found once and not per queue.
         winner = F.array_min(F.transform(state["queues"], due))["stream"]
@@ -210,7 +216,8 @@ def _with_places(
     stream = F.col(bucket)["stream"]
 
     def sum_before(value: Column, group: Column, order: Column) -> Column:
-        earlier = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(group).orderBy(order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
     sizes = store(dealt.groupBy(bucket).agg(F.sum(size).alias("size")))

@@ -56,6 +56,8 @@ class PieceModel:
             elif kind == _UNKNOWN:
                 surface = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode()
             surfaces.append(surface)
+        if not set("".join(ids)) <= ids.keys():
+            raise ValueError(f"{path} has pieces with characters that are not pieces themselves")
         leading_space = bool(normalizer.get(_DUMMY_PREFIX, True))
         return cls(ids, scores, tuple(byte_ids), tuple(surfaces), leading_space)
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.llm.batches import map_texts, words
-from yieldmill.llm.frames import document_key, look_up, store, without
+from yieldmill.llm.frames import document_key, store, without
+from yieldmill.operators.skew import look_up
 
 REPEAT_WINDOW_WORDS = 5
 # The prior weighs as much as this many documents, at least and at most.
@@ -110,7 +111,9 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
     that sampling noise cannot explain counts as a difference between hosts.
     """
     rate = F.col("failures") / F.col("documents")
-    mean, spread, noise = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("documents"))).first()
+    mean, spread, noise = hosts.agg(
+        F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("documents"))
+    ).first()
     weakest, strongest = PRIOR_STRENGTH
     if spread is None or noise == 1 or mean in (0, 1):
         mean, strength = mean or 0.0, weakest
@@ -137,7 +140,9 @@ def _judged(
         F.struct(F.col(host_col).alias("host")).alias("origin"),
         measure(text_col).alias("measures"),
     )
-    checked = store(measured.select("key", "origin", "measures.*").withColumn("failed_rules", failed))
+    checked = store(
+        measured.select("key", "origin", "measures.*").withColumn("failed_rules", failed)
+    )
 
     fails = F.size("failed_rules") > 0
     hosts = store(

@@ -28,8 +28,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from yieldmill.llm.anchors import anchor_runs
 from yieldmill.llm.batches import equal_runs, portions, run_starts, utf8
-from yieldmill.llm.frames import attach, document_key, look_up, spare_name, store
+from yieldmill.llm.frames import attach, document_key, spare_name, store, store_only
 from yieldmill.llm.suffix_array import permuted_prefix_lengths, suffix_array
+from yieldmill.operators.skew import look_up
 
 SHARD_BYTES = 1 << 20
 
@@ -93,9 +94,9 @@ def _with_cut(
         raise ValueError("A repeat has at least one byte")
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("key"), utf8(text_col).alias("text"))
-    suspects = store(_suspects(texts, window))
-    pieces = _in_small_routes(_pieces(texts, suspects, window), window, shard_bytes)
-    originals = store(_earliest_windows(pieces, window, shard_bytes))
+    suspects = store_only(docs.sparkSession, partial(_suspects, texts, window))
+    search = partial(_earliest_windows, _pieces(texts, suspects, window), window, shard_bytes)
+    originals = store_only(docs.sparkSession, search)
 
     def cut_out(texts: pa.Array, suspects: pa.Array, originals: pa.Array) -> pa.Array:
         def cuts() -> Iterator[tuple[list, bytes]]:
@@ -224,7 +225,8 @@ def _earliest_windows(pieces: DataFrame, window: int, shard_bytes: int) -> DataF
             yield from pa.table(found).to_batches()
 
     return (
-        pieces.repartition("route")
+        _in_small_routes(pieces, window, shard_bytes)
+        .repartition("route")
         .sortWithinPartitions("route", "key", "start")
         .mapInArrow(search_shards, _with_key(pieces, "start long, windows long"))
         .groupBy("key")

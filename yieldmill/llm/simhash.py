@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from yieldmill.llm.batches import map_texts, words
 from yieldmill.llm.components import connected_components
-from yieldmill.llm.frames import document_key, look_up, spare_name, store
+from yieldmill.llm.frames import document_key, spare_name, store, store_only
 from yieldmill.llm.hamming_index import spanning_links
+from yieldmill.operators.skew import look_up
 
 HASH_SEED = 42
 
@@ -27,7 +28,9 @@ def fingerprint(text_col: str, shingle_words: int = 3) -> Column:
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
-    return map_texts(lambda texts: [_simhash(t, shingle_words) for t in texts], text_col, pa.int64())
+    return map_texts(
+        lambda texts: [_simhash(t, shingle_words) for t in texts], text_col, pa.int64()
+    )
 
 
 def near_duplicate_groups(
@@ -78,7 +81,9 @@ def _with_leaders(
     distinct = store(
         prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
     )
-    components = connected_components(spanning_links(distinct, max_distance))
+    components = store_only(
+        docs.sparkSession, lambda: connected_components(spanning_links(distinct, max_distance))
+    )
     linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     sizes = components.groupBy("component").count()

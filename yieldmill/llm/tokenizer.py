@@ -35,7 +35,9 @@ def encode(text_col: str, model: PieceModel) -> Column:
     A null or empty text has no ids. Bytes that are not UTF-8 count as U+FFFD.
     """
     encoder = _Encoder(model)
-    return map_texts(lambda texts: [encoder.encode(t) for t in texts], text_col, pa.list_(pa.int32()))
+    return map_texts(
+        lambda texts: [encoder.encode(t) for t in texts], text_col, pa.list_(pa.int32())
+    )
 
 
 def decode(ids_col: str, model: PieceModel) -> Column:

@@ -12,7 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmill.llm.frames import attach, document_key, look_up, store
+from yieldmill.llm.frames import attach, document_key, store, store_only
+from yieldmill.operators.skew import look_up
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -58,7 +59,7 @@ def site_list(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Dat
 def apply_site_list(
     pages: DataFrame, sites: DataFrame, id_col: str = "page_id", url_col: str = "url"
 ) -> DataFrame:
-    """Add ``host``, ``path``, and the ``rule`` of ``sites`` that fits with its ``verdict``, or nulls.
+    """Add ``host``, ``path``, and the ``rule`` that fits with its ``verdict``, or nulls.
 
     ``sites`` has the columns ``verdict``, ``host`` and ``path`` and may be of any size. A rule fits
     its host and all subdomains, if the path starts with the rule's. The longest rule wins, and of
@@ -74,15 +75,18 @@ def apply_site_list(
     probes = pages.select(key.alias("key"), *[part.alias(name) for name, part in parts.items()])
     probes = probes.select("key", "path", F.explode(suffixes).alias("host"))
 
+    rules = sites.select("verdict", "host", F.col("path").alias("prefix"))
     rule = F.concat("host", "prefix")
     longest = (
-        look_up(probes, sites.select("verdict", "host", F.col("path").alias("prefix")), "host", ["key"])
+        look_up(probes, rules, "host", ["key"])
         .where(F.startswith("path", "prefix"))
         .groupBy("key")
         .agg(F.max(F.struct(F.length(rule), "verdict", rule.alias("rule"))).alias("best"))
         .select("key", "best.rule", "best.verdict")
     )
-    return attach(pages, key, longest, lambda hit: {**parts, "rule": hit.rule, "verdict": hit.verdict})
+    return attach(
+        pages, key, longest, lambda hit: {**parts, "rule": hit.rule, "verdict": hit.verdict}
+    )
 
 
 def weak_labels(
@@ -118,7 +122,8 @@ def mine_token_rules(
     therefore teaches with those that are most often blocked.
     """
     examples = store(
-        labelled.select(F.col(url_col).alias("url"), F.col(label_col).cast("boolean").alias("blocked"))
+        labelled.select(url_col, F.col(label_col).cast("boolean"))
+        .toDF("url", "blocked")
         .dropna()
         .distinct()
         .select(F.md5("url").alias("example"), "blocked", url_tokens("url").alias("tokens"))
@@ -131,7 +136,9 @@ def mine_token_rules(
         .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls"))
         .where(F.col("blocked_urls") >= needed)
     )
-    telling_first = F.sort_array(F.collect_list(F.struct(F.col("urls") / F.col("blocked_urls"), "token")))
+    telling_first = F.sort_array(
+        F.collect_list(F.struct(F.col("urls") / F.col("blocked_urls"), "token"))
+    )
     label = F.array_compact(F.array(F.when(F.col("blocked"), _LABEL)))
     baskets = store(
         look_up(occurrences, frequent, "token", ["example"], frequent.select("token", "urls"))
@@ -141,7 +148,8 @@ def mine_token_rules(
     )
     itemsets = store(_frequent_itemsets(baskets, needed))
 
-    has_label, tokens = F.array_contains("items", _LABEL), F.sort_array(F.array_remove("items", _LABEL))
+    has_label = F.array_contains("items", _LABEL)
+    tokens = F.sort_array(F.array_remove("items", _LABEL))
     confident = (
         itemsets.groupBy(tokens.alias("tokens"))
         .agg(
@@ -173,9 +181,12 @@ def apply_token_rules(
     ``host:com`` brings up few candidates. Columns with the names of the results are replaced.
     """
     key, tokens = document_key(id_col, url_col), url_tokens(url_col)
-    index = rules.select(F.col("rarest").alias("token"), F.struct("confidence", "support", "tokens").alias("rule"))
+    index = rules.select(
+        F.col("rarest").alias("token"), F.struct("confidence", "support", "tokens").alias("rule")
+    )
     probes = pages.select(key.alias("key"), F.explode(tokens).alias("token"))
-    candidates = look_up(probes, index, "token", ["key"]).groupBy("key").agg(F.collect_set("rule").alias("rules"))
+    filed_under_a_token = look_up(probes, index, "token", ["key"])
+    candidates = filed_under_a_token.groupBy("key").agg(F.collect_set("rule").alias("rules"))
 
     def best(found: Column) -> dict[str, Column]:
         met = F.filter(found.rules, lambda rule: F.size(F.array_except(rule.tokens, tokens)) == 0)
@@ -199,7 +210,8 @@ def filter_urls(
     null: a URL that meets no rule, such as a null or empty one, is allowed. Repeated rows stay.
     """
     listed = apply_site_list(pages, sites, id_col, url_col)
-    rules = mine_token_rules(weak_labels(listed, url_col) if labelled is None else labelled)
+    lessons = weak_labels(listed, url_col) if labelled is None else labelled
+    rules = store_only(pages.sparkSession, lambda: mine_token_rules(lessons))
     mined = F.when(F.col("token_rule").isNull(), ALLOW).otherwise(BLOCK)
     judged = apply_token_rules(listed, rules, id_col, url_col)
     return judged.withColumn("verdict", F.coalesce("verdict", mined))

@@ -22,7 +22,7 @@ from yieldmill.llm.frames import store
 CELLS = 64
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 256
-MAX_SQUARED_NORM = 2.0**62
+MAX_SCORE = 2**63 - 1
 
 _BLOCKS_PER_TILE = 4
 _QUERY_BLOCKS_PER_TILE = 64
@@ -48,9 +48,9 @@ def top_k_inner_products(
     """Each query's ``k`` best integer vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Ties go to the smaller id, and with fewer than ``k`` candidates all are returned. A shorter
-    vector counts as filled up with zeros. Rows take no part if their id or vector is null, a
-    component is null, or the squared norm reaches 2**62, beyond which scores could overflow. Of
-    several rows with one id the greatest vector counts. Further columns are ignored.
+    vector counts as filled up with zeros, and a score too large for a bigint as ``MAX_SCORE``. Rows
+    take no part if their id, their vector or one of its components is null. Of several rows with
+    one id the greatest vector counts. Further columns are ignored.
 
     Neither side is broadcast. Blocks of vectors and of queries meet in a grid of tiles of bounded
     size, and only each block's best ``k`` for a query leave the task.
@@ -70,6 +70,7 @@ def top_k_inner_products(
 
     asked = asked.select(
         F.col("ids").alias("query_ids"),
+        F.col("integer_type").alias("query_type"),
         F.col("exact").alias("queries"),
         each_of(rows).alias("row"),
         one_of(columns).alias("column"),
@@ -95,10 +96,10 @@ def distance_bounds(
     low, high = (np.take_along_axis(marks, cells + up, axis=0).astype(float) for up in (0, 1))
     weights = queries.astype(float)
     # The margin covers the rounding of floating-point sums, so the bounds hold for any integers.
-    margin = np.abs(marks).max(axis=0) * 2.0**-36
+    margin = np.abs(marks.astype(float)).max(axis=0) * 2.0**-36
     middle = -weights @ ((low + high) / 2).T
     reach = np.abs(weights) @ ((high - low) / 2 + margin).T
-    return middle - reach, middle + reach
+    return tuple(np.clip(middle + side * reach, -MAX_SCORE, MAX_SCORE) for side in (-1, 1))
 
 
 def _stored_blocks(rows: DataFrame, id_col: str, vector_col: str, size: int) -> DataFrame:
@@ -107,22 +108,23 @@ def _stored_blocks(rows: DataFrame, id_col: str, vector_col: str, size: int) ->
             exact = _matrix(table["vector"].combine_chunks())
             files = dict(zip(("marks", "cells", "exact"), (*approximate(exact), exact)))
             contents = {name: [values.tobytes()] for name, values in files.items()}
-            yield pa.record_batch({"ids": [table["id"].to_numpy()], **contents})
+            shape = {"ids": [table["id"].to_numpy()], "integer_type": [exact.dtype.str]}
+            yield pa.record_batch(shape | contents)
 
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = rows.select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector")
-    ).where(F.col("id").isNotNull() & (squared_norm < MAX_SQUARED_NORM))
+    typed = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<long>"))
+    usable = typed.toDF("id", "vector").dropna().where(F.forall("vector", lambda x: x.isNotNull()))
     distinct = usable.groupBy("id").agg(F.max("vector").alias("vector"))
-    layout = "ids array<long>, marks binary, cells binary, exact binary"
+    layout = "ids array<long>, integer_type string, marks binary, cells binary, exact binary"
     return store(distinct.mapInArrow(fill_blocks, layout))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
+    """The vectors as rows, in the narrowest integer type that holds them."""
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     present = np.arange(max(lengths.max(), 1)) < lengths[:, None]
-    matrix = np.zeros(present.shape, np.int32)
-    matrix[present] = vectors.flatten().to_numpy()
+    lowest = np.minimum(values, ~values).min(initial=-1)
+    matrix = np.zeros(present.shape, np.min_scalar_type(lowest))
+    matrix[present] = values
     return matrix
 
 
@@ -131,25 +133,28 @@ def _search_blocks(
 ) -> Iterator[pa.RecordBatch]:
     for pair in (pair for batch in batches for pair in batch.to_struct_array()):
         ids, query_ids = (pair[name].values.to_numpy() for name in ("ids", "query_ids"))
-        shapes = {
-            "queries": (np.int32, len(query_ids)),
-            "marks": (np.int32, CELLS + 1),
-            "cells": (np.uint8, len(ids)),
-            "exact": (np.int32, len(ids)),
-        }
-        files = [np.frombuffer(pair[n].as_buffer(), t).reshape(rows, -1) for n, (t, rows) in shapes.items()]
+        files = [
+            _opened(pair["queries"], pair["query_type"].as_py(), len(query_ids)),
+            _opened(pair["marks"], pair["integer_type"].as_py(), CELLS + 1),
+            _opened(pair["cells"], "uint8", len(ids)),
+            _opened(pair["exact"], pair["integer_type"].as_py(), len(ids)),
+        ]
         shared = min(file.shape[1] for file in files)
         queries, marks, cells, exact = (file[:, :shared] for file in files)
 
-        hits = []
-        for query_id, query, *bounds in zip(query_ids, queries, *distance_bounds(queries, marks, cells)):
+        hits, (lower, upper) = [], distance_bounds(queries, marks, cells)
+        for query_id, query, *bounds in zip(query_ids, queries, lower, upper):
             allowed = np.flatnonzero((ids != query_id) | (not skip_same_id))
-            found, distances = _nearest(query.astype(np.int64), ids, exact, allowed, *bounds, k)
+            found, distances = _nearest(query, ids, exact, allowed, *bounds, k)
             hits.append((np.full(len(found), query_id), ids[found], -distances))
         columns = [np.concatenate(column) for column in zip(*hits)]
         yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
+def _opened(file: pa.BinaryScalar, integer_type: str, rows: int) -> np.ndarray:
+    return np.frombuffer(file.as_buffer(), integer_type).reshape(rows, -1)
+
+
 def _nearest(
     query: np.ndarray,
     ids: np.ndarray,
@@ -159,7 +164,7 @@ def _nearest(
     upper: np.ndarray,
     k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and distances of the ``k`` nearest candidates, reading as few as the bounds allow."""
+    """Positions and distances of the ``k`` nearest candidates, reading as few as possible."""
     if len(candidates) > k:
         kth_at_most = np.partition(upper[candidates], k - 1)[k - 1]
         candidates = candidates[lower[candidates] <= kth_at_most]
@@ -167,7 +172,16 @@ def _nearest(
     best, distances, step = unread[:0], np.zeros(0, np.int64), k
     while len(unread) and (len(best) < k or lower[unread[0]] <= distances[-1]):
         read, unread, step = unread[:step], unread[step:], 2 * step
-        best, distances = np.append(best, read), np.append(distances, -(exact[read] @ query))
+        best = np.append(best, read)
+        distances = np.append(distances, -_inner_products(exact[read], query))
         nearest = np.lexsort((ids[best], distances))[:k]
         best, distances = best[nearest], distances[nearest]
     return best, distances
+
+
+def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Python's own integers take over where 64 bits might overflow."""
+    magnitude = np.abs(vectors.astype(float)) @ np.abs(query.astype(float))
+    kind = np.int64 if magnitude.max() < MAX_SCORE / 2 else object
+    products = vectors.astype(kind) @ query.astype(kind)
+    return np.clip(products, -MAX_SCORE, MAX_SCORE).astype(np.int64)
