@@ -4,11 +4,13 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns of ``documents``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.llm import mixing, quality, repeats, simhash, tokenizer
-from yieldmill.llm.frames import store
+from yieldmill.llm.frames import store_only
 from yieldmill.llm.queries import load_tokenizer, read_corpus_table
 
 
@@ -34,9 +36,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``token_ids`` and their number."""
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text", load_tokenizer()))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its ``token_ids``, their number, and whether they decode to it again."""
+    model = load_tokenizer()
+    return (
+        docs.withColumn("token_ids", tokenizer.encode("text", model))
+        .withColumn("n_tokens", F.size("token_ids").cast("long"))
+        .withColumn("round_trips", tokenizer.decode("token_ids", model) == F.nvl("text", F.lit("")))
+        .drop("text")
+    )
 
 
 STAGES = [
@@ -52,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
