@@ -26,9 +26,10 @@ def map_texts(
 ) -> Column:
     """A column of the values that ``function`` gives for lists of whole texts in UTF-8."""
 
-    def for_texts(texts: pa.Array) -> pa.Array:
-        values = [pa.array(function(texts[part].to_pylist()), result) for part in portions(texts)]
-        return pa.chunked_array(values, result).combine_chunks()
+    def for_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in portions(texts):
+                yield pa.array(function(texts[part].to_pylist()), result)
 
     # Marked so that Spark computes it once, however many expressions use the value.
     return F.arrow_udf(for_texts, from_arrow_type(result)).asNondeterministic()(utf8(text_col))

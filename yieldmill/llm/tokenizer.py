@@ -1,30 +1,15 @@
-"""SentencePiece encoding by a table of prefixes, and decoding.
-
-A sequence of pieces is the merge encoding of its text exactly if each two neighbours are
-*compatible*, meaning that their joined text encodes as these two. Every prefix of an encoding is
-therefore an encoding too, and each prefix of a text has a unique last piece: the one that ends
-there and is compatible with the last piece of the prefix before it. An Aho-Corasick automaton
-offers the pieces that end at each position, one pass fills the table, and the ids are read off
-backwards. The time is linear in the text, however long its words are.
-"""
+"""SentencePiece encoding and decoding of whole columns."""
 
 import re
-from array import array
-from collections.abc import Callable
-from functools import cached_property
-from itertools import pairwise
-from math import inf
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yieldmill.llm.batches import PORTION_BYTES, map_texts
+from yieldmill.llm.batches import map_texts
 from yieldmill.llm.piece_model import SPACE_MARK, PieceModel
-
-REMEMBERED_CHARACTERS = 4_000_000
+from yieldmill.llm.prefix_table import PrefixTableEncoder
 
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -34,10 +19,12 @@ def encode(text_col: str, model: PieceModel) -> Column:
 
     A null or empty text has no ids. Bytes that are not UTF-8 count as U+FFFD.
     """
-    encoder = _Encoder(model)
-    return map_texts(
-        lambda texts: [encoder.encode(t) for t in texts], text_col, pa.list_(pa.int32())
-    )
+    encoder = PrefixTableEncoder(model)
+
+    def ids_of(texts: list[bytes]) -> pa.ListArray:
+        return encoder.encode([_valid_text(text) for text in texts])
+
+    return map_texts(ids_of, text_col, pa.list_(pa.int32()))
 
 
 def decode(ids_col: str, model: PieceModel) -> Column:
@@ -73,106 +60,3 @@ def _valid_text(data: bytes) -> str:
         return data.decode()
     except UnicodeDecodeError:
         return _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
-
-
-class _Memo(dict):
-    """The results of a function of strings, forgotten whenever their keys take too much room."""
-
-    def __init__(self, function: Callable[[str], bytes]):
-        self._function, self._characters = function, 0
-
-    def __missing__(self, key: str) -> bytes:
-        if self._characters > REMEMBERED_CHARACTERS:
-            self.clear()
-            self._characters = 0
-        self._characters += len(key)
-        self[key] = value = self._function(key)
-        return value
-
-
-class _Encoder:
-    """Builds its tables on first use, that is, inside the task."""
-
-    def __init__(self, model: PieceModel):
-        self._model = model
-
-    def encode(self, data: bytes) -> np.ndarray:
-        text = _valid_text(data).replace(" ", SPACE_MARK)
-        if text and self._model.adds_leading_space:
-            text = SPACE_MARK + text
-        ids, at = bytearray(), 0
-        while at < len(text):
-            # A long text is taken in portions that end where a word does.
-            word = self._word.match(text, min(at + PORTION_BYTES, len(text) - 1))
-            words = self._word.findall(text, at, word.end())
-            ids += b"".join(map(self._encoded_words.__getitem__, words))
-            at = word.end()
-        return np.frombuffer(ids, np.int32)
-
-    @cached_property
-    def _encoded_words(self) -> _Memo:
-        return _Memo(self._encode_word)
-
-    @cached_property
-    def _word(self) -> re.Pattern:
-        """Matches up to a point that no piece can span, so that words encode independently."""
-        longer = [piece.lstrip(SPACE_MARK) for piece in self._model.ids if len(piece) > 1]
-        joining = re.escape("".join(sorted(set("".join(longer)))))
-        return re.compile(f"{SPACE_MARK}*[{joining}]+|{SPACE_MARK}+|.", re.DOTALL)
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Finds each piece that merges can reach, as its id, its length and its history."""
-        automaton = ahocorasick.Automaton()
-        for piece, number in self._model.ids.items():
-            if history := self._history(piece):
-                automaton.add_word(piece, (number, len(piece), history))
-        automaton.make_automaton()
-        return automaton
-
-    def _history(self, piece: str) -> tuple | None:
-        """The stages by which characters merge into the piece, or None if they never do.
-
-        A stage is the score of the next merge, the first and last symbol before it, and the next
-        stage. The merge with the highest score comes first, and of equal ones the leftmost.
-        """
-        scores, symbols, stages = self._model.scores, list(piece), []
-        while len(symbols) > 1:
-            offers = [scores.get(left + right, -inf) for left, right in pairwise(symbols)]
-            if (best := max(offers)) == -inf:
-                return None
-            stages.append((best, symbols[0], symbols[-1]))
-            at = offers.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        history = (-inf, piece, piece, None)
-        for stage in reversed(stages):
-            history = (*stage, history)
-        return history
-
-    def _compatible(self, left: tuple, right: tuple) -> bool:
-        """Replay two histories side by side, and tell whether no merge joins them on the way."""
-        scores = self._model.scores
-        while True:
-            across = scores.get(left[2] + right[1])
-            if across is not None and across > left[0] and across >= right[0]:
-                return False
-            if left[0] < right[0]:
-                right = right[3]
-            elif (left := left[3]) is None:
-                return True
-
-    def _encode_word(self, word: str) -> bytes:
-        if len(word) == 1 and word not in self._model.ids:
-            return array("i", [self._model.byte_ids[byte] for byte in word.encode()]).tobytes()
-        last_pieces = [None] * len(word)
-        for end, piece in self._automaton.iter(word):
-            if last_pieces[end] is None:
-                before = end - piece[1]
-                if before < 0 or self._compatible(last_pieces[before][2], piece[2]):
-                    last_pieces[end] = piece
-        ids, end = array("i"), len(word) - 1
-        while end >= 0:
-            number, length, _ = last_pieces[end]
-            ids.append(number)
-            end -= length
-        return ids[::-1].tobytes()
