@@ -83,6 +83,14 @@ def test_a_combination_blocks_where_its_tokens_alone_do_not(spark):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_without_labels_rules_spread_from_spam_words_to_their_company(spark):
+    urls = [f"http://lucky-casino{n}.com/" for n in range(30)] + ["http://lucky.org/"]
+    urls += [f"http://news{n}.{ending}/" for n in range(5) for ending in ("com", "org")]
+    pages = spark.createDataFrame(list(enumerate(urls)), PAGES)
+    blocked = filter_urls(pages, site_list(spark, SITE_RULES)).where("verdict = 'block'")
+    assert blocked.select("host", "token_rule").collect() == [("lucky.org", "host:lucky")]
+
+
 def test_empty_tables(spark):
     assert filter_urls(spark.createDataFrame([], PAGES), site_list(spark, [])).collect() == []
 

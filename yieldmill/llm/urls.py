@@ -17,12 +17,13 @@ from yieldmill.operators.skew import look_up
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that mark gambling, pharmacy, loan and adult spam in a host name.
+# Words that mark advertising, gambling, pharmacy, loan and adult sites in a host name.
 SPAM_WORDS = (
+    *("ads", "adserver", "spam"),
     *("bets", "betting", "casino", "jackpot", "poker"),
     *("cialis", "pills", "viagra"),
     "payday",
-    *("escort", "porn", "xxx"),
+    *("adult", "escort", "porn", "xxx"),
 )
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -94,12 +95,12 @@ def weak_labels(
 ) -> DataFrame:
     """``url`` and ``blocked`` for a crawl that nobody has reviewed, after ``apply_site_list``.
 
-    A URL counts as blocked if the list blocks it, or if the list is silent and the host has one of
-    ``spam_words``. All others are presumed fine, which keeps mined rules from reaching too far.
+    A URL counts as blocked if the list blocks it or its host has one of ``spam_words``. All others
+    are presumed fine, which keeps mined rules from reaching too far.
     """
     spam_tokens = F.lit([f"host:{word}" for word in spam_words]).cast("array<string>")
     spam = F.arrays_overlap(url_tokens(url_col), spam_tokens)
-    blocked = F.coalesce(F.col("verdict") == BLOCK, spam)
+    blocked = F.col("verdict").eqNullSafe(BLOCK) | spam
     return listed.select(F.col(url_col).alias("url"), blocked.alias("blocked"))
 
 
