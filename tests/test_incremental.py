@@ -61,13 +61,16 @@ def test_a_merge_of_totals_writes_only_the_touched_ticker(spark, awkward_dir, ta
 def test_a_one_day_batch_touches_one_month(spark, table, tmp_path, configure, capsys):
     store = PriceStore(spark, str(tmp_path))
     store.start_from(table("raw_prices", bar("A", "2020-01-02", 8.0), bar("A", "2026-05-08", 4.0)))
-    before = set(tmp_path.rglob("partition=*"))
+    for file in tmp_path.rglob("*.parquet"):
+        # Made unreadable for the test, so that any look at stored bars would fail.
+        file.write_bytes(b"not Parquet")
     store.merge(table("price_updates", price_update(1, "A", "2026-05-08", 5.0, "2026-05-11")))
-    assert [new.name for new in set(tmp_path.rglob("partition=*")) - before] == ["partition=202605"]
+    (changes,) = tmp_path.rglob("*-changes")
+    assert spark.read.parquet(str(changes)).count() == 1
 
     configure("spark.sql.maxMetadataStringLength", "1000")
     store.read().explain()
-    way_to_old_month, rest = capsys.readouterr().out.split("partition=202001")
+    way_to_old_month, rest = capsys.readouterr().out.split("shelf=2020")
     assert "Exchange" not in way_to_old_month and "Join" not in way_to_old_month and "Join" in rest
 
 
@@ -76,7 +79,7 @@ def test_maintenance_folds_expires_and_releases_only_its_own_files(spark, table,
     PriceStore(spark, str(tmp_path)).start_from(
         table("raw_prices", *[bar("A", d, 1.0) for d in days])
     )
-    first_run = set(tmp_path.rglob("partition=*"))
+    first_run = set(tmp_path.rglob("shelf=*"))
     late = price_update(1, "A", "2026-05-08", 9.0, "2026-05-10")
     updates = [
         price_update(2, "A", "2016-06-05", 2.0, "2026-05-11"),
@@ -85,10 +88,10 @@ def test_maintenance_folds_expires_and_releases_only_its_own_files(spark, table,
     store = PriceStore(spark, str(tmp_path))
     store.merge(table("price_updates", *updates))
     unneeded = store.maintain(NEXT_RUN_DATE)
-    assert [folder[-6:] for folder in unneeded] == ["201605", "201606", "202605"]
-    folded = set(tmp_path.rglob("partition=*")) - first_run
-    assert sorted(folder.name[-6:] for folder in folded) == ["201606", "202605"]
-    assert all(folder.exists() for folder in first_run)
+    assert [folder[-4:] for folder in unneeded] == ["2016", "2026"]
+    folded = set(tmp_path.rglob("shelf=*")) - first_run
+    assert sorted(folder.name[-4:] for folder in folded) == ["2016", "2026"]
+    assert all(folder.exists() for folder in first_run) and not list(tmp_path.rglob("*-changes"))
 
     files = set(store.read().inputFiles())
     store.maintain(NEXT_RUN_DATE)

@@ -111,7 +111,7 @@ def test_state_is_kept_on_disk_and_the_session_is_left_alone(spark, awkward_dir,
 
 def test_a_new_day_reads_no_older_month_of_the_ledger(deliver, tmp_path):
     deliver(LatestPrices, price_update(1, "A", "2026-04-30", 10.0, "2026-05-01"))
-    (april,) = (tmp_path / "job/ledger").glob("part-*/partition=202604/*.parquet")
+    (april,) = (tmp_path / "job/ledger").glob("part-*/*.parquet")
     # Made unreadable for the test, so that any look at April would fail.
     april.write_bytes(b"not Parquet")
     found = deliver(LatestPrices, price_update(2, "A", "2026-05-11", 11.0, "2026-05-11"))

@@ -3,6 +3,10 @@
 Every write goes to a new *part* and takes effect when the journal names it, so a stop at any point
 leaves the previous table readable. Partitioned tables keep a list of parts for each period or
 bucket of tickers. Only the partitions that a batch touches are read, extended or folded.
+
+A part's rows are gathered by partition, so Parquet's statistics skip the unwanted ones, and a batch
+that corrects a few days in each of many months doesn't leave as many tiny files. A base part is
+also divided into *shelves* of a hundred partition numbers, such as the months of one year.
 """
 
 import uuid
@@ -23,8 +27,10 @@ MAX_PARTS = 16
 TICKER_BUCKETS_SETTING = "spark.yieldmill.tickerBuckets"
 DEFAULT_TICKER_BUCKETS = 16
 
-_PARTITION = "partition"
-_VERSION = "_version"
+_SHELF, _PARTITIONS_PER_SHELF = "shelf", 100
+_BASE, _CHANGES = "base", "changes"
+# A row's stamp is the number of its part times this, plus its partition.
+_STAMP, _STAMPS_PER_PART = "_stamp", 2**32
 _DELETED = "_deleted"
 
 Parts = Mapping[str, Sequence[str]]
@@ -69,7 +75,7 @@ class Table(_Journaled):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of all others, and return them as stored."""
-        part = _new_part()
+        part = f"part-{uuid.uuid4().hex}"
         written = write_parquet(rows, f"{self._location}/{part}")
         self._journal.append({"part": part, "schema": rows.schema.jsonValue()})
         return written
@@ -84,7 +90,7 @@ class PartitionedTable(_Journaled, ABC):
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str], partitioning: str):
         super().__init__(spark, location)
         self.key = list(key)
-        self._blank = {"partitioning": partitioning, "parts": {}, "version": 0, "notes": {}}
+        self._blank = {"partitioning": partitioning, "parts": {}, "last_part": 0, "notes": {}}
         self._written: set[str] = set()
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
@@ -93,12 +99,13 @@ class PartitionedTable(_Journaled, ABC):
         wanted = state["parts"].keys() if partitions is None else set(map(str, partitions))
         parts = {name: folders for name, folders in state["parts"].items() if name in wanted}
         changed = {name: folders for name, folders in parts.items() if len(folders) > 1}
-        rows = self._scan(state, {name: parts[name] for name in parts if name not in changed})
+        settled = {name: folders for name, folders in parts.items() if name not in changed}
+        rows = self._unmarked(self._scan(state, settled))
         if changed:
             base = self._scan(state, {name: folders[:1] for name, folders in changed.items()})
             changes = self._scan(state, {name: folders[1:] for name, folders in changed.items()})
-            rows = rows.unionByName(self._resolve(base, changes))
-        return self._unmarked(rows)
+            rows = rows.unionByName(self._unmarked(self._resolve(base, changes)))
+        return rows
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows of some keys, read from their partitions alone."""
@@ -117,7 +124,7 @@ class PartitionedTable(_Journaled, ABC):
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of all others."""
-        self._commit({**(self._journal.last() or self._blank), "parts": {}}, rows)
+        self._commit({**(self._journal.last() or self._blank), "parts": {}}, rows, _BASE)
 
     def fold(
         self,
@@ -134,20 +141,18 @@ class PartitionedTable(_Journaled, ABC):
         others = {name: folders for name, folders in state["parts"].items() if name not in gone}
         rows = self.read(partitions)
         state = {**state, "parts": others, "notes": state["notes"] | notes}
-        self._commit(state, rows if keep is None else rows.where(keep))
+        self._commit(state, rows if keep is None else rows.where(keep), _BASE)
 
     def release(self) -> list[str]:
         """Delete the superseded folders that this object wrote, and list those of earlier runs.
 
         Frames that were read before the last fold may no longer be usable afterwards.
         """
-        stored = {
-            self._folder(name, part)
-            for part in names_in(self._spark, self._location)
-            if part.startswith("part-")
-            for name in self._partitions_of(part)
-        }
-        unused = stored - set(self._folders(self._state()["parts"]))
+        parts = [f"{self._location}/{name}" for name in names_in(self._spark, self._location)]
+        stored = {part for part in parts if part.endswith(_CHANGES)}
+        for part in (part for part in parts if part.endswith(_BASE)):
+            stored |= {f"{part}/{n}" for n in names_in(self._spark, part) if n.startswith(_SHELF)}
+        unused = stored - self._folders(self._state()["parts"])
         for folder in self._written & unused:
             remove_own_folder(self._spark, folder)
         return sorted(unused - self._written)
@@ -156,54 +161,63 @@ class PartitionedTable(_Journaled, ABC):
     def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """What remains of the partitions' first parts and of their later ones together."""
 
-    def _marked(self, rows: DataFrame, version: int) -> DataFrame:
+    def _marked(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def _unmarked(self, rows: DataFrame) -> DataFrame:
-        return rows
+        return rows.drop(_STAMP)
 
     def _extend(self, rows: DataFrame) -> Callable[[], DataFrame]:
         if not self.exists():
-            return self._commit(self._blank, rows)
+            return self._commit(self._blank, rows, _CHANGES)
         if full := [name for name, parts in self.partitions().items() if parts >= MAX_PARTS]:
             self.fold(full)
-        return self._commit(self._state(), rows)
+        return self._commit(self._state(), rows, _CHANGES)
 
-    def _commit(self, state: dict, rows: DataFrame) -> Callable[[], DataFrame]:
+    def _commit(self, state: dict, rows: DataFrame, kind: str) -> Callable[[], DataFrame]:
         """Add ``rows`` to ``state`` as a new part. Returns a function that reads that part."""
-        part, version = _new_part(), state["version"] + 1
-        rows = self._marked(rows, version)
+        number, partition = state["last_part"] + 1, F.expr(state["partitioning"])
+        rows = self._marked(rows).withColumn(_STAMP, partition + number * _STAMPS_PER_PART)
         shape = rows.schema.simpleString()
         held = StructType.fromJson(state["schema"]).simpleString() if state["parts"] else shape
         if shape != held:
             raise ValueError(f"{self._location} holds {held}, not {shape}")
-        placed = rows.withColumn(_PARTITION, F.expr(state["partitioning"]))
-        writer = placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+
+        part = f"part-{number}-{uuid.uuid4().hex}-{kind}"
+        gathered = rows.hint("rebalance", _STAMP)
+        if kind == _BASE:
+            shelved = gathered.withColumn(_SHELF, F.floor(partition / _PARTITIONS_PER_SHELF))
+            writer = shelved.sortWithinPartitions(_SHELF, _STAMP).write.partitionBy(_SHELF)
+        else:
+            writer = gathered.sortWithinPartitions(_STAMP).write
         writer.parquet(f"{self._location}/{part}")
 
-        added = {name: [part] for name in self._partitions_of(part)}
-        self._written.update(self._folders(added))
+        added = dict.fromkeys(self._partitions_of(part), [part])
+        self._written |= self._folders(added)
         parts = state["parts"] | {name: [*state["parts"].get(name, []), part] for name in added}
-        state = {**state, "parts": parts, "version": version, "schema": rows.schema.jsonValue()}
+        state = {**state, "parts": parts, "last_part": number, "schema": rows.schema.jsonValue()}
         self._journal.append(state)
         return lambda: self._unmarked(self._scan(state, added))
 
     def _scan(self, state: dict, parts: Parts) -> DataFrame:
         schema = StructType.fromJson(state["schema"])
         if not parts:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(0).select(*nulls)
-        return self._spark.read.schema(schema).parquet(*self._folders(parts))
+            return self._spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema))))
+        stamps = [_first_stamp(part) + int(name) for name in parts for part in parts[name]]
+        rows = self._spark.read.schema(schema).parquet(*sorted(self._folders(parts)))
+        return rows.where(f"{_STAMP} IN ({', '.join(map(str, stamps))})")
 
     def _partitions_of(self, part: str) -> list[str]:
-        names, prefix = names_in(self._spark, f"{self._location}/{part}"), f"{_PARTITION}="
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        rows = self._spark.read.schema(f"{_STAMP} long").parquet(f"{self._location}/{part}")
+        stamps = rows.select(_STAMP).distinct().collect()
+        return [str(stamp - _first_stamp(part)) for (stamp,) in stamps]
 
-    def _folders(self, parts: Parts) -> list[str]:
-        return [self._folder(name, part) for name in parts for part in parts[name]]
+    def _folders(self, parts: Parts) -> set[str]:
+        def folder(partition: int, part: str) -> str:
+            shelf = f"/{_SHELF}={partition // _PARTITIONS_PER_SHELF}"
+            return f"{self._location}/{part}{shelf if part.endswith(_BASE) else ''}"
 
-    def _folder(self, partition: str, part: str) -> str:
-        return f"{self._location}/{part}/{_PARTITION}={partition}"
+        return {folder(int(name), part) for name in parts for part in parts[name]}
 
 
 class Ledger(PartitionedTable):
@@ -234,6 +248,7 @@ class Ledger(PartitionedTable):
         return self._extend(self._condense(batch))()
 
     def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        base, changes = self._unmarked(base), self._unmarked(changes)
         keys = changes.select(*self.key).distinct()
         contested = self._condense(changes.unionByName(base.join(keys, self.key, "left_semi")))
         return base.join(keys, self.key, "left_anti").unionByName(contested)
@@ -253,16 +268,15 @@ class KeyedTable(PartitionedTable):
         self._extend(kept.unionByName(cleared, allowMissingColumns=True) if self.exists() else kept)
 
     def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = changes.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
-        standing = changes.join(newest, [*self.key, _VERSION], "left_semi")
+        newest = changes.groupBy(*self.key).agg(F.max(_STAMP).alias(_STAMP))
+        standing = changes.join(newest, [*self.key, _STAMP], "left_semi")
         return base.join(newest, self.key, "left_anti").unionByName(standing)
 
-    def _marked(self, rows: DataFrame, version: int) -> DataFrame:
-        deleted = F.col(_DELETED) if _DELETED in rows.columns else F.lit(False)
-        return rows.withColumns({_DELETED: deleted, _VERSION: F.lit(version)})
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return rows if _DELETED in rows.columns else rows.withColumn(_DELETED, F.lit(False))
 
     def _unmarked(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_DELETED)).drop(_DELETED, _VERSION)
+        return rows.where(~F.col(_DELETED)).drop(_DELETED, _STAMP)
 
 
 def merge_batch(
@@ -279,5 +293,5 @@ def merge_batch(
         results.replace_keys(touched, derive(facts.matching(touched) if has_history else added))
 
 
-def _new_part() -> str:
-    return f"part-{uuid.uuid4().hex}"
+def _first_stamp(part: str) -> int:
+    return int(part.split("-")[1]) * _STAMPS_PER_PART
