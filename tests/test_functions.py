@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yieldmill.functions.dates import moment_literal, seconds_between, to_utc_midnight
 from yieldmill.functions.json_values import (
     is_complete_json,
-    json_elements,
+    json_arrays,
     json_number,
     json_text,
     json_type,
@@ -31,7 +31,7 @@ def evaluate(spark):
 
 
 def only_element(text):
-    return json_elements(json_value(F.format_string("[%s]", text)))[0]
+    return json_arrays(json_value(F.format_string("[[%s]]", text)))[0][0]
 
 
 def test_rounding_works_on_the_double_and_not_on_its_text(evaluate):

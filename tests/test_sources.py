@@ -166,5 +166,5 @@ def test_without_prices_nothing_is_written_but_a_dry_run_still_reports(spark, tm
     )
     with pytest.raises(NoPricesExtracted):
         run_extraction(spark, data_dir, str(tmp_path / "out"), NEXT_RUN_DATE)
-    assert not Path(tmp_path, "out").exists()
+    assert not any(path.is_file() for path in Path(tmp_path, "out").rglob("*"))
     assert rows_of(extract_dry_run(spark, data_dir)) == [(1, "AAA", "loaded", 0, 1)]

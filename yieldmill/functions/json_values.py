@@ -13,6 +13,7 @@ from yieldmill.functions import ColumnOrName, as_column
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _CONTENT = r'((?:[^"\\]++|\\.)*+)'
 _MARK = "s"
+_OBJECT = "map<string, string>"
 _TYPES = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
@@ -35,23 +36,30 @@ def json_value(text: ColumnOrName) -> Column:
     return F.regexp_replace(F.ltrim(text, F.lit(" \t\r\n")), f'"{_CONTENT}"', f'"{_MARK}$1"')
 
 
-def json_elements(value: ColumnOrName) -> Column:
-    """The values in an array; null for anything else."""
-    return F.when(as_column(value).startswith("["), F.from_json(value, "array<string>"))
+def json_arrays(value: ColumnOrName) -> Column:
+    """The arrays of values in an array; its other elements are left out."""
+    return _elements(value, "[", "array<string>")
 
 
-def json_members(value: ColumnOrName) -> Column:
-    """An object as an array of ``key`` and ``value``, last one first; null for anything else."""
-    members = F.transform(
-        F.reverse(F.map_entries(F.from_json(value, "map<string, string>"))),
-        lambda member: member.withField("key", F.substr(member["key"], F.lit(2))),
-    )
-    return F.when(as_column(value).startswith("{"), members)
+def json_objects(value: ColumnOrName) -> Column:
+    """The objects in an array, as maps; its other elements are left out."""
+    return _elements(value, "{", _OBJECT)
 
 
-def member_value(keys: ColumnOrName, values: ColumnOrName, key: str) -> Column:
-    """The value that counts for a key, given the keys and values of ``json_members``."""
-    return F.get(values, F.array_position(keys, key).cast("int") - 1)
+def json_object(value: ColumnOrName) -> Column:
+    """An object as a map."""
+    return F.from_json(value, _OBJECT)
+
+
+def json_members(mapped: ColumnOrName) -> dict[str, Column]:
+    """The ``keys`` and ``values`` of an object that was read as a map, last ones first."""
+    keys = F.transform(F.map_keys(mapped), lambda key: F.substr(key, F.lit(2)))
+    return {"keys": F.reverse(keys), "values": F.reverse(F.map_values(mapped))}
+
+
+def member_value(key: str) -> Column:
+    """The value that counts for a key, in a row with the columns of ``json_members``."""
+    return F.get("values", F.array_position("keys", key).cast("int") - 1)
 
 
 def json_number(value: ColumnOrName) -> Column:
@@ -71,3 +79,10 @@ def json_type(value: ColumnOrName) -> Column:
     for first, kind in _TYPES.items():
         name = name.when(as_column(value).startswith(first), kind)
     return name.otherwise("number")
+
+
+def _elements(value: ColumnOrName, opening: str, shape: str) -> Column:
+    """One pass reads an array of like elements. Any other is read element by element."""
+    fitting = F.filter(F.from_json(value, "array<string>"), lambda text: text.startswith(opening))
+    singly = F.transform(fitting, lambda text: F.from_json(text, shape))
+    return F.array_compact(F.coalesce(F.from_json(value, f"array<{shape}>"), singly))

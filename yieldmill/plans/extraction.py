@@ -1,6 +1,7 @@
 """The extraction job: from landed vendor responses to the three raw tables."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -42,7 +43,7 @@ class NoPricesExtracted(RuntimeError):
     """No price row remained, so the stored tables were left alone. ``report`` tells why."""
 
     def __init__(self, report: DataFrame):
-        super().__init__("The extraction holds no price row; nothing was written")
+        super().__init__("The extraction holds no price row; nothing was stored")
         self.report = report
 
 
@@ -86,9 +87,12 @@ def run_extraction(
         "raw_dividends": vendor.unpack_dividends(feeds),
         "raw_fundamentals": vendor.flatten_snapshots(feeds),
     }
-    if tables["raw_prices"].isEmpty():
-        raise NoPricesExtracted(_report(feeds, tables))
-    written = replace_together(tables, output_dir, periods={"raw_prices": F.year("date")})
+
+    def require_prices(written: Mapping[str, DataFrame]) -> None:
+        if written["raw_prices"].isEmpty():
+            raise NoPricesExtracted(_report(feeds, tables))
+
+    written = replace_together(tables, output_dir, {"raw_prices": F.year("date")}, require_prices)
 
     report = write_output(_report(feeds, written), output_dir, "extraction_report")
     *rows, failures = report.agg(*map(F.sum, _COUNTED_AS.values()), F.count("failed_feed")).first()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import calendar_day
-from yieldmill.functions.json_values import json_elements, json_members, json_type, json_value
+from yieldmill.functions.json_values import json_members, json_objects, json_type, json_value
 from yieldmill.models.histories import dated_closes
 from yieldmill.operators.cleaning import union_all
 from yieldmill.operators.skew import join_group_values
@@ -112,19 +112,16 @@ def vendor_fields(responses: DataFrame) -> DataFrame:
         .dropDuplicates(["response_id"])
         .where(is_good_response(feed, F.col("failure"), body))
     )
-    records = F.when(feed == "info", F.array(body)).otherwise(json_elements(body))
-    keys = F.col("record.key")
-    standing = F.filter(
-        "record", lambda member, at: F.array_position(keys, member["key"]) == at + 1
-    )
-    members = F.when(F.array_distinct(keys) == keys, F.col("record")).otherwise(standing)
+    as_list = F.when(feed == "info", F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
+    keys, pairs = F.col("keys"), F.arrays_zip("keys", "values")
+    standing = F.filter(pairs, lambda member, at: F.array_position(keys, member["keys"]) == at + 1)
+    members = F.when(F.array_distinct(keys) == keys, pairs).otherwise(standing)
     fields = (
-        once.withColumn("body", json_value(body))
-        .select(feed, "ticker", F.explode(records).alias("record"))
-        .where(F.col("record").startswith("{"))
-        .withColumn("record", json_members("record"))
+        once.withColumn("body", json_value(as_list))
+        .select(feed, "ticker", F.explode(json_objects(body)).alias("record"))
+        .withColumns(json_members("record"))
         .select(feed, "ticker", F.posexplode_outer(members).alias("place", "member"))
-        .select(feed, "ticker", "place", F.col("member.key").alias("field_name"), "member.value")
+        .withColumns({"field_name": F.col("member.keys"), "value": F.col("member.values")})
     )
     # A record is counted at its first field, or at the null field that stands for an empty one.
     opens_record = F.coalesce("place", F.lit(0)) == 0

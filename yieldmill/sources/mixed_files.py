@@ -7,7 +7,7 @@ report the distinct layouts. The files of each layout are then scanned together
 
 import json
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -25,7 +25,7 @@ from yieldmill.operators.cleaning import (
     union_all,
 )
 from yieldmill.sources.schemas import SchemaMismatch
-from yieldmill.storage.files import absolute_path, fingerprint
+from yieldmill.storage.files import absolute_path, file_uri, fingerprint
 
 # Of folders, or files within mixed folders, that depart from the most common layout.
 MAX_EXCEPTIONS = 10_000
@@ -78,9 +78,16 @@ def _layouts(
     spark: SparkSession, path: str, names: frozenset[str], _version: object
 ) -> list[_Layout]:
     """The layouts below a path. The most common has no ``places``: it is everywhere else."""
+    layout_of = _layout_reader(names)
+    if only_file := file_uri(spark, path):
+        return [_Layout(json.loads(layout_of(only_file)), path, [])]
+
+    def layouts_of(uris: pa.Array) -> pa.Array:
+        return pa.array(map(layout_of, uris.to_pylist()), pa.string())
+
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     files = listing.select(_file().alias("file"), _folder().alias("folder"))
-    files = files.withColumn("layout", _layout_of("file", names))
+    files = files.withColumn("layout", F.arrow_udf(layouts_of, "string")("file"))
     found = files.groupBy("layout").agg(F.count("*"), F.min("file")).collect()
     layouts = {layout: _Layout(json.loads(layout), example, []) for layout, _, example in found}
     if len(layouts) > 1:
@@ -96,10 +103,12 @@ def _layouts(
     return list(layouts.values())
 
 
-def _layout_of(file_col: str, names: frozenset[str]) -> Column:
-    """As JSON, the types of the declared columns that a file has, or that its folders name."""
+def _layout_reader(names: frozenset[str]) -> Callable[[str], str]:
+    """Gives, as JSON, the types of the declared columns that a file has or that its folders name.
+
+    A closure is shipped by value, so executors need pyarrow but not this package.
+    """
 
-    # Closures are shipped by value, so executors need pyarrow but not this package.
     def type_of(stored: pa.DataType) -> str | dict:
         if pa.types.is_timestamp(stored):
             return _NANOSECONDS if stored.unit == "ns" else "timestamp_ntz"
@@ -114,10 +123,7 @@ def _layout_of(file_col: str, names: frozenset[str]) -> Column:
                     columns[field.name] = type_of(field.type)
         return json.dumps(columns)
 
-    def layouts(uris: pa.Array) -> pa.Array:
-        return pa.array(map(layout, uris.to_pylist()), pa.string())
-
-    return F.arrow_udf(layouts, "string")(file_col)
+    return layout
 
 
 def _check_columns(layout: _Layout, required: set[str]) -> None:

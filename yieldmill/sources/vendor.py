@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from yieldmill.functions.dates import to_utc_midnight
 from yieldmill.functions.json_values import (
     is_complete_json,
-    json_elements,
+    json_arrays,
     json_members,
     json_number,
+    json_object,
+    json_objects,
     json_text,
     json_value,
     member_value,
@@ -75,14 +77,13 @@ def unpack_prices(feeds: Feeds, run_date: date) -> DataFrame:
 
     Keys are matched in lower case with underscores for blanks; an absent key gives null.
     """
-    bars = feeds.loaded("prices").select("ticker", F.explode(json_elements("body")).alias("bar"))
-    keyed = bars.withColumn("bar", json_members("bar")).select(
-        "ticker", F.transform("bar.key", _normalized_key).alias("keys"), "bar.value"
-    )
+    bars = feeds.loaded("prices").select("ticker", F.explode(json_objects("body")).alias("bar"))
+    keyed = bars.withColumns(json_members("bar"))
+    keyed = keyed.withColumn("keys", F.transform("keys", _normalized_key))
     typed = keyed.select(
         "ticker",
-        json_text(member_value("keys", "value", "date")).alias("date"),
-        *[json_number(member_value("keys", "value", name)).alias(name) for name in BAR_MEASURES],
+        json_text(member_value("date")).alias("date"),
+        *[json_number(member_value(name)).alias(name) for name in BAR_MEASURES],
     )
     # The generator keeps Spark from copying all this parsing into the filter and doing it twice.
     dated = typed.withColumn("date", F.explode(F.array(to_utc_midnight("date"))))
@@ -92,12 +93,9 @@ def unpack_prices(feeds: Feeds, run_date: date) -> DataFrame:
 
 def unpack_dividends(feeds: Feeds) -> DataFrame:
     """The loaded companies' payments, one row per [date, amount] pair."""
-    pairs = feeds.loaded("dividends").select(
-        "ticker", F.explode(json_elements("body")).alias("pair")
-    )
     return (
-        pairs.where(F.col("pair").startswith("["))
-        .withColumn("pair", json_elements("pair"))
+        feeds.loaded("dividends")
+        .select("ticker", F.explode(json_arrays("body")).alias("pair"))
         .select(
             "ticker",
             json_text(F.get("pair", 0)).alias("date"),
@@ -112,21 +110,21 @@ def flatten_snapshots(feeds: Feeds) -> DataFrame:
 
     The currency has a default only where its key is absent; an explicit null stays null.
     """
-
-    def value(key: str) -> Column:
-        return member_value("profile.key", "profile.value", key)
-
-    currency = F.when(F.array_contains("profile.key", "currency"), json_text(value("currency")))
+    currency = F.when(F.array_contains("keys", "currency"), json_text(member_value("currency")))
     return (
         feeds.loaded("info")
-        .withColumn("profile", json_members("body"))
+        .withColumn("body", json_object("body"))
+        .withColumns(json_members("body"))
         .select(
             "ticker",
-            json_text(value("longName")).alias("long_name"),
-            json_text(value("sector")).alias("sector"),
-            json_text(value("industry")).alias("industry"),
+            json_text(member_value("longName")).alias("long_name"),
+            json_text(member_value("sector")).alias("sector"),
+            json_text(member_value("industry")).alias("industry"),
             "consecutive_years",
-            *[json_number(value(key)).alias(name) for name, key in SNAPSHOT_MEASURES.items()],
+            *[
+                json_number(member_value(key)).alias(name)
+                for name, key in SNAPSHOT_MEASURES.items()
+            ],
             currency.otherwise(DEFAULT_CURRENCY).alias("currency"),
             F.col("fetched_at").alias("extracted_at"),
         )

@@ -1,12 +1,12 @@
 """Replacing several tables of a data folder together, or not at all."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from yieldmill.session import run_together
-from yieldmill.storage.files import fingerprint
+from yieldmill.storage.files import fingerprint, remove_own_folder
 from yieldmill.storage.journal import Journal
 from yieldmill.storage.workspace import write_output
 
@@ -14,11 +14,15 @@ _EDITIONS = "editions"
 
 
 def replace_together(
-    tables: Mapping[str, DataFrame], data_dir: str, periods: Mapping[str, Column]
+    tables: Mapping[str, DataFrame],
+    data_dir: str,
+    periods: Mapping[str, Column],
+    audit: Callable[[Mapping[str, DataFrame]], None],
 ) -> dict[str, DataFrame]:
     """Write the tables as a new edition, switch readers to all of them at once, and read them.
 
-    ``periods`` lays tables out in folders by time. If any write fails, nothing is replaced.
+    ``periods`` lays tables out in folders by time, and ``audit`` sees them as written. If it
+    raises or any write fails, the new edition is discarded and nothing is replaced.
     """
     spark = next(iter(tables.values())).sparkSession
     edition = f"{_EDITIONS}/edition-{uuid.uuid4().hex}"
@@ -26,7 +30,12 @@ def replace_together(
     def write(name: str) -> DataFrame:
         return write_output(tables[name], f"{data_dir}/{edition}", name, periods.get(name))
 
-    written = dict(zip(tables, run_together(spark, write, tables)))
+    try:
+        written = dict(zip(tables, run_together(spark, write, tables)))
+        audit(written)
+    except Exception:
+        remove_own_folder(spark, f"{data_dir}/{edition}")
+        raise
     entries = {
         name: {"folder": edition, "supersedes": fingerprint(spark, f"{data_dir}/{name}.parquet")}
         for name in tables

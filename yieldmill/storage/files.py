@@ -16,6 +16,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return files.makeQualified(target).toString()
 
 
+def file_uri(spark: SparkSession, path: str) -> str | None:
+    """The URI of a single file; None for a folder or a pattern."""
+    files, target = locate(spark, path)
+    return files.makeQualified(target).toUri().toASCIIString() if files.isFile(target) else None
+
+
 def fingerprint(spark: SparkSession, path: str) -> str | None:
     """A text that changes when a file or folder is replaced or added to; None if there is none."""
     files, target = locate(spark, path)
