@@ -1,7 +1,6 @@
 """What each column of the warehouse means."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _MEANINGS = {
     "ticker": "The company's stock symbol, compared exactly",
@@ -92,7 +91,10 @@ def column_description(relation: str, column: str) -> str:
     return _EXCEPTIONS.get((relation, column)) or _MEANINGS[column]
 
 
-def described(relation: str, rows: DataFrame) -> DataFrame:
-    """The rows with each column's description as its comment, which ``DESCRIBE`` shows."""
-    comments = {name: {"comment": column_description(relation, name)} for name in rows.columns}
-    return rows.select(*[F.col(name).alias(name, metadata=comments[name]) for name in comments])
+def described(relation: str, schema: StructType) -> StructType:
+    """The schema with each column's description as its comment, which ``DESCRIBE`` shows."""
+    commented = StructType()
+    for field in schema:
+        comment = column_description(relation, field.name)
+        commented.add(field.name, field.dataType, metadata={"comment": comment})
+    return commented

@@ -44,7 +44,7 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         """A table as last finished, or a view over the raw tables of the last build."""
         if RELATIONS[name].stored_as == "view":
-            return described(name, self._views[name])
+            return self._views[name].to(described(name, self._views[name].schema))
         if name not in self._state["tables"]:
             raise LookupError(f"{name} has not been built at {self._location}")
         return _read_stored(self._spark, self._location, name, self._state["tables"][name])
@@ -174,7 +174,7 @@ class BuildRun:
 
         def write_and_record(name: str) -> None:
             self._write(name, models[name])
-            self._record("tables", name, _with_comments(name, models[name].schema))
+            self._record("tables", name, described(name, models[name].schema))
 
         run_together(self._spark, write_and_record, names)
 
@@ -228,14 +228,6 @@ def _fingerprints(spark: SparkSession, input_dir: str) -> list[str | None]:
     return [fingerprint(spark, table_path(spark, input_dir, table)) for table in INPUTS]
 
 
-def _with_comments(name: str, schema: StructType) -> StructType:
-    commented = StructType()
-    for field in schema:
-        comment = column_description(name, field.name)
-        commented.add(field.name, field.dataType, metadata={"comment": comment})
-    return commented
-
-
 def _read_stored(spark: SparkSession, location: str, name: str, record: dict) -> DataFrame:
     reader = spark.read.schema(StructType.fromJson(record["schema"]))
     return reader.parquet(_table_path(location, name, record["build"]))
