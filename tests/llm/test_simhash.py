@@ -62,9 +62,8 @@ def test_the_index_connects_what_all_pairs_connect(spark, many_partitions, dista
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 1500)] + [(-5, -5)]
-    found = connected_components(
-        spark.createDataFrame(links * 2, "left long, right long")
-    ).collect()
+    table = spark.createDataFrame(links * 2, "left long, right long")
+    found = connected_components(table, links_at_once=12).collect()
     assert sorted(node for node, _ in found) == [*range(41), *range(100, 1500)]
     assert len({(node < 100, component) for node, component in found}) == 2
     assert all((node < 100) == (component < 100) for node, component in found)

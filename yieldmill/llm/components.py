@@ -1,51 +1,81 @@
 """Connected components of a graph that stays spread over the cluster."""
 
+from collections.abc import Iterable, Iterator
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldmill.llm.batches import tables_of
 from yieldmill.llm.frames import store
 from yieldmill.operators.skew import look_up
 
+LINKS_AT_ONCE = 100_000
+
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """``node`` and ``component`` for every bigint that is linked (``left``, ``right``) to another.
 
-    A component is named after one of its nodes. In each round every node draws a lot and takes
-    the name of the lowest lot among itself and its neighbours; nodes of equal name merge. The
-    graph loses a constant share of its nodes each time, so long chains take few rounds, and no
-    node's neighbours are ever gathered in one task.
+    A component is named after one of its nodes. In each round every node draws a lot, and tasks
+    work through the links in portions of bounded size. A node takes the name of the lowest lot that
+    any portion connects it with, and nodes of equal name merge. The graph loses at least a constant
+    share of its nodes each time, and no task ever needs a whole component or all links of a node.
     """
     rounds = []
     links = _stored_links(links)
-    while not links.isEmpty():
-        names = store(_new_names(links, seed=len(rounds)))
+    while count := links.count():
+        portioned = links.coalesce(ceil(count / links_at_once))
+        names = store(_new_names(portioned, links_at_once, seed=len(rounds)))
         rounds.append(names)
         links = _stored_links(_renamed(_renamed(links, names, "left"), names, "right"))
 
-    components = links.toDF("node", "component")
+    components = (rounds.pop().drop("degree") if rounds else links).toDF("node", "component")
     for names in reversed(rounds):
         later = components.withColumnRenamed("node", "name")
         merged = look_up(names, later, "name", ["node"], names.select("node", "degree"), "left")
-        components = store(
-            merged.select("node", F.coalesce("component", "name").alias("component"))
-        )
+        component = F.coalesce("component", "name").alias("component")
+        components = store(merged.select("node", component))
     return components
 
 
+def least_connected(pairs: Iterable[Pairs], count: int) -> np.ndarray:
+    """For each of ``count`` positions, the least one that the pairs connect it with."""
+    roots = np.arange(count)
+    for a, b in pairs:
+        while (apart := roots[a] != roots[b]).any():
+            a, b = roots[a[apart]], roots[b[apart]]
+            np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+    return roots
+
+
 def _stored_links(links: DataFrame) -> DataFrame:
     ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
     return store(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
 
 
-def _new_names(links: DataFrame, seed: int) -> DataFrame:
+def _new_names(links: DataFrame, links_at_once: int, seed: int) -> DataFrame:
     def lot(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    winner = F.when(lot("left") < lot("right"), F.col("left")).otherwise(F.col("right"))
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables_of(batches, links_at_once):
+            ends, lots = np.concatenate(table.columns).reshape(2, -1)
+            _, first, place = np.unique(lots, return_index=True, return_inverse=True)
+            nodes = ends[first]
+            names = nodes[least_connected([place.reshape(2, -1)], len(nodes))]
+            yield pa.record_batch({"node": nodes, "name": names, "degree": np.bincount(place)})
+
     return (
-        links.select(F.explode(F.array("left", "right")).alias("node"), winner.alias("name"))
+        links.select("left", "right", lot("left"), lot("right"))
+        .mapInArrow(propose, "node long, name long, degree long")
         .groupBy("node")
-        .agg(F.min_by("name", lot("name")).alias("name"), F.count("*").alias("degree"))
+        .agg(F.min_by("name", lot("name")).alias("name"), F.sum("degree").alias("degree"))
     )
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.llm.batches import equal_runs, tables_of
+from yieldmill.llm.components import Pairs, least_connected
 from yieldmill.llm.frames import store
 
 PAGE_NODES = 4096
@@ -39,7 +40,6 @@ _PAGE = (
 _PAIR = "rotation int, left long, right long"
 
 Level = tuple[np.ndarray, np.ndarray]
-Pairs = tuple[np.ndarray, np.ndarray]
 Selection = Callable[[Iterator[Pairs], int], Iterator[Pairs]]
 
 
@@ -194,12 +194,6 @@ def _every_pair(pairs: Iterator[Pairs], _count: int) -> Iterator[Pairs]:
 
 def _forest(pairs: Iterator[Pairs], count: int) -> Iterator[Pairs]:
     """Link each of ``count`` positions to the least one that the pairs connect it with."""
-    roots = np.arange(count)
-    for a, b in pairs:
-        while (apart := roots[a] != roots[b]).any():
-            a, b = roots[a[apart]], roots[b[apart]]
-            np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
+    roots = least_connected(pairs, count)
     linked = np.flatnonzero(roots != np.arange(count))
     yield roots[linked], linked
