@@ -75,7 +75,7 @@ def fit_extractor(
 
     A page is labelled by its known main text in ``text_col``. Where that is null or not given, a
     page with an ``<article>`` or ``<main>`` element labels itself with the one that has most words,
-    and any other teaches nothing. Only a few hundred counts reach the driver.
+    and any other teaches nothing. Only a few hundred counts are collected.
     """
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
