@@ -63,7 +63,8 @@ def drop_near_duplicates(
     key = spare_name(docs, "_key")
     grouped = _with_leaders(docs, id_col, text_col, shingle_words, max_distance)
     followers = grouped.where(F.col("key") != F.col("leader")).select(F.col("key").alias(key))
-    keyed = docs.withColumn(key, document_key(id_col, text_col))
+    # With the stored keys' very type the join needs no cast, and its shuffle serves both steps.
+    keyed = docs.withColumn(key, document_key(id_col, text_col).cast(followers.schema[0].dataType))
     return keyed.join(followers, key, "left_anti").dropDuplicates([key]).drop(key)
 
 
