@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from yieldmill.llm.queries import SITE_RULES, url_verdicts
-from yieldmill.llm.urls import apply_site_list, filter_urls, mine_token_rules, site_list
+from yieldmill.llm.urls import (
+    MAX_TREE_TOKENS,
+    apply_site_list,
+    filter_urls,
+    mine_token_rules,
+    site_list,
+)
 
 # All addresses are made up for the tests.
 PAGES = "page_id long, url string"
@@ -35,14 +41,16 @@ def test_the_longest_fitting_rule_wins(spark):
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in judged} == LISTED
 
 
-def test_mined_rules_equal_counting_every_combination(spark, many_partitions):
-    chance = random.Random(0)
-    baskets = [set(chance.sample("abcdefg", 3)) for _ in range(400)]
+@pytest.mark.parametrize("long_urls", [0, 12])
+def test_mined_rules_equal_counting_every_combination(spark, many_partitions, long_urls):
+    chance, letters = random.Random(0), "abcdefghijklmnopqr"
+    baskets = [set(chance.sample(letters[:7], 3)) for _ in range(400 - long_urls)]
+    baskets += [set(chance.sample(letters, MAX_TREE_TOKENS + 4)) for _ in range(long_urls)]
     labels = [
         {"a", "b"} <= basket or "g" in basket and chance.random() < 0.95 for basket in baskets
     ]
     confident = {}
-    for tokens in (tokens for size in (1, 2, 3) for tokens in combinations("abcdefg", size)):
+    for tokens in (tokens for size in (1, 2, 3) for tokens in combinations(letters, size)):
         seen = [label for basket, label in zip(baskets, labels) if basket.issuperset(tokens)]
         if sum(seen) >= 8 and sum(seen) / len(seen) >= 0.9:
             confident[tokens] = pytest.approx((sum(seen) / 400, sum(seen) / len(seen)))
@@ -59,6 +67,13 @@ def test_mined_rules_equal_counting_every_combination(spark, many_partitions):
     assert {("a", "b"), ("g",)} <= expected.keys()
 
 
+def test_long_allowed_urls_speak_against_a_rule_with_all_their_tokens(spark):
+    many = "/".join("abcdefghijklmnopqrst"[: MAX_TREE_TOKENS + 2])
+    kinds = [("offer", True, 5), (many, True, 10), (f"{many}/offer", False, 10)]
+    labelled = [(f"x:///{path}/{n}", bad) for path, bad, urls in kinds for n in range(urls)]
+    assert mine_token_rules(spark.createDataFrame(labelled, LABELS)).collect() == []
+
+
 def test_a_combination_blocks_where_its_tokens_alone_do_not(spark):
     many = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     paths = {"free/money": True, "free/software": False, "money/news": False, many: True}

@@ -4,7 +4,8 @@ The list decides wherever it has a rule. Other URLs are blocked if they hold a c
 tokens that, among the labelled ones, is frequent and almost always blocked.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
@@ -26,6 +27,9 @@ SPAM_WORDS = (
     *("adult", "escort", "porn", "xxx"),
 )
 
+# FP-growth lists every frequent subset of a basket, and a basket of n tokens has 2**n subsets.
+MAX_TREE_TOKENS = 12
+
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _LABEL = "=blocked"
 
@@ -111,16 +115,14 @@ def mine_token_rules(
     min_support: float = 0.001,
     min_urls: int = 3,
     min_confidence: float = 0.95,
-    max_tokens: int = 12,
+    max_rule_tokens: int = 3,
 ) -> DataFrame:
     """Rules of ``tokens`` that predict a block, with ``support``, ``confidence`` and ``rarest``.
 
-    A rule's tokens occur together in blocked URLs that make up ``min_support`` of all labelled ones
-    and number at least ``min_urls``. A rule is left out if it is still one without one of its
-    tokens. Rows without URL or label are ignored, and repeated ones count once.
-
-    A URL with n frequent tokens supports 2**n combinations. One with more than ``max_tokens``
-    therefore teaches with those that are most often blocked.
+    A rule has up to ``max_rule_tokens`` tokens. They occur together in blocked URLs that make up
+    ``min_support`` of all labelled ones and number at least ``min_urls``. A rule is left out if it
+    is still one without one of its tokens. Every token of every URL counts, however long the URL.
+    Rows without URL or label are ignored, and repeated ones count once.
     """
     examples = store(
         labelled.select(url_col, F.col(label_col).cast("boolean"))
@@ -137,26 +139,13 @@ def mine_token_rules(
         .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls"))
         .where(F.col("blocked_urls") >= needed)
     )
-    telling_first = F.sort_array(
-        F.collect_list(F.struct(F.col("urls") / F.col("blocked_urls"), "token"))
-    )
-    label = F.array_compact(F.array(F.when(F.col("blocked"), _LABEL)))
     baskets = store(
         look_up(occurrences, frequent, "token", ["example"], frequent.select("token", "urls"))
         .groupBy("example", "blocked")
-        .agg(F.concat(F.slice(telling_first["token"], 1, max_tokens), label).alias("items"))
-        .select("items")
+        .agg(F.collect_list("token").alias("items"))
     )
-    itemsets = store(_frequent_itemsets(baskets, needed))
-
-    has_label = F.array_contains("items", _LABEL)
-    tokens = F.sort_array(F.array_remove("items", _LABEL))
     confident = (
-        itemsets.groupBy(tokens.alias("tokens"))
-        .agg(
-            F.max(F.when(has_label, F.col("freq"))).alias("blocked"),
-            F.max(F.when(~has_label, F.col("freq"))).alias("seen"),
-        )
+        store(_combination_counts(baskets, needed, max_rule_tokens))
         .withColumn("confidence", F.col("blocked") / F.col("seen"))
         .where(F.col("confidence") >= min_confidence)
         .select("tokens", (F.col("blocked") / max(total, 1)).alias("support"), "confidence")
@@ -226,9 +215,57 @@ def _labels_in(host_col: str) -> Column:
     return F.array_size(F.split(host_col, r"\."))
 
 
-def _frequent_itemsets(baskets: DataFrame, needed: int) -> DataFrame:
-    """``items`` and ``freq`` of the sets that at least ``needed`` baskets hold."""
-    count = baskets.count()
-    if count < needed:
-        return baskets.limit(0).withColumn("freq", F.lit(0).cast("long"))
-    return FPGrowth(minSupport=(needed - 0.5) / count).fit(baskets).freqItemsets
+def _combination_counts(baskets: DataFrame, needed: int, max_tokens: int) -> DataFrame:
+    """How often the ``tokens`` that ``needed`` blocked baskets share are ``blocked`` and ``seen``.
+
+    FP-growth counts the baskets that fit its trees. The combinations that occur in a longer basket
+    are counted again over all baskets, and that higher count stands.
+    """
+    is_long = F.size("items") > MAX_TREE_TOKENS
+    n_short, n_long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    counts = [_counts_from_trees(baskets.where(~is_long), n_short, needed)]
+    if n_long:
+        counts += _counts_by_length(baskets.withColumn("is_long", is_long), needed, max_tokens)
+    return (
+        reduce(DataFrame.unionByName, counts)
+        .where(F.size("tokens").between(1, max_tokens))
+        .groupBy("tokens")
+        .agg(F.max("blocked").alias("blocked"), F.max("seen").alias("seen"))
+    )
+
+
+def _counts_from_trees(baskets: DataFrame, n_baskets: int, needed: int) -> DataFrame:
+    """One row per frequent set: ``blocked`` counts it with the label, and ``seen`` without."""
+    label = F.array_compact(F.array(F.when(F.col("blocked"), _LABEL)))
+    labelled = baskets.select(F.concat("items", label).alias("items"))
+    if n_baskets < needed:
+        itemsets = labelled.limit(0).withColumn("freq", F.lit(0).cast("long"))
+    else:
+        itemsets = FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(labelled).freqItemsets
+    has_label = F.array_contains("items", _LABEL)
+    return itemsets.select(
+        F.sort_array(F.array_remove("items", _LABEL)).alias("tokens"),
+        F.when(has_label, F.col("freq")).alias("blocked"),
+        F.when(~has_label, F.col("freq")).alias("seen"),
+    )
+
+
+def _counts_by_length(baskets: DataFrame, needed: int, max_tokens: int) -> Iterator[DataFrame]:
+    """The counts of the long baskets' frequent combinations, each grown from a shorter one."""
+    held = baskets.withColumn("tokens", F.array().cast("array<string>"))
+    later = F.filter("items", lambda item: item > F.coalesce(F.array_max("tokens"), F.lit("")))
+    for _ in range(max_tokens):
+        longer = F.transform(later, lambda item: F.array_append("tokens", item))
+        held = held.withColumn("tokens", F.explode(longer))
+        counts = store(
+            held.groupBy("tokens")
+            .agg(
+                F.count_if("blocked").alias("blocked"),
+                F.count("*").alias("seen"),
+                F.bool_or("is_long").alias("in_long_basket"),
+            )
+            .where(F.col("in_long_basket") & (F.col("blocked") >= needed))
+            .drop("in_long_basket")
+        )
+        yield counts
+        held = look_up(held, counts.select("tokens"), "tokens", ["example"], counts.drop("blocked"))
