@@ -59,6 +59,13 @@ def test_a_host_is_rejected_on_much_evidence_but_not_on_little(spark):
     assert kept == {host: all - bad for host, (bad, all) in failures.items() if host != "spam"}
 
 
+def test_a_copy_on_a_rejected_host_does_not_take_the_original_with_it(spark):
+    junk = [(n, "junk", "spam") for n in range(1, 100)]
+    good = [(n, GOOD, None) for n in range(100)]
+    docs = spark.createDataFrame([(0, GOOD, "spam"), *junk, *good], COLUMNS)
+    assert sorted(map(tuple, keep_good_documents(docs).collect())) == good
+
+
 def test_the_prior_of_drawn_hosts_is_recovered(spark):
     chance = np.random.default_rng(0)
     sizes = chance.integers(5, 200, 5000)

@@ -101,7 +101,10 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns."""
     judged = _judged(docs, id_col, text_col, host_col, rules, max_host_failure_rate)
-    return without(docs, document_key(id_col, text_col), judged.where(~F.col("kept")))
+    # The same document may come from several hosts, of which only some are rejected.
+    rejected = judged.where(~F.col("kept")).select(F.struct("key", "host").alias("key"))
+    key = F.struct(document_key(id_col, text_col).alias("key"), F.col(host_col).alias("host"))
+    return without(docs, key, rejected)
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:
