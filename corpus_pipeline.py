@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.llm import mixing, quality, repeats, simhash, tokenizer
-from yieldmill.llm.frames import store_only
+from yieldmill.llm.frames import store_only, with_stored_position
 from yieldmill.llm.queries import load_tokenizer, read_corpus_table
 
 
@@ -36,10 +36,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number, and whether they decode to it again."""
+    """Replace each text by its ``token_ids``, their number, and whether they decode to it again.
+
+    ``position`` is the document's place in the mixture, and so the order in which to train on them.
+    """
     model = load_tokenizer()
     return (
-        docs.withColumn("token_ids", tokenizer.encode("text", model))
+        with_stored_position(docs, "position")
+        .withColumn("token_ids", tokenizer.encode("text", model))
         .withColumn("n_tokens", F.size("token_ids").cast("long"))
         .withColumn("round_trips", tokenizer.decode("token_ids", model) == F.nvl("text", F.lit("")))
         .drop("text")

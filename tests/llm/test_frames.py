@@ -1,8 +1,8 @@
-"""The join that keeps clashing column names harmless."""
+"""The join that keeps clashing column names harmless, and the numbering of stored rows."""
 
 from pyspark.sql import functions as F
 
-from yieldmill.llm.frames import attach
+from yieldmill.llm.frames import attach, store, with_stored_position
 
 
 def test_attached_columns_replace_namesakes_and_leave_others_alone(spark):
@@ -13,3 +13,12 @@ def test_attached_columns_replace_namesakes_and_leave_others_alone(spark):
     attached = attach(rows, F.col("id"), findings, lambda found: {"x": found.id})
     assert attached.columns == rows.columns
     assert sorted(attached.collect()) == [(1, "a", "b", 10), (2, "d", "e", None)]
+
+
+def test_rows_are_numbered_as_written_although_larger_files_are_read_first(spark):
+    rows = spark.range(0, 10, 1, 1).union(spark.range(10, 5000, 1, 1))
+    rows = rows.withColumns(dict.fromkeys(["_metadata", "_place", "file", "position"], F.lit("x")))
+    for table in (store(rows), rows):
+        numbered = with_stored_position(table, "position")
+        assert numbered.columns == rows.columns
+        assert sorted(numbered.select("id", "position").collect()) == [(n, n) for n in range(5000)]

@@ -46,6 +46,14 @@ def test_every_stage_takes_effect(spark):
     assert dict(decoded) == {row.doc_id: row.text for row in mixed}
 
 
+def test_the_tokens_keep_the_order_of_the_mixture(spark, many_partitions):
+    rows = [(n, prose(n, 1 + n), None, "web" if n % 5 else "books", None) for n in range(100)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCUMENTS), "unused")
+    tokens = corpus_pipeline.encode_tokens(spark, store(mixed), "unused")
+    found = sorted(map(tuple, tokens.select("position", "doc_id").collect()))
+    assert found == list(enumerate(row.doc_id for row in mixed.collect()))
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     tokens = corpus_pipeline.run(spark, str(tmp_path))

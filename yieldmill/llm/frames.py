@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldmill.session import temporary_settings
@@ -61,6 +62,32 @@ def attach(
     return joined.withColumns(dict(columns(F.col(found)))).drop(key_name, found)
 
 
+def with_stored_position(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet table from 0, in the order in which they were written.
+
+    Spark reads files in an order of its own, so a sorted table is no longer sorted once it is read.
+    Rows that Spark cannot trace to a file are stored first. A column ``name`` is replaced.
+    """
+    place, start = spare_name(rows, "_place"), spare_name(rows, "_start")
+
+    def with_place(table: DataFrame) -> DataFrame:
+        stored_at = table.metadataColumn("_metadata")
+        fields = stored_at["file_path"].alias("file"), stored_at["row_index"].alias("row")
+        return table.withColumn(place, F.struct(*fields))
+
+    try:
+        placed = with_place(rows)
+    except AnalysisException:
+        placed = with_place(store(rows))
+    file, row = F.col(place)["file"], F.col(place)["row"]
+    sizes = placed.groupBy(file.alias("file")).agg((F.max(row) + 1).alias("size"))
+    # One row per file. Part numbers are padded to five digits only, so longer names come later.
+    first_row = F.sum("size").over(Window.orderBy(F.length("file"), "file")) - F.col("size")
+    starts = store(sizes.select(F.struct("file", first_row.alias("row")).alias(start)))
+    numbered = placed.join(starts, file == F.col(start)["file"], "left")
+    return numbered.withColumn(name, F.col(start)["row"] + row).drop(place, start)
+
+
 def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is not in the column ``key`` of ``unwanted``."""
     name = spare_name(rows, "_key")
