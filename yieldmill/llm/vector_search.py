@@ -53,7 +53,8 @@ def top_k_inner_products(
     one id the greatest vector counts. Further columns are ignored.
 
     Neither side is broadcast. Blocks of vectors and of queries meet in a grid of tiles of bounded
-    size, and only each block's best ``k`` for a query leave the task.
+    size. A task carries each query's kth distance from one block to the next, so it reads and
+    reports ever fewer vectors as it goes.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -76,7 +77,7 @@ def top_k_inner_products(
         one_of(columns).alias("column"),
     )
     tiles = blocks.select("*", one_of(rows).alias("row"), each_of(columns).alias("column"))
-    pairs = tiles.join(asked.hint("merge"), ["row", "column"])
+    pairs = tiles.join(asked.hint("merge"), ["column", "row"])
     hits = pairs.mapInArrow(partial(_search_blocks, k=k, skip_same_id=skip_same_id), _HITS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -131,7 +132,11 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 def _search_blocks(
     batches: Iterator[pa.RecordBatch], k: int, skip_same_id: bool
 ) -> Iterator[pa.RecordBatch]:
+    column, least_distances = None, {}
     for pair in (pair for batch in batches for pair in batch.to_struct_array()):
+        # A query belongs to one column of tiles, and columns arrive one after the other.
+        if pair["column"].as_py() != column:
+            column, least_distances = pair["column"].as_py(), {}
         ids, query_ids = (pair[name].values.to_numpy() for name in ("ids", "query_ids"))
         files = [
             _opened(pair["queries"], pair["query_type"].as_py(), len(query_ids)),
@@ -142,10 +147,14 @@ def _search_blocks(
         shared = min(file.shape[1] for file in files)
         queries, marks, cells, exact = (file[:, :shared] for file in files)
 
-        hits, (lower, upper) = [], distance_bounds(queries, marks, cells)
-        for query_id, query, *bounds in zip(query_ids, queries, lower, upper):
-            allowed = np.flatnonzero((ids != query_id) | (not skip_same_id))
-            found, distances = _nearest(query, ids, exact, allowed, *bounds, k)
+        hits, bounds = [], distance_bounds(queries, marks, cells)
+        for query_id, query, lower, upper in zip(query_ids, queries, *bounds):
+            known = least_distances.get(query_id, np.zeros(0, np.int64))
+            kth = known[-1] if len(known) == k else MAX_SCORE
+            allowed = np.flatnonzero((lower <= kth) & ((ids != query_id) | (not skip_same_id)))
+            found, distances = _nearest(query, ids, exact, allowed, lower, upper, k)
+            found, distances = found[distances <= kth], distances[distances <= kth]
+            least_distances[query_id] = np.sort(np.append(known, distances))[:k]
             hits.append((np.full(len(found), query_id), ids[found], -distances))
         columns = [np.concatenate(column) for column in zip(*hits)]
         yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
