@@ -56,6 +56,23 @@ def test_the_article_comes_out_whole_and_alone(pages):
     assert extracted(site, fit_extractor(site)) == [EXPECTED] * 6
 
 
+def test_layout_classes_do_not_hide_an_article_with_a_headline(pages):
+    layouts = [
+        f"<div class='layout sidebar-right'><article>{ARTICLE}</article></div>",
+        f"<article class='post comments-open'>{ARTICLE}</article>",
+        f"<article>{ARTICLE}</article><aside><article><h1>Teaser</h1>{STORY * 3}</article></aside>",
+    ]
+    site = pages([SITE.format(body) for body in layouts * 2])
+    assert extracted(site, fit_extractor(site)) == [EXPECTED] * 6
+
+
+def test_saved_weights_are_those_that_were_learned(spark, pages, tmp_path):
+    for name, site in {"some": [f"<article>{ARTICLE}</article>"], "none": []}.items():
+        extractor = fit_extractor(pages(site))
+        extractor.save(spark, f"{tmp_path}/{name}")
+        assert Extractor.load(spark, f"{tmp_path}/{name}") == extractor
+
+
 def test_weights_from_labelled_pages_find_the_text_of_unmarked_ones(pages):
     def page(story):
         return f"<div><h4>Posted on Monday by someone</h4><p>{story}</p><h4>Read more</h4></div>"

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from math import log
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.llm.batches import map_texts, utf8
@@ -38,6 +38,7 @@ _TAG_PRIORS = {
     **dict.fromkeys(LAYOUT_TAGS | {FURNITURE_TAG, "other"}, 0.1),
 }
 _CERTAINTY = 0.999
+_COUNTS = "place string, kind string, seen long, in_main_text long"
 
 Feature = tuple[str, str]
 
@@ -48,6 +49,16 @@ class Extractor:
 
     counts: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Extractor":
+        """The extractor that ``save`` wrote."""
+        return _from_counts(spark.read.schema(_COUNTS).parquet(path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the counts as a new Parquet table, to extract later crawls in the same way."""
+        rows = [(*feature, *counts) for feature, counts in sorted(self.counts.items())]
+        spark.createDataFrame(rows, _COUNTS).coalesce(1).write.parquet(path)
+
     def weights(self) -> dict[Feature, float]:
         """The score of one word or tag."""
         weights = {}
@@ -96,7 +107,7 @@ def fit_extractor(
         .groupBy("place", "kind")
         .agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col("in_main_text").cast("int")))
     )
-    return Extractor({(place, kind): (seen, main) for place, kind, seen, main in totals.collect()})
+    return _from_counts(totals)
 
 
 def best_region(scores: Iterable[float]) -> slice:
@@ -111,6 +122,10 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
+def _from_counts(counts: DataFrame) -> Extractor:
+    return Extractor({(place, kind): (seen, main) for place, kind, seen, main in counts.collect()})
+
+
 def _extract(page: bytes, weights: Mapping[Feature, float]) -> str:
     tokens = tokenize(page.decode(errors="replace"))
     places = _places(_landmarks(tokens))

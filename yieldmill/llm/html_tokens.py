@@ -29,6 +29,11 @@ _FURNITURE_NAMES = frozenset(
 )
 # These may wrap a whole page, or be left open, so an article inside them is still an article.
 _WRAPPERS = frozenset("banner form header menu nav navigation".split())
+# An article inside these is not the page's story, even if it has a headline.
+_BESIDE_THE_STORY = frozenset(
+    "ad ads advert advertisement adverts aside comment comments complementary dialog footer popup "
+    "promo related replies reply sponsor sponsored widget".split()
+)
 _NOT_A_ROLE = ("category-", "has-", "no-", "tag-", "with-", "without-")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
@@ -44,6 +49,7 @@ _MARKUP = re.compile(
 _NAMING = re.compile(
     r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.IGNORECASE
 )
+_OUTLINE = re.compile(r"<(/?article|h1)(?=[\s>])", re.IGNORECASE)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -87,7 +93,7 @@ def tokenize(html: str) -> list[Token]:
             if element.name == name:
                 return element
 
-    end = 0
+    end, headlined = 0, _headlined_articles(html)
     for match in _MARKUP.finditer(html):
         if match.start() > end:
             add_text(html[end : match.start()])
@@ -102,7 +108,7 @@ def tokenize(html: str) -> list[Token]:
                 close("p")
             if name == stack[-1].name and name in _CLOSED_BY_SIBLING:
                 close(name)
-            element = _opened(name, match["attributes"], stack[-1], end)
+            element = _opened(name, match["attributes"], stack[-1], end, match.start() in headlined)
         around = stack[-1]
         if not (around.furniture and element.furniture):
             known = name in INLINE_TAGS or name in PROSE_TAGS or name in LAYOUT_TAGS
@@ -118,13 +124,29 @@ def tokenize(html: str) -> list[Token]:
     return tokens
 
 
-def _opened(name: str, attributes: str, around: _Open, number: int) -> _Open:
+def _headlined_articles(html: str) -> set[int]:
+    """Where the articles start that have an ``<h1>`` of their own."""
+    headlined, open_articles = set(), []
+    for match in _OUTLINE.finditer(html):
+        tag = match[1].lower()
+        if tag == "article":
+            open_articles.append(match.start())
+        elif tag == "h1":
+            headlined.update(open_articles[-1:])
+        else:
+            del open_articles[-1:]
+    return headlined
+
+
+def _opened(name: str, attributes: str, around: _Open, number: int, headlined: bool) -> _Open:
     furniture = around.furniture
-    if name == "main" or name == "article" and furniture <= _WRAPPERS:
+    # Classes such as "sidebar-right" or "comments-open" on or around the story describe the page.
+    is_story = name == "main" or headlined and furniture.isdisjoint(_BESIDE_THE_STORY)
+    if is_story or name == "article" and furniture <= _WRAPPERS:
         furniture = frozenset()
     if name in _FURNITURE_TAGS:
         furniture |= {name}
-    if name not in ("html", "body", "main"):
+    if not is_story and name not in ("html", "body"):
         for value in _NAMING.findall(attributes):
             roles = " ".join(n for n in value.strip("\"'").split() if not n.startswith(_NOT_A_ROLE))
             furniture |= _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PARTS.findall(roles)))
