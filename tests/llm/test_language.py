@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from yieldmill.llm.byte_network import ByteNetwork, random_network
-from yieldmill.llm.language import fit_language_model
+from yieldmill.llm.language import LanguageModel, fit_language_model
 from yieldmill.llm.queries import document_languages
 
 # Made up for the test.
@@ -23,6 +23,15 @@ def lessons(spark):
     return spark.createDataFrame([*rows, ("123", "xx")], "text string, lang string")
 
 
+def test_a_saved_model_predicts_as_before(spark, lessons, tmp_path):
+    for name, rows in {"trained": lessons, "untrained": lessons.limit(0)}.items():
+        model = fit_language_model(rows, steps=20)
+        model.save(spark, f"{tmp_path}/{name}")
+        loaded = LanguageModel.load(spark, f"{tmp_path}/{name}")
+        predictions = lessons.select(model.predict("text"), loaded.predict("text")).collect()
+        assert all(before == after for before, after in predictions)
+
+
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     network = ByteNetwork(*(w.astype(float) for w in vars(random_network(3, 6, chance)).values()))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.llm.batches import map_texts, utf8
@@ -14,6 +14,10 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 128
 
 _PREDICTION = pa.struct([("language", pa.string()), ("score", pa.float64())])
+_SAVED = (
+    "languages array<string>, "
+    "layers map<string, struct<shape: array<int>, dtype: string, weights: array<double>>>"
+)
 _IS_LETTER_BYTE = np.array(
     [byte != PADDING and (byte > 127 or chr(byte).isalpha()) for byte in range(256)]
 )
@@ -26,6 +30,19 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: ByteNetwork | None
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` wrote."""
+        languages, saved = spark.read.schema(_SAVED).parquet(path).first()
+        layers = {name: np.array(s.weights, s.dtype).reshape(s.shape) for name, s in saved.items()}
+        return cls(tuple(languages), ByteNetwork(**layers) if layers else None)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table of one row, for corpora that have no labels."""
+        layers = vars(self.network) if self.network else {}
+        saved = {name: (w.shape, w.dtype.name, w.ravel().tolist()) for name, w in layers.items()}
+        spark.createDataFrame([(self.languages, saved)], _SAVED).coalesce(1).write.parquet(path)
+
     def predict(self, text_col: str) -> Column:
         """A struct of the most likely ``language`` and its probability ``score``.
 
