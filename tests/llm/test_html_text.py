@@ -84,6 +84,12 @@ def test_weights_from_labelled_pages_find_the_text_of_unmarked_ones(pages):
     assert trained.weights()[UNMARKED, "h4"] < 0 < trained.weights()[UNMARKED, "word"]
 
 
+def test_a_story_without_spaces_outweighs_a_short_line_with_them(pages):
+    story = ["今日は朝から雨が降っていたので家で本を読みました。", "午後には公園を散歩しました。"]
+    page = f"<div><p>{story[0]}</p><p>{story[1]}</p></div><div>Made by the Example team</div>"
+    assert extracted(pages([page]), Extractor()) == [" ".join(story)]
+
+
 def test_odd_pages(pages):
     cases = {
         None: "",
@@ -92,6 +98,7 @@ def test_odd_pages(pages):
         "<nav><a>Only a menu</a></nav>": "",
         "<p>cut off <a href='x": "cut off",
         "<p>before<script>never closed": "before",
+        f"<p>a &#{'1' * 5000}; &#{'0' * 5000}66; &#{'0' * 5000};": "a \ufffd B \ufffd",
         "<div>tie one</div><div>tie two</div>": "tie one",
         "</div>" * 50_000 + "<b>" * 50_000 + "deep": "deep",
         "<article>" + "<p>again" * 100_000: " ".join(["again"] * 100_000),

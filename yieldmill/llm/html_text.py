@@ -72,8 +72,9 @@ class Extractor:
     def main_text(self, html_col: str) -> Column:
         """The text of each whole page's best region, without the furniture that lies inside it.
 
-        Character references are decoded, and white space and block ends become single spaces. Of
-        equally good regions the first wins. A null, empty or textless page gives the empty text.
+        Character references are decoded, those beyond Unicode as U+FFFD, and white space and block
+        ends become single spaces. Of equally good regions the first wins. A null, empty or textless
+        page gives the empty text.
         """
         weights = self.weights()
         return map_texts(lambda pages: [_extract(p, weights) for p in pages], html_col, pa.string())

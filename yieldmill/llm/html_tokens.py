@@ -51,6 +51,11 @@ _NAMING = re.compile(
 )
 _OUTLINE = re.compile(r"<(/?article|h1)(?=[\s>])", re.IGNORECASE)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits already lie beyond Unicode, and Python refuses to convert a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]+")
+_UNSPACED_WORD_LENGTH = 2
 
 
 class Token(NamedTuple):
@@ -77,14 +82,15 @@ def tokenize(html: str) -> list[Token]:
     """The page's tokens, without comments, scripts, styles and whatever else is never shown.
 
     A token's ``kind`` is a kind of word, the name of a known tag, ``furniture`` for the outermost
-    tags of furniture, or ``other``. Unclosed and stray tags are tolerated, in linear time.
+    tags of furniture, or ``other``. Unclosed and stray tags are tolerated, in linear time. In
+    scripts without spaces, every two characters count as a word.
     """
     tokens, stack, open_names = [], [_Open()], Counter()
 
     def add_text(raw: str) -> None:
-        inside, text = stack[-1], unescape(raw)
+        inside, text = stack[-1], _decoded(raw)
         kind = FURNITURE_WORD if inside.furniture else LINK_WORD if inside.link else PLAIN_WORD
-        tokens.append(Token(kind, text, len(text.split()), inside.article, inside.main))
+        tokens.append(Token(kind, text, _word_count(text), inside.article, inside.main))
 
     def close(name: str) -> _Open:
         while True:
@@ -124,6 +130,15 @@ def tokenize(html: str) -> list[Token]:
     return tokens
 
 
+def _decoded(raw: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
+def _word_count(text: str) -> int:
+    unspaced = 0 if text.isascii() else sum(map(len, _UNSPACED.findall(text)))
+    return len(text.split()) + unspaced // _UNSPACED_WORD_LENGTH
+
+
 def _headlined_articles(html: str) -> set[int]:
     """Where the articles start that have an ``<h1>`` of their own."""
     headlined, open_articles = set(), []
