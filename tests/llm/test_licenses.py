@@ -33,6 +33,9 @@ def test_notices_are_recognised_anywhere_in_a_file(spark):
         "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Photo: CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "# GPLv3": "GPL-3.0",
         "// SPDX-License-Identifier: BSD-3-Clause\nint x;": "BSD-3-Clause",
         COPYRIGHT: RESERVED,
         "She lost her driving license while studying at MIT for a year.": None,
@@ -85,5 +88,19 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert found.similarity == pytest.approx(vector(notice) @ vector(templates[0].text), abs=1e-6)
 
 
+def test_a_template_without_a_usual_cue_is_found(spark):
+    templates = [Template("Closed", "Proprietary and confidential"), Template("Own", "Do not copy")]
+    texts = ["# PROPRIETARY AND CONFIDENTIAL", "Do not copy!", "She did not say a word to anyone."]
+    found = scan(spark, [(n, "file", text) for n, text in enumerate(texts)], templates=templates)
+    assert [row.license for row in sorted(found)] == ["Closed", "Own", None]
+
+
+def test_only_a_license_file_is_read_as_one_piece_even_if_ids_are_null(spark):
+    templates = [Template("A", "license one two three four five")]
+    rows = [(None, path, "license\n\none two three four five") for path in ("a/LICENSE", "b/notes")]
+    found = scan(spark, rows, templates=templates)
+    assert {row.path: row.license for row in found} == {"a/LICENSE": "A", "b/notes": None}
+
+
 def test_an_empty_tree(spark):
     assert scan(spark, []) == []

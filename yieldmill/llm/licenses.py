@@ -5,7 +5,9 @@ A term's document frequency is the number of licences that use it, so the words
 apart weigh most, and a file's own licence doesn't depend on the files around it.
 """
 
+import re
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,9 +19,11 @@ from yieldmill.operators.skew import look_up
 
 MAX_TEMPLATE_CHARACTERS = 10_000_000
 
-# A passage without any of these is not a notice.
+# These tell a notice from a passage that merely holds a word such as "MIT" or "Apache".
 CUES = (
-    "licen", "copyright", "rights reserved", "public domain", "released under", "distributed under"
+    *("licen", "copyright", "rights reserved", "public domain"),
+    *("released under", "distributed under"),
+    *("creative commons", "cc by", "cc-by", "cc0", "gpl"),
 )
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
@@ -36,6 +40,7 @@ def scan_licenses(
     text_col: str = "text",
     templates: Sequence[Template] = COMMON_TEMPLATES,
     min_similarity: float = 0.7,
+    cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """Every row's id and ``path``, with its ``own_license`` and the ``license`` in force.
 
@@ -46,16 +51,22 @@ def scan_licenses(
     ``license_path`` names the file that decided, and ``similarity`` is its cosine. Ties go to the
     last licence in alphabetical order.
 
+    Only a passage with one of the ``cues``, in any case, counts as a notice. A template that has
+    none of them adds its own words of six letters or more, or else all its words. The empty cue
+    admits every passage.
+
     Paths are separated by ``/`` and start with whatever keeps repositories apart. A null or empty
     text has no licence of its own, and a null path inherits none; where nothing is found, the
     results are null. Repeated rows repeat in the result. Further columns are ignored.
     """
     rows = files.select(
-        document_key(id_col, text_col).alias("key"),
+        # The path belongs to the key, because it decides whether a text is read as one piece.
+        document_key(id_col, text_col).withField("place", F.xxhash64(path_col)).alias("key"),
         F.col(path_col).alias("path"),
         F.col(text_col).alias("text"),
     )
-    notices = store_only(rows.sparkSession, lambda: _own_licenses(rows, templates, min_similarity))
+    search = partial(_own_licenses, rows, templates, min_similarity, _all_cues(cues, templates))
+    notices = store_only(rows.sparkSession, search)
     folder = F.slice(F.split("path", "/"), 1, F.array_size(F.split("path", "/")) - 1)
     located = rows.select("key", "path", F.array_remove(folder, "").alias("folder"))
     scanned = store(located.join(notices, "key", "left"))
@@ -93,9 +104,13 @@ def _nearest_license_files(scanned: DataFrame, folders: DataFrame) -> DataFrame:
 
 
 def _own_licenses(
-    rows: DataFrame, templates: Sequence[Template], min_similarity: float
+    rows: DataFrame, templates: Sequence[Template], min_similarity: float, cues: Sequence[str]
 ) -> DataFrame:
     """``key`` and the best match ``own`` of each file that has one."""
+
+    def has_cue(text: Column) -> Column:
+        return _mentions_any(text, cues)
+
     pieces = F.concat(
         F.array(F.when(F.col("path").rlike(_LICENSE_FILE), F.col("text"))),
         F.regexp_extract_all("text", F.lit(_COMMENT), 0),
@@ -103,8 +118,8 @@ def _own_licenses(
         F.split("text", _SENTENCE_END),
     )
     passages = store(
-        rows.where(_has_cue(F.col("text")))
-        .select("key", F.explode(F.array_distinct(F.filter(pieces, _has_cue))).alias("text"))
+        rows.where(has_cue(F.col("text")))
+        .select("key", F.explode(F.array_distinct(F.filter(pieces, has_cue))).alias("text"))
         .withColumn("passage", F.md5("text"))
     )
     # The same header stands in thousands of files, and is scored once.
@@ -119,11 +134,20 @@ def _own_licenses(
     )
 
 
-def _has_cue(text: Column) -> Column:
+def _all_cues(cues: Sequence[str], templates: Sequence[Template]) -> list[str]:
+    """The given cues, and words of the templates that could otherwise never be found."""
+    given, added = {cue.lower() for cue in cues}, set()
+    for text in (template.text.lower() for template in templates):
+        if not any(cue in text for cue in given):
+            added.update(re.findall(r"\w{6,}", text) or re.findall(r"\w+", text))
+    return sorted(given | added)
+
+
+def _mentions_any(text: Column, cues: Sequence[str]) -> Column:
     """The text passes through an array of one, so that it is lower-cased once and not per cue."""
 
     def mentions(lowered: Column) -> Column:
-        return F.exists(F.lit(list(CUES)), lambda cue: F.contains(lowered, cue))
+        return F.exists(F.lit(list(cues)), lambda cue: F.contains(lowered, cue))
 
     return F.exists(F.array(F.lower(text)), mentions)
 
