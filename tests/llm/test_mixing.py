@@ -70,6 +70,16 @@ def test_the_order_does_not_depend_on_partitioning(sources, configure):
     assert mix_sources(docs.repartition(5), weights).collect() == first
 
 
+def test_rows_of_equal_or_null_id_get_their_places_whatever_their_order(spark):
+    rows = [(7 if n % 2 else None, "a" if n < 30 else "b", n, {"n": n}) for n in range(40)]
+    schema, weights = "doc_id long, source string, n int, tags map<string, int>", {"a": 1, "b": 1}
+    mixed = mix_sources(spark.createDataFrame(rows, schema), weights).collect()
+    plan = schedule_sources(spark.createDataFrame(rows[::-1], schema), weights)
+    planned = plan.where("in_mixture").orderBy("slot").collect()
+    assert len(mixed) == 21
+    assert [row.n for row in planned] == [row.n for row in mixed]
+
+
 def test_small_sources_are_pooled_so_that_none_ends_the_mixture(sources):
     assert temperature_weights(sources({"a": 900, "b": 100})) == {"a": 750, "b": 250}
     pooled = temperature_weights(sources({"a": 900, "b": 97, "tiny": 1, None: 2}))

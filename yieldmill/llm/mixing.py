@@ -64,6 +64,7 @@ def schedule_sources(
     block_size: int = 1,
     epochs: int = 1,
     seed: int = 0,
+    content: Column | None = None,
 ) -> DataFrame:
     """Offer every row ``epochs`` times, and add its place in the mixture.
 
@@ -76,7 +77,9 @@ def schedule_sources(
     ``in_mixture``, replacing columns of these names. Rows that are left over have no slot, and
     rows of a source without weight have no block either. Sources that cannot fill one block are
     treated as having no weight. A null or negative size counts as 0. Repeated rows each get a
-    place, and rows of equal id in one source take consecutive places in any order.
+    place. Rows of equal id in one source take consecutive places, in an order fixed by their
+    ``content``, by default all columns; rows without an id are shuffled by it. A task that is run
+    again therefore gives every row the same place as before.
     """
     if any(weight < 1 or weight != int(weight) for weight in weights.values()):
         raise ValueError("Weights must be positive whole numbers")
@@ -90,9 +93,14 @@ def schedule_sources(
     listed_at = F.array_position(
         F.lit(named).cast("array<string>"), F.col(source_col).cast("string")
     )
-    place = spare_name(docs, "_place")
-    lot = F.xxhash64(F.lit(seed), id_col)
-    placed, totals = _with_places(docs, place, F.coalesce(listed_at, F.lit(0)), lot, _size(size))
+    place, digest = spare_name(docs, "_place"), spare_name(docs, "_digest")
+    # As text, because Spark cannot hash every type of column.
+    described = (F.struct("*") if content is None else content).cast("string")
+    digested = docs.withColumn(digest, F.xxhash64(F.lit(seed), described))
+    lot = F.when(F.col(id_col).isNull(), F.col(digest)).otherwise(F.xxhash64(F.lit(seed), id_col))
+    placed, totals = _with_places(
+        digested, place, F.coalesce(listed_at, F.lit(0)), lot, F.col(digest), _size(size)
+    )
     blocks = [totals.get(stream, 0) * epochs // block_size for stream in range(len(named) + 1)]
     parts = [int(weights.get(name, 0)) if n else 0 for name, n in zip([None, *named], blocks)]
     period = _one_period(docs.sparkSession, parts)
@@ -124,7 +132,7 @@ def schedule_sources(
                 "in_mixture": F.coalesce(slot < end, F.lit(False)),
             }
         )
-        .drop(place, slots)
+        .drop(place, digest, slots)
     )
 
 
@@ -146,7 +154,7 @@ def mix_sources(
         _size(size).alias("size"),
     )
     plan = schedule_sources(
-        wrapped, weights, "id", "source", F.col("size"), block_size, epochs, seed
+        wrapped, weights, "id", "source", F.col("size"), block_size, epochs, seed, F.col("row")
     )
     return plan.where("in_mixture").orderBy("slot", "id").select("row.*")
 
@@ -202,7 +210,7 @@ def _one_period(spark: SparkSession, parts: Sequence[int]) -> DataFrame:
 
 
 def _with_places(
-    docs: DataFrame, name: str, stream: Column, lot: Column, size: Column
+    docs: DataFrame, name: str, stream: Column, lot: Column, tie_breaker: Column, size: Column
 ) -> tuple[DataFrame, dict[int, int]]:
     """Add a struct of each row's ``stream`` and ``start`` in order of ``lot``; total the streams.
 
@@ -215,14 +223,14 @@ def _with_places(
     dealt = docs.withColumn(bucket, F.struct(stream.cast("int").alias("stream"), lots))
     stream = F.col(bucket)["stream"]
 
-    def sum_before(value: Column, group: Column, order: Column) -> Column:
-        in_order = Window.partitionBy(group).orderBy(order)
+    def sum_before(value: Column, group: Column, *order: Column) -> Column:
+        in_order = Window.partitionBy(group).orderBy(*order)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
     sizes = store(dealt.groupBy(bucket).agg(F.sum(size).alias("size")))
     offsets = sizes.select(bucket, sum_before(F.col("size"), stream, F.col(bucket)).alias(offset))
-    start = F.col(offset) + sum_before(size, F.col(bucket), lot)
+    start = F.col(offset) + sum_before(size, F.col(bucket), lot, tie_breaker)
     place = F.struct(stream.alias("stream"), start.alias("start"))
     placed = dealt.join(offsets, bucket).withColumn(name, place).drop(bucket, offset)
     return placed, dict(sizes.groupBy(stream).sum("size").collect())
