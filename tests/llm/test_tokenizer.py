@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from yieldmill.llm.piece_model import PieceModel
 from yieldmill.llm.queries import TOKENIZER_FILE, load_tokenizer, token_digests
-from yieldmill.llm.tokenizer import decode, encode
+from yieldmill.llm.tokenizer import decode, encode, round_trip
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +46,8 @@ def test_awkward_texts_encode_and_decode_like_the_library(corpus, model, library
 
 def test_any_ids_decode_like_the_library(spark, model, library):
     chance = random.Random(1)
-    choices = [0, 1, 2, 35, 259, 264, 28705, 28708, *(3 + byte for byte in "é▁😀".encode())]
+    byte_ids = [3 + byte for byte in "é▁😀".encode() + b"\xfe\xff"]
+    choices = [0, 1, 2, 35, 259, 264, 28705, 28708, *byte_ids]
     arrays = [chance.choices(choices, k=chance.randint(0, 6)) for _ in range(3000)]
     invalid = [None, [None], [-1], [32_000]]
     table = spark.createDataFrame(list(enumerate(arrays + invalid)), "n long, ids array<int>")
@@ -54,6 +55,15 @@ def test_any_ids_decode_like_the_library(spark, model, library):
     assert decoded == [library.decode(ids) for ids in arrays] + [None] * len(invalid)
 
 
+def test_a_round_trip_needs_one_worker_for_both_directions(corpus, model, library, capsys):
+    texts = [None, "", " a▁b ", "é😀\n", "long text " * 150_000, "again", "again"]
+    trips = corpus(texts).withColumn("trip", round_trip("text", model)).select("doc_id", "trip.*")
+    expected = [library.encode(text or "") for text in texts]
+    assert sorted(trips.collect()) == [(n, i, library.decode(i)) for n, i in enumerate(expected)]
+    trips.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_repeated_rows_null_ids_and_empty_tables(corpus, model, library):
     docs = corpus([(None, "again"), (None, "again")]).withColumn("ids", F.lit("mine"))
     encoded = docs.withColumn("ids", encode("text", model))

@@ -2,7 +2,7 @@
 
 import struct
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 SPACE_MARK = "▁"
@@ -20,8 +20,8 @@ _MERGE_TYPE = 2
 class PieceModel:
     """``ids`` and ``scores`` of the ordinary pieces, and what every id decodes to."""
 
-    ids: dict[str, int]
-    scores: dict[str, float]
+    ids: dict[str, int] = field(hash=False)
+    scores: dict[str, float] = field(hash=False)
     byte_ids: tuple[int, ...]
     surfaces: tuple[str, ...]
     adds_leading_space: bool

@@ -78,11 +78,12 @@ def token_digests(
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     model = load_tokenizer(tokenizer_dir)
     docs = read_corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", tokenizer.encode("text", model).alias("ids")).select(
+    encoded = docs.select("doc_id", tokenizer.round_trip("text", model).alias("tokens"))
+    return encoded.select("doc_id", "tokens.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
