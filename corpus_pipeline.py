@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.llm import mixing, quality, repeats, simhash, tokenizer
-from yieldmill.llm.frames import store_only, with_stored_position
+from yieldmill.llm.frames import spare_name, store_only, with_stored_position
 from yieldmill.llm.queries import load_tokenizer, read_corpus_table
 
 
@@ -40,13 +40,14 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     ``position`` is the document's place in the mixture, and so the order in which to train on them.
     """
-    model = load_tokenizer()
+    tokens = spare_name(docs, "_tokens")
     return (
         with_stored_position(docs, "position")
-        .withColumn("token_ids", tokenizer.encode("text", model))
+        .withColumn(tokens, tokenizer.round_trip("text", load_tokenizer()))
+        .withColumn("token_ids", F.col(tokens)["ids"])
         .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("round_trips", tokenizer.decode("token_ids", model) == F.nvl("text", F.lit("")))
-        .drop("text")
+        .withColumn("round_trips", F.col(tokens)["decoded"] == F.nvl("text", F.lit("")))
+        .drop("text", tokens)
     )
 
 
