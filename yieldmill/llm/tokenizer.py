@@ -62,7 +62,7 @@ def _worker_encoder(model: PieceModel) -> PrefixTableEncoder:
     return PrefixTableEncoder(model)
 
 
-def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.StringArray]:
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     spelled = (surface.encode(errors="surrogateescape") for surface in model.surfaces)
     surfaces = pa.array([data.replace(_CONTROL, _STRAY) or _CONTROL for data in spelled])
     spaced = {number for piece, number in model.ids.items() if piece.startswith(SPACE_MARK)}
@@ -76,7 +76,7 @@ def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.StringArray]:
         first = next((number for number in numbers if model.surfaces[number]), None)
         return text[1:] if model.adds_leading_space and first in spaced else text
 
-    def texts_of(arrays: pa.ListArray) -> pa.StringArray:
+    def texts_of(arrays: pa.Array) -> pa.Array:
         ids = arrays.values
         is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(surfaces)))
         pieces = surfaces.take(pc.if_else(is_known, ids, None))
