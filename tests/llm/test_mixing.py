@@ -1,5 +1,6 @@
 """The mixture against a slot-by-slot scheduler and against its fairness bound."""
 
+import random
 import re
 from collections import Counter
 from fractions import Fraction
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from yieldmill.llm.mixing import mix_sources, schedule_sources, temperature_weights
 from yieldmill.llm.queries import source_mixture
+from yieldmill.operators.skew import MAX_GROUP_ROWS_SETTING
 
 
 @pytest.fixture
@@ -80,10 +82,39 @@ def test_rows_of_equal_or_null_id_get_their_places_whatever_their_order(spark):
     assert [row.n for row in planned] == [row.n for row in mixed]
 
 
-def test_small_sources_are_pooled_so_that_none_ends_the_mixture(sources):
-    assert temperature_weights(sources({"a": 900, "b": 100})) == {"a": 750, "b": 250}
-    pooled = temperature_weights(sources({"a": 900, "b": 97, "tiny": 1, None: 2}))
-    assert pooled == {"a": 750, None: 250}
+@pytest.mark.parametrize("rows_per_task", ["10", "100000"])
+def test_uneven_weights_follow_earliest_deadline_first(sources, configure, rows_per_task):
+    configure(MAX_GROUP_ROWS_SETTING, rows_per_task)
+    chance = random.Random(rows_per_task)
+    weights = {f"s{n}": chance.randint(3, 12) ** 4 for n in range(30)}
+    sizes = {name: 8 + weight // 1000 for name, weight in weights.items()}
+    plan = schedule_sources(sources(sizes), weights).where("in_mixture").orderBy("slot")
+    found = plan.select("slot", "source", "block", "release", "deadline").collect()
+    assert found == [(n, *turn) for n, turn in enumerate(plain_schedule(weights, sizes))]
+
+
+def test_a_hot_source_is_damped_beside_a_hundred_small_ones(sources):
+    docs = sources({"hot": 500, **{f"s{n}": 10 for n in range(100)}})
+    plan = schedule_sources(docs, temperature_weights(docs))
+    mixed = plan.where("in_mixture").orderBy("slot").collect()
+    order = [row.source for row in mixed]
+    assert order.count("hot") / len(order) == pytest.approx(0.066, abs=0.002)
+    assert len(order) - order.count("hot") == 1000
+    assert_fair(order, {row.source: row.target_weight for row in mixed})
+
+
+def test_tiny_sources_keep_their_weights_and_none_ends_the_mixture(sources):
+    weights = temperature_weights(sources({"a": 900, "b": 100}))
+    assert dict(weights.collect()) == {"a": 750, "b": 250}
+    tiny = [f"tiny{n}" for n in range(1100)]
+    docs = sources({"a": 900, "b": 400, None: 4, **dict.fromkeys(tiny, 1)})
+    weights = temperature_weights(docs)
+    assert dict(weights.collect()) == {"a": 300, "b": 200, None: 20, **dict.fromkeys(tiny, 10)}
+    mixed = schedule_sources(docs, weights).where("in_mixture").collect()
+    taken = Counter(row.source for row in mixed)
+    assert taken == {"a": 601, "b": 400, None: 4, **dict.fromkeys(tiny, 1)}
+    assert len({row.slot for row in mixed}) == len(mixed)
+    assert all(row.release <= row.slot < row.deadline for row in mixed)
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -7,22 +7,26 @@ is ever missed, so after any number ``t`` of slots each source is less than one
 ``w * t``: a training run may stop anywhere and has seen the target mixture.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. One period
-is scheduled, and every block finds its slot from that by arithmetic.
+is scheduled, and every block finds its slot from that by arithmetic. The weights and the period
+are tables, so there may be any number of sources.
+
+A tiny source that runs out leaves its later slots empty. All others keep their release times and
+deadlines, and with them their bound.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldmill.llm.frames import spare_name, store
-
-MAX_PERIOD = 10_000
-MAX_SOURCES = 1_000
+from yieldmill.operators.skew import max_group_rows
 
 _BUCKETS_PER_PARTITION = 8
+# The stream of the null source, and of the sources that the weights do not name.
+_OTHERS = ""
 
-Weights = Mapping[str | None, int]
+Weights = DataFrame | Mapping[str | None, int]
 
 
 def temperature_weights(
@@ -30,29 +34,24 @@ def temperature_weights(
     source_col: str = "source",
     size: Column | None = None,
     exponent: float = 0.5,
-    min_share: float = 0.01,
     parts: int = 1000,
-) -> Weights:
-    """Weights that add up to about ``parts``, in proportion to each source's size ** ``exponent``.
+    min_parts: int = 10,
+) -> DataFrame:
+    """Every ``source``, null included, with a ``weight`` in proportion to its size ** ``exponent``.
 
-    Sources under ``min_share`` of the corpus, and the null source, share the weight of ``None``;
-    if that pool is still too small, the smallest other source joins it. A tiny source therefore
-    cannot end the mixture early, and there are at most ``1 / min_share`` weights.
+    The weights are whole numbers that add up to about ``parts``, or to as much more as gives the
+    lightest source ``min_parts``. Rounding changes none by more than one in ``2 * min_parts``.
     """
-    sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(
-        F.sum(_size(size)).alias("size")
+    sizes = store(
+        docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(
+            F.sum(_size(size)).alias("size")
+        )
     )
-    total = sizes.agg(F.sum("size")).first()[0]
-    if not total:
-        return {}
-    large = sizes.where(F.col("source").isNotNull() & (F.col("size") >= min_share * total))
-    pools = dict(sorted(large.collect()))
-    if pools and 0 < total - sum(pools.values()) < min_share * total:
-        del pools[min(pools, key=pools.get)]
-    if rest := total - sum(pools.values()):
-        pools[None] = rest
-    scale = parts / sum(size**exponent for size in pools.values())
-    return {name: max(1, round(scale * size**exponent)) for name, size in pools.items()}
+    exact = F.when(F.col("size") > 0, F.col("size") ** exponent)
+    total, lightest = sizes.agg(F.sum(exact), F.min(exact)).first()
+    scale = max(parts / total, min_parts / lightest) if total else 0.0
+    weight = F.greatest(F.bround(exact * scale).cast("long"), F.lit(1))
+    return sizes.select("source", weight.alias("weight"))
 
 
 def schedule_sources(
@@ -65,13 +64,18 @@ def schedule_sources(
     epochs: int = 1,
     seed: int = 0,
     content: Column | None = None,
+    min_share: float = 0.01,
 ) -> DataFrame:
     """Offer every row ``epochs`` times, and add its place in the mixture.
 
-    ``weights`` gives each source a positive whole number; the key ``None`` stands for all other
-    sources together, null included. A source's rows are shuffled by ``seed`` and cut into blocks of
-    ``block_size`` units of ``size``, by default rows; a row belongs to the block it starts in. The
-    mixture ends at the first slot whose source has no full block left.
+    ``weights`` gives each source a positive whole number, as a mapping or as a table of ``source``
+    and ``weight``; ``None`` stands for null and all unlisted sources together. A source's rows are
+    shuffled by ``seed`` and cut into blocks of ``block_size`` units of ``size``, by default rows; a
+    row belongs to the block it starts in.
+
+    The mixture ends at the first slot whose source has no full block left, unless that source is
+    tiny: under ``min_share`` of the corpus, and smaller than the source of the median row. Such a
+    slot stays empty, so slot numbers may have gaps.
 
     Adds ``target_weight``, ``epoch``, ``block``, ``release``, ``deadline``, ``slot`` and
     ``in_mixture``, replacing columns of these names. Rows that are left over have no slot, and
@@ -81,58 +85,46 @@ def schedule_sources(
     ``content``, by default all columns; rows without an id are shuffled by it. A task that is run
     again therefore gives every row the same place as before.
     """
-    if any(weight < 1 or weight != int(weight) for weight in weights.values()):
-        raise ValueError("Weights must be positive whole numbers")
-    if len(weights) > MAX_SOURCES or sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"At most {MAX_SOURCES} weights may add up to at most {MAX_PERIOD}")
     if min(block_size, epochs) < 1:
         raise ValueError("block_size and epochs must be at least 1")
+    listed = _weight_table(docs.sparkSession, weights)
 
-    # Stream 0 holds the sources without a weight of their own.
-    named = sorted(name for name in weights if name is not None)
-    listed_at = F.array_position(
-        F.lit(named).cast("array<string>"), F.col(source_col).cast("string")
-    )
     place, digest = spare_name(docs, "_place"), spare_name(docs, "_digest")
     # As text, because Spark cannot hash every type of column.
     described = (F.struct("*") if content is None else content).cast("string")
     digested = docs.withColumn(digest, F.xxhash64(F.lit(seed), described))
     lot = F.when(F.col(id_col).isNull(), F.col(digest)).otherwise(F.xxhash64(F.lit(seed), id_col))
     placed, totals = _with_places(
-        digested, place, F.coalesce(listed_at, F.lit(0)), lot, F.col(digest), _size(size)
+        digested, place, _stream(source_col), listed, lot, F.col(digest), _size(size)
     )
-    blocks = [totals.get(stream, 0) * epochs // block_size for stream in range(len(named) + 1)]
-    parts = [int(weights.get(name, 0)) if n else 0 for name, n in zip([None, *named], blocks)]
-    period = _one_period(docs.sparkSession, parts)
-
-    def slot_of(block: Column, slots: Column) -> Column:
-        whole_periods = F.call_function("div", block, F.size(slots))
-        return whole_periods * sum(parts) + slots[(block % F.size(slots)).cast("int")]
-
-    first_missing = F.lit(blocks).cast("array<long>")[F.col("stream")]
-    end = period.agg(F.min(slot_of(first_missing, F.col("slots")))).first()[0] or 0
-
-    stream, slots, epoch = F.col(place)["stream"], spare_name(docs, "_slots"), F.col("epoch")
-    turns = F.broadcast(period.select(F.struct("stream", "slots").alias(slots)))
-    own_slots = F.col(slots)["slots"]
-    own_parts = F.array_size(own_slots)
-    total = F.lit([totals.get(i, 0) for i in range(len(parts))]).cast("array<long>")[stream]
-    start = F.when(own_slots.isNotNull(), epoch * total + F.col(place)["start"])
-    block, slot = F.col("block"), slot_of(F.col("block"), own_slots)
+
+    def blocks_in(total: Column) -> Column:
+        return F.call_function("div", total * epochs, F.lit(block_size))
+
+    streams = totals.withColumn("blocks", blocks_in(F.col("total")))
+    turns, period, end = _timetable(streams.where("parts > 0 AND blocks > 0"), min_share)
+
+    own, turn = F.col(place), spare_name(docs, "_turn")
+    turns = turns.select(F.struct("stream", "turn", "slot").alias(turn))
+    parts = F.when(blocks_in(own["total"]) > 0, own["parts"])
+    start = F.when(parts.isNotNull(), F.col("epoch") * own["total"] + own["start"])
+    block = F.col("block")
+    is_its_turn = (own["stream"] == F.col(turn)["stream"]) & (block % parts == F.col(turn)["turn"])
+    slot = _slot(block, parts, period, F.col(turn)["slot"])
     return (
-        placed.join(turns, stream == F.col(slots)["stream"], "left")
-        .withColumn("target_weight", F.coalesce(own_parts / max(sum(parts), 1), F.lit(0.0)))
+        placed.withColumn("target_weight", F.coalesce(parts / max(period, 1), F.lit(0.0)))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("block", F.call_function("div", start, F.lit(block_size)))
+        .join(F.broadcast(turns) if period <= max_group_rows(docs) else turns, is_its_turn, "left")
         .withColumns(
             {
-                "release": _release(block, own_parts, sum(parts)),
-                "deadline": _deadline(block, own_parts, sum(parts)),
+                "release": _release(block, parts, period),
+                "deadline": _deadline(block, parts, period),
                 "slot": F.when(slot < end, slot),
                 "in_mixture": F.coalesce(slot < end, F.lit(False)),
             }
         )
-        .drop(place, digest, slots)
+        .drop(place, digest, turn)
     )
 
 
@@ -145,6 +137,7 @@ def mix_sources(
     block_size: int = 1,
     epochs: int = 1,
     seed: int = 0,
+    min_share: float = 0.01,
 ) -> DataFrame:
     """The rows that ``schedule_sources`` puts in the mixture, unchanged and in slot order."""
     wrapped = docs.select(
@@ -153,8 +146,9 @@ def mix_sources(
         F.col(source_col).alias("source"),
         _size(size).alias("size"),
     )
+    size, content = F.col("size"), F.col("row")
     plan = schedule_sources(
-        wrapped, weights, "id", "source", F.col("size"), block_size, epochs, seed, F.col("row")
+        wrapped, weights, "id", "source", size, block_size, epochs, seed, content, min_share
     )
     return plan.where("in_mixture").orderBy("slot", "id").select("row.*")
 
@@ -171,66 +165,124 @@ def _deadline(block: Column, parts: Column, period: int) -> Column:
     return F.call_function("div", (block + 1) * period + parts - 1, parts)
 
 
-def _one_period(spark: SparkSession, parts: Sequence[int]) -> DataFrame:
-    """The ``slots`` that earliest-deadline-first gives each ``stream`` within one period."""
-    period = sum(parts)
-    if not period:
-        return spark.range(0).select(F.lit(0).alias("stream"), F.lit([0]).alias("slots"))
-
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def due(queue: Column) -> Column:
-            next_block = queue["sent"], queue["parts"], period
-            urgency = F.struct(_deadline(*next_block), queue["stream"].alias("stream"))
-            return F.when(_release(*next_block) <= slot, urgency)
-
-        def served(stream: Column) -> Column:
-            def advanced(queue: Column) -> Column:
-                is_served = (queue["stream"] == stream).cast("int")
-                return queue.withField("sent", queue["sent"] + is_served)
+def _slot(block: Column, parts: Column, period: int, slot_in_period: Column) -> Column:
+    return F.call_function("div", block, parts) * period + slot_in_period
+
+
+def _stream(source_col: str) -> Column:
+    """A key that is never null and sorts as the sources do, null first."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(_OTHERS))
+
+
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The checked weights, as each ``stream`` with its ``parts`` of a period."""
+    if not isinstance(weights, DataFrame):
+        names = F.lit(list(weights)).cast("array<string>")
+        pairs = F.arrays_zip(names, F.lit(list(weights.values())).cast("array<double>"))
+        weights = spark.range(1, numPartitions=1).select(F.inline(pairs)).toDF("source", "weight")
+    stream, weight = _stream("source"), F.col("weight")
+    rows, whole, distinct = weights.agg(
+        F.count("*"), F.count_if((weight >= 1) & (weight % 1 == 0)), F.count_distinct(stream)
+    ).first()
+    if not rows == whole == distinct:
+        raise ValueError("Weights must be positive whole numbers, one for each source")
+    return weights.select(stream.alias("stream"), weight.cast("long").alias("parts"))
+
+
+def _timetable(streams: DataFrame, min_share: float) -> tuple[DataFrame, int, int]:
+    """The ``slot`` of each ``stream`` and ``turn`` in a period, its length, and the end slot."""
+    parts, blocks, total = F.col("parts"), F.col("blocks"), F.col("total")
+    tiny = F.least(F.sum(total) * min_share, F.floor(F.percentile(total, 0.5, total)))
+    n_streams, period, tiny_below = streams.agg(F.count("*"), F.sum(parts), tiny).first()
+    if not n_streams:
+        return streams.select("stream", parts.alias("turn"), parts.alias("slot")), 0, 0
+    ending = streams.where(total >= tiny_below)
+
+    # The end comes before the first missing block is due, so later turns need no slot.
+    horizon = min(period, ending.agg(F.min(_deadline(blocks, parts, period))).first()[0])
+    last_turn, turn = F.call_function("div", parts * horizon - 1, F.lit(period)), F.col("turn")
+    windows = streams.withColumn("turn", F.explode(F.sequence(F.lit(0), last_turn))).select(
+        "stream",
+        "turn",
+        _release(turn, parts, period).alias("release"),
+        _deadline(turn, parts, period).alias("deadline"),
+    )
+    turns = store(_earliest_deadline_first(windows, min(period, horizon + n_streams)))
+    missing = ending.withColumn("turn", blocks % parts).join(turns, ["stream", "turn"])
+    return turns, period, missing.agg(F.min(_slot(blocks, parts, period, F.col("slot")))).first()[0]
 
-            queues = F.transform(state["queues"], advanced)
-            order = F.concat(state["order"], F.array(stream))
-            return F.struct(queues.alias("queues"), order.alias("order"))
 
-        # Passed through an array of one, so that the winner is found once and not per queue.
-        winner = F.array_min(F.transform(state["queues"], due))["stream"]
-        return F.transform(F.array(winner), served)[0]
+def _earliest_deadline_first(turns: DataFrame, n_slots: int) -> DataFrame:
+    """The ``slot`` that each ``stream`` and ``turn`` would get if slots were filled one by one.
 
-    queues = [F.struct(F.lit(i), F.lit(share), F.lit(0)) for i, share in enumerate(parts) if share]
-    idle = F.struct(F.array(*queues), F.array()).cast(
-        "struct<queues: array<struct<stream: int, parts: int, sent: int>>, order: array<int>>"
-    )
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), idle, fill_slot)["order"]
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.posexplode(order).alias("slot", "stream"))
-        .groupBy("stream")
-        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-    )
+    This is Dekel and Sahni's method, which ranks the turns twice for each level of a binary tree
+    over the slots. Going up, bit ``k`` of ``fits`` records whether a turn would be served within
+    the ``2**k`` slots around its release if no earlier turn were waiting. Going down, the first
+    half of each range takes the most urgent of those turns and of the ones that do wait.
+    """
+    levels = (n_slots - 1).bit_length()
+    release, slot = F.col("release"), F.col("slot")
+
+    def wins(contends: Column, group: Column, places: int) -> Column:
+        by_urgency = Window.partitionBy(group, contends).orderBy("deadline", "stream")
+        return contends & (F.row_number().over(by_urgency) <= places)
+
+    def fits(level: int) -> Column:
+        return F.getbit("fits", F.lit(level)) == 1
+
+    if n_slots <= max_group_rows(turns):
+        # A short period is ranked in one task, which saves a shuffle for each level.
+        turns = turns.repartition(1)
+    turns = turns.withColumn("fits", wins(F.lit(True), release, 1).cast("long"))
+    for level in range(levels - 1):
+        early = F.getbit(release, F.lit(level)) == 0
+        in_second_half = wins(early != fits(level), F.shiftright(release, level + 1), 2**level)
+        served = ((early & fits(level)) | in_second_half).cast("long")
+        turns = turns.withColumn("fits", F.col("fits") + F.shiftleft(served, level + 1))
+    turns = turns.withColumn("slot", F.lit(0).cast("long"))
+    for level in reversed(range(levels)):
+        middle = slot + 2**level
+        ready = (release < slot) | ((release < middle) & fits(level))
+        in_first_half = wins(ready, slot, 2**level)
+        turns = turns.withColumn("slot", F.when(in_first_half, slot).otherwise(middle))
+    return turns.select("stream", "turn", "slot")
 
 
 def _with_places(
-    docs: DataFrame, name: str, stream: Column, lot: Column, tie_breaker: Column, size: Column
-) -> tuple[DataFrame, dict[int, int]]:
-    """Add a struct of each row's ``stream`` and ``start`` in order of ``lot``; total the streams.
-
-    A stream is summed up in many buckets, each a range of lots, so its size does not matter.
+    docs: DataFrame,
+    name: str,
+    source: Column,
+    weights: DataFrame,
+    lot: Column,
+    tie_breaker: Column,
+    size: Column,
+) -> tuple[DataFrame, DataFrame]:
+    """Add a struct of each row's ``start`` in order of ``lot``, and list the streams.
+
+    Both have the ``stream`` with its ``parts`` and its ``total`` size. A stream is summed up in
+    many buckets, each a range of lots, so its size does not matter.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_bits = (partitions * _BUCKETS_PER_PARTITION - 1).bit_length()
-    bucket, offset = spare_name(docs, "_bucket"), spare_name(docs, "_offset")
+    bucket = spare_name(docs, "_bucket")
     lots = F.shiftright(lot, 64 - range_bits).alias("lots")
-    dealt = docs.withColumn(bucket, F.struct(stream.cast("int").alias("stream"), lots))
-    stream = F.col(bucket)["stream"]
-
-    def sum_before(value: Column, group: Column, *order: Column) -> Column:
-        in_order = Window.partitionBy(group).orderBy(*order)
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-    sizes = store(dealt.groupBy(bucket).agg(F.sum(size).alias("size")))
-    offsets = sizes.select(bucket, sum_before(F.col("size"), stream, F.col(bucket)).alias(offset))
-    start = F.col(offset) + sum_before(size, F.col(bucket), lot, tie_breaker)
-    place = F.struct(stream.alias("stream"), start.alias("start"))
-    placed = dealt.join(offsets, bucket).withColumn(name, place).drop(bucket, offset)
-    return placed, dict(sizes.groupBy(stream).sum("size").collect())
+    dealt = docs.withColumn(bucket, F.struct(source.alias("source"), lots))
+    lots, found = F.col(bucket)["lots"], F.col(name)
+
+    stream = Window.partitionBy("stream")
+    earlier_lots = stream.orderBy(lots).rangeBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("size").over(earlier_lots), F.lit(0)).alias("offset")
+    buckets = store(
+        dealt.groupBy(bucket)
+        .agg(F.sum(size).alias("size"))
+        .join(weights.select("stream"), F.col(bucket)["source"] == F.col("stream"), "left")
+        .fillna({"stream": _OTHERS})
+        .join(weights, "stream", "left")
+        .select(bucket, "stream", "parts", F.sum("size").over(stream).alias("total"), offset)
+    )
+    packed = buckets.select(bucket, F.struct("stream", "parts", "total", "offset").alias(name))
+    in_order = Window.partitionBy(found["stream"], lots).orderBy(lot, tie_breaker)
+    before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    place = found.withField("start", found["offset"] + F.coalesce(before, F.lit(0)))
+    placed = dealt.join(packed, bucket).withColumn(name, place).drop(bucket)
+    return placed, store(buckets.select("stream", "parts", "total").distinct())
