@@ -106,6 +106,21 @@ def test_without_labels_rules_spread_from_spam_words_to_their_company(spark):
     assert blocked.select("host", "token_rule").collect() == [("lucky.org", "host:lucky")]
 
 
+def test_a_rare_spam_host_is_blocked_however_many_urls_are_clean(spark):
+    urls = [f"http://casino.org/{n}" for n in range(3)] + ["http://poker.org/"]
+    urls += [f"http://news.org/{n}" for n in range(5000)]
+    pages = spark.createDataFrame(list(enumerate(urls)), PAGES)
+
+    def blocked(**mining):
+        judged = filter_urls(pages, site_list(spark, SITE_RULES), **mining)
+        return sorted(row.page_id for row in judged.where("verdict = 'block'").collect())
+
+    assert blocked() == [0, 1, 2, 3]
+    labels = pages.select("url", (F.col("page_id") < 4).alias("blocked"))
+    assert blocked(labelled=labels) == [0, 1, 2]
+    assert blocked(labelled=labels, min_urls=1) == [0, 1, 2, 3]
+
+
 def test_empty_tables(spark):
     assert filter_urls(spark.createDataFrame([], PAGES), site_list(spark, [])).collect() == []
 

@@ -102,9 +102,7 @@ def weak_labels(
     A URL counts as blocked if the list blocks it or its host has one of ``spam_words``. All others
     are presumed fine, which keeps mined rules from reaching too far.
     """
-    spam_tokens = F.lit([f"host:{word}" for word in spam_words]).cast("array<string>")
-    spam = F.arrays_overlap(url_tokens(url_col), spam_tokens)
-    blocked = F.col("verdict").eqNullSafe(BLOCK) | spam
+    blocked = F.col("verdict").eqNullSafe(BLOCK) | _spam_token(url_col, spam_words).isNotNull()
     return listed.select(F.col(url_col).alias("url"), blocked.alias("blocked"))
 
 
@@ -112,7 +110,7 @@ def mine_token_rules(
     labelled: DataFrame,
     url_col: str = "url",
     label_col: str = "blocked",
-    min_support: float = 0.001,
+    min_support: float = 0.0,
     min_urls: int = 3,
     min_confidence: float = 0.95,
     max_rule_tokens: int = 3,
@@ -123,6 +121,8 @@ def mine_token_rules(
     ``min_support`` of all labelled ones and number at least ``min_urls``. A rule is left out if it
     is still one without one of its tokens. Every token of every URL counts, however long the URL.
     Rows without URL or label are ignored, and repeated ones count once.
+
+    By default only ``min_urls`` applies, so a rare spam host gives a rule however large the crawl.
     """
     examples = store(
         labelled.select(url_col, F.col(label_col).cast("boolean"))
@@ -192,18 +192,24 @@ def filter_urls(
     labelled: DataFrame | None = None,
     id_col: str = "page_id",
     url_col: str = "url",
+    **mining: float,
 ) -> DataFrame:
     """Judge every row, by the site list if a rule fits and otherwise by mined token rules.
 
-    ``labelled`` has ``url`` and ``blocked``; without it, rules are mined from ``weak_labels``. Adds
-    the columns of ``apply_site_list`` and ``apply_token_rules``, with a ``verdict`` that is never
+    ``labelled`` has ``url`` and ``blocked``. Without it, rules are mined from ``weak_labels``, and
+    a host's spam word that gave no rule stands as a ``token_rule`` without confidence. Adds the
+    columns of ``apply_site_list`` and ``apply_token_rules``, with a ``verdict`` that is never
     null: a URL that meets no rule, such as a null or empty one, is allowed. Repeated rows stay.
+    ``mining`` passes ``min_support``, ``min_urls`` and ``min_confidence`` to ``mine_token_rules``.
     """
     listed = apply_site_list(pages, sites, id_col, url_col)
     lessons = weak_labels(listed, url_col) if labelled is None else labelled
-    rules = store_only(pages.sparkSession, lambda: mine_token_rules(lessons))
+    rules = store_only(pages.sparkSession, lambda: mine_token_rules(lessons, **mining))
     mined = F.when(F.col("token_rule").isNull(), ALLOW).otherwise(BLOCK)
     judged = apply_token_rules(listed, rules, id_col, url_col)
+    if labelled is None:
+        spam_token = _spam_token(url_col, SPAM_WORDS)
+        judged = judged.withColumn("token_rule", F.coalesce("token_rule", spam_token))
     return judged.withColumn("verdict", F.coalesce("verdict", mined))
 
 
@@ -211,6 +217,11 @@ def _part(url_col: str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url_col, F.lit("")), _URL_PARTS, group)
 
 
+def _spam_token(url_col: str, spam_words: Sequence[str]) -> Column:
+    spam_tokens = F.lit([f"host:{word}" for word in spam_words]).cast("array<string>")
+    return F.array_min(F.array_intersect(url_tokens(url_col), spam_tokens))
+
+
 def _labels_in(host_col: str) -> Column:
     return F.array_size(F.split(host_col, r"\."))
 
