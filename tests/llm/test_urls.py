@@ -49,13 +49,18 @@ def test_mined_rules_equal_counting_every_combination(spark, many_partitions, lo
     labels = [
         {"a", "b"} <= basket or "g" in basket and chance.random() < 0.95 for basket in baskets
     ]
-    confident = {}
-    for tokens in (tokens for size in (1, 2, 3) for tokens in combinations(letters, size)):
-        seen = [label for basket, label in zip(baskets, labels) if basket.issuperset(tokens)]
-        if sum(seen) >= 8 and sum(seen) / len(seen) >= 0.9:
-            confident[tokens] = pytest.approx((sum(seen) / 400, sum(seen) / len(seen)))
+    confident, frequent = {}, [()]
+    for start in frequent:
+        for tokens in ((*start, letter) for letter in letters if (letter,) > start[-1:]):
+            seen = [label for basket, label in zip(baskets, labels) if basket.issuperset(tokens)]
+            if sum(seen) >= 8:
+                frequent.append(tokens)
+                if sum(seen) / len(seen) >= 0.9:
+                    confident[tokens] = pytest.approx((sum(seen) / 400, sum(seen) / len(seen)))
     expected = {
-        t: v for t, v in confident.items() if not confident.keys() & combinations(t, len(t) - 1)
+        tokens: measures
+        for tokens, measures in confident.items()
+        if not any(confident.keys() & combinations(tokens, n) for n in range(len(tokens)))
     }
 
     urls = [f"x:///{n}/{'/'.join(basket)}" for n, basket in enumerate(baskets)]
@@ -67,6 +72,17 @@ def test_mined_rules_equal_counting_every_combination(spark, many_partitions, lo
     assert {("a", "b"), ("g",)} <= expected.keys()
 
 
+@pytest.mark.parametrize("padding", [0, 40])
+def test_a_rule_that_needs_five_tokens_is_found(spark, padding):
+    shared = ["x" * (n + 1) for n in range(padding)]
+    kinds = [("abcde", True), *((tokens, False) for tokens in combinations("abcde", 4))]
+    labelled = [
+        (f"x:///{n}/{'/'.join([*tokens, *shared])}", bad) for tokens, bad in kinds for n in range(3)
+    ]
+    (rule,) = mine_token_rules(spark.createDataFrame(labelled, LABELS)).collect()
+    assert (rule.tokens, rule.confidence) == ([f"path:{token}" for token in "abcde"], 1)
+
+
 def test_long_allowed_urls_speak_against_a_rule_with_all_their_tokens(spark):
     many = "/".join("abcdefghijklmnopqrst"[: MAX_TREE_TOKENS + 2])
     kinds = [("offer", True, 5), (many, True, 10), (f"{many}/offer", False, 10)]

@@ -113,13 +113,12 @@ def mine_token_rules(
     min_support: float = 0.0,
     min_urls: int = 3,
     min_confidence: float = 0.95,
-    max_rule_tokens: int = 3,
 ) -> DataFrame:
     """Rules of ``tokens`` that predict a block, with ``support``, ``confidence`` and ``rarest``.
 
-    A rule has up to ``max_rule_tokens`` tokens. They occur together in blocked URLs that make up
-    ``min_support`` of all labelled ones and number at least ``min_urls``. A rule is left out if it
-    is still one without one of its tokens. Every token of every URL counts, however long the URL.
+    A rule has any number of tokens. They occur together in blocked URLs that make up
+    ``min_support`` of all labelled ones and number at least ``min_urls``. A rule is left out if a
+    part of its tokens is already one. Every token of every URL counts, however long the URL.
     Rows without URL or label are ignored, and repeated ones count once.
 
     By default only ``min_urls`` applies, so a rare spam host gives a rule however large the crawl.
@@ -144,18 +143,22 @@ def mine_token_rules(
         .groupBy("example", "blocked")
         .agg(F.collect_list("token").alias("items"))
     )
-    confident = (
-        store(_combination_counts(baskets, needed, max_rule_tokens))
-        .withColumn("confidence", F.col("blocked") / F.col("seen"))
-        .where(F.col("confidence") >= min_confidence)
-        .select("tokens", (F.col("blocked") / max(total, 1)).alias("support"), "confidence")
-    )
-    members = confident.withColumn("token", F.explode("tokens"))
-    redundant = members.withColumn("shorter", F.array_remove("tokens", F.col("token"))).join(
-        confident.select(F.col("tokens").alias("shorter")), "shorter", "left_semi"
+    confidence = F.col("blocked") / F.col("seen")
+    is_rule = confidence >= min_confidence
+    counts = store(_combination_counts(baskets, needed, is_rule).where(is_rule | F.col("final")))
+    confident = counts.where(is_rule).select(
+        "tokens",
+        (F.col("blocked") / max(total, 1)).alias("support"),
+        confidence.alias("confidence"),
     )
+    # The first pass leaves few rules, so that the second can afford to list all their subsets.
+    for subsets in (_one_token_less, _proper_subsets):
+        redundant = confident.select("tokens", F.explode(subsets("tokens")).alias("part")).join(
+            counts.select(F.col("tokens").alias("part")), "part", "left_semi"
+        )
+        confident = store(confident.join(redundant, "tokens", "left_anti"))
     return store(
-        members.join(redundant, "tokens", "left_anti")
+        confident.withColumn("token", F.explode("tokens"))
         .join(frequent, "token")
         .groupBy("tokens", "support", "confidence")
         .agg(F.min(F.struct("urls", "token"))["token"].alias("rarest"))
@@ -226,22 +229,37 @@ def _labels_in(host_col: str) -> Column:
     return F.array_size(F.split(host_col, r"\."))
 
 
-def _combination_counts(baskets: DataFrame, needed: int, max_tokens: int) -> DataFrame:
+def _one_token_less(tokens_col: str) -> Column:
+    return F.transform(tokens_col, lambda token: F.array_remove(tokens_col, token))
+
+
+def _proper_subsets(tokens_col: str) -> Column:
+    def with_and_without(subsets: Column, token: Column) -> Column:
+        return F.concat(subsets, F.transform(subsets, lambda part: F.array_append(part, token)))
+
+    empty = F.array(F.array()).cast("array<array<string>>")
+    subsets = F.aggregate(tokens_col, empty, with_and_without)
+    return F.filter(subsets, lambda part: F.size(part).between(1, F.size(tokens_col) - 1))
+
+
+def _combination_counts(baskets: DataFrame, needed: int, is_rule: Column) -> DataFrame:
     """How often the ``tokens`` that ``needed`` blocked baskets share are ``blocked`` and ``seen``.
 
     FP-growth counts the baskets that fit its trees. The combinations that occur in a longer basket
-    are counted again over all baskets, and that higher count stands.
+    are counted again over all baskets, and that higher count stands. Nothing that extends a
+    ``final`` combination is a shortest rule, and its counts may lack the long baskets.
     """
     is_long = F.size("items") > MAX_TREE_TOKENS
     n_short, n_long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
-    counts = [_counts_from_trees(baskets.where(~is_long), n_short, needed)]
+    from_trees = _counts_from_trees(baskets.where(~is_long), n_short, needed)
+    counts = [from_trees.withColumn("final", F.lit(False))]
     if n_long:
-        counts += _counts_by_length(baskets.withColumn("is_long", is_long), needed, max_tokens)
+        counts += _counts_by_length(baskets.withColumn("is_long", is_long), needed, is_rule)
     return (
         reduce(DataFrame.unionByName, counts)
-        .where(F.size("tokens").between(1, max_tokens))
+        .where(F.size("tokens") > 0)
         .groupBy("tokens")
-        .agg(F.max("blocked").alias("blocked"), F.max("seen").alias("seen"))
+        .agg(*[F.max(name).alias(name) for name in ("blocked", "seen", "final")])
     )
 
 
@@ -261,14 +279,19 @@ def _counts_from_trees(baskets: DataFrame, n_baskets: int, needed: int) -> DataF
     )
 
 
-def _counts_by_length(baskets: DataFrame, needed: int, max_tokens: int) -> Iterator[DataFrame]:
-    """The counts of the long baskets' frequent combinations, each grown from a shorter one."""
+def _counts_by_length(baskets: DataFrame, needed: int, is_rule: Column) -> Iterator[DataFrame]:
+    """The counts of the long baskets' frequent combinations, each grown from a shorter one.
+
+    A combination is ``final``, and not grown, if it is a rule or extends a final one, or if one of
+    its tokens excludes no allowed URL: any longer rule would still be one without that token.
+    """
     held = baskets.withColumn("tokens", F.array().cast("array<string>"))
     later = F.filter("items", lambda item: item > F.coalesce(F.array_max("tokens"), F.lit("")))
-    for _ in range(max_tokens):
-        longer = F.transform(later, lambda item: F.array_append("tokens", item))
+    longer = F.transform(later, lambda item: F.array_append("tokens", item))
+    allowed, growing = F.col("seen") - F.col("blocked"), None
+    while growing is None or not growing.isEmpty():
         held = held.withColumn("tokens", F.explode(longer))
-        counts = store(
+        counts = (
             held.groupBy("tokens")
             .agg(
                 F.count_if("blocked").alias("blocked"),
@@ -276,7 +299,19 @@ def _counts_by_length(baskets: DataFrame, needed: int, max_tokens: int) -> Itera
                 F.bool_or("is_long").alias("in_long_basket"),
             )
             .where(F.col("in_long_basket") & (F.col("blocked") >= needed))
-            .drop("in_long_basket")
+            .select("tokens", "blocked", "seen", is_rule.alias("final"))
         )
+        if growing is not None:
+            parts = growing.select(F.col("tokens").alias("part"), allowed.alias("allowed_in_part"))
+            has_idle_token = F.count_if(allowed < F.col("allowed_in_part")) < F.size("tokens")
+            counts = (
+                counts.withColumn("part", F.explode(_one_token_less("tokens")))
+                .join(parts, "part", "left")
+                .groupBy("tokens", "blocked", "seen")
+                .agg((is_rule | has_idle_token).alias("final"))
+            )
+        counts = store(counts)
         yield counts
-        held = look_up(held, counts.select("tokens"), "tokens", ["example"], counts.drop("blocked"))
+        growing = counts.where(~F.col("final"))
+        sizes = growing.select("tokens", "seen")
+        held = look_up(held, growing.select("tokens"), "tokens", ["example"], sizes)
