@@ -70,6 +70,21 @@ def test_files_inherit_from_the_nearest_recognised_license_file(spark, many_part
     assert Counter((row.path, row.license, row.license_path) for row in found) == expected
 
 
+def test_a_bare_identifier_overrides_the_license_above_it(spark):
+    tree = {
+        "repo/LICENSE": ("License: ISC", "ISC"),
+        "repo/a/LICENSE": ("Apache-2.0\n", "Apache-2.0"),
+        "repo/a/code.c": ("int a;", "Apache-2.0"),
+        "repo/b/COPYING": ("MIT", "MIT"),
+        "repo/b/code.c": ("int b;", "MIT"),
+        "repo/c/LICENSE": ("Nutzung nur mit Genehmigung.", "ISC"),
+        "repo/bsd.c": ("// BSD-3-Clause\nint c;", "BSD-3-Clause"),
+        "repo/mpl.py": ("# MPL-2.0\nimport os", "MPL-2.0"),
+    }
+    found = scan(spark, [(n, path, text) for n, (path, (text, _)) in enumerate(tree.items())])
+    assert {row.path: row.license for row in found} == {path: v[1] for path, v in tree.items()}
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = [
         Template("A", "license to copy and copy and share"), Template("B", "license to read")

@@ -51,9 +51,10 @@ def scan_licenses(
     ``license_path`` names the file that decided, and ``similarity`` is its cosine. Ties go to the
     last licence in alphabetical order.
 
-    Only a passage with one of the ``cues``, in any case, counts as a notice. A template that has
-    none of them adds its own words of six letters or more, or else all its words. The empty cue
-    admits every passage.
+    A licence file is scored whatever its words. Elsewhere, only a passage with one of the ``cues``,
+    in any case, counts as a notice. Identifiers with a number, such as ``Apache-2.0``, are cues
+    too. A template without any of the ``cues`` adds its own words of six letters or more, or else
+    all its words. The empty cue admits every passage.
 
     Paths are separated by ``/`` and start with whatever keeps repositories apart. A null or empty
     text has no licence of its own, and a null path inherits none; where nothing is found, the
@@ -111,15 +112,23 @@ def _own_licenses(
     def has_cue(text: Column) -> Column:
         return _mentions_any(text, cues)
 
+    is_license_file = F.col("path").rlike(_LICENSE_FILE)
+
+    def is_scored(text: Column) -> Column:
+        return is_license_file | has_cue(text)
+
+    text = F.col("text")
+    wording = F.when(has_cue(text), text).otherwise(_without_homonyms(text, templates))
     pieces = F.concat(
-        F.array(F.when(F.col("path").rlike(_LICENSE_FILE), F.col("text"))),
+        F.array(F.when(is_license_file, text)),
         F.regexp_extract_all("text", F.lit(_COMMENT), 0),
         F.split("text", _BLANK_LINE),
         F.split("text", _SENTENCE_END),
     )
     passages = store(
-        rows.where(has_cue(F.col("text")))
-        .select("key", F.explode(F.array_distinct(F.filter(pieces, has_cue))).alias("text"))
+        rows.where(is_scored(text))
+        .select("key", F.explode(F.array_distinct(F.filter(pieces, is_scored))).alias("text"))
+        .withColumn("text", wording)
         .withColumn("passage", F.md5("text"))
     )
     # The same header stands in thousands of files, and is scored once.
@@ -135,14 +144,26 @@ def _own_licenses(
 
 
 def _all_cues(cues: Sequence[str], templates: Sequence[Template]) -> list[str]:
-    """The given cues, and words of the templates that could otherwise never be found."""
-    given, added = {cue.lower() for cue in cues}, set()
+    """The given cues, numbered identifiers, and words of templates that have none of the cues."""
+    given = {cue.lower() for cue in cues}
+    numbered = {t.license.lower() for t in templates if re.search(r"-\d", t.license)}
+    spellings = numbered | {name.replace("-", " ", 1) for name in numbered}
+    added = {name for name in spellings if not any(cue in name for cue in given)}
     for text in (template.text.lower() for template in templates):
         if not any(cue in text for cue in given):
             added.update(re.findall(r"\w{6,}", text) or re.findall(r"\w+", text))
     return sorted(given | added)
 
 
+def _without_homonyms(text: Column, templates: Sequence[Template]) -> Column:
+    """Remove words that equal an acronym but for case, such as the German "mit", unless alone."""
+    acronyms = "|".join(sorted({t.license for t in templates if re.fullmatch("[A-Z]+", t.license)}))
+    if not acronyms:
+        return text
+    others = F.regexp_replace(text, rf"(?U)\b(?!(?:{acronyms})\b)(?i:{acronyms})\b", "")
+    return F.when(text.rlike(r"^\s*\w+\s*$"), text).otherwise(others)
+
+
 def _mentions_any(text: Column, cues: Sequence[str]) -> Column:
     """The text passes through an array of one, so that it is lower-cased once and not per cue."""
 
