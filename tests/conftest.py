@@ -1,6 +1,7 @@
 """The Spark session and the data folders that tests share."""
 
 import os
+import uuid
 from contextlib import ExitStack
 from pathlib import Path
 
@@ -94,3 +95,24 @@ def every_group_is_large(configure):
     configure(MAX_GROUP_ROWS_SETTING, "2")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def shuffled_rows(spark, configure):
+    """Counts the rows that an action would shuffle if no table were small."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    context = spark.sparkContext
+
+    def count(action) -> int:
+        group, tracker, engine = uuid.uuid4().hex, context.statusTracker(), context._jsc.sc()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        engine.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return sum(engine.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+
+    return count

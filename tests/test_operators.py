@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from yieldmill.operators import neighbours
+from yieldmill.operators import neighbours, sieve
 from yieldmill.operators.clustering import kmeans
 from yieldmill.operators.crosssection import clip_outliers, group_profile
 from yieldmill.operators.neighbours import nearest_neighbours
@@ -212,3 +212,13 @@ def test_kmeans_fills_every_cluster_even_inside_one_grid_cell(spark, distinct, c
     spots = set(rows_of(assigned, "a", "cluster_no"))
     assert len(spots) == distinct
     assert {number for _, number in spots} == set(range(clusters))
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 2000), (sieve.WORDS_PER_SECTION, 210)])
+def test_a_sieve_loses_no_row_however_crowded(spark, monkeypatch, words, most):
+    monkeypatch.setattr(sieve, "WORDS_PER_SECTION", words)
+    rows = spark.range(2000).withColumn("key", F.nullif(F.col("id") - 1000, F.lit(0)))
+    keys = rows.where("id % 10 = 0").select(F.col("key").cast("int"))
+    passed, others = (rows_of(part, "id") for part in sieve.sieve(rows, keys, F.col("key") % 3))
+    assert sorted(passed + others) == [(number,) for number in range(2000)]
+    assert all(number % 10 for (number,) in others) and len(passed) <= most

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from yieldmill.operators.sieve import sieve
 from yieldmill.storage.files import names_in, remove_own_folder
 from yieldmill.storage.journal import Journal
 from yieldmill.storage.workspace import temporary_steps, write_parquet
@@ -225,7 +226,7 @@ class Ledger(PartitionedTable):
 
     ``condense`` drops those of a key's rows that no longer matter, such as copies and superseded
     updates. It is applied to each batch and again across batches, so a batch may be added twice or
-    out of order.
+    out of order. Rows given to ``replace`` must be condensed already.
     """
 
     def __init__(
@@ -249,9 +250,10 @@ class Ledger(PartitionedTable):
 
     def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         base, changes = self._unmarked(base), self._unmarked(changes)
-        keys = changes.select(*self.key).distinct()
-        contested = self._condense(changes.unionByName(base.join(keys, self.key, "left_semi")))
-        return base.join(keys, self.key, "left_anti").unionByName(contested)
+        # A join would shuffle the whole base once the changed keys are too many to broadcast.
+        partition = F.expr(self._state()["partitioning"])
+        contested, untouched = sieve(base, changes.select(*self.key), partition)
+        return untouched.unionByName(self._condense(changes.unionByName(contested)))
 
 
 class KeyedTable(PartitionedTable):
