@@ -5,7 +5,8 @@ import json
 import pytest
 
 from tests.awkward import bar, responses, snapshot
-from tests.support import closes, day, listed, yearly
+from tests.support import closes, day, listed, rows_of, yearly
+from yieldmill.quality.reconciliation import compare_extractions
 
 
 def test_check_not_null(answer):
@@ -139,6 +140,15 @@ def test_extract_reconciliation(answer):
     ) == [("A", 1, 1, 1, 1, 1.5)]
 
 
+def test_stored_days_far_from_the_new_extraction_are_not_shuffled(table, shuffled_rows):
+    history = dict.fromkeys(range(2000), 10)
+    stored = table("raw_prices", *closes("A", history), *closes("B", history))
+    new = table("raw_prices", *closes("A", {360: 10, 400: 20}), *closes("B", {1999: 5, 2000: 5}))
+    found = []
+    assert shuffled_rows(lambda: found.extend(rows_of(compare_extractions(stored, new)))) < 500
+    assert found == [("A", 1, 1, 0, 39, 1.5), ("B", 0, 1, 1, 0, 0.5)]
+
+
 def test_vendor_metric_reconciliation(answer):
     figures = {"dividend_yield": 4.3, "fifty_two_week_high": 111.0}
     assert answer(

@@ -3,15 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldmill.functions.dates import calendar_day
+from yieldmill.functions.dates import calendar_day, month_number
 from yieldmill.models.histories import daily_closes, daily_payments, newest_snapshots
-from yieldmill.operators.cleaning import union_labelled
+from yieldmill.operators.cleaning import union_all, union_labelled
+from yieldmill.operators.sieve import sieve
+from yieldmill.operators.sizing import spread
 from yieldmill.settings import ACCEPTED_SECTORS
 from yieldmill.storage.workspace import materialize
 
 METRIC_WINDOW_DAYS = 365
 METRIC_TOLERANCE = 0.1
 
+_SIEVE_SECTIONS = 32
+
 
 def compare_extractions(stored_prices: DataFrame, new_prices: DataFrame) -> DataFrame:
     """Per ticker of the new extraction: the days it confirms, restates, adds and loses.
@@ -24,13 +28,16 @@ def compare_extractions(stored_prices: DataFrame, new_prices: DataFrame) -> Data
         F.min("price_date").alias("first_day"), F.max("price_date").alias("last_day")
     )
     stored_days = (
-        daily_closes(stored_prices)
+        daily_closes(_near_spans(stored_prices, spans))
         .join(spans, "ticker")
         .where(F.col("price_date").between(F.col("first_day"), F.col("last_day")))
         .select("ticker", "price_date", F.col("close_price").alias("stored"))
     )
+    # A median has a costly state for each ticker in each task, so a ticker's days go to one task.
     return (
-        new_days.join(stored_days, ["ticker", "price_date"], "full")
+        spread(union_all([new_days, stored_days]), "ticker")
+        .groupBy("ticker", "price_date")
+        .agg(F.max(new).alias("new"), F.max(stored).alias("stored"))
         .groupBy("ticker")
         .agg(
             F.count_if(new == stored).alias("same_days"),
@@ -110,6 +117,15 @@ def list_repairs(companies: DataFrame, raw_fundamentals: DataFrame) -> DataFrame
     return union_labelled("column_name", repairs)
 
 
+def _near_spans(raw_prices: DataFrame, spans: DataFrame) -> DataFrame:
+    """Every bar in a month of its ticker's span, and few others, picked out without a shuffle."""
+    months = F.sequence(month_number("first_day"), month_number("last_day"))
+    wanted = spans.select("ticker", F.explode(months).alias("_month"))
+    bars = raw_prices.withColumn("_month", month_number(calendar_day("date")))
+    near, _ = sieve(bars, wanted, F.pmod(F.hash("ticker"), F.lit(_SIEVE_SECTIONS)))
+    return near.drop("_month")
+
+
 def _since_earliest_window(window_ends: DataFrame) -> Column:
     """A constant bound on ``date`` that lets the scans skip the years no window reaches."""
     earliest = window_ends.agg(F.unix_date(F.min("window_end"))).first()[0]
