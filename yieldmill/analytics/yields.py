@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from yieldmill.functions.numeric import round_to
 from yieldmill.operators.cleaning import union_all
 from yieldmill.operators.series import as_of_join
+from yieldmill.operators.sizing import spread
 from yieldmill.settings import LOOKBACK_YEARS
 
 TRAILING_DAYS = 365
@@ -107,8 +108,9 @@ def with_traded_prices(closes: DataFrame, payments: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     weight = F.col("amount") / F.last("close_price", ignorenulls=True).over(so_far)
+    timeline = union_all([closes, payments.withColumnRenamed("dividend_date", "price_date")])
     return (
-        union_all([closes, payments.withColumnRenamed("dividend_date", "price_date")])
+        spread(timeline, "ticker")
         .withColumn("weight", F.coalesce(weight, F.lit(0.0)))
         .withColumn("traded", F.col("close_price") * (1 + F.sum("weight").over(still_ahead)))
     )
