@@ -34,3 +34,8 @@ def test_a_source_of_unknown_size_gets_the_sessions_number_of_tasks(spark, confi
 @pytest.mark.parametrize("query", [queries.reinvested_income, queries.unadjusted_yield_history])
 def test_tasks_on_traded_prices_keep_their_size(most_tickers_in_a_task, query):
     assert most_tickers_in_a_task(query, 600) < 3 * most_tickers_in_a_task(query, 60)
+
+
+def test_tasks_of_the_rolling_range_keep_their_size(most_tickers_in_a_task):
+    query = queries.rolling_52_week_range
+    assert most_tickers_in_a_task(query, 600) < 3 * most_tickers_in_a_task(query, 60)

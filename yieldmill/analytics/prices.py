@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from yieldmill.operators.sizing import spread
 from yieldmill.quality.bars import mark_spikes
 
 GRAINS = ("week", "month", "quarter", "year")
@@ -53,7 +54,7 @@ def rolling_range(closes: DataFrame, days: int = RANGE_DAYS) -> DataFrame:
     """
     echo, close = F.col("echo"), F.col("close_price")
     timeline = (
-        closes.repartition("ticker")
+        spread(closes, "ticker")
         .withColumn("echo", F.explode(F.lit([False, True])))
         .withColumn("day", F.unix_date("price_date") + echo.cast("int") * days)
         .withColumn("block", F.floor(F.col("day") / days))
