@@ -30,3 +30,9 @@ def test_reading_and_folding_dont_join_the_whole_history(
     assert shuffled_rows(lambda: store.maintain(date(2026, 6, 6))) < BARS * 1.1
     found = [row.close_price for row in store.read().collect()]
     assert (len(found), found.count(2.0)) == (BARS, len(corrections))
+
+
+def test_starting_the_table_shuffles_each_bar_once(spark, history, tmp_path, shuffled_rows):
+    store = PriceStore(spark, str(tmp_path))
+    assert shuffled_rows(lambda: store.start_from(history)) < BARS * 1.1
+    assert store.read().count() == BARS

@@ -34,9 +34,10 @@ class PriceStore:
     def start_from(self, raw_prices: DataFrame) -> None:
         """Store the bars of a full extraction, unless the table was started before."""
         if not self._days.exists():
-            bars = daily_bars(raw_prices).withColumn("withdrawn", F.lit(False))
+            bars = daily_bars(raw_prices, in_months=True).withColumn("withdrawn", F.lit(False))
             as_updates = select_declared(bars, SCHEMAS["price_updates"])
-            self._days.replace(as_updates.withColumn("date", F.col("date").cast("date")))
+            days = as_updates.withColumn("date", F.col("date").cast("date"))
+            self._days.replace(days, gathered=True)
 
     def merge(self, price_updates: DataFrame) -> None:
         """Apply a batch. An update that is superseded, or of an expired day, changes nothing."""

@@ -2,7 +2,8 @@
 
 Each reduction starts with a partial aggregate on a key finer than the ticker. A ticker that was
 fetched over and over is therefore thinned out before the shuffle, and what remains of it is
-bounded by the calendar, which makes windows per ticker safe.
+bounded by the calendar, which makes windows per ticker safe. Only bars that are wanted in order of
+month are reduced after their shuffle, which spreads such a ticker by day.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,7 @@ from yieldmill.functions.numeric import round_to
 from yieldmill.models.staging import stage_dividends, stage_prices
 from yieldmill.operators.cleaning import clean_positive
 from yieldmill.operators.series import latest_per_key, period_end_value, period_totals
+from yieldmill.operators.sizing import task_count
 
 # A month in which a price moves more than tenfold is a data error, not a return.
 PLAUSIBLE_PRICE_RATIOS = (0.1, 10.0)
@@ -36,14 +38,18 @@ def last_closes(raw_prices: DataFrame) -> DataFrame:
     return last.toDF("ticker", "price_as_of", "current_price")
 
 
-def daily_bars(raw_prices: DataFrame) -> DataFrame:
-    """One whole raw bar per ticker and day, with ``date`` cut to the day."""
+def daily_bars(raw_prices: DataFrame, in_months: bool = False) -> DataFrame:
+    """One whole raw bar per ticker and day, with ``date`` cut to the day.
+
+    With ``in_months``, the shuffle that brings a day's repeats together also puts the bars in order
+    of their month. Its ranges divide a busy month by ticker, and a busy ticker by day.
+    """
     usable = clean_positive(raw_prices, "close").where(F.col("date").isNotNull())
-    return latest_per_key(
-        usable.withColumn("date", calendar_day("date")),
-        ["ticker", "date"],
-        ["close", "volume", "high", "low", "open"],
-    )
+    bars, keys = usable.withColumn("date", calendar_day("date")), ["ticker", "date"]
+    if in_months:
+        bars, keys = bars.withColumn("_month", F.trunc("date", "month")), ["_month", *keys]
+        bars = bars.repartitionByRange(task_count(bars), *keys)
+    return latest_per_key(bars, keys, ["close", "volume", "high", "low", "open"]).drop("_month")
 
 
 def month_end_closes(raw_prices: DataFrame) -> DataFrame:

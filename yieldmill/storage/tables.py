@@ -123,9 +123,12 @@ class PartitionedTable(_Journaled, ABC):
         """What ``fold`` was asked to remember."""
         return self._state()["notes"]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of all others."""
-        self._commit({**(self._journal.last() or self._blank), "parts": {}}, rows, _BASE)
+    def replace(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Store ``rows`` in place of all others.
+
+        Rows that are ``gathered``, a few partitions to a task, are written without a shuffle.
+        """
+        self._commit({**(self._journal.last() or self._blank), "parts": {}}, rows, _BASE, gathered)
 
     def fold(
         self,
@@ -175,7 +178,9 @@ class PartitionedTable(_Journaled, ABC):
             self.fold(full)
         return self._commit(self._state(), rows, _CHANGES)
 
-    def _commit(self, state: dict, rows: DataFrame, kind: str) -> Callable[[], DataFrame]:
+    def _commit(
+        self, state: dict, rows: DataFrame, kind: str, gathered: bool = False
+    ) -> Callable[[], DataFrame]:
         """Add ``rows`` to ``state`` as a new part. Returns a function that reads that part."""
         number, partition = state["last_part"] + 1, F.expr(state["partitioning"])
         rows = self._marked(rows).withColumn(_STAMP, partition + number * _STAMPS_PER_PART)
@@ -185,12 +190,12 @@ class PartitionedTable(_Journaled, ABC):
             raise ValueError(f"{self._location} holds {held}, not {shape}")
 
         part = f"part-{number}-{uuid.uuid4().hex}-{kind}"
-        gathered = rows.hint("rebalance", _STAMP)
+        placed = rows if gathered else rows.hint("rebalance", _STAMP)
         if kind == _BASE:
-            shelved = gathered.withColumn(_SHELF, F.floor(partition / _PARTITIONS_PER_SHELF))
+            shelved = placed.withColumn(_SHELF, F.floor(partition / _PARTITIONS_PER_SHELF))
             writer = shelved.sortWithinPartitions(_SHELF, _STAMP).write.partitionBy(_SHELF)
         else:
-            writer = gathered.sortWithinPartitions(_STAMP).write
+            writer = placed.sortWithinPartitions(_STAMP).write
         writer.parquet(f"{self._location}/{part}")
 
         added = dict.fromkeys(self._partitions_of(part), [part])
